@@ -1,8 +1,7 @@
 """Fitting MLlib classifiers, scoring with them and reading off how the fit went."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -29,6 +28,8 @@ MAX_CONCURRENT_FITS = 12
 
 # Declaring both classes saves MLlib a pass to count them, and lets it fit where one is absent.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Rows that agree in these tend to reach the same tree nodes, which then stay in the CPU's cache.
+_LEADING_SORT_KEYS = ("is_write", "size_bytes", "war", "total_lapse")
 
 
 @dataclass(frozen=True)
@@ -68,15 +69,15 @@ class TrainingSet:
         return PipelineModel([self.assembler, *Pipeline(stages=stages).fit(rows).stages])
 
 
-@contextmanager
 def training_set(
     rows: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
-) -> Iterator[TrainingSet]:
-    """Cache usable ``rows`` as vectors, with the ``keep`` columns, for the length of the block.
+) -> TrainingSet:
+    """Checkpoint usable ``rows`` in the shared folder as vectors, with the ``keep`` columns.
 
-    Partitions are even in size and mix the classes, whatever the layout of the input. They are
-    sorted because boosting pairs rows with residuals by position: a partition that is recomputed
-    after the loss of an executor has to come back in the same order.
+    Partitions are even in size and mix the classes, whatever the layout of the input, and are
+    sorted so that a rerun draws the same bootstrap samples. The checkpoint pins their order, which
+    matters when an executor is lost, because boosting pairs rows with residuals by position. It
+    also keeps the query plan out of the thousands of tasks of a fit.
     """
     storage.shared_folder(rows.sparkSession)
     counts = class_counts(rows)
@@ -85,14 +86,11 @@ def training_set(
     ordered = (
         rows.select(*columns)
         .repartition(_partitions(sum(counts.values()), _cores(rows), concurrency=1))
-        .sortWithinPartitions(*columns)
+        .sortWithinPartitions(*sorted(columns, key=lambda name: name not in _LEADING_SORT_KEYS))
     )
     label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-    vectors = assembler.transform(ordered).select("features", label, *keep).cache()
-    try:
-        yield TrainingSet(assembler, vectors, counts)
-    finally:
-        vectors.unpersist()
+    vectors = assembler.transform(ordered).select("features", label, *keep)
+    return TrainingSet(assembler, vectors.checkpoint(), counts)
 
 
 def with_scores(rows: DataFrame, model: PipelineModel | None) -> DataFrame:

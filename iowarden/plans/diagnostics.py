@@ -16,7 +16,7 @@ from iowarden.operators.training import describe_fit, training_set, with_scores
 from iowarden.plans.training import Experiment
 from iowarden.schema import FEATURE_SETS, FEATURES
 from iowarden.session import map_concurrently
-from iowarden.sources.models import save_pipeline
+from iowarden.sources.models import save_pipeline, unscaled_coefficients
 from iowarden.sources.sinks import materialize
 from iowarden.sources.tables import local_frame
 
@@ -25,8 +25,7 @@ def fit_on_all_rows(
     table: DataFrame, path: str, learner: Learner = GBT, features: Sequence[str] = FEATURES
 ) -> PipelineModel | None:
     """Fit on every usable row, holding none out, and save the model; None if there are no rows."""
-    with training_set(usable(table), features) as data:
-        model = data.fit(learner)
+    model = training_set(usable(table), features).fit(learner)
     if model is not None:
         save_pipeline(table.sparkSession, model, path)
     return model
@@ -46,13 +45,11 @@ def compare_with_reloaded(table: DataFrame, path: str, learner: Learner = GBT) -
 
 def linear_convergence(table: DataFrame, learner: Learner = LOGISTIC) -> DataFrame:
     """One row: the coefficients and loss that a linear learner reaches on all usable rows."""
-    with training_set(usable(table)) as data:
-        report = {"n_rows": data.n_rows}
-        if len(data.counts) == 2:
-            model = data.fit(learner)
-            report |= describe_fit(model)
-            report["coefficients"] = model.stages[-1].coefficients.toArray().tolist()
-            report["intercept"] = model.stages[-1].intercept
+    data = training_set(usable(table))
+    report = {"n_rows": data.n_rows}
+    if len(data.counts) == 2:
+        model = data.fit(learner)
+        report |= describe_fit(model) | unscaled_coefficients(model)
     schema = (
         "n_rows bigint, final_loss double, coefficients array<double>, intercept double, "
         "iterations int, converged boolean, last_improvement double"
@@ -73,9 +70,9 @@ def leakage_comparison(table: DataFrame, learner: Learner = GBT) -> DataFrame:
         feature_set, unit = variant
         report = {"feature_set": feature_set, "split_by": unit, **splits[unit]}
         train_rows, test_rows = Experiment(split_by=unit).split(table)
-        with training_set(train_rows, FEATURE_SETS[feature_set]) as data:
-            if len(data.counts) == 2 and report["n_test"]:
-                report["auc_roc"] = _auc(with_scores(test_rows, data.fit(learner, len(variants))))
+        data = training_set(train_rows, FEATURE_SETS[feature_set])
+        if len(data.counts) == 2 and report["n_test"]:
+            report["auc_roc"] = _auc(with_scores(test_rows, data.fit(learner, len(variants))))
         return report
 
     schema = (

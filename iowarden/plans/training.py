@@ -88,8 +88,8 @@ def train_models(
 ) -> DataFrame:
     """Fit, evaluate and save each learner on one split of ``table``; return their reports."""
     train_rows, test_rows = experiment.split(table)
-    with training_set(train_rows, experiment.features) as data:
-        return _fit_all(data, test_rows, output, [(learner, {}) for learner in learners])
+    data = training_set(train_rows, experiment.features)
+    return _fit_all(data, test_rows, output, [(learner, {}) for learner in learners])
 
 
 def tune_models(
@@ -111,15 +111,14 @@ def tune_models(
         searched = write_sample(train_rows, sample_path, sample_fraction, experiment.seed)
     folded = with_fold(searched, experiment.split_by, experiment.n_folds, experiment.seed)
 
-    with training_set(folded, experiment.features, keep=["fold"]) as data:
-        winners = [
-            (learner.with_params(**best_trial(trials).setting), _search_facts(trials, data.n_rows))
-            for learner, trials in zip(learners, cross_validate(data, learners, experiment.n_folds))
-        ]
-        if sample_fraction is None:
-            return _fit_all(data, test_rows, output, winners)
-    with training_set(train_rows, experiment.features) as data:
-        return _fit_all(data, test_rows, output, winners)
+    data = training_set(folded, experiment.features, keep=["fold"])
+    winners = [
+        (learner.with_params(**best_trial(trials).setting), _search_facts(trials, data.n_rows))
+        for learner, trials in zip(learners, cross_validate(data, learners, experiment.n_folds))
+    ]
+    if sample_fraction is not None:
+        data = training_set(train_rows, experiment.features)
+    return _fit_all(data, test_rows, output, winners)
 
 
 def read_test_scores(spark: SparkSession, output: str) -> DataFrame:

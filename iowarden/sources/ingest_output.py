@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from iowarden.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
 from iowarden.sources import storage
 from iowarden.sources.sinks import READ_ERRORS, RevisedTable, replace_partitions, write_table
+from iowarden.sources.tables import local_frame
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +76,8 @@ class IngestOutput:
 
     def progress(self) -> DataFrame:
         """One row per completed batch, with the run that completed it."""
+        if not storage.exists(self.spark, self._path("progress")):
+            return local_frame(self.spark, [], PROGRESS_SCHEMA)
         return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self._path("progress"))
 
     def first_pending_batch(self) -> int:

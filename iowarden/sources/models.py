@@ -34,6 +34,18 @@ def save_pipeline(spark: SparkSession, model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def unscaled_coefficients(model: PipelineModel) -> dict:
+    """``coefficients`` and ``intercept`` of a linear model, with its scaler folded in."""
+    coefficients, intercept = model.stages[-1].coefficients.toArray(), model.stages[-1].intercept
+    for scaler in (stage for stage in model.stages if isinstance(stage, StandardScalerModel)):
+        if scaler.getWithStd():
+            deviations = scaler.std.toArray()
+            coefficients = coefficients / np.where(deviations > 0, deviations, np.inf)
+        if scaler.getWithMean():
+            intercept -= float(coefficients @ scaler.mean.toArray())
+    return {"coefficients": coefficients.tolist(), "intercept": intercept}
+
+
 @dataclass(frozen=True)
 class SavedModels:
     """Classifiers in the layout of the ``saved_models`` and ``model_trees`` tables."""
@@ -92,7 +104,8 @@ def _no_trees(spark: SparkSession) -> DataFrame:
 
 def _load_pipeline(spark: SparkSession, path: str, model_id: int) -> tuple[dict, DataFrame]:
     """A pipeline's row of ``saved_models`` and its rows of ``model_trees``."""
-    stages = PipelineModel.load(path).stages
+    pipeline = PipelineModel.load(path)
+    stages = pipeline.stages
     kind = _KINDS[type(stages[-1])]
     model = {
         "model_id": model_id,
@@ -102,7 +115,7 @@ def _load_pipeline(spark: SparkSession, path: str, model_id: int) -> tuple[dict,
         "saved_at": storage.modified_at(spark, storage.join(path, "metadata")),
     }
     if kind in LINEAR_KINDS:
-        return model | _unscaled_coefficients(stages), _no_trees(spark)
+        return model | unscaled_coefficients(pipeline), _no_trees(spark)
 
     # MLlib stores a stage's nodes as a Parquet table, which is regrouped without leaving Spark.
     last_stage = f"{len(stages) - 1}_{stages[-1].uid}"
@@ -131,17 +144,6 @@ def _feature_names(stages: Sequence) -> list[str]:
     raise ValueError(f"no known feature set has {stages[-1].numFeatures} features")
 
 
-def _unscaled_coefficients(stages: Sequence) -> dict:
-    coefficients, intercept = stages[-1].coefficients.toArray(), stages[-1].intercept
-    for scaler in (stage for stage in stages if isinstance(stage, StandardScalerModel)):
-        if scaler.getWithStd():
-            deviations = scaler.std.toArray()
-            coefficients = coefficients / np.where(deviations > 0, deviations, np.inf)
-        if scaler.getWithMean():
-            intercept -= float(coefficients @ scaler.mean.toArray())
-    return {"coefficients": coefficients.tolist(), "intercept": intercept}
-
-
 def _node(kind: str) -> Column:
     splits = F.col("leftChild") >= 0
     share_of_ransomware = F.expr("impurityStats[1] / nullif(impurityStats[0] + impurityStats[1], 0)")
