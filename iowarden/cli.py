@@ -26,7 +26,7 @@ from iowarden.session import build_session
 from iowarden.sources.ingest_output import IngestOutput
 from iowarden.sources.models import SavedModels
 from iowarden.sources.recordings import FolderTree, TraceTables, UploadedFiles, read_traces
-from iowarden.sources.sinks import write_table
+from iowarden.sources.sinks import save_table, write_table
 from iowarden.sources.stage_tables import read_training_table
 from iowarden.sources.tables import MAX_FILES_PER_TRIGGER, read_arrivals
 from iowarden.streaming import monitors
@@ -125,13 +125,13 @@ def run_inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     bar = F.rpad(F.repeat(F.lit("#"), F.round(F.col("importance") * BAR_WIDTH)), BAR_WIDTH, " ")
     _show(inspection.feature_importances(saved).withColumn("bar", bar).orderBy("model_id", "place"))
     if args.trees:
-        write_table(inspection.list_trees(saved), args.trees)
+        save_table(inspection.list_trees(saved), args.trees)
 
 
 def run_score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the rows of a training table with their scores from saved models."""
     rows = read_training_table(spark, args.input).where(has_all_features())
-    write_table(scoring.score_with_models(rows, SavedModels.at(spark, args.models)), args.output)
+    save_table(scoring.score_with_models(rows, SavedModels.at(spark, args.models)), args.output)
 
 
 def run_evaluate(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,8 +1,6 @@
 """Arithmetic that stays exact over the whole 64-bit range and never raises."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,10 +12,14 @@ def sum_of_four(names: Sequence[str]) -> Column:
     A chain of ``try_add`` would also reject sums that overflow only on the way. Quarters and
     remainders are added separately instead, which cannot overflow.
     """
-    remainders = reduce(operator.add, (F.col(name).bitwiseAND(3) for name in names))
-    quarters = reduce(operator.add, (F.shiftright(term, 2) for term in (*names, remainders)))
-    fits = quarters.between(-(2**61), 2**61 - 1)
-    return F.when(fits, F.shiftleft(quarters, 2).bitwiseOR(remainders.bitwiseAND(3)))
+    quarter, remainder = _divided_sum(names)
+    return F.when(sum_of_four_fits(names), F.expr(f"({quarter} << 2) | {remainder}"))
+
+
+def sum_of_four_fits(names: Sequence[str]) -> Column:
+    """Whether the true sum of four bigint columns fits 64 bits; null if one is null."""
+    quarter, _ = _divided_sum(names)
+    return F.expr(f"({quarter} >> 61) in (-1, 0)")
 
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
@@ -39,3 +41,10 @@ def share_or_zero(part: Column, whole: Column) -> Column:
 def sigmoid(margin: Column) -> Column:
     """The probability whose log-odds are ``margin``."""
     return 1 / (1 + F.exp(-margin))
+
+
+def _divided_sum(names: Sequence[str]) -> tuple[str, str]:
+    """SQL for the quotient and the remainder of the columns' sum divided by four."""
+    remainders = " + ".join(f"({name} & 3)" for name in names)
+    quarters = " + ".join(f"(({term}) >> 2)" for term in (*names, remainders))
+    return f"({quarters})", f"(({remainders}) & 3)"

@@ -1,64 +1,77 @@
-"""Sending a batch of rows through a decision tree, a level at a time."""
+"""Sending a batch of rows through a decision tree.
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+The rows at a node are held as a bitmap. A whole level of the tree is then split with two bitwise
+operations, and a comparison that many nodes share is made only once for the batch.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
+CACHED_COMPARISONS = 8_192
+# Spark's Arrow batches are too short to outweigh the cost of calling NumPy for every level.
+ARROW_BATCHES_PER_WALK = 4
+
+
+class FeatureBatch:
+    """Numeric columns of equal length, without nulls."""
+
+    def __init__(self, columns: Sequence[pa.Array]):
+        values = [column.to_numpy().astype(np.float64) for column in columns]
+
+        def rows_above(column: int, threshold: float) -> np.ndarray:
+            return np.packbits(values[column] > threshold)
+
+        self.columns, self.n_rows = values, len(values[0])
+        self.all_rows = np.packbits(np.ones((1, self.n_rows), bool), axis=1)
+        self.rows_above = lru_cache(CACHED_COMPARISONS)(rows_above)
+
+
+def feature_batches(batches: Iterable[Sequence[pa.Array]]) -> Iterator[FeatureBatch]:
+    """The rows of Arrow batches, each given as its columns, in the same order."""
+    for group in batched(batches, ARROW_BATCHES_PER_WALK):
+        yield FeatureBatch([pa.concat_arrays(parts) for parts in zip(*group)])
+
+
+class Tree:
+    """The ``nodes`` of a saved tree, whose features lie at ``positions`` in a ``FeatureBatch``."""
+
+    def __init__(self, nodes: pa.StructArray, positions: Sequence[int], weight: float = 1.0):
+        left, right, feature_index, threshold, value = (
+            nodes.field(name).to_numpy(zero_copy_only=False)
+            for name in ("left_child", "right_child", "feature_index", "threshold", "node_value")
+        )
+        # Per level, which of its nodes split, and the column and threshold of each that does.
+        self._levels = []
+        level, leaves = np.zeros(1, np.intp), []
+        while (splits := left[level] >= 0).any():
+            parents = level[splits]
+            columns = np.take(positions, feature_index[parents])
+            self._levels.append((splits, list(zip(columns.tolist(), threshold[parents].tolist()))))
+            leaves.append(level[~splits])
+            level = np.concatenate([left[parents], right[parents]])
+        self._leaf_outputs = weight * value[np.concatenate([*leaves, level])]
+
+        # Per bit of a leaf's number, highest first, the leaves in whose number it is set.
+        leaf_nos = np.arange(len(self._leaf_outputs))
+        bits = reversed(range((len(leaf_nos) - 1).bit_length()))
+        self._leaves_with_bit = [np.flatnonzero(leaf_nos >> bit & 1) for bit in bits]
+
+    def outputs(self, batch: FeatureBatch) -> np.ndarray:
+        """For each row, the tree's weight times the value of the leaf that the row reaches."""
+        at_level, at_leaves = batch.all_rows, []
+        for splits, comparisons in self._levels:
+            at_leaves.append(at_level[~splits])
+            at_parents = at_level[splits]
+            going_right = at_parents & [batch.rows_above(*each) for each in comparisons]
+            at_level = np.concatenate([at_parents ^ going_right, going_right])
+        at_leaf = np.concatenate([*at_leaves, at_level])
 
-class FlatTree(NamedTuple):
-    """A tree whose nodes are numbered level by level, so that siblings are neighbours.
-
-    A leaf is its own first child and has an infinite threshold, so rows that reach it stay there.
-    """
-
-    model_id: int
-    tree_no: int
-    depth: int
-    first_child: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    output: np.ndarray
-
-    def outputs(self, features: np.ndarray) -> np.ndarray:
-        """The leaf output for each column of ``features``, which has one row per feature."""
-        n_rows = features.shape[1]
-        values, feature_start = features.ravel(), self.feature * n_rows
-        row = np.arange(n_rows)
-        node = np.zeros(n_rows, np.intp)
-        for _ in range(self.depth):
-            goes_right = values[feature_start[node] + row] > self.threshold[node]
-            node = self.first_child[node] + goes_right
-        return self.output[node]
-
-
-def flatten_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[FlatTree]:
-    """Prepare the rows of ``SavedModels.scoring_trees`` for walking."""
-    for batch in batches:
-        for nodes, tree in zip(batch["nodes"], batch.drop_columns(["nodes"]).to_pylist()):
-            yield _flatten(nodes.values, **tree)
-
-
-def _flatten(
-    nodes: pa.StructArray, model_id: int, tree_no: int, weight: float, positions: list[int]
-) -> FlatTree:
-    left, right, feature_index, threshold, value = (
-        nodes.field(name).to_numpy(zero_copy_only=False)
-        for name in ("left_child", "right_child", "feature_index", "threshold", "node_value")
-    )
-    levels = [np.zeros(1, np.intp)]
-    while len(parents := levels[-1][left[levels[-1]] >= 0]):
-        levels.append(np.column_stack([left[parents], right[parents]]).ravel())
-    order = np.concatenate(levels)
-    splits = left[order] >= 0
-    return FlatTree(
-        model_id,
-        tree_no,
-        depth=len(levels) - 1,
-        first_child=np.where(splits, 2 * np.cumsum(splits) - 1, np.arange(len(order))),
-        # A leaf's feature index of -1 picks the appended placeholder.
-        feature=np.array([*positions, 0], np.intp)[feature_index[order]],
-        threshold=np.where(splits, threshold[order], np.inf),
-        output=weight * value[order],
-    )
+        leaf_no = np.zeros(batch.n_rows, np.min_scalar_type(len(at_leaf)))
+        for leaves in self._leaves_with_bit:
+            bit = np.unpackbits(np.bitwise_or.reduce(at_leaf[leaves]), count=batch.n_rows)
+            leaf_no += leaf_no + bit
+        return self._leaf_outputs.take(leaf_no, mode="clip")

@@ -3,14 +3,12 @@
 Everything here works row by row, without a shuffle, on batches and streams alike.
 """
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from iowarden.functions.arithmetic import sum_of_four
+from iowarden.functions.arithmetic import sum_of_four, sum_of_four_fits
 from iowarden.schema import (
     FEATURES,
     FRACTIONAL_FEATURES,
@@ -26,12 +24,12 @@ WRITE, READ = 1, 2
 
 def is_complete(columns: Iterable[str] = NUMBER_COLUMNS) -> Column:
     """Whether none of ``columns`` is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(operator.and_, map(F.isnotnull, columns))
+    return F.expr(" and ".join(f"{name} is not null" for name in columns))
 
 
 def has_binary_label() -> Column:
     """Whether a row is known to be benign (0) or ransomware (1)."""
-    return F.col("label").isin(0, 1)
+    return F.expr("label in (0, 1)")
 
 
 def has_all_features() -> Column:
@@ -43,15 +41,16 @@ def has_all_features() -> Column:
 def derive_features(requests: DataFrame) -> DataFrame:
     """The features and label of every request, and its ``recording_id`` if it has one.
 
-    Process and path names are left behind. A feature is null if one of its inputs is.
+    Process and path names are left behind. A feature is null if one of its inputs is, as are the
+    logarithm of a negative number and a sum beyond 64 bits.
     """
-    op_code, offset, size, war = map(F.col, ("op_code", "offset_bytes", "size_bytes", "war"))
+    ratio = "case when size_bytes > 0 then war / size_bytes when size_bytes <= 0 then war * 0 end"
     derived = {
-        "is_write": (op_code == WRITE).cast("bigint"),
-        "is_read": (op_code == READ).cast("bigint"),
-        "log_offset": F.when(offset >= 0, F.log1p(offset)),
-        "log_size": F.when(size >= 0, F.log1p(size)),
-        "write_read_ratio": F.when(size > 0, war / size).when((size <= 0) & war.isNotNull(), 0.0),
+        "is_write": F.expr(f"bigint(op_code = {WRITE})"),
+        "is_read": F.expr(f"bigint(op_code = {READ})"),
+        "log_offset": F.log1p("offset_bytes"),
+        "log_size": F.log1p("size_bytes"),
+        "write_read_ratio": F.expr(ratio),
         "total_overlap": sum_of_four(OVERLAPS),
         "total_lapse": sum_of_four(LAPSES),
     }
@@ -75,7 +74,7 @@ def faulty_requests(requests: DataFrame) -> DataFrame:
     reason = (
         F.when(~is_complete(), "null_value")
         .when(_is_negative(), "negative")
-        .when(sum_of_four(OVERLAPS).isNull() | sum_of_four(LAPSES).isNull(), "overflow")
+        .when(~(sum_of_four_fits(OVERLAPS) & sum_of_four_fits(LAPSES)), "overflow")
         .when(~has_binary_label(), "bad_label")
     )
     null_columns = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in NUMBER_COLUMNS))
@@ -89,4 +88,4 @@ def feature_array(features: Sequence[str] = FEATURES) -> Column:
 
 
 def _is_negative() -> Column:
-    return (F.col("offset_bytes") < 0) | (F.col("size_bytes") < 0)
+    return F.expr("offset_bytes < 0 or size_bytes < 0")

@@ -6,7 +6,7 @@ across the group. Where the cuts fall affects the balance of the work, never the
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -15,18 +15,31 @@ from pyspark.sql import functions as F
 from iowarden.functions.draws import SEED
 from iowarden.session import shuffle_width
 
-MIN_RANGES = 256
+MIN_RANGES = 1_024
 RANGES_PER_TASK = 4
 # Cuts are placed by looking at this share of the values, as Spark's own range partitioner would.
 CUT_SAMPLE_FRACTION = 0.01
 
 
-def find_cuts(rows: DataFrame, column: str) -> list[float]:
-    """Ascending values that divide the finite numbers in ``column`` into ranges of equal size."""
+def find_cuts(
+    rows: DataFrame, column: str, derive: Callable[[DataFrame], DataFrame] | None = None
+) -> list[float]:
+    """Ascending values that divide the finite numbers in ``column`` into ranges of equal size.
+
+    If the column is costly, pass the function that will ``derive`` it from ``rows``; it is then
+    computed only for the rows that are looked at.
+    """
     n_ranges = max(MIN_RANGES, RANGES_PER_TASK * shuffle_width(rows.sparkSession))
-    values = rows.select(column).sample(CUT_SAMPLE_FRACTION, SEED)
-    levels = [index / n_ranges for index in range(1, n_ranges)]
-    return sorted({cut + 0.0 for cut in values.approxQuantile(column, levels, 0.5 / n_ranges)})
+    looked_at = rows.sample(CUT_SAMPLE_FRACTION, SEED)
+    values = derive(looked_at) if derive else looked_at
+    cuts = values.agg(even_quantiles(F.col(column).cast("double"), n_ranges)).first()[0]
+    return sorted({cut + 0.0 for cut in cuts or []})
+
+
+def even_quantiles(value: Column, n_parts: int, accuracy: int | None = None) -> Column:
+    """An aggregate: the upper ends of ``n_parts`` parts of about equal size; null without values."""
+    levels = ", ".join(f"{part / n_parts}D" for part in range(1, n_parts + 1))
+    return F.percentile_approx(value, F.expr(f"array({levels})"), accuracy or 2 * n_parts)
 
 
 def with_range_no(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:

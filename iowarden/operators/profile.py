@@ -9,11 +9,12 @@ from iowarden.operators.curves import pairwise_auc, score_counts
 from iowarden.operators.features import feature_array, has_binary_label
 from iowarden.operators.ordering import find_cuts
 from iowarden.schema import FEATURES
-from iowarden.session import shuffle_width
 
 PERCENTS = (1, 25, 50, 75, 99)
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size takes 100 kB and puts 99 of 100 quantiles within 0.07% of their rank.
+SKETCH_SIZE = 4_096
+# The tasks' sketches are merged in this many groups first, so that no task receives them all.
+MERGE_GROUPS = 512
 IDENTIFIERS = ("process_name", "path_name", "process_id", "recording_id")
 
 
@@ -38,12 +39,17 @@ def feature_quantiles(
     rows: DataFrame, features: Sequence[str] = FEATURES, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Approximate quantiles per label and feature, from one mergeable sketch each."""
-    sketch = F.percentile_approx("value", [each / 100 for each in percents], QUANTILE_ACCURACY)
-    # Every task sends one sketch per group, so their number must not grow with the input.
-    values = _one_row_per_value(rows, features).coalesce(shuffle_width(rows.sparkSession))
+    sketches = (F.kll_sketch_agg_double(F.col(c).cast("double"), SKETCH_SIZE) for c in features)
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+    levels = F.lit([percent / 100 for percent in percents])
     quantiles = (
-        values.groupBy("label", "feature")
-        .agg(F.count("*").alias("n_rows"), sketch.alias("quantiles"))
+        rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("label", "merge_group")
+        .agg(F.count("*").alias("n_rows"), F.array(*sketches).alias("sketches"))
+        .select("label", "n_rows", F.posexplode("sketches").alias("feature", "sketch"))
+        .groupBy("label", "feature")
+        .agg(F.sum("n_rows").alias("n_rows"), merged.alias("sketch"))
+        .withColumn("quantiles", F.kll_sketch_get_quantile_double("sketch", levels))
         .select("*", F.posexplode("quantiles").alias("position", "quantile_value"))
         .withColumn("percent", F.get(F.lit(list(percents)), "position"))
         .select("label", "feature", "percent", "n_rows", "quantile_value")
@@ -53,8 +59,12 @@ def feature_quantiles(
 
 def feature_aucs(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The exact area under the ROC curve of each feature, used as a score on its own."""
-    values = _one_row_per_value(rows, features).withColumnRenamed("value", "score")
-    areas = pairwise_auc(score_counts(values, ["feature"]), ["feature"], find_cuts(values, "score"))
+
+    def as_scores(wide: DataFrame) -> DataFrame:
+        return _one_row_per_value(wide, features).withColumnRenamed("value", "score")
+
+    counts = score_counts(as_scores(rows), ["feature"])
+    areas = pairwise_auc(counts, ["feature"], find_cuts(rows, "score", derive=as_scores))
     return _name_features(areas, features)
 
 
@@ -68,7 +78,8 @@ def standardized(train: DataFrame, features: Sequence[str] = FEATURES) -> Column
     scaled = [F.lit(0.0)] * len(features)
     for index, mean, deviation in moments:
         if deviation:
-            scaled[index] = (F.col(features[index]) - mean) / deviation
+            # With a checked division per feature, the generated code is too long to be compiled.
+            scaled[index] = (F.col(features[index]) - mean) * (1 / deviation)
     return F.array(*scaled)
 
 

@@ -1,35 +1,28 @@
-"""Scoring feature rows with saved models, all models in one pass and without a shuffle.
+"""Scoring feature rows with saved models, many models in one pass and without a shuffle.
 
 Linear models become Spark expressions. Trees are walked in Arrow batches: as nested CASE
 expressions, their thousands of nodes would exceed what the JVM compiles.
 """
 
-import operator
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from iowarden.functions.arithmetic import sigmoid
-from iowarden.functions.tree_walk import FlatTree, flatten_trees
+from iowarden.functions.tree_walk import feature_batches
 from iowarden.operators.metrics import CELLS, accuracy, confusion_counts, counts_and_auc
 from iowarden.operators.ordering import find_cuts
 from iowarden.schema import FEATURES
-from iowarden.sources import storage
 from iowarden.sources.models import LINEAR_KINDS, TREE_KINDS, SavedModels
-from iowarden.sources.sinks import materialize, write_table
+from iowarden.sources.task_trees import share_trees
 
-# Each model adds expressions to the plan and a copy of every row to the result.
-MAX_MODELS = 1_000
-# About 50 MB. Larger collections of trees are streamed from the shared folder by every task.
-MAX_BROADCAST_NODES = 1_000_000
-
-# Called once per task, it gives a function that goes through the trees in the order of their ids.
-TreeLoader = Callable[[], Callable[[], Iterator[FlatTree]]]
+# Each model adds expressions to a pass, whose generated code must stay small enough to compile.
+MODELS_PER_PASS = 16
 
 _RESULT_TYPE = "array<struct<model_id: bigint, kind: string, score: double>>"
 
@@ -40,35 +33,14 @@ def score_with_models(rows: DataFrame, saved: SavedModels) -> DataFrame:
     Adds ``model_id``, ``score``, ``probability`` and ``prediction``. The score is the mean leaf
     value for forests and single trees, and the margin otherwise. An SVM has no probability.
     """
-    models = _list_models(saved)
-    tree_models = [model for model in models if model.kind in TREE_KINDS]
-    scores = {m.model_id: _linear_margin(m) for m in models if m.kind in LINEAR_KINDS}
-    wide = rows
-    if tree_models:
-        wide = rows.withColumn("tree_scores", _tree_scores(saved, tree_models))
-        scores |= {m.model_id: F.col("tree_scores")[slot] for slot, m in enumerate(tree_models)}
-    results = [F.struct(F.lit(m.model_id), F.lit(m.kind), scores[m.model_id]) for m in models]
-
-    kind, score = F.col("kind"), F.col("score")
-    is_share = kind.isin("forest", "tree")
-    probability = (
-        F.when(is_share, score)
-        .when(kind == "gbt", sigmoid(2 * score))
-        .when(kind == "logistic", sigmoid(score))
-    )
-    prediction = (score > F.when(is_share, 0.5).otherwise(0.0)).cast("int")
-    return (
-        wide.select(*rows.columns, F.inline(F.array(*results).cast(_RESULT_TYPE)))
-        .withColumns({"probability": probability, "prediction": prediction})
-        .drop("kind")
-    )
+    return _scorer(saved)(rows)
 
 
 def evaluate_models(rows: DataFrame, saved: SavedModels) -> DataFrame:
     """Confusion counts, accuracy and exact ``auc_roc`` of every model on usable ``rows``."""
-    counts = confusion_counts(score_with_models(rows, saved), ["model_id", "score"])
-    per_score = materialize(counts, "model-scores")
-    quality = counts_and_auc(per_score, ["model_id"], find_cuts(per_score, "score"))
+    score = _scorer(saved)
+    per_score = confusion_counts(score(rows), ["model_id", "score"])
+    quality = counts_and_auc(per_score, ["model_id"], find_cuts(rows, "score", derive=score))
     return (
         saved.models.select("model_id")
         .join(quality, "model_id", "left")
@@ -82,33 +54,9 @@ def boosting_curve(rows: DataFrame, saved: SavedModels) -> DataFrame:
 
     Tasks add up their own rows, so the margins per row and tree are never materialised.
     """
-    load_trees = _distribute(saved.of_kind("gbt"))
-    schema = "model_id bigint, n_trees bigint, n_rows bigint, n_errors bigint, loss double"
-
-    def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = load_trees()
-        for batch in batches:
-            features = _as_matrix(batch.select(FEATURES).columns)
-            is_attack = batch["label"].to_numpy() == 1
-            loss_sign = np.where(is_attack, -2.0, 2.0)
-            margin, sums = 0.0, []
-            for tree in trees():
-                margin = tree.outputs(features) + (margin if tree.tree_no else 0.0)
-                sums.append(
-                    {
-                        "model_id": tree.model_id,
-                        "n_trees": tree.tree_no + 1,
-                        "n_rows": len(batch),
-                        "n_errors": int(np.count_nonzero((margin > 0) != is_attack)),
-                        "loss": float(np.logaddexp(0.0, loss_sign * margin).sum()),
-                    }
-                )
-            if sums:
-                yield pa.RecordBatch.from_pylist(sums)
-
+    sums = (_loss_sums(rows, saved.trees, models) for models in _passes(saved.of_kind("gbt")))
     return (
-        rows.select(*FEATURES, "label")
-        .mapInArrow(sum_losses, schema)
+        reduce(DataFrame.unionByName, sums)
         .groupBy("model_id", F.col("n_trees").cast("int").alias("n_trees"))
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -118,62 +66,100 @@ def boosting_curve(rows: DataFrame, saved: SavedModels) -> DataFrame:
     )
 
 
-def _list_models(saved: SavedModels) -> list[Row]:
-    models = saved.models.drop("saved_at").take(MAX_MODELS + 1)
-    if len(models) > MAX_MODELS:
-        raise ValueError(f"score at most {MAX_MODELS} models at a time, and union the results")
-    return models
+def _passes(saved: SavedModels) -> list[Sequence[Row]]:
+    """The models' descriptions in groups, of which there is at least one."""
+    return list(batched(saved.models.drop("saved_at").toLocalIterator(), MODELS_PER_PASS)) or [()]
+
+
+def _scorer(saved: SavedModels) -> Callable[[DataFrame], DataFrame]:
+    """A function that does ``score_with_models``, with the trees sent to the executors once."""
+    results = [_results(saved.trees, models) for models in _passes(saved)]
+    kind, score = F.col("kind"), F.col("score")
+    is_share = kind.isin("forest", "tree")
+    probability = (
+        F.when(is_share, score)
+        .when(kind == "gbt", sigmoid(2 * score))
+        .when(kind == "logistic", sigmoid(score))
+    )
+    prediction = (score > F.when(is_share, 0.5).otherwise(0.0)).cast("int")
+
+    def score_rows(rows: DataFrame) -> DataFrame:
+        passes = (
+            rows.withColumn("tree_scores", tree_scores).select(*rows.columns, F.inline(per_model))
+            for tree_scores, per_model in results
+        )
+        return (
+            reduce(DataFrame.unionByName, passes)
+            .withColumns({"probability": probability, "prediction": prediction})
+            .drop("kind")
+        )
+
+    return score_rows
+
+
+def _results(trees: DataFrame, models: Sequence[Row]) -> tuple[Column, Column]:
+    """The column ``tree_scores``, and an array that is built on it with every model's result."""
+    tree_models = [model for model in models if model.kind in TREE_KINDS]
+    scores = {m.model_id: _linear_margin(m) for m in models if m.kind in LINEAR_KINDS}
+    scores |= {m.model_id: F.col("tree_scores")[slot] for slot, m in enumerate(tree_models)}
+    results = [F.struct(F.lit(m.model_id), F.lit(m.kind), scores[m.model_id]) for m in models]
+    tree_scores = _tree_scores(trees, tree_models) if tree_models else F.lit(None)
+    return tree_scores, F.array(*results).cast(_RESULT_TYPE)
 
 
 def _linear_margin(model: Row) -> Column:
-    terms = (F.col(name) * factor for name, factor in zip(model.feature_names, model.coefficients))
-    return reduce(operator.add, terms, F.lit(0.0)) + model.intercept
+    terms = [f"`{name}` * {c!r}D" for name, c in zip(model.feature_names, model.coefficients)]
+    return F.expr(" + ".join([*terms, f"{model.intercept!r}D"]))
 
 
-def _tree_scores(saved: SavedModels, models: Sequence[Row]) -> Column:
+def _tree_scores(trees: DataFrame, models: Sequence[Row]) -> Column:
     """An array with the score of each of the tree ``models``."""
-    load_trees = _distribute(saved)
+    load_trees = share_trees(trees, models)
     slots = {model.model_id: slot for slot, model in enumerate(models)}
     is_averaged = np.array([model.kind != "gbt" for model in models])
 
     @F.arrow_udf("array<double>")
-    def walk_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trees = load_trees()
-        for batch in batches:
-            features = _as_matrix(batch.flatten())
-            sums, n_trees = np.zeros((len(slots), len(batch))), np.zeros(len(slots))
-            for tree in trees():
-                sums[slots[tree.model_id]] += tree.outputs(features)
-                n_trees[slots[tree.model_id]] += 1
+    def walk_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        task_trees = load_trees()
+        for batch in feature_batches(batches):
+            sums, n_trees = np.zeros((len(slots), batch.n_rows)), np.zeros(len(slots))
+            for model_id, _, tree in task_trees:
+                sums[slots[model_id]] += tree.outputs(batch)
+                n_trees[slots[model_id]] += 1
             scores = sums.T / np.where(is_averaged, n_trees, 1.0)
-            yield pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(slots), scores.ravel())
-
-    return walk_trees(F.struct(*FEATURES))
-
+            yield pa.ListArray.from_arrays(np.arange(batch.n_rows + 1) * len(slots), scores.ravel())
 
-def _as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    return np.array([column.to_numpy() for column in columns], np.float64)
+    return walk_trees(*FEATURES)
 
 
-def _distribute(saved: SavedModels) -> TreeLoader:
-    """Make the trees available to tasks: by broadcast if they are few, else through storage."""
-    trees = saved.scoring_trees()
-    spark, order = trees.sparkSession, ("model_id", "tree_no")
-    n_nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
+def _loss_sums(rows: DataFrame, trees: DataFrame, models: Sequence[Row]) -> DataFrame:
+    """Per Arrow batch, boosted model and number of trees: rows, errors and the summed loss."""
+    load_trees = share_trees(trees, models)
 
-    if n_nodes <= MAX_BROADCAST_NODES:
-        table = trees.toArrow().sort_by([(name, "ascending") for name in order])
-        shared = spark.sparkContext.broadcast(table)
-        return lambda: list(flatten_trees(shared.value.to_batches())).__iter__
+    def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task_trees = load_trees()
+        for batch in feature_batches(each.columns for each in batches):
+            is_attack = batch.columns[-1] == 1
+            loss_sign = np.where(is_attack, -2.0, 2.0)
+            margin, sums = 0.0, []
+            for model_id, tree_no, tree in task_trees:
+                margin = tree.outputs(batch) + (margin if tree_no else 0.0)
+                sums.append(
+                    {
+                        "model_id": model_id,
+                        "n_trees": tree_no + 1,
+                        "n_rows": batch.n_rows,
+                        "n_errors": int(np.count_nonzero((margin > 0) != is_attack)),
+                        "loss": float(_softplus(loss_sign * margin).sum()),
+                    }
+                )
+            if sums:
+                yield pa.RecordBatch.from_pylist(sums)
 
-    folder = storage.work_folder(spark, "trees")
-    write_table(trees.orderBy(*order), folder)
-    filesystem = storage.task_filesystem(spark, folder)
-    parts = [name for name in storage.list_names(spark, folder) if name.startswith("part-")]
+    schema = "model_id bigint, n_trees bigint, n_rows bigint, n_errors bigint, loss double"
+    return rows.select(*FEATURES, "label").mapInArrow(sum_losses, schema)
 
-    def stream_trees() -> Iterator[FlatTree]:
-        for part in parts:
-            with pq.ParquetFile(part, filesystem=filesystem) as file:
-                yield from flatten_trees(file.iter_batches(batch_size=16, use_threads=False))
 
-    return lambda: stream_trees
+def _softplus(values: np.ndarray) -> np.ndarray:
+    """``ln(1 + exp(x))`` without overflow; unlike ``np.logaddexp``, this form is vectorised."""
+    return np.maximum(values, 0.0) + np.log1p(np.exp(-np.abs(values)))

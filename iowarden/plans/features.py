@@ -15,6 +15,9 @@ from iowarden.sources.tables import local_frame
 
 log = logging.getLogger(__name__)
 
+# A sample below this share would leave a tiny file per input split, so its rows are gathered first.
+GATHER_BELOW = 0.2
+
 
 def build_training_table(
     spark: SparkSession, requests_path: str, output: str, *, keep_recording_id: bool = False
@@ -43,7 +46,7 @@ def downsample(
 
 def write_sample(rows: DataFrame, output: str, fraction: float, seed: int = SEED) -> DataFrame:
     """Write a stratified sample of feature rows as a training table and log its class balance."""
-    sample = _write_drawn(stratified_sample(rows, fraction, seed), output)
+    sample = _write_drawn(stratified_sample(rows, fraction, seed), output, fraction)
     classes = class_balance(sample).collect()
     log.info("The sample in %s has %d rows", output, classes[0].total_rows if classes else 0)
     for label, n_rows, pct, _ in classes:
@@ -55,7 +58,8 @@ def write_balanced_sample(rows: DataFrame, output: str, seed: int = SEED) -> Dat
     """Write about as many benign as ransomware rows; return the counts and rate of each class."""
     counts = class_counts(rows)
     rates = balancing_rates(counts)
-    sampled = class_counts(_write_drawn(stratified_sample(rows, rates, seed), output))
+    share = sum(rates[label] * n for label, n in counts.items()) / max(1, sum(counts.values()))
+    sampled = class_counts(_write_drawn(stratified_sample(rows, rates, seed), output, share))
     report = [
         {"label": label, "n_rows": n, "rate": rates[label], "n_sampled": sampled.get(label, 0)}
         for label, n in counts.items()
@@ -64,6 +68,6 @@ def write_balanced_sample(rows: DataFrame, output: str, seed: int = SEED) -> Dat
     return local_frame(rows.sparkSession, report, schema)
 
 
-def _write_drawn(sample: DataFrame, output: str) -> DataFrame:
-    """Gather the drawn rows first, or every input split would leave a tiny file per label."""
-    return write_training_table(sample.hint("rebalance", F.col("label")), output)
+def _write_drawn(sample: DataFrame, output: str, share: float) -> DataFrame:
+    gathered = sample.hint("rebalance", F.col("label")) if share < GATHER_BELOW else sample
+    return write_training_table(gathered, output)

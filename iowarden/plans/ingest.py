@@ -6,6 +6,7 @@ started again with the same arguments.
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,7 @@ def ingest(
 
     Args:
         add_new: also look for recordings that arrived after the list was saved.
-        batches_per_commit: how often progress is recorded; by default the source decides.
+        batches_per_commit: how often progress is recorded; by default by the input's size.
         max_batches: stop after this many batches and leave the rest to the next run.
         run_id: names this run in the progress table; by default the application id.
     """
@@ -51,7 +52,7 @@ def ingest(
 
     pending = range(output.first_pending_batch(), size.n_batches)[:max_batches]
     log.info("%d recordings in %d batches, %d of them to write", *size, len(pending))
-    step = batches_per_commit or source.batches_per_commit(len(pending))
+    step = batches_per_commit or _batches_per_commit(source, output, pending)
     for offset in range(0, len(pending), step):
         batches = pending[offset : offset + step]
         write_batches(source, output, batches)
@@ -141,6 +142,12 @@ def retry_quarantined(source: FileSource, output: IngestOutput) -> int:
     return n_recovered
 
 
+def _batches_per_commit(source: RecordingSource, output: IngestOutput, pending: range) -> int:
+    if len(pending) <= 1:
+        return 1
+    return math.ceil(len(pending) / source.n_commits(_within(output.manifest.read(), pending)))
+
+
 def _try_files(source: FileSource, listed: DataFrame, attempt: int) -> DataFrame:
     readable = "recovered" if attempt else "ingested"
     status = F.when(F.isnull("reason"), readable).otherwise("quarantined")

@@ -27,7 +27,7 @@ from iowarden.schema import FEATURES, SCORED_COLUMNS, schema_of
 from iowarden.session import map_concurrently
 from iowarden.sources import storage
 from iowarden.sources.models import save_pipeline
-from iowarden.sources.sinks import write_table
+from iowarden.sources.sinks import save_table, write_table
 from iowarden.sources.stage_tables import read_training_table
 from iowarden.sources.tables import local_frame
 
@@ -140,7 +140,7 @@ def _fit_all(
         learner, search_facts = entry
         report = _fit_one(data, test_rows, output, learner, concurrency) | search_facts
         report_path = storage.join(output, "reports", learner.folder_name)
-        write_table(local_frame(spark, [report], REPORT_SCHEMA), report_path)
+        save_table(local_frame(spark, [report], REPORT_SCHEMA), report_path)
         log.info("Report: %s", report)
         return report
 

@@ -1,7 +1,8 @@
 """The Spark session, and how jobs size and overlap their work in it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,19 +26,38 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` within the block, and the session's own again after it."""
+    before = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name in settings if before[name] != settings[name]]
+    try:
+        for name in changed:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in changed:
+            spark.conf.set(name, before[name])
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that this session is set up to spread a stage over."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def count_splits(scan: DataFrame) -> int:
+    """The number of tasks that read a scan."""
+    return scan.rdd.getNumPartitions()
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that would leave most cores idle, ahead of expensive per-row work.
 
     Only an input of a few file splits is shuffled; a large one is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming or 2 * count_splits(scan) > cores:
         return scan
     return scan.repartition(cores)
 

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from iowarden.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
 from iowarden.sources import storage
-from iowarden.sources.sinks import READ_ERRORS, RevisedTable, replace_partitions, write_table
-from iowarden.sources.tables import local_frame
+from iowarden.sources.sinks import READ_ERRORS, RevisedTable, replace_partitions, save_table
+from iowarden.sources.tables import local_frame, scan
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ class IngestOutput:
         """One row per completed batch, with the run that completed it."""
         if not storage.exists(self.spark, self._path("progress")):
             return local_frame(self.spark, [], PROGRESS_SCHEMA)
-        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self._path("progress"))
+        return scan(self.spark, self._path("progress"), PROGRESS_SCHEMA)
 
     def first_pending_batch(self) -> int:
         """Where to resume; batch 0 if progress is missing, unreadable or has gaps."""
@@ -100,7 +100,7 @@ class IngestOutput:
             F.current_timestamp().alias("completed_at"),
         )
         if batches.start == 0:
-            write_table(completed, path)
+            save_table(completed, path)
         else:
             completed.write.mode("append").parquet(path)
 
@@ -111,8 +111,8 @@ class IngestOutput:
 
     def requests(self) -> DataFrame:
         """All ingested requests, with their ``batch_no``."""
-        reader = self.spark.read.schema(f"{REQUEST_SCHEMA}, attempt int, batch_no bigint")
-        return reader.parquet(self._path(REQUESTS_FOLDER)).select("batch_no", *REQUEST_COLUMNS)
+        schema = f"{REQUEST_SCHEMA}, attempt int, batch_no bigint"
+        return _with_batch(scan(self.spark, self._path(REQUESTS_FOLDER), schema))
 
     def rows_per_recording(self) -> DataFrame:
         """Every listed recording with its ``batch_no`` and its ``n_rows`` in the output."""
@@ -123,16 +123,15 @@ class IngestOutput:
     def write_batches(self, requests: DataFrame, batches: range) -> None:
         """Give each of ``batches`` its own folder, in place of what an interrupted run left."""
         if batches.start == 0:
-            first_attempt = _gather_batches(requests).withColumn("attempt", F.lit(0))
-            write_table(first_attempt, self._path(REQUESTS_FOLDER), ["attempt", "batch_no"])
+            first_attempt = _with_batch(requests).withColumn("attempt", F.lit(0))
+            save_table(first_attempt, self._path(REQUESTS_FOLDER), ["attempt", "batch_no"])
         else:
             unfinished = range(batches.start, sys.maxsize)
-            path = self._attempt_path(0)
-            replace_partitions(_gather_batches(requests), path, "batch_no", unfinished)
+            replace_partitions(_with_batch(requests), self._attempt_path(0), "batch_no", unfinished)
 
     def write_recovered(self, requests: DataFrame, attempt: int) -> None:
         """Add the requests that a retry recovered, beside those of the earlier attempts."""
-        write_table(_gather_batches(requests), self._attempt_path(attempt), ["batch_no"])
+        save_table(_with_batch(requests), self._attempt_path(attempt), ["batch_no"])
 
     def has_attempt(self, attempt: int) -> bool:
         """Whether requests are stored under this attempt."""
@@ -146,6 +145,5 @@ class IngestOutput:
         return storage.join(self.root, *parts)
 
 
-def _gather_batches(requests: DataFrame) -> DataFrame:
-    """Bring each batch's rows together, so that it gets few files; a large batch is split."""
-    return requests.select("batch_no", *REQUEST_COLUMNS).hint("rebalance", "batch_no")
+def _with_batch(requests: DataFrame) -> DataFrame:
+    return requests.select("batch_no", *REQUEST_COLUMNS)

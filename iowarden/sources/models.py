@@ -11,7 +11,7 @@ from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iowarden.schema import FEATURE_SETS, FEATURES, TABLES
+from iowarden.schema import FEATURE_SETS, TABLES
 from iowarden.sources import storage
 from iowarden.sources.sinks import require_earlier_output
 from iowarden.sources.tables import local_frame, read_table, table_path
@@ -88,15 +88,6 @@ class SavedModels:
         """The trees of these models, each with its model's ``kind`` and ``feature_names``."""
         return self.trees.join(self.models.select("model_id", "kind", "feature_names"), "model_id")
 
-    def scoring_trees(self) -> DataFrame:
-        """The trees with the ``positions`` that their model's inputs have among all features."""
-        all_features = F.lit(list(FEATURES))
-        positions = F.transform("feature_names", lambda n: F.array_position(all_features, n) - 1)
-        weight = F.when(F.col("kind") == "gbt", F.col("weight")).otherwise(1.0)
-        return self.described_trees().select(
-            "model_id", "tree_no", weight.alias("weight"), positions.alias("positions"), "nodes"
-        )
-
 
 def _no_trees(spark: SparkSession) -> DataFrame:
     return local_frame(spark, [], TABLES["model_trees"])

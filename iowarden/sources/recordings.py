@@ -7,19 +7,26 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from iowarden.functions.metadata import CLASS_FOLDERS, metadata_path
 from iowarden.operators.normalize import union_layouts
-from iowarden.session import shuffle_width
+from iowarden.operators.salting import gather_by
+from iowarden.session import count_splits, shuffle_width
 from iowarden.sources import storage
 from iowarden.sources.parquet_files import check_files, read_files
 from iowarden.sources.tables import read_table
 
-MIN_BATCHES_PER_COMMIT = 1_000
+# Progress is recorded after about this many waves of tasks, which bounds what a crash can undo.
+WAVES_PER_COMMIT = 8
+# Every commit may scan an input table in full, so a run over tables makes only a few.
 MAX_TABLE_SCANS = 4
+# Ids and batch numbers of this many recordings take about 100 MB as a hash table.
+MAX_BROADCAST_RECORDINGS = 2_000_000
+# What one task reads of a folder tree. Opening a file counts as reading OPEN_COST_BYTES.
 PIECE_BYTES = 128 * 1024 * 1024
+OPEN_COST_BYTES = 128 * 1024
 
 
 class RecordingSource(ABC):
@@ -31,14 +38,14 @@ class RecordingSource(ABC):
 
     @abstractmethod
     def requests(self, listed: DataFrame) -> DataFrame:
-        """The canonical requests of the listed recordings, each with its ``batch_no``."""
+        """The canonical requests of the listed recordings, each with its ``batch_no``.
 
-    def batches_per_commit(self, n_pending: int) -> int:
-        """How many batches to write before progress is recorded.
-
-        Every commit may scan an input table in full, so a run makes only a few.
+        A batch's rows come in few partitions, and so make few files; a large batch is split.
         """
-        return max(MIN_BATCHES_PER_COMMIT, math.ceil(n_pending / MAX_TABLE_SCANS))
+
+    @abstractmethod
+    def n_commits(self, listed: DataFrame) -> int:
+        """How often progress should be recorded while the listed recordings are ingested."""
 
 
 class FileSource(RecordingSource):
@@ -64,7 +71,11 @@ class TraceTables(RecordingSource):
         return self.catalog
 
     def requests(self, listed: DataFrame) -> DataFrame:
-        return requests_of(listed.select("recording_id", "batch_no"), self.traces)
+        requests = requests_of(listed.select("recording_id", "batch_no"), self.traces)
+        return gather_by(requests, "batch_no", salt_from="ts")
+
+    def n_commits(self, listed: DataFrame) -> int:
+        return _commits_for_tables(self.traces)
 
 
 def read_traces(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -76,9 +87,13 @@ def requests_of(recordings: DataFrame, traces: Sequence[DataFrame]) -> DataFrame
     """Join distinct ``recordings`` to their canonical requests in the trace tables.
 
     Their id range is pushed into the scans, which then skip most row groups of tables that grew
-    in recording order. Adaptive execution splits the join partition of a very large recording.
+    in recording order. A list too long to broadcast is joined by a shuffle, in which adaptive
+    execution splits the partition of a very large recording.
     """
-    lowest, highest = recordings.agg(F.min("recording_id"), F.max("recording_id")).first()
+    extent = recordings.agg(F.min("recording_id"), F.max("recording_id"), F.count("*"))
+    lowest, highest, n_recordings = extent.first()
+    if n_recordings <= MAX_BROADCAST_RECORDINGS:
+        recordings = F.broadcast(recordings)
     in_range = union_layouts(traces).where(F.col("recording_id").between(lowest, highest))
     return in_range.join(recordings, "recording_id")
 
@@ -105,7 +120,10 @@ class UploadedFiles(FileSource):
 
     def requests(self, listed: DataFrame) -> DataFrame:
         files = self._with_bytes(listed.select("batch_no", "recording_id", "upload_id"))
-        return read_files(files.drop("upload_id"))
+        return read_files(files.drop("upload_id").hint("rebalance", "batch_no"))
+
+    def n_commits(self, listed: DataFrame) -> int:
+        return _commits_for_tables([self.uploads])
 
     def _with_bytes(self, chosen: DataFrame) -> DataFrame:
         contents = self.uploads.select("upload_id", F.col("file_bytes").alias("file"))
@@ -116,8 +134,9 @@ class UploadedFiles(FileSource):
 class FolderTree(FileSource):
     """``<root>/<class folder>/<id>/`` folders, each with a metadata file and a data file.
 
-    Tasks do the listing and reading. A file above ``piece_bytes`` is shared among several of them
-    by row groups. Folders whose name is not a number are not recordings.
+    Tasks do the listing and reading, and only paths are shuffled, never requests. A file above
+    ``piece_bytes`` is shared among several tasks by row groups. Folders whose name is not a number
+    are not recordings.
     """
 
     spark: SparkSession
@@ -153,17 +172,10 @@ class FolderTree(FileSource):
         )
 
     def check(self, listed: DataFrame) -> DataFrame:
-        filesystem = self._filesystem
-
-        @F.arrow_udf("bigint")
-        def size_of(paths: pa.Array) -> pa.Array:
-            entries = filesystem.get_file_info(paths.to_pylist())
-            return pa.array([entry.size or 0 for entry in entries], pa.int64())
-
-        spread = listed.repartition(shuffle_width(self.spark), "data_path")
-        sized = spread.withColumn("n_bytes", size_of("data_path"))
+        sized = self._with_sizes(listed)
+        pieces = self._pieces(sized).repartition(shuffle_width(self.spark))
         return (
-            check_files(self._pieces(sized), filesystem)
+            check_files(pieces, self._filesystem)
             .groupBy(*sized.columns)
             .agg(F.max("reason").alias("reason"), F.max("error").alias("error"))
             .withColumn("upload_id", F.lit(None).cast("bigint"))
@@ -171,23 +183,47 @@ class FolderTree(FileSource):
 
     def requests(self, listed: DataFrame) -> DataFrame:
         pieces = self._pieces(listed.select("batch_no", "recording_id", "data_path", "n_bytes"))
-        return read_files(pieces.drop("data_path", "n_bytes"), self._filesystem)
+        in_batch = Window.partitionBy("batch_no").orderBy("file", "piece")
+        portion = F.floor(F.sum(F.expr("n_bytes / n_pieces")).over(in_batch) / self.piece_bytes)
+        n_tasks = max(shuffle_width(self.spark), self._n_tasks(listed))
+        dealt = pieces.withColumn("portion", portion).repartition(n_tasks, "batch_no", "portion")
+        return read_files(dealt.drop("data_path", "n_bytes", "portion"), self._filesystem)
 
-    def batches_per_commit(self, n_pending: int) -> int:
-        """A commit opens only its own files, so commits can stay small."""
-        return MIN_BATCHES_PER_COMMIT
+    def n_commits(self, listed: DataFrame) -> int:
+        return _commits_for_tasks(self.spark, self._n_tasks(self._with_sizes(listed)))
 
     @property
     def _filesystem(self) -> FileSystem:
         return storage.task_filesystem(self.spark, self.root)
 
-    def _pieces(self, files: DataFrame) -> DataFrame:
+    def _with_sizes(self, listed: DataFrame) -> DataFrame:
+        filesystem = self._filesystem
+
+        @F.arrow_udf("bigint")
+        def size_of(paths: pa.Array) -> pa.Array:
+            entries = filesystem.get_file_info(paths.to_pylist())
+            return pa.array([entry.size or 0 for entry in entries], pa.int64())
+
+        spread = listed.repartition(shuffle_width(self.spark), "data_path")
+        return spread.withColumn("n_bytes", size_of("data_path"))
+
+    def _n_tasks(self, sized: DataFrame) -> int:
+        n_files, n_bytes = sized.agg(F.count("*"), F.sum("n_bytes")).first()
+        return math.ceil((n_files * OPEN_COST_BYTES + (n_bytes or 0)) / self.piece_bytes)
+
+    def _pieces(self, sized: DataFrame) -> DataFrame:
         n_pieces = F.greatest(F.ceil(F.col("n_bytes") / self.piece_bytes), F.lit(1))
-        return (
-            files.withColumns({"file": F.col("data_path"), "n_pieces": n_pieces})
-            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
-            .repartition(shuffle_width(self.spark), "file", "piece")
-        )
+        whole = sized.withColumns({"file": F.col("data_path"), "n_pieces": n_pieces})
+        return whole.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
+
+
+def _commits_for_tasks(spark: SparkSession, n_tasks: int) -> int:
+    return max(1, math.ceil(n_tasks / (WAVES_PER_COMMIT * shuffle_width(spark))))
+
+
+def _commits_for_tables(tables: Sequence[DataFrame]) -> int:
+    n_tasks = sum(map(count_splits, tables))
+    return min(MAX_TABLE_SCANS, _commits_for_tasks(tables[0].sparkSession, n_tasks))
 
 
 def _subfolders(filesystem: FileSystem, folder: str) -> list[str]:

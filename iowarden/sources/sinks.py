@@ -5,16 +5,20 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from iowarden.session import session_settings
 from iowarden.sources import storage
-from iowarden.sources.tables import local_frame
+from iowarden.sources.tables import local_frame, scan
 
 MAX_ROWS_PER_FILE = 500_000
 
 # What Spark raises when the files of a table are damaged.
 READ_ERRORS = (PySparkException, Py4JJavaError)
 
+# A folder costs time however little it holds, so many small ones must not all go to one task.
+_SPREAD_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
+
 
 def require_earlier_output(spark: SparkSession, path: str, prefixes: Sequence[str]) -> None:
     """Refuse to replace ``path`` if it holds entries that the coming write would not produce."""
@@ -24,12 +28,17 @@ def require_earlier_output(spark: SparkSession, path: str, prefixes: Sequence[st
         raise FileExistsError(f"{path} holds {foreign[0]!r}, so it is not an earlier output")
 
 
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` in place of an earlier version of the table."""
+    prefix = f"{partition_by[0]}=" if partition_by else "part-"
+    require_earlier_output(rows.sparkSession, path, [prefix])
+    _overwrite(rows, path, partition_by, "static")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` in place of an earlier version of the table, and read them back."""
-    spark = rows.sparkSession
-    require_earlier_output(spark, path, [f"{partition_by[0]}=" if partition_by else "part-"])
-    _writer(rows, partition_by, "static").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    """Do ``save_table`` and read the rows back."""
+    save_table(rows, path, partition_by)
+    return scan(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, values: Container[int]) -> None:
@@ -46,10 +55,10 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Containe
         if name.startswith(prefix) and int(name.removeprefix(prefix)) in values
     ]
     files_before = {folder: storage.list_names(spark, folder) for folder in folders}
-    _writer(rows, [column], "dynamic").parquet(path)
+    _overwrite(rows, path, [column], "dynamic")
     for folder, files in files_before.items():
         if storage.list_names(spark, folder) == files:
-            write_table(rows.drop(column).limit(0), folder)
+            save_table(rows.drop(column).limit(0), folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -90,14 +99,14 @@ class RevisedTable:
         return f"{self.path}_draft"
 
     def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
+        return scan(self.spark, path, self.schema)
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     writer = (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", overwrite_mode)
+        rows.write.option("partitionOverwriteMode", mode)
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     )
-    return writer.partitionBy(*partition_by) if partition_by else writer
+    with session_settings(rows.sparkSession, _SPREAD_FOLDERS if partition_by else {}):
+        writer.parquet(path, "overwrite", list(partition_by) or None)

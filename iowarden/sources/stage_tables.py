@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from iowarden.operators.normalize import fields_for, normalize
 from iowarden.schema import HEADERS, NAME_COLUMNS, TRAINING_COLUMNS, schema_of
 from iowarden.sources import storage
 from iowarden.sources.ingest_output import REQUESTS_FOLDER
 from iowarden.sources.sinks import write_table
+from iowarden.sources.tables import scan
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -19,12 +20,12 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """
     ingested = storage.join(path, REQUESTS_FOLDER)
     location = ingested if storage.exists(spark, ingested) else path
-    return _read(spark.read.option("recursiveFileLookup", True), location, tuple(HEADERS))
+    return _read(spark, location, tuple(HEADERS), recursiveFileLookup=True)
 
 
 def read_training_table(spark: SparkSession, path: str) -> DataFrame:
     """A training table or a sample of one, with the label restored from its folder names."""
-    return _read(spark.read, path, TRAINING_COLUMNS)
+    return _read(spark, path, TRAINING_COLUMNS)
 
 
 def write_training_table(rows: DataFrame, path: str) -> DataFrame:
@@ -32,15 +33,15 @@ def write_training_table(rows: DataFrame, path: str) -> DataFrame:
     return write_table(rows, path, ["label"])
 
 
-def _read(reader: DataFrameReader, path: str, columns: Sequence[str]) -> DataFrame:
+def _read(spark: SparkSession, path: str, columns: Sequence[str], **options: bool) -> DataFrame:
     """``columns``, and ``recording_id`` if stored, under their canonical names or file headers."""
     try:
-        stored = reader.parquet(path)
+        stored = scan(spark, path, **options)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         # A partitioned table without rows has no files to take a schema from.
-        stored = reader.schema(schema_of(("recording_id", *columns))).parquet(path)
+        stored = scan(spark, path, schema_of(("recording_id", *columns)), **options)
     missing = [c for c in columns if c not in NAME_COLUMNS and not fields_for(stored, c)]
     if missing:
         raise ValueError(f"the table at {path} lacks the columns {', '.join(missing)}")

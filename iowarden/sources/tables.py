@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from iowarden.schema import TABLES
+from iowarden.session import session_settings, shuffle_width
 from iowarden.sources import storage
 
 MAX_FILES_PER_TRIGGER = 10_000
@@ -19,9 +20,19 @@ def table_path(data_dir: str, table: str) -> str:
     return storage.join(data_dir, f"{table}.parquet")
 
 
+def scan(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: Any
+) -> DataFrame:
+    """The Parquet table at ``path``; its schema is read from a file unless it is given."""
+    # Left alone, Spark lists each of up to 10,000 subfolders in a task of its own.
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with session_settings(spark, {listing: str(shuffle_width(spark))}):
+        return spark.read.load(path, "parquet", schema, **options)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of ``schema.TABLES`` from a data folder."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    return scan(spark, table_path(data_dir, table), TABLES[table])
 
 
 def read_arrivals(

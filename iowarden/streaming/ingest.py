@@ -10,6 +10,7 @@ from iowarden.functions.arithmetic import floor_div
 from iowarden.functions.metadata import APPROVED_SETS
 from iowarden.operators.selection import approved
 from iowarden.schema import REQUEST_SCHEMA
+from iowarden.session import use_all_cores
 from iowarden.sources.parquet_files import check_files, read_files
 from iowarden.sources.recordings import requests_of
 from iowarden.streaming.sinks import AppendedTable, MergedTable, start
@@ -66,7 +67,8 @@ def upsert_uploads(uploads: DataFrame, output: str, interval: str | None = None)
     arrives late changes nothing. Unreadable uploads go to ``QUARANTINED_UPLOADS``.
     """
 
-    def apply_uploads(files: DataFrame, batch_id: int) -> None:
+    def apply_uploads(arrived: DataFrame, batch_id: int) -> None:
+        files = use_all_cores(arrived)
         checked = check_files(files).cache()
         try:
             unreadable = checked.where(F.isnotnull("reason")).hint("rebalance")
@@ -77,8 +79,8 @@ def upsert_uploads(uploads: DataFrame, output: str, interval: str | None = None)
         finally:
             checked.unpersist()
 
-    files = uploads.select("upload_id", "recording_id", F.col("file_bytes").alias("file"))
-    return start(files.writeStream.foreachBatch(apply_uploads), output, interval)
+    contents = uploads.select("upload_id", "recording_id", F.col("file_bytes").alias("file"))
+    return start(contents.writeStream.foreachBatch(apply_uploads), output, interval)
 
 
 def _register_uploads(readable: DataFrame, output: str, batch_id: int) -> DataFrame:

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from iowarden.sources import storage
-from iowarden.sources.sinks import replace_partitions, write_table
-from iowarden.sources.tables import local_frame
+from iowarden.sources.sinks import replace_partitions, save_table, write_table
+from iowarden.sources.tables import local_frame, scan
 
 CHECKPOINT_FOLDER = "checkpoint"
+# Partition numbers wrap around here, so their count is bounded however scattered the keys are.
+MAX_PARTITIONS = 4_096
+
 _BATCH = "micro_batch"
 
 
@@ -46,7 +49,7 @@ class StreamTable:
         empty = local_frame(spark, [], self.schema)
         if not storage.exists(spark, self.path(output)):
             return empty
-        return spark.read.schema(self.schema).parquet(self.path(output)).select(*empty.columns)
+        return scan(spark, self.path(output), self.schema).select(*empty.columns)
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ class AppendedTable(StreamTable):
         """The rows of earlier micro-batches, without those of an interrupted try of this one."""
         if batch_id == 0:
             return local_frame(spark, [], self.schema)
-        stored = spark.read.schema(f"{self.schema}, {_BATCH} bigint").parquet(self.path(output))
+        stored = scan(spark, self.path(output), f"{self.schema}, {_BATCH} bigint")
         return stored.where(F.col(_BATCH) < batch_id).drop(_BATCH)
 
 
@@ -89,21 +92,24 @@ class MergedTable(StreamTable):
         spark, path = keys.sparkSession, self.path(output)
         if batch_id == 0:
             first = revise(local_frame(spark, [], self.schema))
-            write_table(self._partitioned(first), path, [self.partition])
+            save_table(self._partitioned(first), path, [self.partition])
             return
 
-        touched = {row[0] for row in keys.select(self.partition_of()).distinct().collect()}
+        touched = {row[0] for row in keys.select(self._partition_no()).distinct().collect()}
         if not touched:
             return
         drafts = storage.join(output, CHECKPOINT_FOLDER, "drafts", self.name)
         draft = storage.join(drafts, f"{_BATCH}={batch_id}")
         if not (storage.is_complete(spark, drafts) and storage.exists(spark, draft)):
-            stored = spark.read.schema(f"{self.schema}, {self.partition} bigint").parquet(path)
+            stored = scan(spark, path, f"{self.schema}, {self.partition} bigint")
             revised = revise(stored.where(F.col(self.partition).isin(touched)).drop(self.partition))
-            write_table(revised.withColumn(_BATCH, F.lit(batch_id)), drafts, [_BATCH])
-        drafted = spark.read.schema(self.schema).parquet(drafts).drop(_BATCH)
+            save_table(revised.withColumn(_BATCH, F.lit(batch_id)), drafts, [_BATCH])
+        drafted = scan(spark, drafts, self.schema).drop(_BATCH)
         replace_partitions(self._partitioned(drafted), path, self.partition, touched)
 
+    def _partition_no(self) -> Column:
+        return F.pmod(self.partition_of(), F.lit(MAX_PARTITIONS))
+
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn(self.partition, self.partition_of())
+        placed = rows.withColumn(self.partition, self._partition_no())
         return placed.hint("rebalance", self.partition)

@@ -16,7 +16,8 @@ from iowarden.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql, session_settings
+from iowarden.session import session_settings
+from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = {
     ingest.recording_decisions: ingest_sql.RECORDING_DECISIONS_SQL,

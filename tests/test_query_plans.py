@@ -1,17 +1,20 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+import statistics
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from iowarden.operators.normalize import normalize
+from iowarden.operators.salting import gather_by
 from iowarden.queries import evaluation, features, sampling, saved_models
 from iowarden.queries.inputs import feature_rows
+from iowarden.session import session_settings
+from iowarden.sources import recordings
 from iowarden.sources.ingest_output import IngestOutput
-from iowarden.sources.recordings import read_traces, requests_of
-from tests.support import data_files, session_settings
+from iowarden.sources.recordings import FolderTree, TraceTables, read_traces, requests_of
+from tests.support import data_files, parquet_bytes
 
 # Makes a few megabytes look to the planner like data that is too large for one task.
 AS_IF_LARGE = {
@@ -79,14 +82,42 @@ def test_trace_scans_are_limited_to_the_listed_ids(spark, tiny_dir):
     assert "GreaterThanOrEqual(recording_id,10), LessThanOrEqual(recording_id,20)" in plan
 
 
-def test_a_very_large_recording_is_split_in_the_join(spark, skewed_requests):
+def test_a_very_large_recording_is_split_if_the_list_is_too_long_to_broadcast(
+    spark, skewed_requests, monkeypatch
+):
     listed = spark.range(1_000).select(F.col("id").alias("recording_id"))
     with session_settings(spark, AS_IF_LARGE):
+        assert "BroadcastHashJoin" in final_plan(requests_of(listed, [skewed_requests]).limit(1))
+        monkeypatch.setattr(recordings, "MAX_BROADCAST_RECORDINGS", 999)
         assert "skew=true" in final_plan(requests_of(listed, [skewed_requests]).select("ts"))
 
 
-def test_a_very_large_batch_is_written_by_several_tasks(spark, skewed_requests, tmp_path):
-    requests = normalize(skewed_requests).withColumn("batch_no", F.expr("recording_id div 50"))
+def test_a_hot_key_is_salted_even_without_adaptive_execution(spark, skewed_requests):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        gathered = gather_by(skewed_requests, "recording_id", salt_from="ts")
+        placed = gathered.groupBy("recording_id", F.spark_partition_id().alias("task")).count()
+        counts = placed.toPandas()
+    assert counts["count"].sum() == 300_000
+    assert counts.groupby("task")["count"].sum().max() < 75_000
+    assert counts[counts.recording_id != 0].recording_id.is_unique
+
+
+def test_a_large_batch_gets_several_files_and_a_small_one_few(spark, skewed_requests, tmp_path):
+    listed = spark.range(20).selectExpr("id as recording_id", "id as batch_no")
     with session_settings(spark, AS_IF_LARGE):
+        requests = TraceTables(listed, [skewed_requests]).requests(listed)
         IngestOutput(spark, str(tmp_path)).write_batches(requests, range(20))
-    assert len(data_files(tmp_path / "requests" / "attempt=0" / "batch_no=0")) >= 8
+    attempt = tmp_path / "requests" / "attempt=0"
+    n_files = [len(data_files(attempt / f"batch_no={number}")) for number in range(20)]
+    assert n_files[0] >= 8 and statistics.median(n_files) == 1
+
+
+def test_a_very_large_file_is_shared_among_tasks_without_shuffling_its_rows(spark, tmp_path):
+    content = parquet_bytes({"Timestamp": range(40_000)}, row_group_size=1_000)
+    (tmp_path / "large.parquet").write_bytes(content)
+    columns = "batch_no bigint, recording_id bigint, data_path string, n_bytes bigint"
+    listed = spark.createDataFrame([(0, 1, "large.parquet", len(content))], columns)
+    requests = FolderTree(spark, str(tmp_path), piece_bytes=len(content) // 20).requests(listed)
+    assert "Exchange" not in final_plan(requests).partition("MapInArrow")[0]
+    rows_per_task = [n for _, n in requests.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(rows_per_task) == 40_000 and max(rows_per_task) <= 10_000

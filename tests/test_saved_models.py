@@ -14,6 +14,7 @@ from iowarden.operators.training import training_set, with_scores
 from iowarden.queries import saved_models
 from iowarden.queries.inputs import usable_rows
 from iowarden.schema import REDUCED_FEATURES
+from iowarden.sources import task_trees
 from iowarden.sources.models import SavedModels, save_pipeline
 from tests.support import assert_same_rows, read_rows, rows_of
 
@@ -73,10 +74,17 @@ def test_a_location_without_models_is_an_error(spark, tmp_path):
 @pytest.mark.parametrize("query", [saved_models.score_saved_forests, saved_models.gbt_round_losses])
 def test_trees_too_large_to_broadcast_give_the_same_result(spark, tiny_dir, monkeypatch, query):
     expected = rows_of(query(spark, tiny_dir))
-    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", 10)
+    monkeypatch.setattr(task_trees, "MAX_BROADCAST_NODES", 10)
     assert_same_rows(query(spark, tiny_dir), expected)
 
 
+@pytest.mark.parametrize("query", [saved_models.evaluate_saved_models, saved_models.gbt_round_losses])
+def test_models_too_many_for_one_pass_give_the_same_result(spark, odd_dir, monkeypatch, query):
+    expected = rows_of(query(spark, odd_dir))
+    monkeypatch.setattr(scoring, "MODELS_PER_PASS", 1)
+    assert_same_rows(query(spark, odd_dir), expected)
+
+
 def test_tree_listing_matches_a_recursive_walk(spark, data_dir):
     def depth(nodes: list[dict], at: int) -> int:
         children = (nodes[at]["left_child"], nodes[at]["right_child"])
