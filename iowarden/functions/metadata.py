@@ -1,5 +1,7 @@
 """What a recording's folder and metadata file say about it."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,19 +12,20 @@ VICTIM_KEY = "Victim Data"
 APPROVED_SETS = ("Set 1", "Set 2")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key that no metadata contains. Spark forgives malformed values of the keys that it looks for.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one strictly valid JSON object.
 
     Spark's JSON functions stop after the first value and overlook what follows it. So the text is
-    parsed as the first element of an array whose second element holds the text's own hash: only a
-    text that ends with its object leads the parser on to that element.
+    parsed as the first element of an array whose second element is a seal: only a text that ends
+    with its object leads the parser on to that element.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    elements = F.from_json(sealed, "array<struct<seal: string>>", _STRICT_JSON)
-    return F.get(elements, 1)["seal"].eqNullSafe(seal) & text.rlike(r"\A\s*\{")
+    sealed = F.concat(F.lit("["), text, F.lit(f', {{"{_SEAL}": true}}]'))
+    elements = F.from_json(sealed, f"array<struct<{_SEAL}: boolean>>", _STRICT_JSON)
+    return F.get(elements, 1)[_SEAL].isNotNull() & text.rlike(r"\A\s*\{")
 
 
 def top_level_string(text: Column, key: str) -> Column:

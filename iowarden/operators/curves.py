@@ -45,7 +45,12 @@ def curve_points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def exact_areas(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """``auc_roc`` and ``auc_pr`` per group, without binning; null where a class is lacking."""
-    return _trapezoid_areas(_ranked(scored, groups), groups)
+    return areas_of_counts(score_counts(scored, groups), groups, find_cuts(scored, "score"))
+
+
+def areas_of_counts(counts: DataFrame, groups: Sequence[str], cuts: Sequence[float]) -> DataFrame:
+    """``exact_areas`` from ``score_counts``, whose further counts, if any, are summed per group."""
+    return _trapezoid_areas(_rank_counts(counts, groups, cuts), groups, _count_sums(counts, groups))
 
 
 def binned_areas(scored: DataFrame, groups: Sequence[str], n_bins: int = N_BINS) -> DataFrame:
@@ -70,11 +75,10 @@ def binned_areas(scored: DataFrame, groups: Sequence[str], n_bins: int = N_BINS)
         rows = rows.withColumn("below", F.expr(step))
     binned = rows.withColumn("score", F.expr("2 * below + int(get(borders, below) <=> score)"))
 
-    group = Window.partitionBy(*groups)
-    ranked = score_counts(binned, groups).withColumns(
-        {f"running_{name}": F.sum(name).over(group.orderBy(F.desc("score"))) for name in _COUNTS}
-    )
-    return _trapezoid_areas(ranked, groups)
+    counts = score_counts(binned, groups)
+    highest_first = Window.partitionBy(*groups).orderBy(F.desc("score"))
+    ranked = counts.withColumns({f"running_{c}": F.sum(c).over(highest_first) for c in _COUNTS})
+    return _trapezoid_areas(ranked, groups, _count_sums(counts, groups))
 
 
 def thresholds_for_budgets(
@@ -104,7 +108,7 @@ def pairwise_auc(counts: DataFrame, groups: Sequence[str], cuts: Sequence[float]
     group. Pairs within a score range are counted there, and pairs across ranges from the range
     totals. That needs no join and reads ``counts`` once, and groups may be null.
     """
-    sums = [F.sum(name).alias(name) for name in counts.columns if name not in (*groups, "score")]
+    sums = _count_sums(counts, groups)
     positives, negatives = F.col("n_positive").cast("double"), F.col("n_negative")
     so_far = (Window.unboundedPreceding, Window.currentRow)
     within_range = Window.partitionBy(*groups, "range_no").orderBy("score").rowsBetween(*so_far)
@@ -123,16 +127,24 @@ def pairwise_auc(counts: DataFrame, groups: Sequence[str], cuts: Sequence[float]
     )
 
 
+def _count_sums(counts: DataFrame, groups: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in counts.columns if name not in (*groups, "score")]
+
+
 def _ranked(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return _rank_counts(score_counts(scored, groups), groups, find_cuts(scored, "score"))
+
+
+def _rank_counts(counts: DataFrame, groups: Sequence[str], cuts: Sequence[float]) -> DataFrame:
     """Score counts with their running sums from the highest score down."""
-    ranged = with_range_no(score_counts(scored, groups), "score", find_cuts(scored, "score"))
+    ranged = with_range_no(counts, "score", cuts)
     highest_first = ranged.withColumn("range_no", -F.col("range_no"))
     return with_running_sums(
         highest_first, _COUNTS, groups=groups, sections=["range_no"], order=F.desc("score")
     )
 
 
-def _trapezoid_areas(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _trapezoid_areas(ranked: DataFrame, groups: Sequence[str], sums: Sequence[Column]) -> DataFrame:
     # The point before a threshold follows from its own counts, so no row looks at its neighbour.
     positives, negatives = (F.col(name).cast("double") for name in _COUNTS)
     tp, fp = (F.col(f"running_{name}") for name in _COUNTS)
@@ -142,7 +154,7 @@ def _trapezoid_areas(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
     pr_area = F.sum(positives * (precision + F.coalesce(earlier_precision, precision)) / 2)
     return ranked.groupBy(*groups).agg(
         (F.sum("n_positive") + F.sum("n_negative")).alias("n_rows"),
-        F.sum("n_positive").alias("n_positive"),
+        *sums,
         F.try_divide(roc_area, F.sum(positives) * F.sum(negatives)).alias("auc_roc"),
         F.try_divide(pr_area, F.sum(positives)).alias("auc_pr"),
     )

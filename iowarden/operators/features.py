@@ -71,13 +71,14 @@ def usable(rows: DataFrame) -> DataFrame:
 
 def faulty_requests(requests: DataFrame) -> DataFrame:
     """The requests that are not usable, unchanged, with ``reason`` and their ``null_columns``."""
+    numbers = [name for name in NUMBER_COLUMNS if name in requests.columns]
     reason = (
-        F.when(~is_complete(), "null_value")
+        F.when(~is_complete(numbers), "null_value")
         .when(_is_negative(), "negative")
         .when(~(sum_of_four_fits(OVERLAPS) & sum_of_four_fits(LAPSES)), "overflow")
         .when(~has_binary_label(), "bad_label")
     )
-    null_columns = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in NUMBER_COLUMNS))
+    null_columns = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in numbers))
     described = requests.withColumns({"reason": reason, "null_columns": null_columns})
     return described.where(F.isnotnull("reason"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from iowarden.functions.arithmetic import share_or_zero
 from iowarden.functions.metadata import victim_data
-from iowarden.operators.curves import exact_areas, pairwise_auc
+from iowarden.operators.curves import areas_of_counts, pairwise_auc
 from iowarden.operators.features import has_binary_label
 from iowarden.operators.ordering import find_cuts
 
@@ -64,8 +64,9 @@ def evaluate(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
         for name, figures in _class_figures().items()
         for rate in RATES
     }
-    both = exact_areas(scored, groups).join(confusion_counts(scored, groups), list(groups))
-    return both.withColumns({"accuracy": accuracy(), **rates})
+    per_score = _with_label_counts(confusion_counts(scored, [*groups, "score"]))
+    areas = areas_of_counts(per_score, groups, find_cuts(scored, "score"))
+    return areas.withColumns({"accuracy": accuracy(), **rates})
 
 
 def with_place(evaluations: DataFrame, name: str) -> DataFrame:
@@ -102,20 +103,24 @@ def quality_by_victim_set(
 
 def counts_and_auc(per_score: DataFrame, groups: Sequence[str], cuts: Sequence[float]) -> DataFrame:
     """Sum confusion counts per distinct score up to their groups, and add ``auc_roc``."""
-    by_label = {"n_positive": F.expr("fn + tp"), "n_negative": F.expr("tn + fp")}
-    totals = pairwise_auc(per_score.withColumns(by_label), groups, cuts)
+    totals = pairwise_auc(_with_label_counts(per_score), groups, cuts)
     return totals.select(*groups, *CELLS, "auc_roc")
 
 
+def _with_label_counts(cells: DataFrame) -> DataFrame:
+    return cells.withColumns({"n_positive": F.expr("fn + tp"), "n_negative": F.expr("tn + fp")})
+
+
 def _class_figures() -> dict[str, dict[str, Column]]:
     tn, fp, fn, tp = map(F.col, CELLS)
 
     def one_class(hits: Column, misses: Column, false_hits: Column) -> dict[str, Column]:
+        support, predicted = hits + misses, hits + false_hits
         return {
-            "support": hits + misses,
-            "precision": share_or_zero(hits, hits + false_hits),
-            "recall": share_or_zero(hits, hits + misses),
-            "f1": share_or_zero(2 * hits, 2 * hits + misses + false_hits),
+            "support": support,
+            "precision": share_or_zero(hits, predicted),
+            "recall": share_or_zero(hits, support),
+            "f1": share_or_zero(2 * hits, support + predicted),
         }
 
     benign, ransomware = one_class(tn, fp, fn), one_class(tp, fn, fp)

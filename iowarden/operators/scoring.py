@@ -108,8 +108,8 @@ def _results(trees: DataFrame, models: Sequence[Row]) -> tuple[Column, Column]:
 
 
 def _linear_margin(model: Row) -> Column:
-    terms = [f"`{name}` * {c!r}D" for name, c in zip(model.feature_names, model.coefficients)]
-    return F.expr(" + ".join([*terms, f"{model.intercept!r}D"]))
+    terms = (F.col(name) * factor for name, factor in zip(model.feature_names, model.coefficients))
+    return sum(terms, F.lit(0.0)) + model.intercept
 
 
 def _tree_scores(trees: DataFrame, models: Sequence[Row]) -> Column:

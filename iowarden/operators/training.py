@@ -9,6 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     LinearSVCModel,
+    LogisticRegression,
     LogisticRegressionModel,
 )
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -60,6 +61,9 @@ class TrainingSet:
         rows = self.vectors.coalesce(_partitions(self.n_rows, _cores(self.vectors), concurrency))
         classifier = learner.estimator(**learner.params)
         stages = [classifier]
+        if isinstance(classifier, LogisticRegression) and 1 not in self.counts:
+            # Told of two classes and shown one, MLlib's logistic regression takes it for class 1.
+            rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 1}})
         if learner.balanced:
             rows = rows.withColumn("class_weight", class_weight(self.counts))
             classifier.setWeightCol("class_weight")
@@ -124,6 +128,12 @@ def describe_fit(model: PipelineModel) -> dict[str, Any]:
     }
 
 
+def fitted_params(model: PipelineModel) -> dict[str, str]:
+    """Every parameter of the model's classifier as text, MLlib's defaults included."""
+    values = {param.name: str(value) for param, value in model.stages[-1].extractParamMap().items()}
+    return dict(sorted(values.items()))
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 

@@ -20,11 +20,17 @@ from iowarden.operators.features import usable
 from iowarden.operators.learners import GBT, Learner
 from iowarden.operators.metrics import CELLS, evaluate, valid_scores
 from iowarden.operators.sampling import N_FOLDS, TEST_FRACTION, with_fold, with_side
-from iowarden.operators.training import TrainingSet, describe_fit, training_set, with_scores
+from iowarden.operators.training import (
+    TrainingSet,
+    describe_fit,
+    fitted_params,
+    training_set,
+    with_scores,
+)
 from iowarden.operators.tuning import Trial, best_trial, cross_validate
 from iowarden.plans.features import write_sample
 from iowarden.schema import FEATURES, SCORED_COLUMNS, schema_of
-from iowarden.session import map_concurrently
+from iowarden.session import map_concurrently, use_all_cores
 from iowarden.sources import storage
 from iowarden.sources.models import save_pipeline
 from iowarden.sources.sinks import save_table, write_table
@@ -133,12 +139,12 @@ def _fit_all(
     output: str,
     learners_with_facts: Sequence[tuple[Learner, Mapping[str, Any]]],
 ) -> DataFrame:
-    spark = test_rows.sparkSession
+    spark, spread_rows = test_rows.sparkSession, use_all_cores(test_rows)
     concurrency = data.concurrency(len(learners_with_facts))
 
     def fit_and_report(entry: tuple[Learner, Mapping[str, Any]]) -> dict[str, Any]:
         learner, search_facts = entry
-        report = _fit_one(data, test_rows, output, learner, concurrency) | search_facts
+        report = _fit_one(data, spread_rows, output, learner, concurrency) | search_facts
         report_path = storage.join(output, "reports", learner.folder_name)
         save_table(local_frame(spark, [report], REPORT_SCHEMA), report_path)
         log.info("Report: %s", report)
@@ -151,17 +157,14 @@ def _fit_all(
 def _fit_one(
     data: TrainingSet, test_rows: DataFrame, output: str, learner: Learner, concurrency: int
 ) -> dict[str, Any]:
-    report = {
-        "model_name": learner.name,
-        "params": {name: str(value) for name, value in learner.params.items()},
-        "features": data.assembler.getInputCols(),
-    }
+    report = {"model_name": learner.name, "features": data.assembler.getInputCols()}
     model = data.fit(learner, concurrency)
     if model is None:
         log.warning("There are no usable train rows, so %s is not fitted", learner.name)
     else:
-        report |= describe_fit(model) | {"model_path": storage.join(output, learner.folder_name)}
-        save_pipeline(test_rows.sparkSession, model, report["model_path"])
+        path = storage.join(output, learner.folder_name)
+        save_pipeline(test_rows.sparkSession, model, path)
+        report |= describe_fit(model) | {"model_path": path, "params": fitted_params(model)}
 
     kept = [name for name in SCORED_COLUMNS if name in test_rows.columns]
     run_name = F.lit(learner.name).alias("run_name")

@@ -11,12 +11,12 @@ RUN = ("run_name",)
 
 def curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact areas under the ROC and precision-recall curves."""
-    return curves.exact_areas(logged_scores(spark, data_dir), RUN)
+    return curves.exact_areas(logged_scores(spark, data_dir), RUN).drop("n_negative")
 
 
 def approx_curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's curve areas estimated from about a thousand bins, without ranking the log."""
-    return curves.binned_areas(logged_scores(spark, data_dir), RUN).drop("n_positive")
+    return curves.binned_areas(logged_scores(spark, data_dir), RUN).drop("n_positive", "n_negative")
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:

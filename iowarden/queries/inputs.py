@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from iowarden.operators.features import is_complete, training_rows, usable
 from iowarden.operators.metrics import valid_scores
+from iowarden.plans.features import build_training_table
 from iowarden.schema import NUMBER_COLUMNS
 from iowarden.session import use_all_cores
-from iowarden.sources.tables import read_table
+from iowarden.sources.storage import work_folder
+from iowarden.sources.tables import read_table, table_path
 
 
 def complete_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,13 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_rows(read_table(spark, data_dir, "trace_v1"))
 
 
+def written_table(spark: SparkSession, data_dir: str, *, keep_recording_id: bool = True) -> str:
+    """Write the training table to a work folder, and return its path."""
+    requests, output = table_path(data_dir, "trace_v1"), work_folder(spark, "training-table")
+    build_training_table(spark, requests, output, keep_recording_id=keep_recording_id)
+    return output
+
+
 def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows that a model can use, spread out for expensive per-row work."""
     return usable(training_rows(use_all_cores(read_table(spark, data_dir, "trace_v1"))))

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from iowarden.operators import classes
 from iowarden.operators.features import has_binary_label
 from iowarden.operators.sampling import with_fold, with_side
-from iowarden.plans.features import build_training_table, downsample, write_balanced_sample
-from iowarden.queries.inputs import complete_requests, feature_rows
+from iowarden.plans.features import downsample, write_balanced_sample
+from iowarden.queries.inputs import complete_requests, feature_rows, written_table
 from iowarden.schema import SCORED_COLUMNS
 from iowarden.sources.storage import work_folder
-from iowarden.sources.tables import table_path
 
 SAMPLE_FRACTION = 0.05
 
@@ -29,8 +28,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downsample_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A written sample of 5% of every class of the training table."""
-    table = work_folder(spark, "training-table")
-    build_training_table(spark, table_path(data_dir, "trace_v1"), table)
+    table = written_table(spark, data_dir, keep_recording_id=False)
     return downsample(spark, table, work_folder(spark, "sample"), SAMPLE_FRACTION)
 
 

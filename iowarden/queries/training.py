@@ -7,12 +7,13 @@ from iowarden.operators import inspection, learners
 from iowarden.operators.classes import class_counts, class_weight
 from iowarden.operators.metrics import CELLS, with_place
 from iowarden.plans import diagnostics
-from iowarden.plans.training import Experiment, read_test_scores, train_models
+from iowarden.plans.training import Experiment, read_test_scores, train
 from iowarden.plans.workflow import recordings_to_models
-from iowarden.queries.inputs import feature_rows
+from iowarden.queries.inputs import feature_rows, written_table
 from iowarden.schema import REDUCED_FEATURES, SCORED_COLUMNS
 from iowarden.sources.models import SavedModels
 from iowarden.sources.recordings import TraceTables
+from iowarden.sources.stage_tables import read_training_table
 from iowarden.sources.storage import work_folder
 
 
@@ -48,8 +49,8 @@ def train_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train all five classifiers on one split and rank them by test AUC."""
-    output = work_folder(spark, "models")
-    reports = train_models(feature_rows(spark, data_dir), output, learners.FIVE_LEARNERS)
+    table, output = written_table(spark, data_dir), work_folder(spark, "models")
+    reports = train(spark, table, output, learners=learners.FIVE_LEARNERS)
     figures = ("n_rows", "n_test", "auc_roc", "auc_pr", "accuracy", "f1_benign", *CELLS)
     return with_place(reports, "model_name").select("model_name", "place", *figures)
 
@@ -91,10 +92,10 @@ def trained_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_and_list(spark: SparkSession, data_dir: str, learner: learners.Learner) -> DataFrame:
-    table, output = feature_rows(spark, data_dir), work_folder(spark, "models")
-    train_models(table, output, [learner])
+    table, output = written_table(spark, data_dir), work_folder(spark, "models")
+    train(spark, table, output, learners=[learner])
 
-    train_rows, _ = Experiment().split(table)
+    train_rows, _ = Experiment().split(read_training_table(spark, table))
     listed = train_rows.select(*SCORED_COLUMNS, F.lit("train").alias("side"))
     if learner.balanced:
         listed = listed.withColumn("class_weight", class_weight(class_counts(train_rows)))

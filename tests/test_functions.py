@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
 import pytest
-from hypothesis import example, given, settings
+from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -17,8 +17,14 @@ from iowarden.functions.metadata import is_json_object, victim_data
 from tests.odd_tables import DOUBLES, METADATA, OFFSET_TEXTS
 from tests.support import MAX, MIN, plain_bigint, plain_json_object
 
-# Each example is one Spark job over many values.
-few_jobs = settings(max_examples=6, deadline=None, database=None, derandomize=True)
+# Each example is one Spark job over many values, so shrinking a failure would take minutes.
+few_jobs = settings(
+    max_examples=6,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+)
 bigints = st.sampled_from([MIN, MIN + 1, -1, 0, 1, MAX - 1, MAX]) | st.integers(MIN, MAX)
 
 
@@ -123,8 +129,10 @@ ALMOST_JSON = [
     '{"Victim Data": "Set 1", "x": "\t"}',
     '{"Victim Data": "Set 1", "seal": tru}',
     '{"Victim Data": "Set 1", "seal": "\\x"}',
+    '{"Victim Data": "Set 1", "seal": [\']}',
+    '{"Victim Data": [\'], "Victim Data": "Set 1"}',
     '{"Victim Data": "Set 1"} // note',
-    '﻿{"Victim Data": "Set 1"}',
+    '\ufeff{"Victim Data": "Set 1"}',
     '{"Victim Data": {"x": 1, "x": 2}}',
     '{"x": 1, "x": 2, "Victim Data": "Set 1", "y": 1e999}',
 ]

@@ -92,8 +92,8 @@ def test_a_very_large_recording_is_split_if_the_list_is_too_long_to_broadcast(
         assert "skew=true" in final_plan(requests_of(listed, [skewed_requests]).select("ts"))
 
 
-def test_a_hot_key_is_salted_even_without_adaptive_execution(spark, skewed_requests):
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+def test_only_a_hot_key_is_salted(spark, skewed_requests):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         gathered = gather_by(skewed_requests, "recording_id", salt_from="ts")
         placed = gathered.groupBy("recording_id", F.spark_partition_id().alias("task")).count()
         counts = placed.toPandas()

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from iowarden.operators.sampling import stratified_sample, with_fold, with_side
-from iowarden.queries import sampling
-from iowarden.queries.features_sql import TRAINING_TABLE_SQL
+from iowarden.queries import features, sampling
 from iowarden.queries.inputs import complete_requests
 from iowarden.queries.inputs_sql import IS_COMPLETE_SQL
 from iowarden.schema import NUMBER_COLUMNS
@@ -78,7 +77,7 @@ def test_recordings_are_split_whole(spark, data_dir):
 
 
 def test_downsampling_keeps_five_percent_of_every_part(spark, data_dir):
-    table = run_sql(data_dir, TRAINING_TABLE_SQL)
+    table = rows_of(features.prepare_features(spark, data_dir))
     sample = rows_of(sampling.downsample_features(spark, data_dir))
     assert Counter(tuple(r.values()) for r in sample) <= Counter(tuple(r.values()) for r in table)
     for column, width in (("label", 1), ("process_id", 1), ("ts", 86_400_000_000)):

@@ -37,6 +37,7 @@ def test_report_scores_and_saved_model_agree(spark, table, tmp_path):
     model = PipelineModel.load(str(tmp_path / "Decision_Tree"))
     assert model.stages[0].getInputCols() == list(FEATURES)
     assert (report.total_nodes, report.depth) == (model.stages[-1].numNodes, 3)
+    assert (report.params["maxDepth"], report.params["impurity"]) == ("3", "gini")
 
     scores = read_test_scores(spark, str(tmp_path)).drop("run_name")
     rescored = with_scores(Experiment().split(table)[1], model).select(*scores.columns)
