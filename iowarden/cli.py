@@ -98,8 +98,7 @@ def run_sample(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_balance(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a sample of a training table in which both classes are about equally common."""
-    table = read_training_table(spark, args.input)
-    _show(features.write_balanced_sample(table, args.output, args.seed))
+    _show(features.balance(spark, args.input, args.output, args.seed))
 
 
 def run_train(spark: SparkSession, args: argparse.Namespace) -> None:

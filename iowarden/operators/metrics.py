@@ -41,8 +41,8 @@ def accuracy() -> Column:
 
 def matrix_rows(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Confusion counts laid out with a row per actual class and a column per predicted class."""
-    rows = F.stack(F.lit(2), F.lit(0).cast("bigint"), "tn", "fp", F.lit(1).cast("bigint"), "fn", "tp")
-    return counts.select(*groups, rows.alias("actual_label", "predicted_0", "predicted_1"))
+    rows = "stack(2, 0L, tn, fp, 1L, fn, tp) as (actual_label, predicted_0, predicted_1)"
+    return counts.select(*groups, F.expr(rows))
 
 
 def class_report(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -70,7 +70,7 @@ def evaluate(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def with_place(evaluations: DataFrame, name: str) -> DataFrame:
-    """Rank rows, one per model or run, by descending ``auc_roc`` and then by the ``name`` column."""
+    """Rank rows, one per model or run, by descending ``auc_roc`` and then by ``name``."""
     ranking = Window.orderBy(F.desc_nulls_last("auc_roc"), name)
     return evaluations.withColumn("place", F.row_number().over(ranking))
 

@@ -37,7 +37,7 @@ def find_cuts(
 
 
 def even_quantiles(value: Column, n_parts: int, accuracy: int | None = None) -> Column:
-    """An aggregate: the upper ends of ``n_parts`` parts of about equal size; null without values."""
+    """An aggregate: the upper ends of ``n_parts`` parts of about equal size, or null."""
     levels = ", ".join(f"{part / n_parts}D" for part in range(1, n_parts + 1))
     return F.percentile_approx(value, F.expr(f"array({levels})"), accuracy or 2 * n_parts)
 

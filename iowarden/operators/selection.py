@@ -37,7 +37,7 @@ def approved(recordings: DataFrame, victim_sets: Sequence[str] = APPROVED_SETS)
 
 
 def with_paths(recordings: DataFrame) -> DataFrame:
-    """Add ``data_path`` and ``metadata_path``; a folder is named by its id unless told otherwise."""
+    """Add ``data_path`` and ``metadata_path``; without ``folder_name``, the id is the name."""
     name = F.col("folder_name" if "folder_name" in recordings.columns else "recording_id")
     folder = (F.col("class_folder"), name.cast("string"))
     return recordings.withColumns(

@@ -63,7 +63,7 @@ def leakage_comparison(table: DataFrame, learner: Learner = GBT) -> DataFrame:
     What a model loses on the stricter variants, it owed to recognising recordings.
     """
     spark = table.sparkSession
-    splits = {unit: _split_facts(Experiment(split_by=unit).with_side(table)) for unit in SPLIT_UNITS}
+    splits = {unit: _split_facts(table, unit) for unit in SPLIT_UNITS}
     variants = list(product(FEATURE_SETS, SPLIT_UNITS))
 
     def measure(variant: tuple[str, str]) -> dict:
@@ -82,7 +82,8 @@ def leakage_comparison(table: DataFrame, learner: Learner = GBT) -> DataFrame:
     return local_frame(spark, map_concurrently(spark, measure, variants, len(variants)), schema)
 
 
-def _split_facts(rows: DataFrame) -> dict[str, int]:
+def _split_facts(table: DataFrame, unit: str) -> dict[str, int]:
+    rows = Experiment(split_by=unit).with_side(table)
     per_recording = rows.groupBy("recording_id").agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("side") == "test").alias("n_test")
     )

@@ -11,6 +11,7 @@ from iowarden.operators.features import faulty_requests, training_rows
 from iowarden.operators.sampling import stratified_sample
 from iowarden.sources.sinks import write_table
 from iowarden.sources.stage_tables import read_requests, read_training_table, write_training_table
+from iowarden.sources.storage import require_apart
 from iowarden.sources.tables import local_frame
 
 log = logging.getLogger(__name__)
@@ -27,12 +28,14 @@ def build_training_table(
     Nothing is shuffled: each task writes its own rows to the few label folders. Keep the recording
     id to split by recording later, or to trace scores back; it never becomes a feature.
     """
+    require_apart(spark, requests_path, output)
     rows = training_rows(read_requests(spark, requests_path))
     return write_training_table(rows if keep_recording_id else rows.drop("recording_id"), output)
 
 
 def quarantine_unusable(spark: SparkSession, requests_path: str, output: str) -> DataFrame:
     """Write the requests that no model can use, with the reason, and return them as written."""
+    require_apart(spark, requests_path, output)
     faulty = faulty_requests(read_requests(spark, requests_path))
     return write_table(faulty.hint("rebalance"), output)
 
@@ -41,9 +44,16 @@ def downsample(
     spark: SparkSession, table_path: str, output: str, fraction: float, seed: int = SEED
 ) -> DataFrame:
     """Write the same fraction of every class of a training table, and return the sample."""
+    require_apart(spark, table_path, output)
     return write_sample(read_training_table(spark, table_path), output, fraction, seed)
 
 
+def balance(spark: SparkSession, table_path: str, output: str, seed: int = SEED) -> DataFrame:
+    """Run ``write_balanced_sample`` on a written training table."""
+    require_apart(spark, table_path, output)
+    return write_balanced_sample(read_training_table(spark, table_path), output, seed)
+
+
 def write_sample(rows: DataFrame, output: str, fraction: float, seed: int = SEED) -> DataFrame:
     """Write a stratified sample of feature rows as a training table and log its class balance."""
     sample = _write_drawn(stratified_sample(rows, fraction, seed), output, fraction)

@@ -84,18 +84,16 @@ def prepare_manifest(
     unlisted = with_paths(approved(read_recordings(), victim_sets))
     if saved.n_recordings:
         unlisted = unlisted.join(output.manifest.read(), "data_path", "left_anti")
-    unlisted = unlisted.select("recording_id", "class_folder", "data_path", "metadata_path").cache()
-    try:
-        entries = assign_batches(unlisted, batch_size, saved.n_recordings, saved.n_batches).select(
-            "recording_id", "list_position", "batch_no", "data_path", "metadata_path"
-        )
-        if not saved.n_recordings:
-            output.restart_progress()
-            output.manifest.replace(entries)
-        elif not unlisted.isEmpty():
-            output.manifest.revise(output.manifest.read().unionByName(entries))
-    finally:
-        unlisted.unpersist()
+    # Numbering reads the list several times, and folders may appear while it does.
+    paths = ("data_path", "metadata_path")
+    unlisted = materialize(unlisted.select("recording_id", "class_folder", *paths), "unlisted")
+    numbered = assign_batches(unlisted, batch_size, saved.n_recordings, saved.n_batches)
+    entries = numbered.select("recording_id", "list_position", "batch_no", *paths)
+    if not saved.n_recordings:
+        output.restart_progress()
+        output.manifest.replace(entries)
+    elif not unlisted.isEmpty():
+        output.manifest.revise(output.manifest.read().unionByName(entries))
     return output.manifest_size()
 
 

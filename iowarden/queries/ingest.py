@@ -54,7 +54,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest(source, output, run_id="3")
 
     sizes = output.rows_per_recording().groupBy("batch_no")
-    runs = output.progress().select("batch_no", F.col("run_id").cast("int").alias("completed_in_run"))
+    runs = output.progress().selectExpr("batch_no", "int(run_id) as completed_in_run")
     batches = sizes.agg(F.count("*").alias("n_recordings"), F.sum("n_rows").alias("n_rows"))
     return batches.join(runs, "batch_no")
 

@@ -43,7 +43,7 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a forest with class weights, so that it misses fewer attacks; train rows show theirs."""
+    """Train a forest with class weights, to miss fewer attacks; train rows show their weight."""
     return _train_and_list(spark, data_dir, learners.WEIGHTED_FOREST)
 
 

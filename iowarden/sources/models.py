@@ -11,6 +11,7 @@ from pyspark.ml.feature import StandardScalerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from iowarden.functions.arithmetic import share_or_zero
 from iowarden.schema import FEATURE_SETS, TABLES
 from iowarden.sources import storage
 from iowarden.sources.sinks import require_earlier_output
@@ -137,8 +138,8 @@ def _feature_names(stages: Sequence) -> list[str]:
 
 def _node(kind: str) -> Column:
     splits = F.col("leftChild") >= 0
-    share_of_ransomware = F.expr("impurityStats[1] / nullif(impurityStats[0] + impurityStats[1], 0)")
-    value = F.col("prediction") if kind == "gbt" else F.coalesce(share_of_ransomware, F.lit(0.0))
+    benign, ransomware = (F.col("impurityStats")[label] for label in (0, 1))
+    value = F.col("prediction") if kind == "gbt" else share_or_zero(ransomware, benign + ransomware)
     return F.struct(
         F.col("id").alias("node_no"),
         F.col("leftChild").alias("left_child"),

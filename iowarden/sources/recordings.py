@@ -135,8 +135,8 @@ class FolderTree(FileSource):
     """``<root>/<class folder>/<id>/`` folders, each with a metadata file and a data file.
 
     Tasks do the listing and reading, and only paths are shuffled, never requests. A file above
-    ``piece_bytes`` is shared among several tasks by row groups. Folders whose name is not a number
-    are not recordings.
+    ``piece_bytes`` is shared among several tasks by row groups. A folder whose name is not a number
+    gets a hash of the name as its id.
     """
 
     spark: SparkSession
@@ -159,14 +159,13 @@ class FolderTree(FileSource):
         def read_text(paths: pa.Array) -> pa.Array:
             return pa.array([_text_of(filesystem, path) for path in paths.to_pylist()], pa.string())
 
-        n_classes = len(CLASS_FOLDERS)
-        path = metadata_path(F.col("class_folder"), F.col("folder_name"))
+        n_classes, name = len(CLASS_FOLDERS), F.col("folder_name")
+        path = metadata_path(F.col("class_folder"), name)
         return (
             self.spark.range(n_classes, numPartitions=n_classes)
             .select(F.get(F.lit(list(CLASS_FOLDERS)), "id").alias("class_folder"))
             .mapInArrow(list_folders, "class_folder string, folder_name string")
-            .withColumn("recording_id", F.col("folder_name").try_cast("bigint"))
-            .where(F.col("recording_id").isNotNull())
+            .withColumn("recording_id", F.coalesce(name.try_cast("bigint"), F.xxhash64(name)))
             .repartition(shuffle_width(self.spark), "folder_name")
             .withColumn("metadata", read_text(path))
         )

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,13 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, join(path, SUCCESS_MARKER))
 
 
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse an ``output`` that is or contains ``source``, which writing it would destroy."""
+    inner, outer = (f"{_resolve(spark, path)[1].toString()}/" for path in (source, output))
+    if inner.startswith(outer):
+        raise ValueError(f"writing to {output} would replace the input {source}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the entries of a folder; none if it does not exist."""
     filesystem, resolved = _resolve(spark, path)
@@ -50,8 +58,7 @@ def modified_at(spark: SparkSession, folder: str) -> datetime:
 
 def task_filesystem(spark: SparkSession, root: str) -> arrow_fs.FileSystem:
     """An Arrow file system rooted at ``root``, which Python tasks can take along."""
-    filesystem, resolved = _resolve(spark, root)
-    uri = filesystem.makeQualified(resolved).toUri()
+    uri = _resolve(spark, root)[1].toUri()
     if uri.getScheme() == "file":
         return arrow_fs.SubTreeFileSystem(uri.getPath(), arrow_fs.LocalFileSystem())
     remote, base = arrow_fs.FileSystem.from_uri(uri.toASCIIString().replace("s3a://", "s3://", 1))
@@ -81,6 +88,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def _resolve(spark: SparkSession, path: str):
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and fully qualified path, for which PySpark has no API of its own."""
+    given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(given)

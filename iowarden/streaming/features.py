@@ -11,7 +11,9 @@ from iowarden.streaming.sinks import StreamTable, start
 TRAINING_TABLE = StreamTable("training_table", TRAINING_SCHEMA)
 
 
-def append_features(requests: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def append_features(
+    requests: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append the features of a stream of requests to ``TRAINING_TABLE``, a folder per label.
 
     Spark's file sink logs the files of each finished micro-batch, and readers see only those.

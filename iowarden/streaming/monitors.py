@@ -43,7 +43,9 @@ PROCESS_ALARMS = MergedTable(
 )
 
 
-def monitor_classes(requests: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def monitor_classes(
+    requests: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``HOURLY_CLASSES``: requests per hour and label, and how many survive cleaning."""
     singles = requests.where(is_complete(["ts", "label"])).select(
         floor_div(F.col("ts"), MICROS_PER_HOUR).alias("hour_no"),

@@ -205,6 +205,5 @@ def newest_uploads(uploads: Iterable[Mapping]) -> dict[int, Mapping]:
 def plain_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The share of all positive-negative pairs that the scores rank right, ties as half."""
     labels, scores = np.asarray(labels), np.asarray(scores, float)
-    negatives = scores[labels == 0]
-    wins = [np.mean((score > negatives) + (score == negatives) / 2) for score in scores[labels == 1]]
-    return np.mean(wins)
+    positives, negatives = scores[labels == 1], scores[labels == 0]
+    return np.mean([np.mean((score > negatives) + (score == negatives) / 2) for score in positives])

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from iowarden.plans.ingest import ingest, prepare_manifest, retry_quarantined, write_batches
-from iowarden.sources import sinks
+from iowarden.session import shuffle_width
+from iowarden.sources import recordings, sinks
 from iowarden.sources.ingest_output import IngestOutput
 from iowarden.sources.recordings import FolderTree, TraceTables, UploadedFiles
 from iowarden.sources.stage_tables import read_requests
@@ -140,7 +141,7 @@ def test_folder_tree_with_every_kind_of_fault(spark, tmp_path, output):
     add_folder(root, "Benign/2", APPROVED, None)
     add_folder(root, "Benign/10", APPROVED, long_file)
     add_folder(root, "Benign/011", APPROVED, CANONICAL_FILE)
-    add_folder(root, "Benign/notes", APPROVED, CANONICAL_FILE)
+    add_folder(root, "Benign/notes", None, None)
     add_folder(root, "Ransomware/3", APPROVED, HALF_BROKEN_FILE)
     add_folder(root, "Ransomware/4", None, CANONICAL_FILE)
     add_folder(root, "Ransomware/5", b"\xff\xfe", CANONICAL_FILE)
@@ -162,6 +163,24 @@ def test_folder_tree_with_every_kind_of_fault(spark, tmp_path, output):
     assert read_requests(spark, output.root).count() == 5_009
 
 
+def test_folders_need_not_be_numbered(spark, tmp_path, output):
+    for folder in ("Benign/office-a", "Benign/office-b", "Benign/5"):
+        add_folder(tmp_path / "tree", folder, APPROVED, CANONICAL_FILE)
+    ingest(FolderTree(spark, str(tmp_path / "tree")), output)
+    assert list(contents(output).values()) == [3, 3, 3]
+
+
+def test_progress_is_recorded_more_often_the_larger_the_files(spark, tmp_path, output):
+    for number in range(4):
+        add_folder(tmp_path / "tree", f"Benign/{number}", APPROVED, CANONICAL_FILE)
+    tasks_per_commit = recordings.WAVES_PER_COMMIT * shuffle_width(spark)
+    three_files = 3 * (len(CANONICAL_FILE) + recordings.OPEN_COST_BYTES)
+    tree = FolderTree(spark, str(tmp_path / "tree"), piece_bytes=three_files // tasks_per_commit)
+    assert ingest(tree, output, batch_size=1) == range(4)
+    assert len(data_files(Path(output.root, "progress"))) == 2
+    assert contents(output) == {(number, number): 3 for number in range(4)}
+
+
 def test_a_missing_tree_is_an_error(spark, tmp_path, output):
     with pytest.raises(FileNotFoundError):
         ingest(FolderTree(spark, str(tmp_path / "mistyped")), output)

@@ -50,6 +50,7 @@ OTHERS = [
     training.trained_feature_importance,
     training.trained_tree_rules,
     training.logistic_convergence,
+    tuning.best_model_parameters,
 ]
 
 
@@ -109,6 +110,13 @@ def test_search_refits_the_best_setting(results, usable_requests, query):
     assert trials.test_auc[best] >= floor
 
 
+def test_the_winner_lists_searched_chosen_and_default_parameters(results):
+    [best] = results[tuning.tune_decision_tree].query("is_best").itertuples()
+    params = results[tuning.best_model_parameters].set_index("parameter")
+    assert list(params.index[params.was_searched]) == ["maxDepth"]
+    assert list(params.value[["maxDepth", "seed", "maxBins"]]) == [str(best.max_depth), "42", "32"]
+
+
 @pytest.mark.parametrize("query", [training.train_and_compare, tuning.tune_and_compare])
 def test_comparison_ranks_all_five(results, query):
     ranked = results[query].sort_values("place")

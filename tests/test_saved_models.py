@@ -78,7 +78,9 @@ def test_trees_too_large_to_broadcast_give_the_same_result(spark, tiny_dir, monk
     assert_same_rows(query(spark, tiny_dir), expected)
 
 
-@pytest.mark.parametrize("query", [saved_models.evaluate_saved_models, saved_models.gbt_round_losses])
+@pytest.mark.parametrize(
+    "query", [saved_models.evaluate_saved_models, saved_models.gbt_round_losses]
+)
 def test_models_too_many_for_one_pass_give_the_same_result(spark, odd_dir, monkeypatch, query):
     expected = rows_of(query(spark, odd_dir))
     monkeypatch.setattr(scoring, "MODELS_PER_PASS", 1)

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from iowarden.plans.features import build_training_table, quarantine_unusable
+from iowarden.plans.features import balance, build_training_table, downsample, quarantine_unusable
 from iowarden.plans.workflow import recordings_to_features
 from iowarden.sources import storage
 from iowarden.sources.recordings import TraceTables
@@ -34,6 +34,16 @@ def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "thesis.txt").exists()
 
 
+def test_a_job_does_not_replace_its_own_input(spark, odd_dir, tmp_path):
+    table = str(tmp_path / "table")
+    n_rows = build_training_table(spark, f"{odd_dir}/trace_v1.parquet", table).count()
+    with pytest.raises(ValueError, match="would replace the input"):
+        downsample(spark, table, f"file:{table}/", 0.5)
+    with pytest.raises(ValueError, match="would replace the input"):
+        balance(spark, f"{table}/label=0", table)
+    assert downsample(spark, table, table.removesuffix("le"), 1.0).count() == n_rows
+
+
 def test_an_interrupted_revision_is_finished_by_the_next_read(spark, tmp_path):
     table = RevisedTable(spark, str(tmp_path / "table"), "id bigint")
     assert table.read().isEmpty()
