@@ -185,6 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_model_options(command("train", run_train, *paths))
     tune = command("tune", run_tune, *paths)
     _add_model_options(tune)
+    _add_pairs(tune, "--grid", "values to search, as in maxDepth=4,6,8, instead of the usual grid")
     tune.add_argument("--folds", type=int, default=N_FOLDS)
     tune.add_argument("--sample", type=float, help="search on this fraction of the train rows")
     whole = command("workflow", run_workflow, *paths)
@@ -229,7 +230,7 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_model_options(parser: argparse.ArgumentParser) -> None:
-    parser.set_defaults(folds=N_FOLDS)
+    parser.set_defaults(folds=N_FOLDS, grid=[])
     parser.add_argument("--learners", nargs="+", choices=LEARNERS, default=["gbt"])
     _add_pairs(parser, "--param", "an MLlib parameter, for the learners that have it")
     parser.add_argument("--features", choices=FEATURE_SETS, default="full19")
@@ -253,14 +254,24 @@ def _add_streams(parser: argparse.ArgumentParser) -> None:
 
 def _model_options(args: argparse.Namespace) -> dict:
     params = {name: _parse_value(text) for name, text in args.param}
+    grid = {name: tuple(map(_parse_value, text.split(","))) for name, text in args.grid}
     chosen = [LEARNERS[name] for name in dict.fromkeys(args.learners)]
-    for name in params:
+    for name in params | grid:
         if not any(hasattr(learner.estimator, name) for learner in chosen):
             raise SystemExit(f"none of the learners has the parameter {name}")
+    if not all(isinstance(value, int | float) for values in grid.values() for value in values):
+        raise SystemExit("only numbers can be searched")
 
     def configured(learner: Learner) -> Learner:
-        own = {name: value for name, value in params.items() if hasattr(learner.estimator, name)}
-        return replace(learner.with_params(**own), scaled=args.scale and learner.is_linear)
+        own_params, own_grid = (
+            {name: value for name, value in given.items() if hasattr(learner.estimator, name)}
+            for given in (params, grid)
+        )
+        return replace(
+            learner.with_params(**own_params),
+            grid=own_grid or learner.grid,
+            scaled=args.scale and learner.is_linear,
+        )
 
     experiment = training.Experiment(
         FEATURE_SETS[args.features], args.split_by, args.test_fraction, args.folds, args.seed

@@ -7,10 +7,11 @@ any other, and the ranking is then spread over score ranges, so a large group co
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from iowarden.operators.ordering import even_quantiles, find_cuts, with_range_no, with_running_sums
+from iowarden.operators.ordering import find_cuts, with_range_no, with_running_sums
 from iowarden.session import shuffle_width
 from iowarden.sources.sinks import materialize
 
@@ -60,8 +61,9 @@ def binned_areas(scored: DataFrame, groups: Sequence[str], n_bins: int = N_BINS)
     common one. A score equal to a border gets a bin to itself, which keeps heavy ties exact.
     """
     per_class = max(1, n_bins // 4)
+    levels = F.lit(np.linspace(1 / per_class, 1, per_class))
     quantiles = [
-        even_quantiles(F.when(F.col("label") == label, F.col("score")), per_class, 2 * n_bins)
+        F.percentile_approx(F.when(F.col("label") == label, F.col("score")), levels, 2 * n_bins)
         for label in (0, 1)
     ]
     merged = F.sort_array(F.array_distinct(F.flatten(F.array_compact(F.array(*quantiles)))))

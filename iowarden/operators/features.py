@@ -9,14 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iowarden.functions.arithmetic import sum_of_four, sum_of_four_fits
-from iowarden.schema import (
-    FEATURES,
-    FRACTIONAL_FEATURES,
-    LAPSES,
-    NUMBER_COLUMNS,
-    OVERLAPS,
-    TRAINING_COLUMNS,
-)
+from iowarden.schema import FEATURES, LAPSES, NUMBER_COLUMNS, OVERLAPS, TRAINING_COLUMNS
 
 # Operation codes; all others are control requests.
 WRITE, READ = 1, 2
@@ -33,9 +26,9 @@ def has_binary_label() -> Column:
 
 
 def has_all_features() -> Column:
-    """Whether no feature is null, decided without computing the logarithms and the ratio."""
-    whole_features = (name for name in FEATURES if name not in FRACTIONAL_FEATURES)
-    return is_complete(whole_features) & ~_is_negative()
+    """Whether no feature is null, decided from the measured values, which is less work."""
+    measured = [name for name in FEATURES if name in NUMBER_COLUMNS]
+    return is_complete([*measured, "is_write"]) & ~_is_negative() & _totals_fit()
 
 
 def derive_features(requests: DataFrame) -> DataFrame:
@@ -75,7 +68,7 @@ def faulty_requests(requests: DataFrame) -> DataFrame:
     reason = (
         F.when(~is_complete(numbers), "null_value")
         .when(_is_negative(), "negative")
-        .when(~(sum_of_four_fits(OVERLAPS) & sum_of_four_fits(LAPSES)), "overflow")
+        .when(~_totals_fit(), "overflow")
         .when(~has_binary_label(), "bad_label")
     )
     null_columns = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in numbers))
@@ -90,3 +83,7 @@ def feature_array(features: Sequence[str] = FEATURES) -> Column:
 
 def _is_negative() -> Column:
     return F.expr("offset_bytes < 0 or size_bytes < 0")
+
+
+def _totals_fit() -> Column:
+    return sum_of_four_fits(OVERLAPS) & sum_of_four_fits(LAPSES)

@@ -8,17 +8,21 @@ across the group. Where the cuts fall affects the balance of the work, never the
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from iowarden.functions.draws import SEED
-from iowarden.session import shuffle_width
+from iowarden.session import count_splits, shuffle_width
 
 MIN_RANGES = 1_024
 RANGES_PER_TASK = 4
-# Cuts are placed by looking at this share of the values, as Spark's own range partitioner would.
-CUT_SAMPLE_FRACTION = 0.01
+# As in Spark's own range partitioner, the cuts are placed by drawing a few values for each range.
+DRAWS_PER_RANGE = 20
+# The share of rows to draw follows from a low guess of the input's size, up to a maximum.
+GUESSED_ROWS_PER_SPLIT = 500_000
+MAX_DRAWN_SHARE = 0.01
 
 
 def find_cuts(
@@ -27,19 +31,16 @@ def find_cuts(
     """Ascending values that divide the finite numbers in ``column`` into ranges of equal size.
 
     If the column is costly, pass the function that will ``derive`` it from ``rows``; it is then
-    computed only for the rows that are looked at.
+    computed only for the rows that are drawn. Their number does not grow with the input.
     """
     n_ranges = max(MIN_RANGES, RANGES_PER_TASK * shuffle_width(rows.sparkSession))
-    looked_at = rows.sample(CUT_SAMPLE_FRACTION, SEED)
-    values = derive(looked_at) if derive else looked_at
-    cuts = values.agg(even_quantiles(F.col(column).cast("double"), n_ranges)).first()[0]
-    return sorted({cut + 0.0 for cut in cuts or []})
-
-
-def even_quantiles(value: Column, n_parts: int, accuracy: int | None = None) -> Column:
-    """An aggregate: the upper ends of ``n_parts`` parts of about equal size, or null."""
-    levels = ", ".join(f"{part / n_parts}D" for part in range(1, n_parts + 1))
-    return F.percentile_approx(value, F.expr(f"array({levels})"), accuracy or 2 * n_parts)
+    n_draws = DRAWS_PER_RANGE * n_ranges
+    guessed_rows = GUESSED_ROWS_PER_SPLIT * max(1, count_splits(rows))
+    drawn = rows.sample(min(MAX_DRAWN_SHARE, n_draws / guessed_rows), SEED)
+    values = (derive(drawn) if derive else drawn).select(F.col(column).cast("double"))
+    gathered = values.orderBy(F.rand(SEED + 1)).limit(n_draws).toArrow()
+    ascending = np.unique(gathered[0].to_numpy() + 0.0)
+    return ascending[:: len(ascending) // n_ranges + 1].tolist()
 
 
 def with_range_no(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:

@@ -18,13 +18,15 @@ from iowarden.functions.tree_walk import feature_batches
 from iowarden.operators.metrics import CELLS, accuracy, confusion_counts, counts_and_auc
 from iowarden.operators.ordering import find_cuts
 from iowarden.schema import FEATURES
-from iowarden.sources.models import LINEAR_KINDS, TREE_KINDS, SavedModels
+from iowarden.sources.models import AVERAGED_KINDS, LINEAR_KINDS, SavedModels
 from iowarden.sources.task_trees import share_trees
 
-# Each model adds expressions to a pass, whose generated code must stay small enough to compile.
-MODELS_PER_PASS = 16
+# The models of a pass are part of its plan. Further models get further passes over the rows.
+MODELS_PER_PASS = 100
 
-_RESULT_TYPE = "array<struct<model_id: bigint, kind: string, score: double>>"
+_MODELS_TYPE = """array<struct<
+    model_id: bigint, kind: string, slot: int, coefficients: array<double>, intercept: double
+>>"""
 
 
 def score_with_models(rows: DataFrame, saved: SavedModels) -> DataFrame:
@@ -73,50 +75,54 @@ def _passes(saved: SavedModels) -> list[Sequence[Row]]:
 
 def _scorer(saved: SavedModels) -> Callable[[DataFrame], DataFrame]:
     """A function that does ``score_with_models``, with the trees sent to the executors once."""
-    results = [_results(saved.trees, models) for models in _passes(saved)]
-    kind, score = F.col("kind"), F.col("score")
-    is_share = kind.isin("forest", "tree")
+    passes = [_pass_scorer(saved.trees, models) for models in _passes(saved)]
+    return lambda rows: reduce(DataFrame.unionByName, (score(rows) for score in passes))
+
+
+def _pass_scorer(trees: DataFrame, models: Sequence[Row]) -> Callable[[DataFrame], DataFrame]:
+    """Every score is a tree part plus a linear part, of which one is 0.
+
+    Each row is repeated with each model's coefficients, so one expression serves all models.
+    """
+    linear = [model for model in models if model.kind in LINEAR_KINDS]
+    inputs = [name for name in FEATURES if any(name in model.feature_names for model in linear)]
+    described = F.array(*(_describe(slot, model, inputs) for slot, model in enumerate(models)))
+    tree_parts = F.lit([0.0] * len(models)).cast("array<double>")
+    if len(linear) < len(models):
+        tree_parts = _tree_scores(trees, models)
+
+    products = [f"{name} * get(model.coefficients, {index})" for index, name in enumerate(inputs)]
+    total = F.expr(" + ".join(["get(tree_parts, model.slot)", *products, "model.intercept"]))
+    kind, score = F.col("model.kind"), F.col("score")
+    is_share = kind.isin(*AVERAGED_KINDS)
     probability = (
         F.when(is_share, score)
         .when(kind == "gbt", sigmoid(2 * score))
         .when(kind == "logistic", sigmoid(score))
     )
     prediction = (score > F.when(is_share, 0.5).otherwise(0.0)).cast("int")
-
-    def score_rows(rows: DataFrame) -> DataFrame:
-        passes = (
-            rows.withColumn("tree_scores", tree_scores).select(*rows.columns, F.inline(per_model))
-            for tree_scores, per_model in results
-        )
-        return (
-            reduce(DataFrame.unionByName, passes)
-            .withColumns({"probability": probability, "prediction": prediction})
-            .drop("kind")
-        )
-
-    return score_rows
-
-
-def _results(trees: DataFrame, models: Sequence[Row]) -> tuple[Column, Column]:
-    """The column ``tree_scores``, and an array that is built on it with every model's result."""
-    tree_models = [model for model in models if model.kind in TREE_KINDS]
-    scores = {m.model_id: _linear_margin(m) for m in models if m.kind in LINEAR_KINDS}
-    scores |= {m.model_id: F.col("tree_scores")[slot] for slot, m in enumerate(tree_models)}
-    results = [F.struct(F.lit(m.model_id), F.lit(m.kind), scores[m.model_id]) for m in models]
-    tree_scores = _tree_scores(trees, tree_models) if tree_models else F.lit(None)
-    return tree_scores, F.array(*results).cast(_RESULT_TYPE)
+    return lambda rows: (
+        rows.withColumn("tree_parts", tree_parts)
+        .withColumn("model", F.explode(described.cast(_MODELS_TYPE)))
+        .withColumn("score", total)
+        .withColumns({"probability": probability, "prediction": prediction})
+        .select(*rows.columns, "model.model_id", "score", "probability", "prediction")
+    )
 
 
-def _linear_margin(model: Row) -> Column:
-    terms = (F.col(name) * factor for name, factor in zip(model.feature_names, model.coefficients))
-    return sum(terms, F.lit(0.0)) + model.intercept
+def _describe(slot: int, model: Row, inputs: Sequence[str]) -> Column:
+    is_linear = model.kind in LINEAR_KINDS
+    by_name = dict(zip(model.feature_names, model.coefficients)) if is_linear else {}
+    coefficients = [by_name.get(name, 0.0) for name in inputs]
+    fields = (model.model_id, model.kind, slot, coefficients, model.intercept if is_linear else 0.0)
+    return F.struct(*map(F.lit, fields))
 
 
 def _tree_scores(trees: DataFrame, models: Sequence[Row]) -> Column:
-    """An array with the score of each of the tree ``models``."""
+    """An array with the score of each of the ``models``, or 0 for one that has no trees."""
     load_trees = share_trees(trees, models)
     slots = {model.model_id: slot for slot, model in enumerate(models)}
-    is_averaged = np.array([model.kind != "gbt" for model in models])
+    is_averaged = np.array([model.kind in AVERAGED_KINDS for model in models])
 
     @F.arrow_udf("array<double>")
     def walk_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from iowarden.functions.draws import SEED
 from iowarden.operators.classes import balancing_rates, class_balance, class_counts
@@ -79,5 +78,5 @@ def write_balanced_sample(rows: DataFrame, output: str, seed: int = SEED) -> Dat
 
 
 def _write_drawn(sample: DataFrame, output: str, share: float) -> DataFrame:
-    gathered = sample.hint("rebalance", F.col("label")) if share < GATHER_BELOW else sample
+    gathered = sample.hint("rebalance") if share < GATHER_BELOW else sample
     return write_training_table(gathered, output)

@@ -17,7 +17,8 @@ from iowarden.sources import storage
 from iowarden.sources.sinks import require_earlier_output
 from iowarden.sources.tables import local_frame, read_table, table_path
 
-TREE_KINDS = ("gbt", "forest", "tree")
+AVERAGED_KINDS = ("forest", "tree")
+TREE_KINDS = ("gbt", *AVERAGED_KINDS)
 LINEAR_KINDS = ("logistic", "svm")
 
 _KINDS = {

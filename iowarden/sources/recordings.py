@@ -22,8 +22,8 @@ from iowarden.sources.tables import read_table
 WAVES_PER_COMMIT = 8
 # Every commit may scan an input table in full, so a run over tables makes only a few.
 MAX_TABLE_SCANS = 4
-# Ids and batch numbers of this many recordings take about 100 MB as a hash table.
-MAX_BROADCAST_RECORDINGS = 2_000_000
+# A list of this many recordings, with their paths, takes about 150 MB as a hash table.
+MAX_BROADCAST_RECORDINGS = 1_000_000
 # What one task reads of a folder tree. Opening a file counts as reading OPEN_COST_BYTES.
 PIECE_BYTES = 128 * 1024 * 1024
 OPEN_COST_BYTES = 128 * 1024
@@ -84,18 +84,8 @@ def read_traces(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def requests_of(recordings: DataFrame, traces: Sequence[DataFrame]) -> DataFrame:
-    """Join distinct ``recordings`` to their canonical requests in the trace tables.
-
-    Their id range is pushed into the scans, which then skip most row groups of tables that grew
-    in recording order. A list too long to broadcast is joined by a shuffle, in which adaptive
-    execution splits the partition of a very large recording.
-    """
-    extent = recordings.agg(F.min("recording_id"), F.max("recording_id"), F.count("*"))
-    lowest, highest, n_recordings = extent.first()
-    if n_recordings <= MAX_BROADCAST_RECORDINGS:
-        recordings = F.broadcast(recordings)
-    in_range = union_layouts(traces).where(F.col("recording_id").between(lowest, highest))
-    return in_range.join(recordings, "recording_id")
+    """Join distinct ``recordings`` to their canonical requests in the trace tables."""
+    return _join_listed(union_layouts(traces), recordings, ["recording_id"])
 
 
 @dataclass(frozen=True)
@@ -126,8 +116,9 @@ class UploadedFiles(FileSource):
         return _commits_for_tables([self.uploads])
 
     def _with_bytes(self, chosen: DataFrame) -> DataFrame:
-        contents = self.uploads.select("upload_id", F.col("file_bytes").alias("file"))
-        return contents.join(chosen, "upload_id")
+        keys = ["recording_id", "upload_id"]
+        contents = self.uploads.select(*keys, F.col("file_bytes").alias("file"))
+        return _join_listed(contents, chosen, keys)
 
 
 @dataclass(frozen=True)
@@ -216,6 +207,20 @@ class FolderTree(FileSource):
         return whole.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
 
 
+def _join_listed(table: DataFrame, listed: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a large table to a list of recordings, by broadcast if the list is short enough.
+
+    The list's id range is pushed into the scan, which then skips most row groups of a table that
+    grew in recording order. A long list is joined by a shuffle, in which adaptive execution splits
+    the partition of a very large recording.
+    """
+    extent = listed.agg(F.min("recording_id"), F.max("recording_id"), F.count("*"))
+    lowest, highest, n_listed = extent.first()
+    if n_listed <= MAX_BROADCAST_RECORDINGS:
+        listed = F.broadcast(listed)
+    return table.where(F.col("recording_id").between(lowest, highest)).join(listed, keys)
+
+
 def _commits_for_tasks(spark: SparkSession, n_tasks: int) -> int:
     return max(1, math.ceil(n_tasks / (WAVES_PER_COMMIT * shuffle_width(spark))))
 

@@ -36,6 +36,16 @@ def test_from_recordings_to_scores(spark, run, tiny_dir, tmp_path, caplog):
     assert not spark.read.parquet(str(tmp_path / "alarms" / "process_alarms")).isEmpty()
 
 
+def test_a_search_over_a_grid_of_ones_own(spark, run, tiny_dir, tmp_path):
+    table, models = tmp_path / "table", tmp_path / "models"
+    run("features", f"{tiny_dir}/trace_v1.parquet", table, "--keep-recording-id")
+    options = ("--learners", "tree", "--folds", 2, "--split-by", "recording")
+    run("tune", table, models, *options, "--grid", "maxDepth=0,3")
+    report = spark.read.parquet(str(models / "reports" / "Decision_Tree")).first()
+    assert [len(trial.fold_aucs) for trial in report.trials] == [2, 2]
+    assert report.best_params == [3]
+
+
 def test_unreadable_files_are_reported(run, odd_dir, tmp_path):
     assert "not_parquet" in run("ingest", odd_dir, tmp_path, "--source", "uploads")
     assert "not_parquet" in run("retry", odd_dir, tmp_path, "--source", "uploads")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from iowarden.operators.features import faulty_requests
 from iowarden.operators.salting import gather_by
 from iowarden.queries import evaluation, features, sampling, saved_models
 from iowarden.queries.inputs import feature_rows
@@ -59,6 +60,21 @@ def test_row_wise_queries_need_neither_shuffle_nor_python(spark, tiny_dir, query
     assert not re.search("Exchange|Python|InArrow", final_plan(query(spark, tiny_dir)))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        features.scaled_features,
+        saved_models.score_saved_linear,
+        lambda spark, data_dir: faulty_requests(read_traces(spark, data_dir)[0]),
+    ],
+    ids=["scaling", "linear scores", "validation"],
+)
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, tiny_dir, capsys, query):
+    query(spark, tiny_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 @pytest.mark.parametrize(
     "query",
     [
