@@ -297,6 +297,13 @@ def _show_quarantine(output: IngestOutput) -> None:
 
 
 def _show_reports(reports: DataFrame) -> None:
+    """Each model's whole report, then the settings that were searched, then the ranking."""
+    for report in reports.drop("trials").collect():
+        facts = {name: value for name, value in report.asDict().items() if value is not None}
+        print(*(f"{name:<22}{value}" for name, value in facts.items()), "", sep="\n")
+    trials = reports.select("model_name", F.inline("trials"))
+    if not trials.isEmpty():
+        _show(trials)
     figures = ("auc_roc", "auc_pr", "f1_benign", "f1_ransomware", "accuracy")
     rounded = (F.round(name, 4).alias(name) for name in figures)
     _show(with_place(reports, "model_name").select("place", "model_name", *rounded, *CELLS))

@@ -147,7 +147,9 @@ def _fit_all(
         report = _fit_one(data, spread_rows, output, learner, concurrency) | search_facts
         report_path = storage.join(output, "reports", learner.folder_name)
         save_table(local_frame(spark, [report], REPORT_SCHEMA), report_path)
-        log.info("Report: %s", report)
+        log.info("%s: test AUC %s, report in %s", learner.name, report.get("auc_roc"), report_path)
+        if report.get("converged") is False:
+            log.warning("%s did not converge in %d iterations", learner.name, report["iterations"])
         return report
 
     reports = map_concurrently(spark, fit_and_report, learners_with_facts, concurrency)

@@ -16,10 +16,11 @@ from iowarden.sources.tables import scan
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """All requests below ``path`` as one table, however they are divided into batch folders.
 
-    ``path`` is the output of the ingest job or any other Parquet table, folder or pattern.
+    ``path`` is the output of the ingest job, a folder of ``batch_*`` folders among other things,
+    or any other Parquet table, folder or pattern.
     """
-    ingested = storage.join(path, REQUESTS_FOLDER)
-    location = ingested if storage.exists(spark, ingested) else path
+    layouts = (storage.join(path, pattern) for pattern in (REQUESTS_FOLDER, "batch_*"))
+    location = next((each for each in layouts if storage.matches(spark, each)), path)
     return _read(spark, location, tuple(HEADERS), recursiveFileLookup=True)
 
 

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(resolved)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    filesystem, resolved = _resolve(spark, pattern)
+    return bool(filesystem.globStatus(resolved))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     filesystem, resolved = _resolve(spark, path)

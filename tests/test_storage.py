@@ -70,9 +70,9 @@ def test_batch_folders_with_file_headers_are_one_input(spark, tmp_path):
         (tmp_path / "in" / batch).mkdir(parents=True)
         (tmp_path / "in" / batch / "part-0.parquet").write_bytes(CANONICAL_FILE)
     (tmp_path / "in" / "progress.txt").write_text("1")
-    pattern = str(tmp_path / "in" / "batch_*")
-    assert build_training_table(spark, pattern, str(tmp_path / "table")).count() == 6
-    assert quarantine_unusable(spark, pattern, str(tmp_path / "unusable")).isEmpty()
+    for path in (str(tmp_path / "in"), str(tmp_path / "in" / "batch_*")):
+        assert build_training_table(spark, path, str(tmp_path / "table")).count() == 6
+        assert quarantine_unusable(spark, path, str(tmp_path / "unusable")).isEmpty()
 
 
 def test_a_table_of_the_wrong_kind_is_rejected(spark, odd_dir):
