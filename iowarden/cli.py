@@ -23,9 +23,10 @@ from iowarden.plans import features, ingest, training, workflow
 from iowarden.queries import catalog
 from iowarden.schema import FEATURE_SETS
 from iowarden.session import build_session
+from iowarden.sources.folder_tree import FolderTree
 from iowarden.sources.ingest_output import IngestOutput
 from iowarden.sources.models import SavedModels
-from iowarden.sources.recordings import FolderTree, TraceTables, UploadedFiles, read_traces
+from iowarden.sources.recordings import TraceTables, UploadedFiles, read_traces
 from iowarden.sources.sinks import save_table, write_table
 from iowarden.sources.stage_tables import read_training_table
 from iowarden.sources.tables import MAX_FILES_PER_TRIGGER, read_arrivals

@@ -8,9 +8,10 @@ import pytest
 
 from iowarden.plans.ingest import ingest, prepare_manifest, retry_quarantined, write_batches
 from iowarden.session import shuffle_width
-from iowarden.sources import recordings, sinks
+from iowarden.sources import sinks
+from iowarden.sources.folder_tree import OPEN_COST_BYTES, FolderTree
 from iowarden.sources.ingest_output import IngestOutput
-from iowarden.sources.recordings import FolderTree, TraceTables, UploadedFiles
+from iowarden.sources.recordings import WAVES_PER_COMMIT, TraceTables, UploadedFiles
 from iowarden.sources.stage_tables import read_requests
 from tests.odd_tables import CANONICAL_FILE, HALF_BROKEN_FILE, ROWLESS_FILE
 from tests.support import data_files, parquet_bytes, recording, request, upload, write_tables
@@ -173,8 +174,8 @@ def test_folders_need_not_be_numbered(spark, tmp_path, output):
 def test_progress_is_recorded_more_often_the_larger_the_files(spark, tmp_path, output):
     for number in range(4):
         add_folder(tmp_path / "tree", f"Benign/{number}", APPROVED, CANONICAL_FILE)
-    tasks_per_commit = recordings.WAVES_PER_COMMIT * shuffle_width(spark)
-    three_files = 3 * (len(CANONICAL_FILE) + recordings.OPEN_COST_BYTES)
+    tasks_per_commit = WAVES_PER_COMMIT * shuffle_width(spark)
+    three_files = 3 * (len(CANONICAL_FILE) + OPEN_COST_BYTES)
     tree = FolderTree(spark, str(tmp_path / "tree"), piece_bytes=three_files // tasks_per_commit)
     assert ingest(tree, output, batch_size=1) == range(4)
     assert len(data_files(Path(output.root, "progress"))) == 2

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from iowarden.operators.features import faulty_requests
 from iowarden.operators.salting import gather_by
+from iowarden.operators.selection import approved
 from iowarden.queries import evaluation, features, sampling, saved_models
 from iowarden.queries.inputs import feature_rows
 from iowarden.session import session_settings
 from iowarden.sources import recordings
+from iowarden.sources.folder_tree import FolderTree
 from iowarden.sources.ingest_output import IngestOutput
-from iowarden.sources.recordings import FolderTree, TraceTables, read_traces, requests_of
+from iowarden.sources.recordings import TraceTables, read_traces, requests_of
 from tests.support import data_files, parquet_bytes
 
 # Makes a few megabytes look to the planner like data that is too large for one task.
@@ -137,3 +139,10 @@ def test_a_very_large_file_is_shared_among_tasks_without_shuffling_its_rows(spar
     assert "Exchange" not in final_plan(requests).partition("MapInArrow")[0]
     rows_per_task = [n for _, n in requests.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows_per_task) == 40_000 and max(rows_per_task) <= 10_000
+
+
+def test_metadata_files_are_read_once_and_after_the_folders_are_spread(spark, tmp_path):
+    (tmp_path / "Benign" / "1").mkdir(parents=True)
+    plan = final_plan(approved(FolderTree(spark, str(tmp_path)).recordings()))
+    after_shuffle, _, before_shuffle = plan.partition("Initial Plan")[0].partition("Exchange")
+    assert after_shuffle.count("read_text(") == 1 and "read_text(" not in before_shuffle
