@@ -108,7 +108,8 @@ def counts_and_auc(per_score: DataFrame, groups: Sequence[str], cuts: Sequence[f
 
 
 def _with_label_counts(cells: DataFrame) -> DataFrame:
-    return cells.withColumns({"n_positive": F.expr("fn + tp"), "n_negative": F.expr("tn + fp")})
+    # In the order of CELLS, so that Spark sees one aggregation whether or not the cells are pruned.
+    return cells.withColumns({"n_negative": F.expr("tn + fp"), "n_positive": F.expr("fn + tp")})
 
 
 def _class_figures() -> dict[str, dict[str, Column]]:

@@ -143,6 +143,6 @@ def _fewest_partitions(n_rows: int) -> int:
 
 
 def _partitions(n_rows: int, cores: int, concurrency: int) -> int:
-    share_of_cores = min(cores, math.ceil(2 * cores / concurrency))
-    worthwhile = min(share_of_cores, math.ceil(n_rows / MIN_ROWS_PER_PARTITION))
+    """The more fits keep the cores busy, the more rows it takes to be worth a further task."""
+    worthwhile = min(cores, math.ceil(n_rows / (MIN_ROWS_PER_PARTITION * concurrency)))
     return max(2, worthwhile, _fewest_partitions(n_rows))

@@ -94,6 +94,20 @@ def test_scores_are_only_ordered_within_ranges(spark, tiny_dir, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        evaluation.threshold_curve,
+        evaluation.curve_areas,
+        evaluation.alarm_thresholds,
+        evaluation.model_leaderboard,
+    ],
+)
+def test_ranks_and_range_totals_share_one_scan(spark, tiny_dir, query):
+    plan = final_plan(query(spark, tiny_dir)).partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+
+
 def test_trace_scans_are_limited_to_the_listed_ids(spark, tiny_dir):
     listed = spark.range(10, 21).toDF("recording_id")
     plan = final_plan(requests_of(listed, read_traces(spark, tiny_dir)))
