@@ -37,13 +37,13 @@ def derive_features(requests: DataFrame) -> DataFrame:
     Process and path names are left behind. A feature is null if one of its inputs is, as are the
     logarithm of a negative number and a sum beyond 64 bits.
     """
-    ratio = "case when size_bytes > 0 then war / size_bytes when size_bytes <= 0 then war * 0 end"
+    size, war = F.col("size_bytes"), F.col("war")
     derived = {
         "is_write": F.expr(f"bigint(op_code = {WRITE})"),
         "is_read": F.expr(f"bigint(op_code = {READ})"),
         "log_offset": F.log1p("offset_bytes"),
         "log_size": F.log1p("size_bytes"),
-        "write_read_ratio": F.expr(ratio),
+        "write_read_ratio": F.when(size > 0, war / size).when((size <= 0) & war.isNotNull(), 0.0),
         "total_overlap": sum_of_four(OVERLAPS),
         "total_lapse": sum_of_four(LAPSES),
     }

@@ -38,8 +38,8 @@ def find_cuts(
     guessed_rows = GUESSED_ROWS_PER_SPLIT * max(1, count_splits(rows))
     drawn = rows.sample(min(MAX_DRAWN_SHARE, n_draws / guessed_rows), SEED)
     values = (derive(drawn) if derive else drawn).select(F.col(column).cast("double"))
-    gathered = values.orderBy(F.rand(SEED + 1)).limit(n_draws).toArrow()
-    ascending = np.unique(gathered[0].to_numpy() + 0.0)
+    gathered = values.orderBy(F.rand(SEED + 1)).limit(n_draws).toArrow()[0].to_numpy()
+    ascending = np.unique(gathered[np.isfinite(gathered)] + 0.0)
     return ascending[:: len(ascending) // n_ranges + 1].tolist()
 
 
