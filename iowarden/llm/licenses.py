@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from iowarden.llm.tasks import small_batches
-from iowarden.llm.words import PLAIN_WORD, folding_table, utf8
+from iowarden.llm.words import FOLDINGS, PLAIN_WORD, utf8
 from iowarden.session import use_all_cores
 
 
@@ -86,7 +86,6 @@ class NoticeSearch:
     """The seeds and patterns of some notices, built once per task."""
 
     def __init__(self, notices: Sequence[Notice]):
-        self._table = folding_table(PLAIN_WORD)
         self._patterns = {}
         places = defaultdict(list)
         for notice in {given._replace(phrase=_normalize(given.phrase)) for given in notices}:
@@ -104,7 +103,7 @@ class NoticeSearch:
 
     def search(self, text: bytes) -> dict:
         """``n_words`` and ``notices`` of one text."""
-        folded = text.translate(self._table)
+        folded = text.translate(FOLDINGS[PLAIN_WORD])
         words = folded.split()
         line = b" ".join([b"", *words, b""]).decode(errors="replace")
         matches = self._verify(line, self._candidates(line))
@@ -153,7 +152,7 @@ class NoticeSearch:
 
 
 def _normalize(phrase: str) -> str:
-    return b" ".join(phrase.encode().translate(folding_table(PLAIN_WORD)).split()).decode()
+    return b" ".join(phrase.encode().translate(FOLDINGS[PLAIN_WORD]).split()).decode()
 
 
 def _blanks_near(line: str, place: int, distance: int) -> list[int]:

@@ -3,9 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iowarden.llm import decontamination, licenses, mixing, secret_scan
+from iowarden.llm import (
+    decontamination,
+    jaccard,
+    language_model,
+    licenses,
+    mixing,
+    neighbours,
+    secret_scan,
+    sharding,
+    toxicity,
+    warc,
+)
+from iowarden.llm.words import utf8
+from iowarden.sources.storage import work_folder
 from iowarden.sources.tables import scan, table_path
 
+N_SHARDS = 40
+# The columns of the table ``labels``, in the order in which the chain predicts them.
+LABELLED_CATEGORIES = ("quality", "toxic")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of documents, benchmark, labels, pages and embeddings."""
@@ -49,6 +66,35 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest of all other embeddings, for each one whose vec_id is divisible by 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 100 == 0)
+    return neighbours.search(neighbours.build_index(embeddings), queries)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as read back from deduplicated archives of all pages."""
+    folder = work_folder(spark, "warc")
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = warc.resolve_revisits(warc.read_archives(spark, folder, with_payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place after its table's files became 40 shards of nearly equal bytes."""
+    documents = read_corpus_table(spark, data_dir)
+    return sharding.reshard(documents, work_folder(spark, "shards"), [1] * N_SHARDS).rows.select(
+        "doc_id",
+        "size",
+        F.crc32(utf8()).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words taken by a mix in which the sources weigh 1, 2 and 3 in turn."""
     sizes = mixing.measure(read_corpus_table(spark, data_dir))
@@ -56,6 +102,45 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("document.doc_id", "size", "source_size", "target", "taken")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its links and component at a Jaccard similarity of 0.85 on 4-word shingles."""
+    linked = jaccard.link_documents(read_corpus_table(spark, data_dir), shingle_words=4, percent=85)
+    component_id = F.col("first.doc_id").alias("component_id")
+    return linked.select("document.doc_id", "n_shingles", component_id, "n_links")
+
+
+def labelled_chain(spark: SparkSession, data_dir: str) -> toxicity.Chain:
+    """The classifier chain that the labelled documents of a data folder give."""
+    documents, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return toxicity.fit_chain(documents, labels, LABELLED_CATEGORIES)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it is toxic, and its probability of each labelled category."""
+    documents = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    scored = toxicity.with_probabilities(documents, labelled_chain(spark, data_dir))
+    is_toxic = F.col("p_toxic") > toxicity.THRESHOLD
+    return scored.select("doc_id", is_toxic.alias("toxic"), "p_toxic", "p_quality")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models learned from nine tenths of the documents."""
+    documents = read_corpus_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    vocabulary = language_model.count_tokens(documents.where(~held_out))
+    encoded = language_model.encode(documents, vocabulary)
+    model = language_model.train(encoded.where(~held_out), vocabulary)
+    return language_model.score(encoded, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the secrets that the fixed rules find (base), and those with random tokens."""
     kinds = [rule.kind for rule in secret_scan.RULES]

@@ -20,6 +20,12 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # Digits, lower-case letters and all characters beyond ASCII.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# Tables for ``bytes.translate`` that lower-case such words and blank what lies between them.
+FOLDINGS = {
+    pattern: bytes(b if re.match(pattern, chr(b)) else ord(" ") for b in bytes(range(256)).lower())
+    for pattern in (SPACED_WORD, PLAIN_WORD)
+}
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column with the empty text in place of null."""
@@ -37,12 +43,6 @@ def lower_words(pattern: str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(pattern), 0)
 
 
-def folding_table(pattern: str) -> bytes:
-    """A table for ``bytes.translate`` that lower-cases words and blanks what lies between them."""
-    lowered = bytes(range(256)).lower()
-    return bytes(byte if re.match(pattern, chr(byte)) else ord(" ") for byte in lowered)
-
-
 class Words(NamedTuple):
     """The words of several texts: text i is ``spellings[codes[offsets[i]:offsets[i + 1]]]``."""
 
@@ -62,9 +62,8 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, pattern: str) -> Words:
     """What ``lower_words`` gives, for an Arrow array of ``utf8`` texts."""
-    table = folding_table(pattern)
     # Arrow would split an empty text into one empty word.
-    folded = [text.translate(table).strip() or None for text in texts.to_pylist()]
+    folded = [text.translate(FOLDINGS[pattern]).strip() or None for text in texts.to_pylist()]
     lists = pc.ascii_split_whitespace(pa.array(folded, pa.large_binary()).view(pa.large_string()))
     coded = lists.flatten().view(pa.large_binary()).dictionary_encode()
     offsets = lists.offsets.to_numpy().astype(np.int64)
