@@ -144,7 +144,9 @@ def score(encoded: DataFrame, model: Model) -> DataFrame:
         "row", "doc_id", "n_tokens", "frequent_logs", n_frequent.alias("n_frequent"), "units"
     )
     add_gain = partial(_add_gain, model.weights, model.normalizers)
-    logs = F.col("frequent_logs") + F.zeroifnull("logs")
+    n_known = F.col("n_frequent") + F.zeroifnull("n_found")
+    unknown_logs = (F.col("n_tokens") - n_known) * math.log10(SMOOTHING)
+    logs = F.col("frequent_logs") + F.zeroifnull("logs") + unknown_logs
     base_score = logs - F.col("n_tokens") * math.log10(vocabulary.mass)
     return (
         texts.mapInArrow(add_gain, texts.drop("units").withColumn("gain", F.lit(0.0)).schema)
@@ -152,9 +154,9 @@ def score(encoded: DataFrame, model: Model) -> DataFrame:
         .select(
             "doc_id",
             "n_tokens",
-            (F.col("n_frequent") + F.zeroifnull("n_found")).alias("n_known"),
+            n_known.alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
+            F.least(base_score + F.col("gain"), F.lit(0.0)).alias("score"),
         )
     )
 
