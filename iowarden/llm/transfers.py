@@ -5,7 +5,7 @@ from collections import defaultdict, deque
 from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate, pairwise
-from math import inf
+from math import ceil, inf
 from typing import NamedTuple
 
 Edge = tuple[Hashable, Hashable]
@@ -56,9 +56,10 @@ def assign_blocks(
     that fit, and the rest go, largest first, to wherever the most bytes are still due. A shard
     that is within ``tolerance`` of its share is left as it is.
     """
-    sizes = defaultdict(int)
-    for block in blocks:
-        sizes[block.old_shard] += block.n_bytes
+    ceiling = _largest_share(blocks, capacities)
+    loads, sizes = {block: min(block.n_bytes, ceiling) for block in blocks}, defaultdict(int)
+    for block, load in loads.items():
+        sizes[block.old_shard] += load
     targets = _set_targets(dict(sizes), capacities, tolerance)
     network = {}
     for shard, size in sizes.items():
@@ -73,8 +74,8 @@ def assign_blocks(
     may_keep = {shard: flow[("old", shard), ("new", shard)] for shard in range(len(targets))}
     shards, moving = {}, []
     for block in sorted(blocks, key=lambda block: (-block.n_bytes, block)):
-        if block.n_bytes <= may_keep.get(block.old_shard, 0):
-            may_keep[block.old_shard] -= block.n_bytes
+        if loads[block] <= may_keep.get(block.old_shard, 0):
+            may_keep[block.old_shard] -= loads[block]
             shards[block] = block.old_shard
         else:
             moving.append(block)
@@ -85,10 +86,21 @@ def assign_blocks(
     )
     for block in moving:
         balance, shards[block] = balances[0]
-        heapq.heapreplace(balances, (balance + block.n_bytes, shards[block]))
+        heapq.heapreplace(balances, (balance + loads[block], shards[block]))
     return shards
 
 
+def _largest_share(blocks: Sequence[Block], capacities: Sequence[float]) -> int:
+    """The largest shard's share if larger blocks count as just that, leaving more for the rest."""
+    share = Fraction(max(capacities)) / sum(map(Fraction, capacities))
+    rest = sum(block.n_bytes for block in blocks)
+    for n_larger, size in enumerate(sorted((block.n_bytes for block in blocks), reverse=True)):
+        if size <= (level := share * rest / (1 - n_larger * share)):
+            return ceil(level)
+        rest -= size
+    return 1
+
+
 def _set_targets(
     sizes: Mapping[int, int], capacities: Sequence[float], tolerance: float
 ) -> list[int]:
