@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 SEED = 42
 
 
-def uniform_draw(key: Sequence[str], purpose: str, seed: int = SEED) -> Column:
+def uniform_draw(key: Sequence[Column | str], purpose: str, seed: int = SEED) -> Column:
     """A number in [0, 1), equal for rows that agree in the ``key`` columns.
 
     Draws for different purposes are independent, so that a sample does not fall on one side of a

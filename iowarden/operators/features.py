@@ -31,6 +31,14 @@ def has_all_features() -> Column:
     return is_complete([*measured, "is_write"]) & ~_is_negative() & _totals_fit()
 
 
+def operation_flags() -> dict[str, Column]:
+    """The features ``is_write`` and ``is_read`` of a request."""
+    return {
+        "is_write": F.expr(f"bigint(op_code = {WRITE})"),
+        "is_read": F.expr(f"bigint(op_code = {READ})"),
+    }
+
+
 def derive_features(requests: DataFrame) -> DataFrame:
     """The features and label of every request, and its ``recording_id`` if it has one.
 
@@ -39,8 +47,7 @@ def derive_features(requests: DataFrame) -> DataFrame:
     """
     size, war = F.col("size_bytes"), F.col("war")
     derived = {
-        "is_write": F.expr(f"bigint(op_code = {WRITE})"),
-        "is_read": F.expr(f"bigint(op_code = {READ})"),
+        **operation_flags(),
         "log_offset": F.log1p("offset_bytes"),
         "log_size": F.log1p("size_bytes"),
         "write_read_ratio": F.when(size > 0, war / size).when((size <= 0) & war.isNotNull(), 0.0),

@@ -24,7 +24,7 @@ class Learner:
     Attributes:
         params: MLlib parameters for a single fit.
         grid: the values that a search tries instead, in every combination.
-        size_param: the parameter that only adds trees, so that one fit serves all its values.
+        size_param: the number of boosting rounds; the longest fit contains all shorter ones.
         balanced: weigh rows so that both classes count the same.
         scaled: centre and scale the features first; for the linear models.
     """
@@ -45,6 +45,10 @@ class Learner:
     def is_linear(self) -> bool:
         return self.estimator in (LogisticRegression, LinearSVC)
 
+    @property
+    def is_ensemble(self) -> bool:
+        return self.estimator in (RandomForestClassifier, GBTClassifier)
+
     @property
     def folder_name(self) -> str:
         """The name under which the model is saved."""
@@ -82,7 +86,6 @@ FOREST = Learner(
     RandomForestClassifier,
     params={"numTrees": 75, "maxDepth": 12, "seed": SEED, "cacheNodeIds": True},
     grid={"numTrees": (50, 75), "maxDepth": (10, 12)},
-    size_param="numTrees",
 )
 GBT = Learner(
     "GBT",

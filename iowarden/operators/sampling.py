@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from iowarden.functions.draws import SEED, uniform_draw
 from iowarden.operators.classes import per_label
-from iowarden.schema import NUMBER_COLUMNS
+from iowarden.operators.features import operation_flags
+from iowarden.schema import FEATURES, NUMBER_COLUMNS
 
 TEST_FRACTION = 0.2
 N_FOLDS = 3
 SPLIT_UNITS = ("row", "recording")
 
-# What tells one request from another, in a trace or in a training table. The label is not part of
-# it, so that correcting a label never moves a row to the other side of a split.
-_IDENTITY = (*(name for name in NUMBER_COLUMNS if name != "label"), "is_write", "is_read")
+# What tells one request from another, and is known in a trace and in a training table alike. The
+# label is not part of it, so that correcting a label never moves a row to the other side of a split.
+_IDENTITY = (*(name for name in FEATURES if name in NUMBER_COLUMNS), "is_write", "is_read")
 
 
 def with_side(
@@ -59,8 +60,14 @@ def _draw(rows: DataFrame, unit: str, purpose: str, seed: int) -> Column:
         raise ValueError(f"unit must be one of {SPLIT_UNITS}, not {unit!r}")
     if unit == "recording" and "recording_id" not in rows.columns:
         raise ValueError("splitting by recording needs a table that keeps recording_id")
-    key = ["recording_id"] if unit == "recording" else [c for c in _IDENTITY if c in rows.columns]
-    return uniform_draw(key or rows.columns, purpose, seed)
+    return uniform_draw(["recording_id"] if unit == "recording" else _identity(rows), purpose, seed)
+
+
+def _identity(rows: DataFrame) -> list[Column]:
+    known = {name: rows[name] for name in rows.columns}
+    if "op_code" in known:
+        known |= operation_flags()
+    return [known[name] for name in _IDENTITY if name in known] or list(known.values())
 
 
 def _check_fraction(fraction: float) -> None:

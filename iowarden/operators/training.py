@@ -12,7 +12,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ from iowarden.sources import storage
 # A fit runs hundreds of short stages. Its partitions must be worth a task and still fit a cache.
 MIN_ROWS_PER_PARTITION = 5_000
 MAX_ROWS_PER_PARTITION = 1_000_000
+# Copies of a row are dealt to partitions in bundles, so that no number of them fills one.
+COPIES_PER_BUNDLE = 256
 MAX_CONCURRENT_FITS = 12
 
 # Declaring both classes saves MLlib a pass to count them, and lets it fit where one is absent.
@@ -49,17 +51,24 @@ class TrainingSet:
         subset = self.vectors.where(condition)
         return TrainingSet(self.assembler, subset, class_counts(subset))
 
+    def with_features(self, features: Sequence[str]) -> "TrainingSet":
+        """The same rows with some of their features."""
+        indices = [self.assembler.getInputCols().index(name) for name in features]
+        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=indices)
+        sliced = slicer.transform(self.vectors.withColumnRenamed("features", "all_features"))
+        return TrainingSet(assembler_of(features), sliced.drop("all_features"), self.counts)
+
     def concurrency(self, n_fits: int) -> int:
         """How many fits to run at once: many if one leaves cores idle, else two."""
-        idle_factor = 2 * _cores(self.vectors) // _fewest_partitions(self.n_rows)
+        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
+        idle_factor = 2 * cores // _fewest_partitions(self.n_rows)
         return min(n_fits, MAX_CONCURRENT_FITS, max(2, idle_factor))
 
-    def fit(self, learner: Learner, concurrency: int = 1) -> PipelineModel | None:
+    def fit(self, learner: Learner) -> PipelineModel | None:
         """Fit a model that takes feature columns by name; None if there are no rows."""
         if not self.n_rows:
             return None
-        rows = self.vectors.coalesce(_partitions(self.n_rows, _cores(self.vectors), concurrency))
-        classifier = learner.estimator(**learner.params)
+        rows, classifier = self.vectors, learner.estimator(**learner.params)
         stages = [classifier]
         if isinstance(classifier, LogisticRegression) and 1 not in self.counts:
             # Told of two classes and shown one, MLlib's logistic regression takes it for class 1.
@@ -73,24 +82,33 @@ class TrainingSet:
         return PipelineModel([self.assembler, *Pipeline(stages=stages).fit(rows).stages])
 
 
+def assembler_of(features: Sequence[str]) -> VectorAssembler:
+    """The pipeline stage that turns feature columns into a classifier's input."""
+    return VectorAssembler(inputCols=list(features), outputCol="features")
+
+
 def training_set(
     rows: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
 ) -> TrainingSet:
     """Checkpoint usable ``rows`` in the shared folder as vectors, with the ``keep`` columns.
 
-    Partitions are even in size and mix the classes, whatever the layout of the input, and are
-    sorted so that a rerun draws the same bootstrap samples. The checkpoint pins their order, which
-    matters when an executor is lost, because boosting pairs rows with residuals by position. It
-    also keeps the query plan out of the thousands of tasks of a fit.
+    MLlib draws its samples partition by partition. So the number of partitions, a row's partition
+    and its place there follow from the rows alone, and equal rows give an equal model on any
+    cluster. The checkpoint pins that order, which matters when an executor is lost, because
+    boosting pairs rows with residuals by position. It also keeps the query plan out of the
+    thousands of tasks of a fit.
     """
     storage.shared_folder(rows.sparkSession)
-    counts = class_counts(rows)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    counts, assembler = class_counts(rows), assembler_of(features)
     columns = [*features, "label", *keep]
+    copies_left, bundle = F.col("copies_left"), F.lit(COPIES_PER_BUNDLE)
     ordered = (
-        rows.select(*columns)
-        .repartition(_partitions(sum(counts.values()), _cores(rows), concurrency=1))
+        rows.groupBy(*columns)
+        .count()
+        .withColumn("copies_left", F.explode(F.sequence("count", F.lit(1), -bundle)))
+        .repartition(_partitions(sum(counts.values())), *features, "label", copies_left)
         .sortWithinPartitions(*sorted(columns, key=lambda name: name not in _LEADING_SORT_KEYS))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies_left, bundle))))
     )
     label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
     vectors = assembler.transform(ordered).select("features", label, *keep)
@@ -134,15 +152,10 @@ def fitted_params(model: PipelineModel) -> dict[str, str]:
     return dict(sorted(values.items()))
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
 def _fewest_partitions(n_rows: int) -> int:
     return max(1, math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 
 
-def _partitions(n_rows: int, cores: int, concurrency: int) -> int:
-    """The more fits keep the cores busy, the more rows it takes to be worth a further task."""
-    worthwhile = min(cores, math.ceil(n_rows / (MIN_ROWS_PER_PARTITION * concurrency)))
-    return max(2, worthwhile, _fewest_partitions(n_rows))
+def _partitions(n_rows: int) -> int:
+    """Partitions grow in number and in size alike, until they are as large as they may be."""
+    return max(math.isqrt(n_rows // MIN_ROWS_PER_PARTITION) + 1, _fewest_partitions(n_rows))

@@ -1,6 +1,6 @@
 """Fits that answer a question about the models instead of producing one for use."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.ml import PipelineModel
@@ -11,7 +11,7 @@ from iowarden.operators.curves import pairwise_auc, score_counts
 from iowarden.operators.features import usable
 from iowarden.operators.learners import GBT, LOGISTIC, Learner
 from iowarden.operators.ordering import find_cuts
-from iowarden.operators.sampling import SPLIT_UNITS
+from iowarden.operators.sampling import SPLIT_UNITS, with_side
 from iowarden.operators.training import describe_fit, training_set, with_scores
 from iowarden.plans.training import Experiment
 from iowarden.schema import FEATURE_SETS, FEATURES
@@ -62,39 +62,53 @@ def leakage_comparison(table: DataFrame, learner: Learner = GBT) -> DataFrame:
 
     What a model loses on the stricter variants, it owed to recognising recordings.
     """
-    spark = table.sparkSession
-    splits = {unit: _split_facts(table, unit) for unit in SPLIT_UNITS}
-    variants = list(product(FEATURE_SETS, SPLIT_UNITS))
-
-    def measure(variant: tuple[str, str]) -> dict:
-        feature_set, unit = variant
-        report = {"feature_set": feature_set, "split_by": unit, **splits[unit]}
-        train_rows, test_rows = Experiment(split_by=unit).split(table)
-        data = training_set(train_rows, FEATURE_SETS[feature_set])
-        if len(data.counts) == 2 and report["n_test"]:
-            report["auc_roc"] = _auc(with_scores(test_rows, data.fit(learner, len(variants))))
-        return report
-
+    spark, rows = table.sparkSession, usable(table)
+    splits = {unit: Experiment(split_by=unit).split(table) for unit in SPLIT_UNITS}
+    data = {unit: training_set(train_rows) for unit, (train_rows, _) in splits.items()}
+    variants = list(product((unit for unit in data if len(data[unit].counts) == 2), FEATURE_SETS))
+
+    def fit(variant: tuple[str, str]) -> PipelineModel:
+        unit, feature_set = variant
+        return data[unit].with_features(FEATURE_SETS[feature_set]).fit(learner)
+
+    concurrency = min(each.concurrency(len(variants)) for each in data.values())
+    models = dict(zip(variants, map_concurrently(spark, fit, variants, concurrency)))
+    reports = []
+    for unit, facts in _split_facts(rows).items():
+        aucs = _aucs(splits[unit][1], {name: models.get((unit, name)) for name in FEATURE_SETS})
+        reports += [
+            {"feature_set": name, "split_by": unit, "auc_roc": aucs.get(name), **facts}
+            for name in FEATURE_SETS
+        ]
     schema = (
         "feature_set string, split_by string, n_rows bigint, n_test bigint, "
         "shared_recordings bigint, auc_roc double"
     )
-    return local_frame(spark, map_concurrently(spark, measure, variants, len(variants)), schema)
-
-
-def _split_facts(table: DataFrame, unit: str) -> dict[str, int]:
-    rows = Experiment(split_by=unit).with_side(table)
-    per_recording = rows.groupBy("recording_id").agg(
-        F.count("*").alias("n_rows"), F.count_if(F.col("side") == "test").alias("n_test")
-    )
-    totals = per_recording.agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("n_test").alias("n_test"),
-        F.count_if(F.col("n_test").between(1, F.col("n_rows") - 1)).alias("shared_recordings"),
+    return local_frame(spark, reports, schema)
+
+
+def _split_facts(rows: DataFrame) -> dict[str, dict[str, int]]:
+    """For each unit of splitting, how rows and recordings fall on the sides; from one scan."""
+    for unit in SPLIT_UNITS:
+        rows = with_side(rows, unit).withColumnRenamed("side", unit)
+    n_test = (F.count_if(F.col(unit) == "test").alias(unit) for unit in SPLIT_UNITS)
+    per_recording = rows.groupBy("recording_id").agg(F.count("*").alias("n_rows"), *n_test)
+    facts = (
+        F.struct(
+            F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+            F.zeroifnull(F.sum(unit)).alias("n_test"),
+            F.count_if(F.col(unit).between(1, F.col("n_rows") - 1)).alias("shared_recordings"),
+        ).alias(unit)
+        for unit in SPLIT_UNITS
     )
-    return totals.fillna(0).first().asDict()
+    return per_recording.agg(*facts).first().asDict(recursive=True)
 
 
-def _auc(scored: DataFrame) -> float | None:
-    counts = materialize(score_counts(scored, []), "test-scores")
-    return pairwise_auc(counts, [], find_cuts(counts, "score")).first()["auc_roc"]
+def _aucs(rows: DataFrame, models: Mapping[str, PipelineModel | None]) -> dict[str, float | None]:
+    """The area of each model that exists, from one scan."""
+    for name, model in models.items():
+        rows = with_scores(rows, model).withColumnRenamed("score", name).drop("prediction")
+    scores = rows.unpivot("label", list(models), "model", "score").where(F.isnotnull("score"))
+    counts = materialize(score_counts(scores, ["model"]), "test-scores")
+    areas = pairwise_auc(counts, ["model"], find_cuts(counts, "score"))
+    return dict(areas.select("model", "auc_roc").collect())

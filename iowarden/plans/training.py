@@ -144,7 +144,7 @@ def _fit_all(
 
     def fit_and_report(entry: tuple[Learner, Mapping[str, Any]]) -> dict[str, Any]:
         learner, search_facts = entry
-        report = _fit_one(data, spread_rows, output, learner, concurrency) | search_facts
+        report = _fit_one(data, spread_rows, output, learner) | search_facts
         report_path = storage.join(output, "reports", learner.folder_name)
         save_table(local_frame(spark, [report], REPORT_SCHEMA), report_path)
         log.info("%s: test AUC %s, report in %s", learner.name, report.get("auc_roc"), report_path)
@@ -157,10 +157,10 @@ def _fit_all(
 
 
 def _fit_one(
-    data: TrainingSet, test_rows: DataFrame, output: str, learner: Learner, concurrency: int
+    data: TrainingSet, test_rows: DataFrame, output: str, learner: Learner
 ) -> dict[str, Any]:
     report = {"model_name": learner.name, "features": data.assembler.getInputCols()}
-    model = data.fit(learner, concurrency)
+    model = data.fit(learner)
     if model is None:
         log.warning("There are no usable train rows, so %s is not fitted", learner.name)
     else:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from iowarden.operators.sampling import stratified_sample, with_fold, with_side
 from iowarden.queries import features, sampling
-from iowarden.queries.inputs import complete_requests
+from iowarden.queries.inputs import complete_requests, feature_rows
 from iowarden.queries.inputs_sql import IS_COMPLETE_SQL
 from iowarden.schema import NUMBER_COLUMNS
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -62,6 +62,13 @@ def test_draws_depend_on_the_seed_but_not_on_the_layout(spark, tiny_dir):
     assert not drawn(rows, 43).subtract(drawn(rows, 42)).isEmpty()
 
 
+def test_requests_and_their_features_get_the_same_side_and_fold(spark, data_dir):
+    columns = ("ts", "offset_bytes", "side", "fold")
+    of_requests = with_fold(sampling.train_test_split(spark, data_dir)).select(*columns)
+    of_features = with_fold(with_side(feature_rows(spark, data_dir).drop("recording_id")))
+    assert_same_rows(of_features.select(*columns), rows_of(of_requests))
+
+
 def test_recordings_are_split_whole(spark, data_dir):
     rows = complete_rows(data_dir)
     positives = Counter(row["recording_id"] for row in rows if row["label"] == 1)

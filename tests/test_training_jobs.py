@@ -1,9 +1,10 @@
 """How the training and search jobs work, shown with small models."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
-import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
@@ -13,7 +14,8 @@ from iowarden.operators.features import usable
 from iowarden.operators.learners import FOREST, GBT, LOGISTIC, SVM, TREE, WEIGHTED_FOREST
 from iowarden.operators.sampling import with_fold, with_side
 from iowarden.operators.training import training_set, with_scores
-from iowarden.operators.tuning import Trial, best_trial, cross_validate, first_trees
+from iowarden.operators.tuning import Trial, best_trial, cross_validate
+from iowarden.plans import diagnostics
 from iowarden.plans.training import Experiment, read_test_scores, train_models, tune_models
 from iowarden.queries.inputs import feature_rows
 from iowarden.schema import FEATURES, REDUCED_FEATURES
@@ -21,6 +23,7 @@ from iowarden.sources.stage_tables import read_training_table
 from tests.support import assert_same_rows, plain_auc, rows_of
 
 SMALL_GBT = replace(GBT.with_params(maxDepth=2), grid={"maxIter": (1, 3), "stepSize": (0.1, 0.5)})
+SMALL_FOREST = replace(FOREST.with_params(numTrees=3, maxDepth=3), grid={"numTrees": (2, 5)})
 SMALL_TREE = replace(TREE.with_params(maxDepth=3), grid={"maxDepth": (1, 3)})
 
 
@@ -62,30 +65,55 @@ def test_test_rows_influence_neither_search_nor_fit(spark, table, tmp_path):
     assert_same_rows(flipped_scores, scores)
 
 
-def test_search_agrees_with_the_mllib_cross_validator(table):
+@pytest.mark.parametrize("learner", [SMALL_GBT, SMALL_FOREST], ids=lambda learner: learner.name)
+def test_search_agrees_with_the_mllib_cross_validator(table, learner):
     data = training_set(with_fold(usable(table)), keep=["fold"])
-    classifier = SMALL_GBT.estimator(**SMALL_GBT.params)
+    classifier = learner.estimator(**learner.params)
     validator = CrossValidator(
         estimator=classifier,
         estimatorParamMaps=[
             {classifier.getParam(name): value for name, value in setting.items()}
-            for setting in SMALL_GBT.settings()
+            for setting in learner.settings()
         ],
         evaluator=BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0),
         foldCol="fold",
         parallelism=4,
     )
-    [trials] = cross_validate(data, [SMALL_GBT])
+    [trials] = cross_validate(data, [learner])
     assert [t.mean_auc for t in trials] == pytest.approx(validator.fit(data.vectors).avgMetrics)
 
 
-def test_first_trees_of_a_forest_are_averaged(spark, table):
-    data = training_set(usable(table))
-    forest = data.fit(FOREST.with_params(numTrees=5, maxDepth=3)).stages[-1]
-    shorter = first_trees(spark, forest, 2)
-    for row in data.vectors.take(5):
-        shares = [tree.predictProbability(row.features)[1] for tree in forest.trees[:2]]
-        assert shorter.predictProbability(row.features)[1] == pytest.approx(np.mean(shares))
+def test_a_model_depends_on_neither_layout_nor_cores_nor_other_fits(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    def forest_scores(rows, others, name):
+        train_models(rows, str(tmp_path / name), [SMALL_FOREST, *others])
+        return read_test_scores(spark, str(tmp_path / name)).where(f"run_name = '{FOREST.name}'")
+
+    rows = feature_rows(spark, small_dir)
+    alone = rows_of(forest_scores(rows, [], "alone"))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    assert_same_rows(forest_scores(rows.repartition(5), [SMALL_TREE], "together"), alone)
+
+
+def test_copies_of_a_row_are_all_kept_and_spread(spark, table):
+    copies = usable(table).limit(1).withColumn("copy", F.expr("explode(sequence(1, 30000))"))
+    vectors = training_set(copies.drop("copy")).vectors
+    sizes = [n for _, n in vectors.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 15_000
+
+
+def test_the_leakage_comparison_assembles_each_split_once(table, monkeypatch):
+    assemble = Mock(side_effect=training_set)
+    monkeypatch.setattr(diagnostics, "training_set", assemble)
+    compared = diagnostics.leakage_comparison(table, SMALL_TREE).collect()
+    assert assemble.call_count == 2
+
+    train_rows, test_rows = Experiment().split(table)
+    model = training_set(train_rows, REDUCED_FEATURES).fit(SMALL_TREE)
+    scores = with_scores(test_rows, model).toPandas()
+    [reduced] = (row for row in compared if row[:2] == ("reduced17", "row"))
+    assert reduced.auc_roc == pytest.approx(plain_auc(scores.label, scores.score))
 
 
 def test_the_earliest_of_equal_settings_wins():
