@@ -1,15 +1,18 @@
 """Scoring feature rows with saved models, many models in one pass and without a shuffle.
 
-Linear models become Spark expressions. Trees are walked in Arrow batches: as nested CASE
-expressions, their thousands of nodes would exceed what the JVM compiles.
+MLlib pipelines score themselves, in the JVM. Of the models that exist only as tables, linear ones
+become Spark expressions and trees are walked in Arrow batches: as nested CASE expressions, their
+thousands of nodes would exceed what the JVM compiles.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
-from itertools import batched
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -17,12 +20,10 @@ from iowarden.functions.arithmetic import sigmoid
 from iowarden.functions.tree_walk import feature_batches
 from iowarden.operators.metrics import CELLS, accuracy, confusion_counts, counts_and_auc
 from iowarden.operators.ordering import find_cuts
+from iowarden.operators.training import assembler_of
 from iowarden.schema import FEATURES
 from iowarden.sources.models import AVERAGED_KINDS, LINEAR_KINDS, SavedModels
-from iowarden.sources.task_trees import share_trees
-
-# The models of a pass are part of its plan. Further models get further passes over the rows.
-MODELS_PER_PASS = 100
+from iowarden.sources.task_trees import Pass, plan_passes
 
 _MODELS_TYPE = """array<struct<
     model_id: bigint, kind: string, slot: int, coefficients: array<double>, intercept: double
@@ -56,7 +57,7 @@ def boosting_curve(rows: DataFrame, saved: SavedModels) -> DataFrame:
 
     Tasks add up their own rows, so the margins per row and tree are never materialised.
     """
-    sums = (_loss_sums(rows, saved.trees, models) for models in _passes(saved.of_kind("gbt")))
+    sums = (_loss_sums(rows, group) for group in plan_passes(saved.of_kind("gbt")))
     return (
         reduce(DataFrame.unionByName, sums)
         .groupBy("model_id", F.col("n_trees").cast("int").alias("n_trees"))
@@ -68,45 +69,69 @@ def boosting_curve(rows: DataFrame, saved: SavedModels) -> DataFrame:
     )
 
 
-def _passes(saved: SavedModels) -> list[Sequence[Row]]:
-    """The models' descriptions in groups, of which there is at least one."""
-    return list(batched(saved.models.drop("saved_at").toLocalIterator(), MODELS_PER_PASS)) or [()]
-
-
 def _scorer(saved: SavedModels) -> Callable[[DataFrame], DataFrame]:
     """A function that does ``score_with_models``, with the trees sent to the executors once."""
-    passes = [_pass_scorer(saved.trees, models) for models in _passes(saved)]
-    return lambda rows: reduce(DataFrame.unionByName, (score(rows) for score in passes))
+    passes = [
+        partial(_apply_pipelines, group.models, saved.pipelines)
+        if saved.pipelines and group.models
+        else _table_scorer(group)
+        for group in plan_passes(saved)
+    ]
+    kind, score = F.col("model.kind"), F.col("score")
+    is_share = kind.isin(*AVERAGED_KINDS)
+    probability = (
+        F.when(is_share, score)
+        .when(kind == "gbt", sigmoid(2 * score))
+        .when(kind == "logistic", sigmoid(score))
+        .alias("probability")
+    )
+    prediction = (score > F.when(is_share, 0.5).otherwise(0.0)).cast("int").alias("prediction")
+    results = ("model.model_id", score, probability, prediction)
+    return lambda rows: reduce(
+        DataFrame.unionByName, (apply(rows).select(*rows.columns, *results) for apply in passes)
+    )
 
 
-def _pass_scorer(trees: DataFrame, models: Sequence[Row]) -> Callable[[DataFrame], DataFrame]:
+def _apply_pipelines(
+    models: Sequence[Row], pipelines: Mapping[int, PipelineModel], rows: DataFrame
+) -> DataFrame:
+    """Each row once for every ``model``, with the ``score`` that its pipeline gives."""
+    entries = []
+    for model in models:
+        stages = pipelines[model.model_id].stages
+        if not isinstance(stages[0], VectorAssembler):
+            stages = [assembler_of(model.feature_names), *stages]
+        source = F.col("probability" if model.kind in AVERAGED_KINDS else "rawPrediction")
+        entry = F.struct(
+            F.lit(model.model_id).cast("bigint").alias("model_id"),
+            F.lit(model.kind).alias("kind"),
+            vector_to_array(source)[1].alias("score"),
+        )
+        entries.append(f"model_{model.model_id}")
+        rows = PipelineModel(stages).transform(rows).select(*rows.columns, entry.alias(entries[-1]))
+    repeated = rows.withColumn("model", F.explode(F.array(*entries)))
+    return repeated.withColumn("score", F.col("model.score"))
+
+
+def _table_scorer(group: Pass) -> Callable[[DataFrame], DataFrame]:
     """Every score is a tree part plus a linear part, of which one is 0.
 
     Each row is repeated with each model's coefficients, so one expression serves all models.
     """
+    models = group.models
     linear = [model for model in models if model.kind in LINEAR_KINDS]
     inputs = [name for name in FEATURES if any(name in model.feature_names for model in linear)]
     described = F.array(*(_describe(slot, model, inputs) for slot, model in enumerate(models)))
     tree_parts = F.lit([0.0] * len(models)).cast("array<double>")
     if len(linear) < len(models):
-        tree_parts = _tree_scores(trees, models)
+        tree_parts = _tree_scores(group)
 
     products = [f"{name} * get(model.coefficients, {index})" for index, name in enumerate(inputs)]
     total = F.expr(" + ".join(["get(tree_parts, model.slot)", *products, "model.intercept"]))
-    kind, score = F.col("model.kind"), F.col("score")
-    is_share = kind.isin(*AVERAGED_KINDS)
-    probability = (
-        F.when(is_share, score)
-        .when(kind == "gbt", sigmoid(2 * score))
-        .when(kind == "logistic", sigmoid(score))
-    )
-    prediction = (score > F.when(is_share, 0.5).otherwise(0.0)).cast("int")
     return lambda rows: (
         rows.withColumn("tree_parts", tree_parts)
         .withColumn("model", F.explode(described.cast(_MODELS_TYPE)))
         .withColumn("score", total)
-        .withColumns({"probability": probability, "prediction": prediction})
-        .select(*rows.columns, "model.model_id", "score", "probability", "prediction")
     )
 
 
@@ -118,9 +143,9 @@ def _describe(slot: int, model: Row, inputs: Sequence[str]) -> Column:
     return F.struct(*map(F.lit, fields))
 
 
-def _tree_scores(trees: DataFrame, models: Sequence[Row]) -> Column:
-    """An array with the score of each of the ``models``, or 0 for one that has no trees."""
-    load_trees = share_trees(trees, models)
+def _tree_scores(group: Pass) -> Column:
+    """An array with the score of each model of a pass, or 0 for one that has no trees."""
+    models, load_trees = group.models, group.share_trees()
     slots = {model.model_id: slot for slot, model in enumerate(models)}
     is_averaged = np.array([model.kind in AVERAGED_KINDS for model in models])
 
@@ -138,9 +163,9 @@ def _tree_scores(trees: DataFrame, models: Sequence[Row]) -> Column:
     return walk_trees(*FEATURES)
 
 
-def _loss_sums(rows: DataFrame, trees: DataFrame, models: Sequence[Row]) -> DataFrame:
+def _loss_sums(rows: DataFrame, group: Pass) -> DataFrame:
     """Per Arrow batch, boosted model and number of trees: rows, errors and the summed loss."""
-    load_trees = share_trees(trees, models)
+    load_trees = group.share_trees()
 
     def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task_trees = load_trees()

@@ -1,7 +1,7 @@
 """Saved classifiers: MLlib pipelines on storage, and their common form as two tables."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 import numpy as np
@@ -50,10 +50,14 @@ def unscaled_coefficients(model: PipelineModel) -> dict:
 
 @dataclass(frozen=True)
 class SavedModels:
-    """Classifiers in the layout of the ``saved_models`` and ``model_trees`` tables."""
+    """Classifiers in the layout of the ``saved_models`` and ``model_trees`` tables.
+
+    Those that were saved as MLlib pipelines also keep that form, by model id, for scoring.
+    """
 
     models: DataFrame
     trees: DataFrame
+    pipelines: Mapping[int, PipelineModel] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "SavedModels":
@@ -70,9 +74,10 @@ class SavedModels:
         paths = [p for p in (location, *children) if storage.exists(spark, f"{p}/stages")]
         if not paths:
             raise FileNotFoundError(f"there are no saved models at {location}")
-        loaded = [_load_pipeline(spark, path, model_id) for model_id, path in enumerate(paths, 1)]
-        models = local_frame(spark, [model for model, _ in loaded], TABLES["saved_models"])
-        return cls(models, reduce(DataFrame.unionByName, (trees for _, trees in loaded)))
+        pipelines = dict(enumerate(map(PipelineModel.load, paths), 1))
+        models, trees = zip(*(_as_tables(spark, paths[n - 1], n, pipelines[n]) for n in pipelines))
+        described = local_frame(spark, models, TABLES["saved_models"])
+        return cls(described, reduce(DataFrame.unionByName, trees), pipelines)
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "SavedModels":
@@ -95,9 +100,10 @@ def _no_trees(spark: SparkSession) -> DataFrame:
     return local_frame(spark, [], TABLES["model_trees"])
 
 
-def _load_pipeline(spark: SparkSession, path: str, model_id: int) -> tuple[dict, DataFrame]:
+def _as_tables(
+    spark: SparkSession, path: str, model_id: int, pipeline: PipelineModel
+) -> tuple[dict, DataFrame]:
     """A pipeline's row of ``saved_models`` and its rows of ``model_trees``."""
-    pipeline = PipelineModel.load(path)
     stages = pipeline.stages
     kind = _KINDS[type(stages[-1])]
     model = {

@@ -1,21 +1,23 @@
-"""Getting saved trees to the tasks that score rows: by broadcast, or through shared storage."""
+"""Dividing saved models into passes whose trees fit a task, and getting the trees to the tasks."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from iowarden.functions.tree_walk import Tree
 from iowarden.schema import FEATURES
 from iowarden.sources import storage
+from iowarden.sources.models import SavedModels
 from iowarden.sources.sinks import save_table
 
-# About 50 MB. Larger collections of trees never pass through one machine's memory.
-MAX_BROADCAST_NODES = 1_000_000
-TREES_PER_READ = 16
+# The models of a pass are part of its plan. Further models get further passes over the rows.
+MODELS_PER_PASS = 100
+# About 50 MB. Only a single model may have more, as MLlib would hold it whole too.
+NODES_PER_PASS = 1_000_000
 
 # A tree with its model's id and its number in the model.
 NumberedTree = tuple[int, int, Tree]
@@ -23,41 +25,47 @@ NumberedTree = tuple[int, int, Tree]
 _ORDER = ("model_id", "tree_no")
 
 
-def share_trees(trees: DataFrame, models: Sequence[Row]) -> Callable[[], Iterable[NumberedTree]]:
-    """A function that gives a task the trees of ``models``, in order, to go through repeatedly."""
-    spark, by_id = trees.sparkSession, {model.model_id: model for model in models}
-    chosen = trees.where(F.col("model_id").isin(list(by_id))).select(*_ORDER, "weight", "nodes")
-    n_nodes = chosen.agg(F.sum(F.size("nodes.node_no"))).first()[0] or 0
-
-    if n_nodes <= MAX_BROADCAST_NODES:
-        table = chosen.toArrow().sort_by([(name, "ascending") for name in _ORDER])
-        shared = spark.sparkContext.broadcast(table)
-        return lambda: list(_build(shared.value.to_batches(), by_id))
-
-    folder = storage.work_folder(spark, "trees")
-    save_table(chosen.orderBy(*_ORDER), folder)
-    parts = [name for name in storage.list_names(spark, folder) if name.startswith("part-")]
-    stored = _StoredTrees(storage.task_filesystem(spark, folder), parts, by_id)
-    return lambda: stored
-
-
-class _StoredTrees:
-    """Trees in Parquet files, of which a task holds only a few at a time."""
-
-    def __init__(self, filesystem: FileSystem, parts: Sequence[str], models: Mapping[int, Row]):
-        self._filesystem, self._parts, self._models = filesystem, parts, models
-
-    def __iter__(self) -> Iterator[NumberedTree]:
-        for part in self._parts:
-            with pq.ParquetFile(part, filesystem=self._filesystem) as file:
-                batches = file.iter_batches(TREES_PER_READ, use_threads=False)
-                yield from _build(batches, self._models)
-
-
-def _build(batches: Iterable[pa.RecordBatch], models: Mapping[int, Row]) -> Iterator[NumberedTree]:
-    for batch in batches:
-        for nodes, row in zip(batch["nodes"], batch.drop_columns(["nodes"]).to_pylist()):
-            model = models[row["model_id"]]
-            positions = [FEATURES.index(name) for name in model.feature_names]
-            weight = row["weight"] if model.kind == "gbt" else 1.0
-            yield model.model_id, row["tree_no"], Tree(nodes.values, positions, weight)
+class Pass(NamedTuple):
+    """The descriptions of models that are applied together."""
+
+    models: Sequence[Row]
+    trees: DataFrame
+    # Whether the trees of all passes together are few enough to go through one machine's memory.
+    broadcasts: bool
+
+    def share_trees(self) -> Callable[[], list[NumberedTree]]:
+        """A function that a task calls once, to build the trees of the models in their order."""
+        spark, by_id = self.trees.sparkSession, {model.model_id: model for model in self.models}
+        chosen = self.trees.where(F.col("model_id").isin(list(by_id)))
+        chosen = chosen.select(*_ORDER, "weight", "nodes")
+        if self.broadcasts:
+            shared = spark.sparkContext.broadcast(chosen.toArrow())
+            return lambda: _build(shared.value, by_id)
+        folder = storage.work_folder(spark, "pass")
+        save_table(chosen, storage.join(folder, "trees"))
+        filesystem = storage.task_filesystem(spark, folder)
+        return lambda: _build(pq.read_table("trees", filesystem=filesystem), by_id)
+
+
+def plan_passes(saved: SavedModels) -> list[Pass]:
+    """All models in passes, of which there is at least one."""
+    sizes = saved.trees.groupBy("model_id").agg(F.sum(F.size("nodes.node_no")).alias("n_nodes"))
+    described = saved.models.drop("saved_at").join(sizes, "model_id", "left").fillna(0, ["n_nodes"])
+    groups, in_group, in_all = [[]], 0, 0
+    for model in described.toLocalIterator():
+        is_full = len(groups[-1]) == MODELS_PER_PASS or in_group + model.n_nodes > NODES_PER_PASS
+        if is_full and groups[-1]:
+            groups, in_group = [*groups, []], 0
+        groups[-1].append(model)
+        in_group, in_all = in_group + model.n_nodes, in_all + model.n_nodes
+    return [Pass(models, saved.trees, in_all <= NODES_PER_PASS) for models in groups]
+
+
+def _build(table: pa.Table, models: dict[int, Row]) -> list[NumberedTree]:
+    table, trees = table.sort_by([(name, "ascending") for name in _ORDER]), []
+    for nodes, row in zip(table["nodes"], table.drop_columns(["nodes"]).to_pylist()):
+        model = models[row["model_id"]]
+        positions = [FEATURES.index(name) for name in model.feature_names]
+        weight = row["weight"] if model.kind == "gbt" else 1.0
+        trees.append((model.model_id, row["tree_no"], Tree(nodes.values, positions, weight)))
+    return trees

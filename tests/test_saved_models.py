@@ -1,5 +1,6 @@
 """Saved pipelines in table form must score and explain themselves as MLlib does."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -17,6 +18,7 @@ from iowarden.schema import REDUCED_FEATURES
 from iowarden.sources import task_trees
 from iowarden.sources.models import SavedModels, save_pipeline
 from tests.support import assert_same_rows, read_rows, rows_of
+from tests.test_query_plans import final_plan
 
 
 @pytest.fixture(scope="module")
@@ -44,9 +46,11 @@ def test_a_loaded_pipeline_behaves_like_the_fitted_one(spark, tiny_dir, tmp_path
     assert described.feature_names == list(REDUCED_FEATURES)
 
     rows = usable_rows(spark, tiny_dir)
-    ours = scoring.score_with_models(rows, saved)
-    ours = ours.select("ts", F.coalesce("probability", "score").alias("score"), "prediction")
-    assert_same_rows(ours, rows_of(with_scores(rows, model).select(*ours.columns)))
+    assert not re.search("Python|Arrow", final_plan(scoring.score_with_models(rows, saved)))
+    for form in (saved, replace(saved, pipelines={})):
+        ours = scoring.score_with_models(rows, form)
+        ours = ours.select("ts", F.coalesce("probability", "score").alias("score"), "prediction")
+        assert_same_rows(ours, rows_of(with_scores(rows, model).select(*ours.columns)))
 
     importances = feature_importances(saved).orderBy("feature_index").collect()
     if learner.is_linear:
@@ -59,11 +63,12 @@ def test_a_loaded_pipeline_behaves_like_the_fitted_one(spark, tiny_dir, tmp_path
     assert sizes == [(tree.numNodes, tree.depth) for tree in getattr(fitted, "trees", [fitted])]
 
 
-def test_a_pipeline_without_assembler_is_named_by_its_width(spark, tmp_path, data):
+def test_a_pipeline_without_assembler_is_named_by_its_width(spark, tiny_dir, tmp_path, data):
     bare = PipelineModel(data.fit(TREE.with_params(maxDepth=2)).stages[1:])
     save_pipeline(spark, bare, str(tmp_path))
-    names = SavedModels.at(spark, str(tmp_path)).models.first().feature_names
-    assert names == list(REDUCED_FEATURES)
+    saved = SavedModels.at(spark, str(tmp_path))
+    assert saved.models.first().feature_names == list(REDUCED_FEATURES)
+    assert scoring.score_with_models(usable_rows(spark, tiny_dir), saved).first().score >= 0
 
 
 def test_a_location_without_models_is_an_error(spark, tmp_path):
@@ -74,7 +79,7 @@ def test_a_location_without_models_is_an_error(spark, tmp_path):
 @pytest.mark.parametrize("query", [saved_models.score_saved_forests, saved_models.gbt_round_losses])
 def test_trees_too_large_to_broadcast_give_the_same_result(spark, tiny_dir, monkeypatch, query):
     expected = rows_of(query(spark, tiny_dir))
-    monkeypatch.setattr(task_trees, "MAX_BROADCAST_NODES", 10)
+    monkeypatch.setattr(task_trees, "NODES_PER_PASS", 10)
     assert_same_rows(query(spark, tiny_dir), expected)
 
 
@@ -83,7 +88,7 @@ def test_trees_too_large_to_broadcast_give_the_same_result(spark, tiny_dir, monk
 )
 def test_models_too_many_for_one_pass_give_the_same_result(spark, odd_dir, monkeypatch, query):
     expected = rows_of(query(spark, odd_dir))
-    monkeypatch.setattr(scoring, "MODELS_PER_PASS", 1)
+    monkeypatch.setattr(task_trees, "MODELS_PER_PASS", 1)
     assert_same_rows(query(spark, odd_dir), expected)
 
 
