@@ -17,16 +17,18 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """All requests below ``path`` as one table, however they are divided into batch folders.
 
     ``path`` is the output of the ingest job, a folder of ``batch_*`` folders among other things,
-    or any other Parquet table, folder or pattern.
+    or any other Parquet table, folder or pattern. The files may differ in their headers; if they
+    differ in a column's type, that is an error.
     """
-    layouts = (storage.join(path, pattern) for pattern in (REQUESTS_FOLDER, "batch_*"))
-    location = next((each for each in layouts if storage.matches(spark, each)), path)
-    return _read(spark, location, tuple(HEADERS), recursiveFileLookup=True)
+    own, foreign = (storage.join(path, pattern) for pattern in (REQUESTS_FOLDER, "batch_*"))
+    location = next((each for each in (own, foreign) if storage.matches(spark, each)), path)
+    options = {"recursiveFileLookup": True, "mergeSchema": location != own}
+    return _read(spark, location, tuple(HEADERS), **options)
 
 
 def read_training_table(spark: SparkSession, path: str) -> DataFrame:
     """A training table or a sample of one, with the label restored from its folder names."""
-    return _read(spark, path, TRAINING_COLUMNS)
+    return _read(spark, path, TRAINING_COLUMNS, mergeSchema=True)
 
 
 def write_training_table(rows: DataFrame, path: str) -> DataFrame:

@@ -7,12 +7,13 @@ import pytest
 
 from iowarden.plans.features import balance, build_training_table, downsample, quarantine_unusable
 from iowarden.plans.workflow import recordings_to_features
+from iowarden.schema import HEADERS
 from iowarden.sources import storage
 from iowarden.sources.recordings import TraceTables
 from iowarden.sources.sinks import RevisedTable, write_table
 from iowarden.sources.stage_tables import read_requests, read_training_table
 from tests.odd_tables import CANONICAL_FILE
-from tests.support import assert_same_rows, data_files, request, rows_of, write_rows
+from tests.support import assert_same_rows, data_files, parquet_bytes, request, rows_of, write_rows
 
 
 def test_work_folders_are_fresh_and_lie_in_the_shared_folder(spark):
@@ -75,6 +76,20 @@ def test_batch_folders_with_file_headers_are_one_input(spark, tmp_path):
         assert quarantine_unusable(spark, path, str(tmp_path / "unusable")).isEmpty()
 
 
+def test_batches_with_other_headers_lose_no_rows_and_other_types_are_refused(spark, tmp_path):
+    def add_batch(number: int, spelling: int, value: float) -> None:
+        (tmp_path / f"batch_{number}").mkdir()
+        content = parquet_bytes({headers[spelling]: [value] * 5 for headers in HEADERS.values()})
+        (tmp_path / f"batch_{number}" / "part-0.parquet").write_bytes(content)
+
+    add_batch(0, 0, 1)
+    add_batch(1, -1, 1)
+    assert build_training_table(spark, str(tmp_path), str(tmp_path / "table")).count() == 10
+    add_batch(2, 0, 1.5)
+    with pytest.raises(Exception, match="CANNOT_MERGE"):
+        read_requests(spark, str(tmp_path))
+
+
 def test_a_table_of_the_wrong_kind_is_rejected(spark, odd_dir):
     with pytest.raises(ValueError, match="lacks the columns is_write"):
         read_training_table(spark, f"{odd_dir}/trace_v1.parquet")
