@@ -11,6 +11,11 @@ from iowarden.functions.casts import BIGINT_BOUND, DECIMAL_TEXT
 def to_int64(values: pa.Array) -> pa.Array:
     """``values`` as 64-bit integers, null where they do not convert."""
     kind = values.type
+    if pa.types.is_dictionary(kind):
+        return to_int64(values.dictionary).take(values.indices)
+    if pa.types.is_decimal(kind):
+        whole = values.cast(pa.decimal256(76, 0), safe=False)
+        return _within(whole, Decimal(BIGINT_BOUND)).cast(pa.int64())
     if pa.types.is_signed_integer(kind) or pa.types.is_boolean(kind):
         return values if kind == pa.int64() else values.cast(pa.int64())
     if pa.types.is_floating(kind):

@@ -12,6 +12,7 @@ VICTIM_KEY = "Victim Data"
 APPROVED_SETS = ("Set 1", "Set 2")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # A key that no metadata contains. Spark forgives malformed values of the keys that it looks for.
 _SEAL = f"seal_{uuid.uuid4().hex}"
 
@@ -30,8 +31,10 @@ def is_json_object(text: Column) -> Column:
 
 def top_level_string(text: Column, key: str) -> Column:
     """The last value of ``key`` in the JSON object ``text`` if that is a string, else null."""
-    value = F.from_json(text, f"`{key}` variant", _STRICT_JSON)[key]
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    # Spark gives a value of any type as text, so every string is first marked with a leading 's'.
+    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
+    value = F.from_json(marked, f"`s{key}` string", _STRICT_JSON)[f"s{key}"]
+    return F.get(F.regexp_extract_all(value, F.lit(r"(?s)\As(.*)"), 1), 0)
 
 
 def victim_data(metadata: Column) -> Column:

@@ -64,6 +64,9 @@ def test_doubles_are_cut_toward_zero_or_rejected(spark, doubles):
         (pa.array([-128, None], pa.int8()), [-128, None]),
         (pa.array([-1.5], pa.float32()), [-1]),
         (pa.array([Decimal("-7.9"), Decimal(MAX + 1)]), [-7, None]),
+        (pa.array(map(Decimal, ["0", "1e-8", "-12.5"]), pa.decimal128(38, 10)), [0, 0, -12]),
+        (pa.array(map(Decimal, ["-0.9", "1e-38"]), pa.decimal128(38, 38)), [0, 0]),
+        (pa.array([Decimal(f"{MIN}.9"), Decimal(f"{MAX}.9"), None]), [MIN, MAX, None]),
         (pa.array([datetime(1970, 1, 1, 0, 0, 2, 5, UTC)]), [2_000_005]),
         (pa.array([datetime(1970, 1, 1, 0, 0, 2, 5)]), [2_000_005]),
         (pa.array([[1]]), [None]),
@@ -134,6 +137,11 @@ ALMOST_JSON = [
     '{"Victim Data": "Set 1"} // note',
     '\ufeff{"Victim Data": "Set 1"}',
     '{"Victim Data": {"x": 1, "x": 2}}',
+    '{"Victim Data": "Set 1", "Victim Data": {"x": 1, "x": 2}}',
+    '{"Victim Data": "Set 1", "Victim Data": [{"x": 1, "x": 2}]}',
+    '{"Victim Data": {"x": 1, "x": 2}, "Victim Data": "Set 1"}',
+    '{"Victim Data": [{"x": 1, "x": 2}, 3], "Victim Data": "Set 1"}',
+    '{"Victim Data": {"y": {"x": 1, "x": 2}, "Victim Data": "Set 2"}, "Victim Data": "Set 1"}',
     '{"x": 1, "x": 2, "Victim Data": "Set 1", "y": 1e999}',
 ]
 
