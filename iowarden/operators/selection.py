@@ -1,6 +1,7 @@
 """Which recordings are ingested, in which order and in which batch."""
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,21 @@ from iowarden.operators.ordering import find_cuts, with_range_no, with_running_s
 BATCH_SIZE = 50
 
 
-def decide(recordings: DataFrame, victim_sets: Sequence[str] = APPROVED_SETS) -> DataFrame:
+class Selection(NamedTuple):
+    """The options that decide which recordings a list holds, and in which batches."""
+
+    victim_sets: tuple[str, ...] = APPROVED_SETS
+    batch_size: int = BATCH_SIZE
+
+    def with_options(self, victim_sets: Sequence[str] | None, batch_size: int | None) -> Self:
+        """These options, changed where one is given."""
+        sets = self.victim_sets if victim_sets is None else victim_sets
+        return Selection(tuple(sorted(set(sets))), batch_size or self.batch_size)
+
+
+def decide(
+    recordings: DataFrame, victim_sets: Sequence[str] = APPROVED_SETS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Say for every recording whether it is 'approved' or give the first reason against it."""
     text, victim = F.col("metadata"), F.col("victim_data")
     decision = (
@@ -25,7 +40,7 @@ def decide(recordings: DataFrame, victim_sets: Sequence[str] = APPROVED_SETS) ->
         .otherwise("bad_json")
     )
     return recordings.withColumn("victim_data", metadata.victim_data(text)).select(
-        "recording_id", "class_folder", "victim_data", decision.alias("decision")
+        "recording_id", "class_folder", "victim_data", decision.alias("decision"), *keep
     )
 
 

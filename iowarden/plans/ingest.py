@@ -1,8 +1,8 @@
 """The ingest job: select recordings, normalise their requests and write them in batches.
 
-A batch of 50 recordings is the unit of storage and of progress, not of execution: one Spark job
-writes many batches at once and then records them all. A run that is stopped at any point can be
-started again with the same arguments.
+A batch of 50 recordings is the unit of storage and of progress, not of execution: a *commit* writes
+many batches in one Spark job and then records them all. A commit is a few waves of tasks, however
+large the input. A run that is stopped at any point can be started again with the same arguments.
 """
 
 import logging
@@ -12,52 +12,45 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from iowarden.functions.metadata import APPROVED_SETS
-from iowarden.operators.selection import BATCH_SIZE, approved, assign_batches, with_paths
+from iowarden.operators.selection import Selection, assign_batches, decide, with_paths
 from iowarden.sources.ingest_output import IngestOutput, ManifestSize
-from iowarden.sources.recordings import FileSource, RecordingSource
-from iowarden.sources.sinks import materialize
+from iowarden.sources.parquet_files import is_outcome
+from iowarden.sources.recordings import FileSource, RecordingSource, TableSource, as_join_side
+from iowarden.sources.sinks import materialize, write_table
+from iowarden.sources.staging import stage_by_commit
 
 log = logging.getLogger(__name__)
 
-_FILE_KEYS = ("recording_id", "batch_no", "data_path")
+_FILE_KEYS = ("recording_id", "list_position", "batch_no", "data_path")
 
 
 def ingest(
     source: RecordingSource,
     output: IngestOutput,
     *,
-    add_new: bool = False,
-    victim_sets: Sequence[str] = APPROVED_SETS,
-    batch_size: int = BATCH_SIZE,
     batches_per_commit: int | None = None,
     max_batches: int | None = None,
     run_id: str | None = None,
+    **selection,
 ) -> range:
     """Write the batches that are not completed yet and return their numbers.
 
     Args:
-        add_new: also look for recordings that arrived after the list was saved.
         batches_per_commit: how often progress is recorded; by default by the input's size.
         max_batches: stop after this many batches and leave the rest to the next run.
         run_id: names this run in the progress table; by default the application id.
+        selection: the options of ``prepare_manifest``.
     """
-    size = prepare_manifest(
-        source.recordings, output, add_new=add_new, victim_sets=victim_sets, batch_size=batch_size
-    )
-    if size.n_batches == 0:
-        log.info("No recording is selected")
-        write_batches(source, output, range(0))
-        return range(0)
-
+    size = prepare_manifest(source.recordings, output, **selection)
     pending = range(output.first_pending_batch(), size.n_batches)[:max_batches]
     log.info("%d recordings in %d batches, %d of them to write", *size, len(pending))
-    step = batches_per_commit or _batches_per_commit(source, output, pending)
-    for offset in range(0, len(pending), step):
-        batches = pending[offset : offset + step]
-        write_batches(source, output, batches)
-        output.record_completed(batches, run_id or output.spark.sparkContext.applicationId)
-        log.info("Completed batches %d to %d", batches[0], batches[-1])
+    if pending:
+        step = batches_per_commit or _batches_per_commit(source, output, pending)
+        run_id = run_id or output.spark.sparkContext.applicationId
+        _commit_all(source, output, pending, step, run_id)
+    elif size.n_batches == 0:
+        write_batches(source, output, range(0))
+    output.clear_staging()
     return pending
 
 
@@ -66,92 +59,165 @@ def prepare_manifest(
     output: IngestOutput,
     *,
     add_new: bool = False,
-    victim_sets: Sequence[str] = APPROVED_SETS,
-    batch_size: int = BATCH_SIZE,
+    refresh: bool = False,
+    victim_sets: Sequence[str] | None = None,
+    batch_size: int | None = None,
 ) -> ManifestSize:
-    """Make sure that the list of selected recordings is saved, and return its size.
+    """Make sure that all decisions and the list of approved recordings are saved; return its size.
 
     A saved list is reused without reading any metadata. With ``add_new``, recordings that it lacks
-    are appended as further batches, so that earlier batches keep their members. A list that has to
-    be rebuilt may number its batches differently, so progress starts over with it.
+    are decided again and appended as further batches, so that earlier batches keep their members.
+    ``victim_sets`` and ``batch_size`` default to those of the saved list, and may differ from them
+    only with ``refresh``, which rebuilds it. A rebuilt list may number its batches differently, so
+    progress starts over with it.
     """
-    if batch_size < 1:
+    if batch_size is not None and batch_size < 1:
         raise ValueError(f"a batch holds at least one recording, not {batch_size}")
-    saved = output.manifest_size()
+    saved, saved_selection = output.describe_manifest()
+    selection = (saved_selection or Selection()).with_options(victim_sets, batch_size)
+    if refresh:
+        saved = ManifestSize()
+    if saved.n_recordings and selection != saved_selection:
+        raise ValueError(f"{output.root} was listed with {saved_selection}; refresh to start over")
     if saved.n_recordings and not add_new:
         return saved
 
-    unlisted = with_paths(approved(read_recordings(), victim_sets))
+    decided = _decisions(read_recordings(), selection)
     if saved.n_recordings:
-        unlisted = unlisted.join(output.manifest.read(), "data_path", "left_anti")
-    # Numbering reads the list several times, and folders may appear while it does.
-    paths = ("data_path", "metadata_path")
-    unlisted = materialize(unlisted.select("recording_id", "class_folder", *paths), "unlisted")
-    numbered = assign_batches(unlisted, batch_size, saved.n_recordings, saved.n_batches)
-    entries = numbered.select("recording_id", "list_position", "batch_no", *paths)
-    if not saved.n_recordings:
-        output.restart_progress()
-        output.manifest.replace(entries)
-    elif not unlisted.isEmpty():
-        output.manifest.revise(output.manifest.read().unionByName(entries))
+        _extend_manifest(decided, output, selection, saved)
+    else:
+        output.start_over()
+        output.manifest.replace(_entries(output.decisions.replace(decided), selection, saved))
     return output.manifest_size()
 
 
 def write_batches(source: RecordingSource, output: IngestOutput, batches: range) -> None:
     """Write the requests of ``batches`` without recording them as completed."""
+    listed = output.listed(batches)
     if isinstance(source, FileSource):
-        listed = check_batches(source, output, batches).where(F.col("status") == "ingested")
+        decoded, files = _decode(source, output, listed, "ingested")
+        requests = _whole_files(decoded, output.write_files(files, first_batch=batches.start))
     else:
-        listed = _within(output.manifest.read(), batches)
-    output.write_batches(source.requests(listed), batches)
-
-
-def check_batches(source: FileSource, output: IngestOutput, batches: range) -> DataFrame:
-    """Try the data files of ``batches``, quarantine the unreadable ones and return all outcomes."""
-    listed = _within(output.manifest.read(), batches)
-    checked = _try_files(source, listed, attempt=0)
-    if batches.start == 0:
-        return output.files.replace(checked)
-    earlier = output.files.read().where(F.col("batch_no") < batches.start)
-    return _within(output.files.revise(earlier.unionByName(checked)), batches)
+        requests = source.requests(listed)
+    output.write_requests(requests, first_batch=batches.start)
 
 
 def retry_quarantined(source: FileSource, output: IngestOutput) -> int:
     """Try the quarantined recordings' current files again and return how many were recovered.
 
-    Their requests are stored as a further attempt, which counts only once the table of files names
-    it. A retry that is interrupted before that is therefore replaced by the next one.
+    Their requests are stored as a further attempt, which counts only once the table of files has
+    it too. A retry that is interrupted before that is therefore replaced by the next one.
     """
-    files = output.files.read()
-    is_recovered = F.col("status") == "recovered"
-    attempt = (files.where(is_recovered).agg(F.max("attempt")).first()[0] or 0) + 1
-
-    quarantined = output.quarantine()
-    retried = materialize(_try_files(source, quarantined, attempt), "retried-files")
+    attempt, quarantined = output.next_attempt(), output.quarantine()
+    decoded, files = _decode(source, output, quarantined, "recovered")
+    files = materialize(files, "retried-files")
     outcome = [*_FILE_KEYS, "upload_id", "n_bytes", "reason"]
-    changes = retried.select(*outcome).subtract(quarantined.select(*outcome))
+    changes = files.select(*outcome).subtract(quarantined.select(*outcome))
     n_changed, n_recovered = changes.agg(F.count("*"), F.count_if(F.isnull("reason"))).first()
 
-    if n_recovered or output.has_attempt(attempt):
-        output.write_recovered(source.requests(retried.where(is_recovered)), attempt)
+    if n_recovered or output.has_requests(attempt):
+        output.write_requests(_whole_files(decoded, files), attempt=attempt)
     if n_changed:
-        output.files.revise(files.where(F.col("status") != "quarantined").unionByName(retried))
+        output.write_files(files, attempt=attempt)
+    output.clear_staging()
     log.info("Recovered %d recordings", n_recovered)
     return n_recovered
 
 
+def audit(source: FileSource, output: IngestOutput, **options) -> DataFrame:
+    """Run ``ingest``, then store and return a row for every folder with what became of it.
+
+    The ``outcome`` is 'skipped', 'pending', 'no_file', 'quarantined' or 'ingested'. An ``error``
+    is that of the metadata file or of the data file.
+    """
+    ingest(source, output, **options)
+    files = output.files().select("data_path", "reason", "n_rows", F.col("error").alias("fault"))
+    outcome = (
+        F.when(F.isnull("batch_no"), "skipped")
+        .when(F.col("batch_no") >= output.first_pending_batch(), "pending")
+        .when(F.isnull("n_rows") | (F.col("reason") == "missing"), "no_file")
+        .when(F.isnotnull("reason"), "quarantined")
+        .otherwise("ingested")
+    )
+    return output.report.replace(
+        output.decisions.read()
+        .join(output.manifest.read().select("data_path", "batch_no"), "data_path", "left")
+        .join(files, "data_path", "left")
+        .select(
+            *("recording_id", "class_folder", "data_path", "decision", "batch_no"),
+            outcome.alias("outcome"),
+            F.zeroifnull("n_rows").alias("n_rows"),
+            F.coalesce("error", "fault").alias("error"),
+        )
+    )
+
+
+def _decisions(recordings: DataFrame, selection: Selection) -> DataFrame:
+    error = F.col("error") if "error" in recordings.columns else F.lit(None).cast("string")
+    described = with_paths(recordings).withColumn("error", error)
+    return decide(described, selection.victim_sets, keep=["error", "data_path", "metadata_path"])
+
+
+def _entries(decided: DataFrame, selection: Selection, after: ManifestSize) -> DataFrame:
+    """The approved of stored decisions, as rows to follow a list of the size ``after``."""
+    chosen = decided.where(F.col("decision") == "approved")
+    return assign_batches(chosen, selection.batch_size, *after).select(
+        *("recording_id", "list_position", "batch_no", "data_path", "metadata_path"),
+        F.lit(list(selection.victim_sets)).cast("array<string>").alias("victim_sets"),
+        F.lit(selection.batch_size).cast("bigint").alias("batch_size"),
+    )
+
+
+def _extend_manifest(
+    decided: DataFrame, output: IngestOutput, selection: Selection, saved: ManifestSize
+) -> None:
+    listed, earlier = output.manifest.read(), output.decisions.read()
+    unlisted = materialize(decided.join(listed, "data_path", "left_anti"), "unlisted")
+    if not unlisted.select(*earlier.columns).subtract(earlier).isEmpty():
+        unchanged = earlier.join(unlisted, "data_path", "left_anti")
+        output.decisions.revise(unchanged.unionByName(unlisted))
+    if not unlisted.where(F.col("decision") == "approved").isEmpty():
+        output.manifest.revise(listed.unionByName(_entries(unlisted, selection, saved)))
+
+
 def _batches_per_commit(source: RecordingSource, output: IngestOutput, pending: range) -> int:
     if len(pending) <= 1:
         return 1
-    return math.ceil(len(pending) / source.n_commits(_within(output.manifest.read(), pending)))
+    return math.ceil(len(pending) / source.n_commits(output.listed(pending)))
 
 
-def _try_files(source: FileSource, listed: DataFrame, attempt: int) -> DataFrame:
-    readable = "recovered" if attempt else "ingested"
-    status = F.when(F.isnull("reason"), readable).otherwise("quarantined")
-    checked = source.check(listed.select(*_FILE_KEYS))
-    return checked.withColumns({"attempt": F.lit(attempt), "status": status})
+def _commit_all(
+    source: RecordingSource, output: IngestOutput, pending: range, step: int, run_id: str
+) -> None:
+    staged = isinstance(source, TableSource) and stage_by_commit(source, output, pending, step)
+    for offset in range(0, len(pending), step):
+        batches = pending[offset : offset + step]
+        write_batches(staged(batches) if staged else source, output, batches)
+        output.record_completed(batches, run_id)
+        log.info("Completed batches %d to %d", batches[0], batches[-1])
+
+
+def _decode(
+    source: FileSource, output: IngestOutput, listed: DataFrame, if_readable: str
+) -> tuple[DataFrame, DataFrame]:
+    """Read the listed files once: what they gave, as staged, and a row of ``files`` for each."""
+    listed = listed.select(*_FILE_KEYS)
+    decoded = write_table(source.requests(listed), output.staging("decoded"))
+    is_readable = F.max("reason").isNull()
+    outcomes = (
+        decoded.where(is_outcome())
+        .groupBy("list_position")
+        .agg(
+            *(F.max(name).alias(name) for name in ("upload_id", "n_bytes", "reason", "error")),
+            F.when(is_readable, F.sum("n_rows")).otherwise(0).alias("n_rows"),
+            F.when(is_readable, if_readable).otherwise("quarantined").alias("status"),
+        )
+    )
+    return decoded, listed.join(outcomes, "list_position")
 
 
-def _within(listed: DataFrame, batches: range) -> DataFrame:
-    return listed.where(F.col("batch_no").between(batches.start, batches.stop - 1))
+def _whole_files(decoded: DataFrame, files: DataFrame) -> DataFrame:
+    """The decoded requests, without those that a file gave before it turned out to be damaged."""
+    damaged = files.where(F.col("status") == "quarantined").select("list_position")
+    damaged = as_join_side(damaged, damaged.count())
+    return decoded.where(~is_outcome()).join(damaged, "list_position", "left_anti")

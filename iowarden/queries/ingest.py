@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from iowarden.operators import audit
 from iowarden.operators.normalize import cast_losses, union_layouts
-from iowarden.operators.selection import approved, decide
-from iowarden.plans.ingest import check_batches, ingest, prepare_manifest, write_batches
+from iowarden.operators.selection import Selection, approved, decide
+from iowarden.plans.ingest import ingest, prepare_manifest, write_batches
 from iowarden.sources.ingest_output import IngestOutput
 from iowarden.sources.parquet_files import read_footers
 from iowarden.sources.recordings import TraceTables, UploadedFiles
@@ -23,7 +23,7 @@ def recording_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved, ordered list of the approved recordings' files, with their batches."""
     output = _new_output(spark)
     prepare_manifest(lambda: read_table(spark, data_dir, "recordings"), output)
-    return output.manifest.read()
+    return output.manifest.read().drop(*Selection._fields)
 
 
 def ingest_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approved recordings whose newest upload cannot be read, with batch and cause."""
     source, output = UploadedFiles.at(spark, data_dir), _new_output(spark)
-    check_batches(source, output, range(prepare_manifest(source.recordings, output).n_batches))
+    ingest(source, output)
     columns = ("recording_id", "upload_id", "batch_no", "n_bytes", "reason", "error")
     return output.quarantine().select(*columns)
 

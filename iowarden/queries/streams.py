@@ -11,40 +11,42 @@ from iowarden.sources.recordings import read_traces
 from iowarden.sources.storage import work_folder
 from iowarden.sources.tables import read_arrivals, table_path
 from iowarden.streaming import features, ingest, monitors
-from iowarden.streaming.sinks import StreamTable
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests of the approved recordings, appended as their metadata arrives."""
     job = partial(ingest.ingest_arrivals, read_traces=partial(read_traces, spark, data_dir))
-    return _drain(spark, data_dir, "recordings", job, ingest.INGESTED_REQUESTS)
+    return _drain(spark, data_dir, "recordings", job, ingest.INGESTED_REQUESTS.read)
 
 
 def stream_upload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests in each recording's newest readable upload, replaced as uploads arrive."""
     job = ingest.upsert_uploads
-    return _drain(spark, data_dir, "recording_files", job, ingest.CURRENT_REQUESTS)
+    return _drain(spark, data_dir, "recording_files", job, ingest.current_requests)
 
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table, extended as requests arrive."""
-    return _drain(spark, data_dir, "trace_v1", features.append_features, features.TRAINING_TABLE)
+    job = features.append_features
+    return _drain(spark, data_dir, "trace_v1", job, features.TRAINING_TABLE.read)
 
 
 def stream_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving requests counted per hour and label, with those that would survive cleaning."""
-    return _drain(spark, data_dir, "trace_v1", monitors.monitor_classes, monitors.HOURLY_CLASSES)
+    job = monitors.monitor_classes
+    return _drain(spark, data_dir, "trace_v1", job, monitors.HOURLY_CLASSES.read)
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarms that the newest boosted model raises on arriving requests, per process."""
     job = partial(monitors.monitor_alarms, saved=SavedModels.at(spark, data_dir))
-    return _drain(spark, data_dir, "trace_v1", job, monitors.PROCESS_ALARMS)
+    return _drain(spark, data_dir, "trace_v1", job, monitors.PROCESS_ALARMS.read)
 
 
 def stream_daily_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's confusion counts and accuracy per day, updated as scores arrive."""
-    return _drain(spark, data_dir, "score_log", monitors.monitor_quality, monitors.DAILY_CONFUSION)
+    job = monitors.monitor_quality
+    return _drain(spark, data_dir, "score_log", job, monitors.DAILY_CONFUSION.read)
 
 
 def _drain(
@@ -52,9 +54,9 @@ def _drain(
     data_dir: str,
     source: str,
     job: Callable[..., StreamingQuery],
-    result: StreamTable,
+    read_result: Callable[[SparkSession, str], DataFrame],
 ) -> DataFrame:
     output = work_folder(spark, "stream")
     arrivals = read_arrivals(spark, table_path(data_dir, source), source)
     job(arrivals, output=output).awaitTermination()
-    return result.read(spark, output)
+    return read_result(spark, output)

@@ -1,23 +1,27 @@
 """Recordings as the recorders deliver them: a folder each, on any file system."""
 
 import math
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem, SubTreeFileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from iowarden.functions.metadata import CLASS_FOLDERS, metadata_path
 from iowarden.session import shuffle_width
 from iowarden.sources import storage
-from iowarden.sources.parquet_files import check_files, read_files
+from iowarden.sources.parquet_files import decode_files
 from iowarden.sources.recordings import FileSource, commits_for_tasks
+from iowarden.sources.retries import with_retries
 
 # What one task reads. Opening a file counts as reading OPEN_COST_BYTES.
 PIECE_BYTES = 128 * 1024 * 1024
 OPEN_COST_BYTES = 128 * 1024
+NAMES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -27,57 +31,52 @@ class FolderTree(FileSource):
     Tasks do the listing and reading, and only paths are shuffled, never requests. A file above
     ``piece_bytes`` is shared among several tasks by row groups. A folder whose name is not a number
     gets a hash of the name as its id.
+
+    The names in a mounted folder are streamed, but an object store gives one task all at once. For
+    millions of recordings there, pass the store's ``inventory``: rows whose ``path`` names a file
+    or folder relative to the root. Nothing is listed then.
     """
 
     spark: SparkSession
     root: str
     piece_bytes: int = PIECE_BYTES
+    inventory: DataFrame | None = None
 
     def recordings(self) -> DataFrame:
         if not storage.exists(self.spark, self.root):
             raise FileNotFoundError(f"there is no folder tree at {self.root}")
         filesystem = self._filesystem
 
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for class_folder in batch["class_folder"]:
-                    names = pa.array(_subfolders(filesystem, class_folder.as_py()), pa.string())
-                    parents = pa.repeat(class_folder, len(names))
-                    yield pa.record_batch({"class_folder": parents, "folder_name": names})
-
-        @F.arrow_udf("string")
+        @F.arrow_udf("struct<metadata: string, error: string>")
         def read_text(paths: pa.Array) -> pa.Array:
-            return pa.array([_text_of(filesystem, path) for path in paths.to_pylist()], pa.string())
+            kind = pa.struct({"metadata": pa.string(), "error": pa.string()})
+            return pa.array([_text_of(filesystem, path) for path in paths.to_pylist()], kind)
 
-        n_classes, name = len(CLASS_FOLDERS), F.col("folder_name")
+        name = F.col("folder_name")
         # If this were deterministic, a filter on it would pull all reading into the listing tasks.
-        metadata = read_text.asNondeterministic()(metadata_path(F.col("class_folder"), name))
+        content = read_text.asNondeterministic()(metadata_path(F.col("class_folder"), name))
+        folders = self._list_folders() if self.inventory is None else _folders_in(self.inventory)
         return (
-            self.spark.range(n_classes, numPartitions=n_classes)
-            .select(F.get(F.lit(list(CLASS_FOLDERS)), "id").alias("class_folder"))
-            .mapInArrow(list_folders, "class_folder string, folder_name string")
+            folders.repartition(shuffle_width(self.spark), "folder_name")
             .withColumn("recording_id", F.coalesce(name.try_cast("bigint"), F.xxhash64(name)))
-            .repartition(shuffle_width(self.spark), "folder_name")
-            .withColumn("metadata", metadata)
-        )
-
-    def check(self, listed: DataFrame) -> DataFrame:
-        sized = self._with_sizes(listed)
-        pieces = self._pieces(sized).repartition(shuffle_width(self.spark))
-        return (
-            check_files(pieces, self._filesystem)
-            .groupBy(*sized.columns)
-            .agg(F.max("reason").alias("reason"), F.max("error").alias("error"))
-            .withColumn("upload_id", F.lit(None).cast("bigint"))
+            .withColumn("content", content)
+            .select("class_folder", "folder_name", "recording_id", "content.*")
         )
 
     def requests(self, listed: DataFrame) -> DataFrame:
-        pieces = self._pieces(listed.select("batch_no", "recording_id", "data_path", "n_bytes"))
+        keys = ("recording_id", "list_position", "batch_no")
+        sized = self._with_sizes(listed.select(*keys, "data_path"))
         in_batch = Window.partitionBy("batch_no").orderBy("file", "piece")
         portion = F.floor(F.sum(F.expr("n_bytes / n_pieces")).over(in_batch) / self.piece_bytes)
-        n_tasks = max(shuffle_width(self.spark), self._n_tasks(listed))
-        dealt = pieces.withColumn("portion", portion).repartition(n_tasks, "batch_no", "portion")
-        return read_files(dealt.drop("data_path", "n_bytes", "portion"), self._filesystem)
+        n_tasks = max(shuffle_width(self.spark), self._n_tasks(sized))
+        dealt = (
+            self._pieces(sized)
+            .withColumn("portion", portion)
+            .repartition(n_tasks, "batch_no", "portion")
+            .select(*keys, "file", "piece", "n_pieces")
+        )
+        decoded = decode_files(dealt, self._filesystem)
+        return decoded.withColumn("upload_id", F.lit(None).cast("bigint"))
 
     def n_commits(self, listed: DataFrame) -> int:
         return commits_for_tasks(self.spark, self._n_tasks(self._with_sizes(listed)))
@@ -86,13 +85,27 @@ class FolderTree(FileSource):
     def _filesystem(self) -> FileSystem:
         return storage.task_filesystem(self.spark, self.root)
 
+    def _list_folders(self) -> DataFrame:
+        filesystem, n_classes = self._filesystem, len(CLASS_FOLDERS)
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for parent in (parent for batch in batches for parent in batch[0].to_pylist()):
+                for names in batched(_subfolders(filesystem, parent), NAMES_PER_BATCH):
+                    parents = [parent] * len(names)
+                    yield pa.record_batch({"class_folder": parents, "folder_name": names})
+
+        return (
+            self.spark.range(n_classes, numPartitions=n_classes)
+            .select(F.get(F.lit(list(CLASS_FOLDERS)), "id").alias("class_folder"))
+            .mapInArrow(list_folders, "class_folder string, folder_name string")
+        )
+
     def _with_sizes(self, listed: DataFrame) -> DataFrame:
         filesystem = self._filesystem
 
         @F.arrow_udf("bigint")
         def size_of(paths: pa.Array) -> pa.Array:
-            entries = filesystem.get_file_info(paths.to_pylist())
-            return pa.array([entry.size or 0 for entry in entries], pa.int64())
+            return pa.array([_size_of(filesystem, path) for path in paths.to_pylist()], pa.int64())
 
         spread = listed.repartition(shuffle_width(self.spark), "data_path")
         return spread.withColumn("n_bytes", size_of("data_path"))
@@ -107,15 +120,40 @@ class FolderTree(FileSource):
         return whole.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
 
 
-def _subfolders(filesystem: FileSystem, folder: str) -> list[str]:
-    entries = filesystem.get_file_info(FileSelector(folder, allow_not_found=True))
-    return [entry.base_name for entry in entries if entry.type == FileType.Directory]
+def _folders_in(inventory: DataFrame) -> DataFrame:
+    parts = F.split("path", "/")
+    inside = inventory.where((F.size(parts) > 2) & parts[0].isin(*CLASS_FOLDERS))
+    return inside.select(parts[0].alias("class_folder"), parts[1].alias("folder_name")).distinct()
+
+
+def _subfolders(filesystem: SubTreeFileSystem, folder: str) -> Iterator[str]:
+    if not isinstance(filesystem.base_fs, LocalFileSystem):
+        selector = FileSelector(folder, allow_not_found=True)
+        entries = with_retries(lambda: filesystem.get_file_info(selector))
+        yield from (entry.base_name for entry in entries if entry.type == FileType.Directory)
+    elif filesystem.get_file_info(folder).type == FileType.Directory:
+        with os.scandir(filesystem.base_path + folder) as entries:
+            yield from (entry.name for entry in entries if entry.is_dir())
+
+
+def _size_of(filesystem: FileSystem, path: str) -> int:
+    """A file's size; 0 if it is out of reach, which reading it will report."""
+    try:
+        return with_retries(lambda: filesystem.get_file_info(path)).size or 0
+    except OSError:
+        return 0
+
+
+def _text_of(filesystem: FileSystem, path: str) -> dict[str, str]:
+    """A file's text as ``metadata``, or its lasting ``error``. What is no text counts as empty."""
 
+    def read() -> bytes:
+        with filesystem.open_input_file(path) as stream:
+            return stream.read()
 
-def _text_of(filesystem: FileSystem, path: str) -> str | None:
-    """A file's text; None if it is missing or no text. Other errors make Spark retry the task."""
     try:
-        with filesystem.open_input_stream(path) as stream:
-            return stream.read().decode()
-    except (FileNotFoundError, UnicodeDecodeError):
-        return None
+        return {"metadata": with_retries(read).decode()}
+    except UnicodeDecodeError as error:
+        return {"metadata": "", "error": str(error)}
+    except OSError as error:
+        return {"error": repr(error)}

@@ -2,36 +2,53 @@
 
 ::
 
-    manifest/                          the selected recordings, in order, with their batches
-    progress/                          one row per completed batch
-    requests/attempt=0/batch_no=<n>/   the canonical requests; retries add attempts 1, 2, ...
-    files/status=<status>/             every data file tried: ingested, recovered or quarantined
+    decisions/    every recording that was found: approved, or the reason against it
+    manifest/     the approved recordings, in order, with their batches
+    progress/     one row per completed batch
+    requests/attempt=<a>/from_batch=<b>/batch_no=<n>/    the canonical requests
+    files/attempt=<a>/from_batch=<b>/status=<status>/    the data files that were tried
+    report/       decision and outcome of every recording, as of the last audit
+    staging/      work in flight; empty after a finished run
+
+Attempt 0 is the first reading, and each retry adds one. A commit writes only the folders named for
+its first batch. A restart begins at that same batch, and so replaces what was interrupted.
 """
 
 import logging
-import sys
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from iowarden.operators.selection import Selection
 from iowarden.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
 from iowarden.sources import storage
-from iowarden.sources.sinks import READ_ERRORS, RevisedTable, replace_partitions, save_table
+from iowarden.sources.sinks import READ_ERRORS, RevisedTable, save_table, write_table
 from iowarden.sources.tables import local_frame, scan
 
 log = logging.getLogger(__name__)
 
 REQUESTS_FOLDER = "requests"
+DECISIONS_SCHEMA = (
+    "recording_id bigint, class_folder string, victim_data string, decision string, error string, "
+    "data_path string, metadata_path string"
+)
 MANIFEST_SCHEMA = (
     "recording_id bigint, list_position bigint, batch_no bigint, "
-    "data_path string, metadata_path string"
+    "data_path string, metadata_path string, victim_sets array<string>, batch_size bigint"
 )
 PROGRESS_SCHEMA = "batch_no bigint, run_id string, completed_at timestamp"
 FILES_SCHEMA = (
-    "recording_id bigint, batch_no bigint, data_path string, upload_id bigint, n_bytes bigint, "
-    "reason string, error string, attempt int, status string"
+    "recording_id bigint, list_position bigint, batch_no bigint, data_path string, "
+    "upload_id bigint, n_bytes bigint, n_rows bigint, reason string, error string, "
+    "attempt int, from_batch bigint, status string"
+)
+REPORT_SCHEMA = (
+    "recording_id bigint, class_folder string, data_path string, decision string, "
+    "batch_no bigint, outcome string, n_rows bigint, error string"
 )
 
 
@@ -52,27 +69,49 @@ class IngestOutput:
         return RevisedTable(self.spark, self._path("manifest"), MANIFEST_SCHEMA)
 
     @property
-    def files(self) -> RevisedTable:
-        return RevisedTable(self.spark, self._path("files"), FILES_SCHEMA, ["status"])
+    def decisions(self) -> RevisedTable:
+        return RevisedTable(self.spark, self._path("decisions"), DECISIONS_SCHEMA)
+
+    @property
+    def report(self) -> RevisedTable:
+        return RevisedTable(self.spark, self._path("report"), REPORT_SCHEMA)
+
+    def listed(self, batches: range) -> DataFrame:
+        """The manifest's rows for ``batches``."""
+        is_wanted = F.col("batch_no").between(batches.start, batches.stop - 1)
+        return self.manifest.read().where(is_wanted)
+
+    def files(self) -> DataFrame:
+        """Every data file that was tried, with the outcome of its last attempt."""
+        if not storage.exists(self.spark, self._path("files")):
+            return local_frame(self.spark, [], FILES_SCHEMA)
+        tried = scan(self.spark, self._path("files"), FILES_SCHEMA)
+        last = F.max("attempt").over(Window.partitionBy("list_position"))
+        finished = tried.where(F.col("attempt") < self.next_attempt()).withColumn("last", last)
+        return finished.where(F.col("attempt") == F.col("last")).drop("last")
 
     def quarantine(self) -> DataFrame:
         """The data files that could not be read when they were last tried."""
-        return self.files.read().where(F.col("status") == "quarantined")
+        return self.files().where(F.col("status") == "quarantined")
 
     def manifest_size(self) -> ManifestSize:
         """The size of the saved list; zero if it is missing, unreadable or has lost rows."""
+        return self.describe_manifest()[0]
+
+    def describe_manifest(self) -> tuple[ManifestSize, Selection | None]:
+        """The ``manifest_size`` and, unless that is zero, the options behind the list."""
         if not storage.exists(self.spark, self.manifest.path):
-            return ManifestSize()
+            return ManifestSize(), None
+        highest = map(F.max, ("list_position", "batch_no", *Selection._fields))
         try:
-            listed = self.manifest.read()
-            totals = listed.agg(F.count("*"), F.max("list_position"), F.max("batch_no"))
-            n_recordings, last_position, last_batch = totals.first()
+            totals = self.manifest.read().agg(F.count("*"), *highest)
+            n_recordings, last_position, last_batch, *options = totals.first()
         except READ_ERRORS:
             log.warning("The manifest in %s is unreadable", self.root)
-            return ManifestSize()
+            return ManifestSize(), None
         if last_position != n_recordings - 1:
-            return ManifestSize()
-        return ManifestSize(n_recordings, last_batch + 1)
+            return ManifestSize(), None
+        return ManifestSize(n_recordings, last_batch + 1), Selection().with_options(*options)
 
     def progress(self) -> DataFrame:
         """One row per completed batch, with the run that completed it."""
@@ -104,14 +143,17 @@ class IngestOutput:
         else:
             completed.write.mode("append").parquet(path)
 
-    def restart_progress(self) -> None:
-        """Make the next run start at batch 0."""
+    def start_over(self) -> None:
+        """Forget the progress, what is staged and the list, so that a new list can be saved."""
         if storage.exists(self.spark, self._path("progress")):
             self.record_completed(range(0), run_id="")
+        self.clear_staging()
+        if storage.exists(self.spark, self.manifest.path):
+            self.manifest.revise(local_frame(self.spark, [], MANIFEST_SCHEMA))
 
     def requests(self) -> DataFrame:
         """All ingested requests, with their ``batch_no``."""
-        schema = f"{REQUEST_SCHEMA}, attempt int, batch_no bigint"
+        schema = f"{REQUEST_SCHEMA}, attempt int, from_batch bigint, batch_no bigint"
         return _with_batch(scan(self.spark, self._path(REQUESTS_FOLDER), schema))
 
     def rows_per_recording(self) -> DataFrame:
@@ -120,26 +162,51 @@ class IngestOutput:
         counts = self.requests().groupBy(*keys).agg(F.count("*").alias("n_rows"))
         return self.manifest.read().select(*keys).join(counts, keys, "left").fillna(0, ["n_rows"])
 
-    def write_batches(self, requests: DataFrame, batches: range) -> None:
-        """Give each of ``batches`` its own folder, in place of what an interrupted run left."""
-        if batches.start == 0:
-            first_attempt = _with_batch(requests).withColumn("attempt", F.lit(0))
-            save_table(first_attempt, self._path(REQUESTS_FOLDER), ["attempt", "batch_no"])
-        else:
-            unfinished = range(batches.start, sys.maxsize)
-            replace_partitions(_with_batch(requests), self._attempt_path(0), "batch_no", unfinished)
+    def write_requests(self, requests: DataFrame, attempt: int = 0, first_batch: int = 0) -> None:
+        """Store a commit's requests, with a folder for each batch."""
+        self._write_commit(_with_batch(requests), REQUESTS_FOLDER, "batch_no", attempt, first_batch)
+
+    def write_files(self, files: DataFrame, attempt: int = 0, first_batch: int = 0) -> DataFrame:
+        """Store the outcomes of a commit's data files, and return them as stored."""
+        return self._write_commit(files, "files", "status", attempt, first_batch, write_table)
 
-    def write_recovered(self, requests: DataFrame, attempt: int) -> None:
-        """Add the requests that a retry recovered, beside those of the earlier attempts."""
-        save_table(_with_batch(requests), self._attempt_path(attempt), ["batch_no"])
+    def next_attempt(self) -> int:
+        """The number of the first retry that has not been completed."""
+        paths = ((attempt, self._commit_path("files", attempt, 0)) for attempt in count(1))
+        return next(attempt for attempt, path in paths if not storage.is_complete(self.spark, path))
 
-    def has_attempt(self, attempt: int) -> bool:
-        """Whether requests are stored under this attempt."""
-        names = storage.list_names(self.spark, self._attempt_path(attempt))
+    def has_requests(self, attempt: int) -> bool:
+        """Whether this retry has stored requests."""
+        names = storage.list_names(self.spark, self._commit_path(REQUESTS_FOLDER, attempt, 0))
         return any(name.startswith("batch_no=") for name in names)
 
-    def _attempt_path(self, attempt: int) -> str:
-        return self._path(REQUESTS_FOLDER, f"attempt={attempt}")
+    def staging(self, part: str) -> str:
+        """Where a part of the work in flight is kept."""
+        return self._path("staging", f"part={part}")
+
+    def clear_staging(self) -> None:
+        """Replace whatever is staged by an empty table."""
+        if storage.matches(self.spark, self.staging("*")):
+            nothing = local_frame(self.spark, [], "id int, part string")
+            save_table(nothing, self._path("staging"), ["part"])
+
+    def _write_commit(
+        self,
+        rows: DataFrame,
+        table: str,
+        partition: str,
+        attempt: int,
+        first_batch: int,
+        write: Callable = save_table,
+    ) -> DataFrame | None:
+        """The very first commit replaces the whole table, a later one only its own folder."""
+        if attempt or first_batch:
+            return write(rows, self._commit_path(table, attempt, first_batch), [partition])
+        first = {"attempt": F.lit(0), "from_batch": F.lit(0)}
+        return write(rows.withColumns(first), self._path(table), [*first, partition])
+
+    def _commit_path(self, table: str, attempt: int, first_batch: int) -> str:
+        return self._path(table, f"attempt={attempt}", f"from_batch={first_batch}")
 
     def _path(self, *parts: str) -> str:
         return storage.join(self.root, *parts)

@@ -14,58 +14,57 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from iowarden.functions.arrow_casts import to_int64, to_text
 from iowarden.schema import HEADERS, NAME_COLUMNS, schema_of
+from iowarden.sources.retries import RetryingFile, StorageUnavailable
 
 MAGIC = b"PAR1"
 ROWS_PER_BATCH = 32_768
+OUTCOME_SCHEMA = "n_bytes bigint, n_rows bigint, reason string, error string"
 
 _LOCATION = ("file", "piece", "n_pieces")
+_KNOWN_HEADERS = frozenset().union(*HEADERS.values())
 _FILE_ERRORS = (OSError, ValueError, pa.ArrowNotImplementedError)
 
 
-def check_files(files: DataFrame, filesystem: FileSystem | None = None) -> DataFrame:
-    """Read every file to its end and add ``reason`` and ``error``, both null if it is readable.
+def decode_files(files: DataFrame, filesystem: FileSystem | None = None) -> DataFrame:
+    """Read every file once, giving its requests and one more row that ``is_outcome``.
 
-    Checking comes ahead of ``read_files`` so that a file that breaks halfway gives no rows at all.
-    ``reason`` is 'missing', 'no_bytes', 'not_parquet', 'truncated' or 'corrupt'.
-    """
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            faults = [_find_fault(filesystem, *location) for location in _locations(batch)]
-            yield (
-                batch.drop_columns(_LOCATION)
-                .append_column("reason", pa.array([reason for reason, _ in faults], pa.string()))
-                .append_column("error", pa.array([error for _, error in faults], pa.string()))
-            )
-
-    return _in_pieces(files).mapInArrow(check, _result_schema(files, "reason string, error string"))
+    Requests have canonical names and types. Absent columns are null, unknown ones are not read,
+    and a variant header fills in where the canonical one has no value. A task holds one batch of
+    rows at a time, whatever the file's size.
 
-
-def read_files(files: DataFrame, filesystem: FileSystem | None = None) -> DataFrame:
-    """The requests in readable files, under canonical names and types.
-
-    Absent columns are null, unknown ones are dropped, and a variant header fills in where the
-    canonical one has no value. A task holds one batch of rows at a time, whatever the file's size.
+    An outcome has ``n_bytes`` and ``n_rows``. For an unreadable file it also has an ``error`` and
+    the ``reason`` 'missing', 'inaccessible', 'no_bytes', 'not_parquet', 'truncated' or 'corrupt';
+    the requests that such a file gave before it broke must not be used. Errors that may pass are
+    retried, and fail the task rather than the file if they persist.
     """
+    schema = _result_schema(files, f"{schema_of(HEADERS)}, {OUTCOME_SCHEMA}")
+    arrow_schema = to_arrow_schema(schema)
+    outcome_types = to_arrow_schema(StructType.fromDDL(OUTCOME_SCHEMA)).types
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             carried = batch.drop_columns(_LOCATION)
-            names = [*carried.schema.names, *HEADERS]
-            for index, (file, piece, n_pieces) in enumerate(_locations(batch)):
-                with _open(filesystem, file) as stream:
-                    for rows in _row_batches(stream, piece, n_pieces):
-                        keys = [pa.repeat(column[index], len(rows)) for column in carried.columns]
-                        yield pa.record_batch([*keys, *_canonical_columns(rows)], names)
+            outcomes = carried.to_pylist() or [{} for _ in range(len(batch))]
+            for index, location in enumerate(_locations(batch)):
+                for rows in _read_piece(filesystem, *location, outcome=outcomes[index]):
+                    keys = [pa.repeat(column[index], len(rows)) for column in carried.columns]
+                    blanks = [pa.nulls(len(rows), kind) for kind in outcome_types]
+                    yield pa.record_batch([*keys, *_canonical_columns(rows), *blanks], arrow_schema)
+            yield pa.RecordBatch.from_pylist(outcomes, arrow_schema)
+
+    return _in_pieces(files).mapInArrow(lambda batches: _merge_small(decode(batches)), schema)
+
 
-    schema = _result_schema(files, schema_of(HEADERS))
-    return _in_pieces(files).mapInArrow(lambda batches: _merge_small(read(batches)), schema)
+def is_outcome() -> Column:
+    """Whether a row of ``decode_files`` tells how a file was read, rather than being a request."""
+    return F.isnotnull("n_rows")
 
 
 def read_footers(files: DataFrame) -> DataFrame:
@@ -111,30 +110,41 @@ def _locations(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*(batch[name].to_pylist() for name in _LOCATION))
 
 
-def _open(filesystem: FileSystem | None, file: bytes | str | None) -> pa.NativeFile:
-    return pa.BufferReader(file or b"") if filesystem is None else filesystem.open_input_file(file)
-
-
-def _row_batches(stream: pa.NativeFile, piece: int, n_pieces: int) -> Iterator[pa.RecordBatch]:
-    parquet = pq.ParquetFile(stream, page_checksum_verification=True)
-    for row_group in range(piece, parquet.num_row_groups, n_pieces):
-        yield from parquet.iter_batches(ROWS_PER_BATCH, row_groups=[row_group], use_threads=False)
-
-
-def _find_fault(
-    filesystem: FileSystem | None, file: bytes | str | None, piece: int, n_pieces: int
-) -> tuple[str | None, str | None]:
-    try:
-        stream = _open(filesystem, file)
-    except OSError as error:
-        return "missing", repr(error)
-    with stream:
+def _read_piece(
+    filesystem: FileSystem | None,
+    file: bytes | str | None,
+    piece: int,
+    n_pieces: int,
+    outcome: dict,
+) -> Iterator[pa.RecordBatch]:
+    """The rows of a file's piece as far as they can be read, noting in ``outcome`` how it went."""
+    stored = None if filesystem is None else RetryingFile(filesystem, file)
+    outcome.update(n_bytes=0, n_rows=0)
+    with pa.PythonFile(stored, "r") if stored else pa.BufferReader(file or b"") as stream:
         try:
+            outcome["n_bytes"] = stream.size()
             for rows in _row_batches(stream, piece, n_pieces):
                 rows.validate()
+                outcome["n_rows"] += len(rows)
+                yield rows
         except _FILE_ERRORS as error:
-            return _name_damage(stream), repr(error)
-    return None, None
+            match stored and stored.failure:
+                case StorageUnavailable() as failure:
+                    raise failure from error
+                case FileNotFoundError():
+                    reason = "missing"
+                case OSError():
+                    reason = "inaccessible"
+                case _:
+                    reason = _name_damage(stream)
+            outcome.update(reason=reason, error=repr(error))
+
+
+def _row_batches(stream: pa.NativeFile, piece: int, n_pieces: int) -> Iterator[pa.RecordBatch]:
+    parquet = pq.ParquetFile(stream, pre_buffer=False, page_checksum_verification=True)
+    known = [name for name in dict.fromkeys(parquet.schema_arrow.names) if name in _KNOWN_HEADERS]
+    for row_group in range(piece, parquet.num_row_groups, n_pieces):
+        yield from parquet.iter_batches(ROWS_PER_BATCH, [row_group], known, use_threads=False)
 
 
 def _name_damage(stream: pa.NativeFile) -> str:

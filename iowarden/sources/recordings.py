@@ -3,7 +3,8 @@
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,11 @@ from pyspark.sql import functions as F
 from iowarden.operators.normalize import union_layouts
 from iowarden.operators.salting import gather_by
 from iowarden.session import count_splits, shuffle_width
-from iowarden.sources.parquet_files import check_files, read_files
+from iowarden.sources.parquet_files import decode_files
 from iowarden.sources.tables import read_table
 
 # Progress is recorded after about this many waves of tasks, which bounds what a crash can undo.
 WAVES_PER_COMMIT = 8
-# Every commit may scan an input table in full, so a run over tables makes only a few.
-MAX_TABLE_SCANS = 4
 # A list of this many recordings, with their paths, takes about 150 MB as a hash table.
 MAX_BROADCAST_RECORDINGS = 1_000_000
 
@@ -42,11 +41,26 @@ class RecordingSource(ABC):
 
 
 class FileSource(RecordingSource):
-    """A source of files that may be damaged. ``requests`` takes the readable rows of ``check``."""
+    """A source of files that may be damaged.
 
+    Its ``requests`` are those of ``decode_files``, each with ``list_position`` and ``upload_id``.
+    """
+
+
+class TableSource(RecordingSource):
+    """A source whose recordings lie scattered over tables with a column ``recording_id``."""
+
+    @property
     @abstractmethod
-    def check(self, listed: DataFrame) -> DataFrame:
-        """Add ``upload_id``, ``n_bytes``, ``reason`` and ``error`` for each recording's file."""
+    def tables(self) -> Sequence[DataFrame]:
+        """Those tables."""
+
+    @abstractmethod
+    def with_tables(self, tables: Sequence[DataFrame]) -> Self:
+        """The same source, reading these in place of its ``tables``."""
+
+    def n_commits(self, listed: DataFrame) -> int:
+        return commits_for_tasks(listed.sparkSession, sum(map(count_splits, self.tables)))
 
 
 def commits_for_tasks(spark: SparkSession, n_tasks: int) -> int:
@@ -55,7 +69,7 @@ def commits_for_tasks(spark: SparkSession, n_tasks: int) -> int:
 
 
 @dataclass(frozen=True)
-class TraceTables(RecordingSource):
+class TraceTables(TableSource):
     """Requests that already lie in tables, one per recorder layout."""
 
     catalog: DataFrame
@@ -72,8 +86,12 @@ class TraceTables(RecordingSource):
         requests = requests_of(listed.select("recording_id", "batch_no"), self.traces)
         return gather_by(requests, "batch_no", salt_from="ts")
 
-    def n_commits(self, listed: DataFrame) -> int:
-        return _commits_for_tables(self.traces)
+    @property
+    def tables(self) -> Sequence[DataFrame]:
+        return self.traces
+
+    def with_tables(self, tables: Sequence[DataFrame]) -> Self:
+        return replace(self, traces=tables)
 
 
 def read_traces(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -83,11 +101,11 @@ def read_traces(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def requests_of(recordings: DataFrame, traces: Sequence[DataFrame]) -> DataFrame:
     """Join distinct ``recordings`` to their canonical requests in the trace tables."""
-    return _join_listed(union_layouts(traces), recordings, ["recording_id"])
+    return join_listed(union_layouts(traces), recordings, ["recording_id"])
 
 
 @dataclass(frozen=True)
-class UploadedFiles(FileSource):
+class UploadedFiles(FileSource, TableSource):
     """Data files stored as bytes in a table; a recording's newest upload is its file."""
 
     catalog: DataFrame
@@ -100,26 +118,32 @@ class UploadedFiles(FileSource):
     def recordings(self) -> DataFrame:
         return self.catalog
 
-    def check(self, listed: DataFrame) -> DataFrame:
-        newest = self.uploads.groupBy("recording_id").agg(F.max("upload_id").alias("upload_id"))
-        files = self._with_bytes(listed.join(newest, "recording_id"))
-        n_bytes = F.coalesce(F.length("file"), F.lit(0)).cast("bigint")
-        return check_files(files.withColumn("n_bytes", n_bytes))
-
     def requests(self, listed: DataFrame) -> DataFrame:
-        files = self._with_bytes(listed.select("batch_no", "recording_id", "upload_id"))
-        return read_files(files.drop("upload_id").hint("rebalance", "batch_no"))
+        chosen = listed.select("recording_id", "list_position", "batch_no")
+        return decode_files(newest_files(self.uploads, chosen).hint("rebalance", "batch_no"))
+
+    @property
+    def tables(self) -> Sequence[DataFrame]:
+        return [self.uploads]
+
+    def with_tables(self, tables: Sequence[DataFrame]) -> Self:
+        return replace(self, uploads=tables[0])
 
-    def n_commits(self, listed: DataFrame) -> int:
-        return _commits_for_tables([self.uploads])
 
-    def _with_bytes(self, chosen: DataFrame) -> DataFrame:
-        keys = ["recording_id", "upload_id"]
-        contents = self.uploads.select(*keys, F.col("file_bytes").alias("file"))
-        return _join_listed(contents, chosen, keys)
+def newest_files(uploads: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """The ``upload_id`` and ``file`` of the newest upload of all or of the listed recordings."""
+    keys = ["recording_id", "upload_id"]
+    newest = uploads.groupBy("recording_id").agg(F.max("upload_id").alias("upload_id"))
+    chosen = newest if listed is None else listed.join(newest, "recording_id")
+    return join_listed(uploads.select(*keys, F.col("file_bytes").alias("file")), chosen, keys)
 
 
-def _join_listed(table: DataFrame, listed: DataFrame, keys: list[str]) -> DataFrame:
+def as_join_side(listed: DataFrame, n_listed: int) -> DataFrame:
+    """A list of ``n_listed`` recordings, marked for broadcast if it is short enough."""
+    return F.broadcast(listed) if n_listed <= MAX_BROADCAST_RECORDINGS else listed
+
+
+def join_listed(table: DataFrame, listed: DataFrame, keys: list[str]) -> DataFrame:
     """Join a large table to a list of recordings, by broadcast if the list is short enough.
 
     The list's id range is pushed into the scan, which then skips most row groups of a table that
@@ -128,11 +152,5 @@ def _join_listed(table: DataFrame, listed: DataFrame, keys: list[str]) -> DataFr
     """
     extent = listed.agg(F.min("recording_id"), F.max("recording_id"), F.count("*"))
     lowest, highest, n_listed = extent.first()
-    if n_listed <= MAX_BROADCAST_RECORDINGS:
-        listed = F.broadcast(listed)
-    return table.where(F.col("recording_id").between(lowest, highest)).join(listed, keys)
-
-
-def _commits_for_tables(tables: Sequence[DataFrame]) -> int:
-    n_tasks = sum(map(count_splits, tables))
-    return min(MAX_TABLE_SCANS, commits_for_tasks(tables[0].sparkSession, n_tasks))
+    in_range = F.col("recording_id").between(lowest, highest)
+    return table.where(in_range).join(as_join_side(listed, n_listed), keys)

@@ -1,6 +1,6 @@
 """Parquet writes that can be repeated safely after a crash."""
 
-from collections.abc import Container, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -41,23 +41,18 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return scan(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, values: Container[int]) -> None:
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable[int]) -> None:
     """Make ``rows`` the content of the partitions whose ``column`` is among ``values``.
 
     The files of other partitions are not touched. Spark's dynamic overwrite passes over a
     partition that gets no rows, so one that still has its old files is then written as empty.
     """
     spark = rows.sparkSession
-    prefix = f"{column}="
-    folders = [
-        storage.join(path, name)
-        for name in storage.list_names(spark, path)
-        if name.startswith(prefix) and int(name.removeprefix(prefix)) in values
-    ]
+    folders = (storage.join(path, f"{column}={value}") for value in values)
     files_before = {folder: storage.list_names(spark, folder) for folder in folders}
     _overwrite(rows, path, [column], "dynamic")
     for folder, files in files_before.items():
-        if storage.list_names(spark, folder) == files:
+        if files and storage.list_names(spark, folder) == files:
             save_table(rows.drop(column).limit(0), folder)
 
 
@@ -76,7 +71,6 @@ class RevisedTable:
     spark: SparkSession
     path: str
     schema: str
-    partition_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         """The current content, after finishing a revision that was interrupted."""
@@ -88,7 +82,7 @@ class RevisedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Start over with ``rows``, which must not be derived from this table."""
-        return write_table(rows, self.path, self.partition_by)
+        return write_table(rows, self.path)
 
     def revise(self, rows: DataFrame) -> DataFrame:
         """Replace the content by way of a draft, so that one whole copy exists at all times."""

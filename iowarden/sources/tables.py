@@ -4,7 +4,9 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +37,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return scan(spark, table_path(data_dir, table), TABLES[table])
 
 
+def file_id(table: DataFrame) -> Column | None:
+    """A number for the version of the file that a row is in; None if rows come from no files.
+
+    A filter on it is applied to the list of files, so the other files are never opened.
+    """
+    try:
+        table.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    return F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+
+
 def read_arrivals(
     spark: SparkSession, path: str, table: str, max_files: int = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:

@@ -1,22 +1,26 @@
 """Continuous ingest: of recordings as their metadata arrives, and of uploads as they replace."""
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from iowarden.functions.arithmetic import floor_div
 from iowarden.functions.metadata import APPROVED_SETS
 from iowarden.operators.selection import approved
-from iowarden.schema import REQUEST_SCHEMA
+from iowarden.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
 from iowarden.session import use_all_cores
-from iowarden.sources.parquet_files import check_files, read_files
-from iowarden.sources.recordings import requests_of
+from iowarden.sources.parquet_files import OUTCOME_SCHEMA, decode_files, is_outcome
+from iowarden.sources.recordings import join_listed, requests_of
+from iowarden.sources.tables import file_id
 from iowarden.streaming.sinks import AppendedTable, MergedTable, start
 
 # Neighbouring ids arrive at about the same time, so a micro-batch touches few blocks of them.
 RECORDINGS_PER_BLOCK = 1_024
+# Compaction rewrites the rows of a micro-batch once more than this share of them is replaced.
+MAX_WASTE = 0.25
 
 
 def recording_block() -> Column:
@@ -26,12 +30,18 @@ def recording_block() -> Column:
 
 INGESTED_RECORDINGS = AppendedTable("recordings", "recording_id bigint")
 INGESTED_REQUESTS = AppendedTable("requests", REQUEST_SCHEMA)
+# Which trace files hold requests of which recording.
+TRACE_INDEX = AppendedTable("trace_index", "recording_id bigint, file_id bigint")
+INDEXED_FILES = AppendedTable("indexed_files", "file_id bigint")
 
-CURRENT_UPLOADS = MergedTable(
-    "uploads", "recording_id bigint, upload_id bigint", "block_no", recording_block
+DECODED_UPLOADS = AppendedTable(
+    "decoded", f"upload_id bigint, arrived_in bigint, {REQUEST_SCHEMA}, {OUTCOME_SCHEMA}"
 )
-CURRENT_REQUESTS = MergedTable(
-    "requests", f"upload_id bigint, {REQUEST_SCHEMA}", "block_no", recording_block
+CURRENT_UPLOADS = MergedTable(
+    "uploads",
+    "recording_id bigint, upload_id bigint, arrived_in bigint",
+    "block_no",
+    recording_block,
 )
 QUARANTINED_UPLOADS = AppendedTable(
     "quarantine", "upload_id bigint, recording_id bigint, reason string, error string"
@@ -49,55 +59,82 @@ def ingest_arrivals(
 
     ``read_traces`` is called for each micro-batch, so trace tables may grow meanwhile, but a
     recording's requests must be there before its metadata. Metadata delivered twice counts once.
+    Each trace file is indexed once, and a micro-batch reads only the files of its recordings.
     """
 
     def append_requests(arrived: DataFrame, batch_id: int) -> None:
-        known = INGESTED_RECORDINGS.before(arrived.sparkSession, output, batch_id)
-        new = INGESTED_RECORDINGS.append(arrived.subtract(known), output, batch_id)
-        INGESTED_REQUESTS.append(requests_of(new, read_traces()), output, batch_id)
+        arrived = arrived.distinct()
+        earlier = INGESTED_RECORDINGS.before(arrived.sparkSession, output, batch_id)
+        unknown = arrived.subtract(join_listed(earlier, arrived, ["recording_id"]))
+        new = INGESTED_RECORDINGS.append(unknown, output, batch_id)
+        traces = _files_holding(new, read_traces(), output, batch_id)
+        INGESTED_REQUESTS.append(requests_of(new, traces), output, batch_id)
 
     selected = approved(recordings, victim_sets).select("recording_id")
     return start(selected.writeStream.foreachBatch(append_requests), output, interval)
 
 
 def upsert_uploads(uploads: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep in ``CURRENT_REQUESTS`` the rows of each recording's newest readable upload.
+    """Keep as ``current_requests`` the rows of each recording's newest readable upload.
 
-    ``CURRENT_UPLOADS`` remembers that upload even if it has no rows, so that an older one which
-    arrives late changes nothing. Unreadable uploads go to ``QUARANTINED_UPLOADS``.
+    An upload is decoded and stored once. It replaces an older one by taking that one's row in the
+    small table ``CURRENT_UPLOADS``, so no other recording's requests are rewritten, and an older
+    upload that arrives late changes nothing. Unreadable uploads go to ``QUARANTINED_UPLOADS``.
     """
 
     def apply_uploads(arrived: DataFrame, batch_id: int) -> None:
-        files = use_all_cores(arrived)
-        checked = check_files(files).cache()
-        try:
-            unreadable = checked.where(F.isnotnull("reason")).hint("rebalance")
-            QUARANTINED_UPLOADS.append(unreadable, output, batch_id)
-            readable = checked.where(F.isnull("reason")).select("recording_id", "upload_id")
-            winners = _register_uploads(readable, output, batch_id)
-            _replace_requests(files, winners, output, batch_id)
-        finally:
-            checked.unpersist()
+        files = use_all_cores(arrived).withColumn("arrived_in", F.lit(batch_id).cast("bigint"))
+        outcomes = DECODED_UPLOADS.append(decode_files(files), output, batch_id).where(is_outcome())
+        faults = outcomes.select("upload_id", "recording_id", "reason", "error").dropna()
+        QUARANTINED_UPLOADS.append(faults.hint("rebalance"), output, batch_id)
+        readable = outcomes.where(F.isnull("reason"))
+
+        def keep_newest(stored: DataFrame) -> DataFrame:
+            candidates = stored.unionByName(readable.select(*stored.columns))
+            newest = F.max(F.struct("upload_id", "arrived_in")).alias("newest")
+            return candidates.groupBy("recording_id").agg(newest).select("recording_id", "newest.*")
+
+        CURRENT_UPLOADS.merge(readable, keep_newest, output, batch_id)
 
     contents = uploads.select("upload_id", "recording_id", F.col("file_bytes").alias("file"))
     return start(contents.writeStream.foreachBatch(apply_uploads), output, interval)
 
 
-def _register_uploads(readable: DataFrame, output: str, batch_id: int) -> DataFrame:
-    """Update each recording's current upload, and return those of ``readable`` that became it."""
+def current_requests(spark: SparkSession, output: str) -> DataFrame:
+    """The table that ``upsert_uploads`` keeps: each request with its ``upload_id``."""
+    rows = _only_current(DECODED_UPLOADS.read(spark, output), output)
+    return rows.select("upload_id", *REQUEST_COLUMNS)
+
+
+def compact_uploads(spark: SparkSession, output: str, max_waste: float = MAX_WASTE) -> int:
+    """Free the space of replaced uploads while the stream rests; return the folders rewritten."""
+    return DECODED_UPLOADS.compact(spark, output, partial(_only_current, output=output), max_waste)
+
 
-    def keep_newest(stored: DataFrame) -> DataFrame:
-        candidates = stored.unionByName(readable)
-        return candidates.groupBy("recording_id").agg(F.max("upload_id").alias("upload_id"))
+def _only_current(decoded: DataFrame, output: str) -> DataFrame:
+    current = CURRENT_UPLOADS.read(decoded.sparkSession, output)
+    return join_listed(decoded.where(~is_outcome()), current, current.columns)
 
-    CURRENT_UPLOADS.merge(readable, keep_newest, output, batch_id)
-    current = CURRENT_UPLOADS.read(readable.sparkSession, output)
-    return current.join(readable.select("upload_id"), "upload_id", "left_semi")
 
+def _files_holding(
+    recordings: DataFrame, traces: Sequence[DataFrame], output: str, batch_id: int
+) -> Sequence[DataFrame]:
+    """Index the trace files that are new, and return the traces cut down to the files needed."""
+    spark, ids = recordings.sparkSession, [file_id(trace) for trace in traces]
+    if any(each is None for each in ids):
+        return traces
+    traces = [trace.withColumn("file_id", each) for trace, each in zip(traces, ids)]
+    is_indexed = _is_among(INDEXED_FILES.before(spark, output, batch_id))
+    entries = (trace.where(~is_indexed).select("recording_id", "file_id") for trace in traces)
+    entries = reduce(DataFrame.union, entries).distinct().sortWithinPartitions("recording_id")
+    added = TRACE_INDEX.append(entries, output, batch_id)
+    INDEXED_FILES.append(added.select("file_id").distinct(), output, batch_id)
+    needed = join_listed(TRACE_INDEX.read(spark, output), recordings, ["recording_id"])
+    is_needed = _is_among(needed.select("file_id").distinct())
+    return [trace.where(is_needed) for trace in traces]
 
-def _replace_requests(files: DataFrame, winners: DataFrame, output: str, batch_id: int) -> None:
-    def swap_recordings(stored: DataFrame) -> DataFrame:
-        arrived = read_files(files.join(winners, "upload_id", "left_semi"))
-        return arrived.unionByName(stored.join(winners, "recording_id", "left_anti"))
 
-    CURRENT_REQUESTS.merge(winners, swap_recordings, output, batch_id)
+def _is_among(files: DataFrame) -> Column:
+    """A filter that prunes Spark's own list of files; it holds a number for each of ``files``."""
+    ids = files.toArrow()["file_id"].to_pylist()
+    return F.expr(f"file_id in ({', '.join(map(str, ids))})" if ids else "false")

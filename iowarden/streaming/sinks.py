@@ -51,6 +51,9 @@ class StreamTable:
             return empty
         return scan(spark, self.path(output), self.schema).select(*empty.columns)
 
+    def _drafts(self, output: str) -> str:
+        return storage.join(output, CHECKPOINT_FOLDER, "drafts", self.name)
+
 
 @dataclass(frozen=True)
 class AppendedTable(StreamTable):
@@ -67,8 +70,41 @@ class AppendedTable(StreamTable):
         """The rows of earlier micro-batches, without those of an interrupted try of this one."""
         if batch_id == 0:
             return local_frame(spark, [], self.schema)
-        stored = scan(spark, self.path(output), f"{self.schema}, {_BATCH} bigint")
-        return stored.where(F.col(_BATCH) < batch_id).drop(_BATCH)
+        return self._scan(spark, self.path(output)).where(F.col(_BATCH) < batch_id).drop(_BATCH)
+
+    def compact(
+        self,
+        spark: SparkSession,
+        output: str,
+        keep: Callable[[DataFrame], DataFrame],
+        max_waste: float,
+    ) -> int:
+        """Rewrite, and count, the folders from which ``keep`` drops more than ``max_waste``.
+
+        A row that ``keep`` drops once must never be wanted again. The kept rows are drafted first,
+        and a compaction that was interrupted is finished by the next one.
+        """
+        path, draft = self.path(output), self._drafts(output)
+        if not storage.exists(spark, path):
+            return 0
+        if storage.is_complete(spark, draft):
+            replace_partitions(self._scan(spark, draft), path, _BATCH, ())
+        stored = self._scan(spark, path)
+        kept = keep(stored)
+        n_kept = dict(kept.groupBy(_BATCH).count().collect())
+        wasteful = [
+            batch_id
+            for batch_id, n_rows in stored.groupBy(_BATCH).count().collect()
+            if n_kept.get(batch_id, 0) < (1 - max_waste) * n_rows
+        ]
+        if wasteful:
+            save_table(kept.where(F.col(_BATCH).isin(wasteful)), draft, [_BATCH])
+            replace_partitions(self._scan(spark, draft), path, _BATCH, wasteful)
+        save_table(stored.limit(0), draft, [_BATCH])
+        return len(wasteful)
+
+    def _scan(self, spark: SparkSession, path: str) -> DataFrame:
+        return scan(spark, path, f"{self.schema}, {_BATCH} bigint")
 
 
 @dataclass(frozen=True)
@@ -98,7 +134,7 @@ class MergedTable(StreamTable):
         touched = {row[0] for row in keys.select(self._partition_no()).distinct().collect()}
         if not touched:
             return
-        drafts = storage.join(output, CHECKPOINT_FOLDER, "drafts", self.name)
+        drafts = self._drafts(output)
         draft = storage.join(drafts, f"{_BATCH}={batch_id}")
         if not (storage.is_complete(spark, drafts) and storage.exists(spark, draft)):
             stored = scan(spark, path, f"{self.schema}, {self.partition} bigint")

@@ -6,15 +6,23 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from iowarden.plans.ingest import ingest, prepare_manifest, retry_quarantined, write_batches
+from iowarden.plans.ingest import audit, ingest, prepare_manifest, retry_quarantined, write_batches
 from iowarden.session import shuffle_width
-from iowarden.sources import sinks
+from iowarden.sources import recordings, sinks, staging
 from iowarden.sources.folder_tree import OPEN_COST_BYTES, FolderTree
 from iowarden.sources.ingest_output import IngestOutput
 from iowarden.sources.recordings import WAVES_PER_COMMIT, TraceTables, UploadedFiles
 from iowarden.sources.stage_tables import read_requests
 from tests.odd_tables import CANONICAL_FILE, HALF_BROKEN_FILE, ROWLESS_FILE
-from tests.support import data_files, parquet_bytes, recording, request, upload, write_tables
+from tests.support import (
+    data_files,
+    parquet_bytes,
+    recording,
+    request,
+    upload,
+    write_rows,
+    write_tables,
+)
 
 APPROVED = b'{"Victim Data": "Set 1"}'
 # Stands in for a damaged file in these tests.
@@ -95,6 +103,46 @@ def test_a_saved_list_is_reused_without_reading_metadata(source, output):
     assert prepare_manifest(lambda: pytest.fail("read the metadata"), output) == (6, 2)
 
 
+def test_other_options_are_refused_unless_the_list_is_refreshed(source, output):
+    ingest(source, output, batch_size=4)
+    for changed in ({"batch_size": 2}, {"victim_sets": ["Set 3"], "add_new": True}):
+        with pytest.raises(ValueError, match="refresh to start over"):
+            ingest(source, output, **changed)
+    assert not ingest(source, output, batch_size=4, victim_sets=["Set 2", "Set 1"])
+    assert ingest(source, output, batch_size=2, refresh=True) == range(3)
+    assert contents(output) == in_pairs(10, 20, 30, 40, 50, 60)
+
+
+def test_large_tables_are_scanned_once_however_many_commits_and_crashes(
+    spark, source, output, tmp_path, monkeypatch
+):
+    def crash_after(n_calls: int, owner: object, name: str) -> None:
+        real, calls = getattr(owner, name), iter(range(n_calls))
+        with monkeypatch.context() as patch, pytest.raises(StopIteration):
+            patch.setattr(owner, name, lambda *args: (next(calls), real(*args)))
+            ingest(large, output, batch_size=1)
+
+    trace, ids = tmp_path / "trace", range(10, 70, 10)
+    for number in range(6):
+        rows = [request(recording_id=each) for each in ids]
+        write_rows(trace / f"part-{number}.parquet", "trace_v1", rows)
+    large = replace(source, traces=[spark.read.parquet(str(trace))])
+    for module in (recordings, staging):
+        monkeypatch.setattr(module, "commits_for_tasks", lambda *_: 6)
+
+    crash_after(6, staging, "save_table")
+    staged = data_files(Path(output.root, "staging"))
+    crash_after(5, IngestOutput, "record_completed")
+    assert staged.items() <= data_files(Path(output.root, "staging")).items()
+    assert output.first_pending_batch() == len(data_files(Path(output.root, "progress"))) == 5
+
+    for path in data_files(trace):
+        path.write_bytes(GARBAGE)
+    assert ingest(large, output) == range(5, 6)
+    assert contents(output) == {place: 6 for place in enumerate(ids)}
+    assert not data_files(Path(output.root, "staging"))
+
+
 def test_an_empty_list_is_rebuilt(source, output):
     assert not ingest(only(source, "false"), output)
     assert contents(output) == {}
@@ -164,6 +212,43 @@ def test_folder_tree_with_every_kind_of_fault(spark, tmp_path, output):
     assert read_requests(spark, output.root).count() == 5_009
 
 
+def test_the_audit_accounts_for_every_folder(spark, tmp_path, output):
+    root = tmp_path / "tree"
+    for number, data in enumerate([CANONICAL_FILE, ROWLESS_FILE, HALF_BROKEN_FILE, None, None]):
+        add_folder(root, f"Benign/{number}", APPROVED, data)
+    (root / "Benign/4/recording_4.parquet").mkdir()
+    (root / "Ransomware/5/recording_5_metadata.json").mkdir(parents=True)
+    add_folder(root, "Ransomware/6", b"\xff", CANONICAL_FILE)
+
+    def outcomes(**options) -> list[tuple]:
+        report = audit(FolderTree(spark, str(root)), output, **options).orderBy("recording_id")
+        return report.selectExpr("decision", "outcome", "n_rows", "error is not null").collect()
+
+    assert outcomes(batch_size=2, max_batches=1)[2] == ("approved", "pending", 0, False)
+    first_commit = data_files(Path(output.root, "files"))
+    add_folder(root, "Ransomware/6", APPROVED, None)
+    assert outcomes() == [
+        ("approved", "ingested", 3, False),
+        ("approved", "ingested", 0, False),
+        ("approved", "quarantined", 0, True),
+        ("approved", "no_file", 0, True),
+        ("approved", "quarantined", 0, True),
+        ("no_metadata", "skipped", 0, True),
+        ("bad_json", "skipped", 0, True),
+    ]
+    assert outcomes(add_new=True)[6:] == [("approved", "ingested", 3, False)]
+    assert first_commit.items() <= data_files(Path(output.root, "files")).items()
+
+
+def test_an_inventory_takes_the_place_of_listing(spark, tmp_path, output):
+    for folder in ("Benign/1", "Benign/2", "Other/3"):
+        add_folder(tmp_path, folder, APPROVED, CANONICAL_FILE)
+    paths = ["Benign/2/", "Benign/2/recording_2.parquet", "Benign/notes.txt", "Other/3/", None]
+    inventory = spark.createDataFrame([[path] for path in paths], "path string")
+    ingest(FolderTree(spark, str(tmp_path), inventory=inventory), output)
+    assert contents(output) == {(0, 2): 3} and output.decisions.read().count() == 1
+
+
 def test_folders_need_not_be_numbered(spark, tmp_path, output):
     for folder in ("Benign/office-a", "Benign/office-b", "Benign/5"):
         add_folder(tmp_path / "tree", folder, APPROVED, CANONICAL_FILE)
@@ -202,7 +287,7 @@ def test_retry_adds_recovered_rows_once(spark, tmp_path, output, monkeypatch):
     ingested = data_files(Path(output.root, "requests"))
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(sinks.RevisedTable, "revise", lambda *_: 1 / 0)
+        patch.setattr(IngestOutput, "write_files", lambda *_, **__: 1 / 0)
         retry_quarantined(second, output)
     assert retry_quarantined(second, output) == 2
     assert contents(output) == {(0, 1): 3, (0, 2): 3}

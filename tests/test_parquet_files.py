@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from iowarden.queries import ingest, streams
 from iowarden.queries.ingest_sql import MANIFEST_SQL
 from iowarden.schema import HEADERS
-from iowarden.sources.parquet_files import ROWS_PER_BATCH, read_files
+from iowarden.sources.parquet_files import ROWS_PER_BATCH, decode_files, is_outcome
 from tests.odd_tables import MIXED_FILE
 from tests.support import (
     MAX,
@@ -58,9 +58,9 @@ def footers(data_dir: str):
 
 
 def test_headers_and_types_become_canonical(spark):
-    rows = read_files(spark.createDataFrame([(7, MIXED_FILE)], "recording_id bigint, file binary"))
-    columns = rows.toArrow().to_pydict()
-    assert list(columns) == ["recording_id", *HEADERS]
+    files = spark.createDataFrame([(7, MIXED_FILE)], "recording_id bigint, file binary")
+    columns = decode_files(files).where(~is_outcome()).toArrow().to_pydict()
+    assert list(columns) == ["recording_id", *HEADERS, "n_bytes", "n_rows", "reason", "error"]
     assert columns["recording_id"] == [7, 7, 7]
     assert columns["label"] == [1, 0, None]
     assert columns["offset_bytes"] == [12, None, MAX]
@@ -73,7 +73,12 @@ def test_headers_and_types_become_canonical(spark):
 def test_a_long_file_keeps_every_row(spark):
     times = range(2 * ROWS_PER_BATCH + 5)
     files = spark.createDataFrame([(parquet_bytes({"Timestamp": times}),)], "file binary")
-    assert read_files(files).toArrow()["ts"].to_pylist() == list(times)
+    assert decode_files(files).toArrow()["ts"].to_pylist() == [*times, None]
+
+
+def test_a_file_of_unknown_columns_gives_rows_of_nulls(spark):
+    files = spark.createDataFrame([(parquet_bytes({"Other": [1, 2]}),)], "file binary")
+    assert decode_files(files).select("ts", "n_rows").collect() == [(None, None)] * 2 + [(None, 2)]
 
 
 def test_ingest_takes_the_rows_of_each_newest_upload(spark, data_dir):

@@ -138,8 +138,8 @@ def test_a_large_batch_gets_several_files_and_a_small_one_few(spark, skewed_requ
     listed = spark.range(20).selectExpr("id as recording_id", "id as batch_no")
     with session_settings(spark, AS_IF_LARGE):
         requests = TraceTables(listed, [skewed_requests]).requests(listed)
-        IngestOutput(spark, str(tmp_path)).write_batches(requests, range(20))
-    attempt = tmp_path / "requests" / "attempt=0"
+        IngestOutput(spark, str(tmp_path)).write_requests(requests)
+    attempt = tmp_path / "requests" / "attempt=0" / "from_batch=0"
     n_files = [len(data_files(attempt / f"batch_no={number}")) for number in range(20)]
     assert n_files[0] >= 8 and statistics.median(n_files) == 1
 
@@ -147,11 +147,12 @@ def test_a_large_batch_gets_several_files_and_a_small_one_few(spark, skewed_requ
 def test_a_very_large_file_is_shared_among_tasks_without_shuffling_its_rows(spark, tmp_path):
     content = parquet_bytes({"Timestamp": range(40_000)}, row_group_size=1_000)
     (tmp_path / "large.parquet").write_bytes(content)
-    columns = "batch_no bigint, recording_id bigint, data_path string, n_bytes bigint"
-    listed = spark.createDataFrame([(0, 1, "large.parquet", len(content))], columns)
+    columns = "batch_no bigint, recording_id bigint, data_path string, list_position bigint"
+    listed = spark.createDataFrame([(0, 1, "large.parquet", 0)], columns)
     requests = FolderTree(spark, str(tmp_path), piece_bytes=len(content) // 20).requests(listed)
     assert "Exchange" not in final_plan(requests).partition("MapInArrow")[0]
-    rows_per_task = [n for _, n in requests.groupBy(F.spark_partition_id()).count().collect()]
+    per_task = requests.groupBy(F.spark_partition_id()).agg(F.count("ts"))
+    rows_per_task = [n for _, n in per_task.collect()]
     assert sum(rows_per_task) == 40_000 and max(rows_per_task) <= 10_000
 
 
