@@ -218,7 +218,8 @@ def _train(
 ) -> Iterator[pa.RecordBatch]:
     texts = {row["draw"]: row["units"] for batch in batches for row in batch.to_pylist()}
     if texts:
-        weights = Weights.of(start.copy(), len(unigram))
+        # An unpickled array has a type object of its own, with which ``np.add.at`` is far slower.
+        weights = Weights.of(start.astype(np.float32), len(unigram))
         units, lengths = _unpack([texts[draw] for draw in sorted(texts)])
         log_bilinear.train(weights, unigram, units, lengths, seed=abs(min(texts)))
         yield slices_of(weights.flat - start)
