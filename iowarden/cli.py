@@ -12,29 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iowarden.functions.draws import SEED
-from iowarden.functions.metadata import APPROVED_SETS
-from iowarden.operators import inspection, scoring
+from iowarden.operators import alarms, inspection, scoring
 from iowarden.operators.features import has_all_features, usable
 from iowarden.operators.learners import LEARNERS, Learner
 from iowarden.operators.metrics import CELLS, with_place
 from iowarden.operators.sampling import N_FOLDS, SPLIT_UNITS, TEST_FRACTION
-from iowarden.operators.selection import BATCH_SIZE
-from iowarden.plans import features, ingest, training, workflow
+from iowarden.plans import detection, features, ingest, retraining, training, workflow
 from iowarden.queries import catalog
-from iowarden.schema import FEATURE_SETS
+from iowarden.schema import FEATURE_SETS, TABLES
 from iowarden.session import build_session
+from iowarden.sources import storage
 from iowarden.sources.folder_tree import FolderTree
 from iowarden.sources.ingest_output import IngestOutput
 from iowarden.sources.models import SavedModels
-from iowarden.sources.recordings import TraceTables, UploadedFiles, read_traces
+from iowarden.sources.recordings import RecordingSource, TraceTables, UploadedFiles, read_traces
 from iowarden.sources.sinks import save_table, write_table
 from iowarden.sources.stage_tables import read_training_table
-from iowarden.sources.tables import MAX_FILES_PER_TRIGGER, read_arrivals
+from iowarden.sources.tables import MAX_FILES_PER_TRIGGER, read_arrivals, scan, table_path
 from iowarden.streaming import monitors
 from iowarden.streaming.features import append_features
-from iowarden.streaming.ingest import ingest_arrivals, upsert_uploads
+from iowarden.streaming.ingest import compact_uploads, ingest_arrivals, upsert_uploads
 
 SOURCES = {"tree": FolderTree, "uploads": UploadedFiles.at, "tables": TraceTables.at}
+FILE_SOURCES = ("tree", "uploads")
 # Stream -> the table whose files it reads, and the function that starts it.
 STREAMS = {
     "ingest": ("recordings", ingest_arrivals),
@@ -44,7 +44,8 @@ STREAMS = {
     "alarms": ("trace_v1", monitors.monitor_alarms),
     "quality": ("score_log", monitors.monitor_quality),
 }
-ROWS_SHOWN = 200
+# Of a table that grows with the input, only so many rows are printed; reports are printed whole.
+PREVIEW_ROWS = 200
 BAR_WIDTH = 60
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -55,29 +56,30 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("iowarden").setLevel(logging.INFO)
-    args.run(build_session(f"iowarden {args.command}", dict(args.conf)), args)
+    spark = build_session(f"iowarden {args.command}", dict(args.conf))
+    _protect_inputs(spark, args)
+    args.run(spark, args)
 
 
 def run_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Select recordings and write their normalised requests in batches, resuming earlier runs."""
     output = IngestOutput(spark, args.output)
-    ingest.ingest(
-        SOURCES[args.source](spark, args.input),
-        output,
-        add_new=args.add_new,
-        victim_sets=args.victim_sets,
-        batch_size=args.batch_size,
-        batches_per_commit=args.batches_per_commit,
-        max_batches=args.max_batches,
-        run_id=args.run_id,
-    )
+    ingest.ingest(_source(spark, args), output, **_ingest_options(args))
     _show_quarantine(output)
 
 
+def run_audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest recording files, and store for every folder what was decided and what became of it."""
+    output = IngestOutput(spark, args.output)
+    report = ingest.audit(_source(spark, args), output, **_ingest_options(args))
+    totals = (F.count("*").alias("n_folders"), F.sum("n_rows").alias("n_rows"))
+    _show(report.groupBy("decision", "outcome").agg(*totals).orderBy("decision", "outcome"))
+
+
 def run_retry(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read the quarantined files of an ingest output again and add the recovered requests."""
     output = IngestOutput(spark, args.output)
-    ingest.retry_quarantined(SOURCES[args.source](spark, args.input), output)
+    ingest.retry_quarantined(_source(spark, args), output)
     _show_quarantine(output)
 
 
@@ -92,9 +94,15 @@ def run_features(spark: SparkSession, args: argparse.Namespace) -> None:
     features.build_training_table(spark, args.input, args.output, keep_recording_id=keep)
 
 
+def run_classes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the class balance of a training table or sample."""
+    _show(features.table_balance(spark, args.input))
+
+
 def run_sample(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the same fraction of every class of a training table."""
-    features.downsample(spark, args.input, args.output, args.fraction, args.seed)
+    features.downsample(spark, args.input, args.output, args.fraction, args.seed, args.files)
+    _show(features.sample_balance(spark, args.input, args.output).orderBy("label"))
 
 
 def run_balance(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,15 +123,23 @@ def run_tune(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_workflow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, build the training table and train, keeping every stage's output."""
-    source = SOURCES[args.source](spark, args.input)
+    source = _source(spark, args)
     _show_reports(workflow.recordings_to_models(spark, source, args.output, **_model_options(args)))
 
 
+def run_retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a new boosted model, and promote it if it beats the saved one on the latest requests."""
+    retraining.retrain(spark, args.input, args.models, args.output)
+    for table in ("reports", "current"):
+        _show(scan(spark, storage.join(args.output, table)))
+
+
 def run_inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the size and the feature importances of saved tree models."""
     saved = SavedModels.at(spark, args.models)
+    importances = _keep(inspection.feature_importances(saved), args.output)
     bar = F.rpad(F.repeat(F.lit("#"), F.round(F.col("importance") * BAR_WIDTH)), BAR_WIDTH, " ")
-    _show(inspection.feature_importances(saved).withColumn("bar", bar).orderBy("model_id", "place"))
+    _show(importances.withColumn("bar", bar).orderBy("model_id", "place"))
     if args.trees:
         save_table(inspection.list_trees(saved), args.trees)
 
@@ -138,7 +154,26 @@ def run_evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show how well saved models do on a training table."""
     saved = SavedModels.at(spark, args.models)
     quality = scoring.evaluate_models(usable(read_training_table(spark, args.input)), saved)
-    _show(saved.models.select("model_id", "model_name").join(quality, "model_id").sort("model_id"))
+    named = saved.models.select("model_id", "model_name").join(quality, "model_id")
+    _show(_keep(named, args.output).orderBy("model_id"))
+
+
+def run_detect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the alarms that the newest boosted model raises on a table of uploaded files."""
+    summaries = detection.detect(spark, args.input, args.models, args.output)
+    _preview(summaries.orderBy("readable", F.desc("n_alarms"), "recording_id"))
+
+
+def run_delays(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write how long each attack of a training table runs before each saved model notices it."""
+    rows, saved = usable(read_training_table(spark, args.input)), SavedModels.at(spark, args.models)
+    _preview(write_table(alarms.detection_delays(rows, saved), args.output))
+
+
+def run_explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write how much each feature adds to the alarms in each recording of a training table."""
+    rows = read_training_table(spark, args.input).where(has_all_features())
+    _preview(write_table(alarms.explain(rows, SavedModels.at(spark, args.models)), args.output))
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -152,10 +187,14 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(arrivals, output=args.output, interval=args.interval).awaitTermination()
 
 
+def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Free the space of replaced uploads in the output of a stopped uploads stream."""
+    print(f"Rewrote {compact_uploads(spark, args.output)} folders")
+
+
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the named queries over a folder of tables."""
-    result = catalog.QUERIES[args.name](spark, args.data_dir)
-    _show(write_table(result, args.output) if args.output else result)
+    _preview(_keep(catalog.QUERIES[args.name](spark, args.data_dir), args.output))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -172,15 +211,18 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     paths = ("input", "output")
-    _add_ingest_options(command("ingest", run_ingest, *paths))
-    _add_source(command("retry", run_retry, *paths), ["tree", "uploads"])
+    _add_ingest_options(command("ingest", run_ingest, *paths), list(SOURCES))
+    _add_ingest_options(command("audit", run_audit, *paths), FILE_SOURCES)
+    _add_source(command("retry", run_retry, *paths), FILE_SOURCES)
     command("validate", run_validate, *paths)
     command("features", run_features, *paths).add_argument(
         "--keep-recording-id", action="store_true", help="needed for --split-by recording"
     )
+    command("classes", run_classes, "input")
     sample = command("sample", run_sample, *paths)
     sample.add_argument("fraction", type=float)
     sample.add_argument("--seed", type=int, default=SEED)
+    sample.add_argument("--files", type=int, help="write so many files instead of label folders")
     command("balance", run_balance, *paths).add_argument("--seed", type=int, default=SEED)
 
     _add_model_options(command("train", run_train, *paths))
@@ -192,22 +234,29 @@ def build_parser() -> argparse.ArgumentParser:
     whole = command("workflow", run_workflow, *paths)
     _add_source(whole, list(SOURCES))
     _add_model_options(whole)
+    command("retrain", run_retrain, "models", *paths)
 
     inspect_models = command("inspect", run_inspect, "models")
     inspect_models.add_argument("--trees", metavar="PATH", help="also write every tree's rules")
     command("score", run_score, "models", *paths)
-    command("evaluate", run_evaluate, "models", "input")
+    evaluate = command("evaluate", run_evaluate, "models", "input")
+    command("detect", run_detect, "models", *paths)
+    command("delays", run_delays, "models", *paths)
+    command("explain", run_explain, "models", *paths)
     _add_streams(command("stream", run_stream))
+    command("compact", run_compact, "output")
 
     query = command("query", run_query)
     query.add_argument("name", choices=catalog.QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the whole result there")
+    for printing in (inspect_models, evaluate, query):
+        printing.add_argument("--output", help="also write the whole result there")
     return parser
 
 
 def _add_source(parser: argparse.ArgumentParser, choices: Sequence[str]) -> None:
     parser.add_argument("--source", choices=choices, default="tree", help="form of the input")
+    parser.add_argument("--inventory", help="Parquet table of a tree's paths, to save listing it")
 
 
 def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None:
@@ -220,11 +269,12 @@ def _add_pairs(parser: argparse.ArgumentParser, flag: str, meaning: str) -> None
     )
 
 
-def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
-    _add_source(parser, list(SOURCES))
+def _add_ingest_options(parser: argparse.ArgumentParser, sources: Sequence[str]) -> None:
+    _add_source(parser, sources)
     parser.add_argument("--add-new", action="store_true", help="also list new recordings")
-    parser.add_argument("--victim-sets", nargs="+", default=APPROVED_SETS, metavar="SET")
-    parser.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="recordings per batch")
+    parser.add_argument("--refresh", action="store_true", help="list anew and start over")
+    parser.add_argument("--victim-sets", nargs="+", metavar="SET", help="default: Set 1 and Set 2")
+    parser.add_argument("--batch-size", type=int, help="recordings per batch; default: 50")
     parser.add_argument("--batches-per-commit", type=int, help="how often progress is recorded")
     parser.add_argument("--max-batches", type=int, help="leave further batches to the next run")
     parser.add_argument("--run-id", help="name of this run in the progress table")
@@ -253,6 +303,27 @@ def _add_streams(parser: argparse.ArgumentParser) -> None:
     streams.choices["alarms"].add_argument("--models", required=True, help="saved models")
 
 
+def _protect_inputs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refuse any command that would write over something that it reads."""
+    given = vars(args)
+    inputs = [*filter(None, map(given.get, ("input", "models", "traces", "data_dir", "inventory")))]
+    tables = [table_path(folder, table) for folder in inputs for table in TABLES]
+    for output in filter(None, map(given.get, ("output", "trees"))):
+        storage.require_apart(spark, [*inputs, *tables], output)
+
+
+def _source(spark: SparkSession, args: argparse.Namespace) -> RecordingSource:
+    if args.source == "tree" and args.inventory:
+        return FolderTree(spark, args.input, inventory=scan(spark, args.inventory))
+    return SOURCES[args.source](spark, args.input)
+
+
+def _ingest_options(args: argparse.Namespace) -> dict:
+    selection = ("add_new", "refresh", "victim_sets", "batch_size")
+    progress = ("batches_per_commit", "max_batches", "run_id")
+    return {name: getattr(args, name) for name in (*selection, *progress)}
+
+
 def _model_options(args: argparse.Namespace) -> dict:
     params = {name: _parse_value(text) for name, text in args.param}
     grid = {name: tuple(map(_parse_value, text.split(","))) for name, text in args.grid}
@@ -287,14 +358,22 @@ def _parse_value(text: str) -> object:
         return text
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(ROWS_SHOWN, truncate=False)
+def _keep(rows: DataFrame, path: str | None) -> DataFrame:
+    return write_table(rows, path) if path else rows
+
+
+def _show(report: DataFrame) -> None:
+    report.show(2**31 - 1, truncate=False)
+
+
+def _preview(table: DataFrame) -> None:
+    table.show(PREVIEW_ROWS, truncate=False)
 
 
 def _show_quarantine(output: IngestOutput) -> None:
     quarantine = output.quarantine()
     if not quarantine.isEmpty():
-        _show(quarantine.select("batch_no", "data_path", "reason", "error").orderBy("data_path"))
+        _preview(quarantine.select("batch_no", "data_path", "reason", "error").orderBy("data_path"))
 
 
 def _show_reports(reports: DataFrame) -> None:

@@ -6,7 +6,7 @@ operations, and a comparison that many nodes share is made only once for the bat
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +45,7 @@ class Tree:
             for name in ("left_child", "right_child", "feature_index", "threshold", "node_value")
         )
         # Per level, which of its nodes split, and the column and threshold of each that does.
-        self._levels = []
+        self._levels, self._level_outputs = [], [weight * value[:1]]
         level, leaves = np.zeros(1, np.intp), []
         while (splits := left[level] >= 0).any():
             parents = level[splits]
@@ -53,15 +53,21 @@ class Tree:
             self._levels.append((splits, list(zip(columns.tolist(), threshold[parents].tolist()))))
             leaves.append(level[~splits])
             level = np.concatenate([left[parents], right[parents]])
-        self._leaf_outputs = weight * value[np.concatenate([*leaves, level])]
+            self._level_outputs.append(weight * value[level])
+        self.root_output = weight * value[0]
+        self.leaf_outputs = weight * value[np.concatenate([*leaves, level])]
 
         # Per bit of a leaf's number, highest first, the leaves in whose number it is set.
-        leaf_nos = np.arange(len(self._leaf_outputs))
+        leaf_nos = np.arange(len(self.leaf_outputs))
         bits = reversed(range((len(leaf_nos) - 1).bit_length()))
         self._leaves_with_bit = [np.flatnonzero(leaf_nos >> bit & 1) for bit in bits]
 
     def outputs(self, batch: FeatureBatch) -> np.ndarray:
         """For each row, the tree's weight times the value of the leaf that the row reaches."""
+        return self.leaf_outputs.take(self.leaf_numbers(batch), mode="clip")
+
+    def leaf_numbers(self, batch: FeatureBatch) -> np.ndarray:
+        """For each row, the place of its leaf in ``leaf_outputs``."""
         at_level, at_leaves = batch.all_rows, []
         for splits, comparisons in self._levels:
             at_leaves.append(at_level[~splits])
@@ -74,4 +80,15 @@ class Tree:
         for leaves in self._leaves_with_bit:
             bit = np.unpackbits(np.bitwise_or.reduce(at_leaf[leaves]), count=batch.n_rows)
             leaf_no += leaf_no + bit
-        return self._leaf_outputs.take(leaf_no, mode="clip")
+        return leaf_no
+
+    def credits(self, n_columns: int) -> np.ndarray:
+        """For each leaf, how much the splits on each column add to the output on the way to it."""
+        at_level, at_leaves = np.zeros((1, n_columns)), []
+        steps = zip(self._levels, pairwise(self._level_outputs))
+        for (splits, comparisons), (above, below) in steps:
+            at_leaves.append(at_level[~splits])
+            at_level = np.tile(at_level[splits], (2, 1))
+            columns = [column for column, _ in comparisons] * 2
+            at_level[np.arange(len(below)), columns] += below - np.tile(above[splits], 2)
+        return np.concatenate([*at_leaves, at_level])

@@ -39,11 +39,11 @@ def operation_flags() -> dict[str, Column]:
     }
 
 
-def derive_features(requests: DataFrame) -> DataFrame:
+def derive_features(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The features and label of every request, and its ``recording_id`` if it has one.
 
-    Process and path names are left behind. A feature is null if one of its inputs is, as are the
-    logarithm of a negative number and a sum beyond 64 bits.
+    Other columns, names above all, are left behind unless they are to ``keep``. A feature is null
+    if one of its inputs is, as are the logarithm of a negative number and a sum beyond 64 bits.
     """
     size, war = F.col("size_bytes"), F.col("war")
     derived = {
@@ -55,7 +55,7 @@ def derive_features(requests: DataFrame) -> DataFrame:
         "total_lapse": sum_of_four(LAPSES),
     }
     origin = ["recording_id"] if "recording_id" in requests.columns else []
-    return requests.withColumns(derived).select(*origin, *TRAINING_COLUMNS)
+    return requests.withColumns(derived).select(*origin, *TRAINING_COLUMNS, *keep)
 
 
 def training_rows(requests: DataFrame) -> DataFrame:

@@ -90,3 +90,13 @@ def with_running_sums(
             *(f"total_{a}" for a in amounts),
         )
     )
+
+
+def exact_percentile(rows: DataFrame, column: str, percent: int) -> float | None:
+    """The smallest value with at least ``percent`` of the rows at or below it, if there is one."""
+    counts = with_range_no(rows.groupBy(column).count(), column, find_cuts(rows, column))
+    ranked = with_running_sums(
+        counts, ["count"], groups=[], sections=["range_no"], order=F.asc(column)
+    )
+    is_reached = 100 * F.col("running_count") >= percent * F.col("total_count")
+    return ranked.where(is_reached).agg(F.min(column)).first()[0]

@@ -19,7 +19,7 @@ N_FOLDS = 3
 SPLIT_UNITS = ("row", "recording")
 
 # What tells one request from another, and is known in a trace and in a training table alike. The
-# label is not part of it, so that correcting a label never moves a row to the other side of a split.
+# label is not part of it, so that correcting a label never moves a row across a split.
 _IDENTITY = (*(name for name in FEATURES if name in NUMBER_COLUMNS), "is_write", "is_read")
 
 

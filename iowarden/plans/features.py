@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from iowarden.functions.draws import SEED
 from iowarden.operators.classes import balancing_rates, class_balance, class_counts
@@ -40,11 +41,37 @@ def quarantine_unusable(spark: SparkSession, requests_path: str, output: str) ->
 
 
 def downsample(
-    spark: SparkSession, table_path: str, output: str, fraction: float, seed: int = SEED
+    spark: SparkSession,
+    table_path: str,
+    output: str,
+    fraction: float,
+    seed: int = SEED,
+    n_files: int | None = None,
 ) -> DataFrame:
     """Write the same fraction of every class of a training table, and return the sample."""
     require_apart(spark, table_path, output)
-    return write_sample(read_training_table(spark, table_path), output, fraction, seed)
+    return write_sample(read_training_table(spark, table_path), output, fraction, seed, n_files)
+
+
+def table_balance(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rows and percentage per label of a written training table or sample."""
+    return class_balance(read_training_table(spark, table_path))
+
+
+def sample_balance(spark: SparkSession, table_path: str, sample_path: str) -> DataFrame:
+    """Per label of a written table, its ``table_balance`` beside that of a written sample of it."""
+    sample = read_training_table(spark, sample_path)
+    counts = class_balance(sample).toDF("sampled_label", "n_sampled", "sample_pct", "total")
+    total = F.zeroifnull(counts.agg(F.max("total")).scalar())
+    n_sampled = F.zeroifnull("n_sampled")
+    whole = table_balance(spark, table_path)
+    return whole.join(counts, F.col("label").eqNullSafe(F.col("sampled_label")), "left").select(
+        *whole.columns,
+        n_sampled.alias("n_sampled"),
+        F.when(total > 0, F.zeroifnull("sample_pct")).alias("sample_pct"),
+        total.alias("total_sampled"),
+        F.lit(len(sample.inputFiles())).alias("n_files"),
+    )
 
 
 def balance(spark: SparkSession, table_path: str, output: str, seed: int = SEED) -> DataFrame:
@@ -53,9 +80,11 @@ def balance(spark: SparkSession, table_path: str, output: str, seed: int = SEED)
     return write_balanced_sample(read_training_table(spark, table_path), output, seed)
 
 
-def write_sample(rows: DataFrame, output: str, fraction: float, seed: int = SEED) -> DataFrame:
+def write_sample(
+    rows: DataFrame, output: str, fraction: float, seed: int = SEED, n_files: int | None = None
+) -> DataFrame:
     """Write a stratified sample of feature rows as a training table and log its class balance."""
-    sample = _write_drawn(stratified_sample(rows, fraction, seed), output, fraction)
+    sample = _write_drawn(stratified_sample(rows, fraction, seed), output, fraction, n_files)
     classes = class_balance(sample).collect()
     log.info("The sample in %s has %d rows", output, classes[0].total_rows if classes else 0)
     for label, n_rows, pct, _ in classes:
@@ -77,6 +106,8 @@ def write_balanced_sample(rows: DataFrame, output: str, seed: int = SEED) -> Dat
     return local_frame(rows.sparkSession, report, schema)
 
 
-def _write_drawn(sample: DataFrame, output: str, share: float) -> DataFrame:
-    gathered = sample.hint("rebalance") if share < GATHER_BELOW else sample
-    return write_training_table(gathered, output)
+def _write_drawn(
+    sample: DataFrame, output: str, share: float, n_files: int | None = None
+) -> DataFrame:
+    gathered = sample.hint("rebalance") if share < GATHER_BELOW and n_files is None else sample
+    return write_training_table(gathered, output, n_files)

@@ -7,17 +7,19 @@ large the input. A run that is stopped at any point can be started again with th
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iowarden.operators.selection import Selection, assign_batches, decide, with_paths
+from iowarden.sources import storage
 from iowarden.sources.ingest_output import IngestOutput, ManifestSize
 from iowarden.sources.parquet_files import is_outcome
-from iowarden.sources.recordings import FileSource, RecordingSource, TableSource, as_join_side
+from iowarden.sources.recordings import FileSource, RecordingSource, as_join_side
 from iowarden.sources.sinks import materialize, write_table
-from iowarden.sources.staging import stage_by_commit
+from iowarden.sources.staging import staged_by_commit
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +52,6 @@ def ingest(
         _commit_all(source, output, pending, step, run_id)
     elif size.n_batches == 0:
         write_batches(source, output, range(0))
-    output.clear_staging()
     return pending
 
 
@@ -94,12 +95,12 @@ def prepare_manifest(
 def write_batches(source: RecordingSource, output: IngestOutput, batches: range) -> None:
     """Write the requests of ``batches`` without recording them as completed."""
     listed = output.listed(batches)
-    if isinstance(source, FileSource):
-        decoded, files = _decode(source, output, listed, "ingested")
-        requests = _whole_files(decoded, output.write_files(files, first_batch=batches.start))
-    else:
-        requests = source.requests(listed)
-    output.write_requests(requests, first_batch=batches.start)
+    if not isinstance(source, FileSource):
+        output.write_requests(source.requests(listed), first_batch=batches.start)
+        return
+    with _decoded(source, listed, "ingested") as (decoded, files):
+        files = output.write_files(files, first_batch=batches.start)
+        output.write_requests(_whole_files(decoded, files), first_batch=batches.start)
 
 
 def retry_quarantined(source: FileSource, output: IngestOutput) -> int:
@@ -109,17 +110,15 @@ def retry_quarantined(source: FileSource, output: IngestOutput) -> int:
     it too. A retry that is interrupted before that is therefore replaced by the next one.
     """
     attempt, quarantined = output.next_attempt(), output.quarantine()
-    decoded, files = _decode(source, output, quarantined, "recovered")
-    files = materialize(files, "retried-files")
     outcome = [*_FILE_KEYS, "upload_id", "n_bytes", "reason"]
-    changes = files.select(*outcome).subtract(quarantined.select(*outcome))
-    n_changed, n_recovered = changes.agg(F.count("*"), F.count_if(F.isnull("reason"))).first()
-
-    if n_recovered or output.has_requests(attempt):
-        output.write_requests(_whole_files(decoded, files), attempt=attempt)
+    with _decoded(source, quarantined, "recovered") as (decoded, files):
+        files = materialize(files, "retried-files")
+        changes = files.select(*outcome).subtract(quarantined.select(*outcome))
+        n_changed, n_recovered = changes.agg(F.count("*"), F.count_if(F.isnull("reason"))).first()
+        if n_recovered or output.has_requests(attempt):
+            output.write_requests(_whole_files(decoded, files), attempt=attempt)
     if n_changed:
         output.write_files(files, attempt=attempt)
-    output.clear_staging()
     log.info("Recovered %d recordings", n_recovered)
     return n_recovered
 
@@ -189,31 +188,30 @@ def _batches_per_commit(source: RecordingSource, output: IngestOutput, pending:
 def _commit_all(
     source: RecordingSource, output: IngestOutput, pending: range, step: int, run_id: str
 ) -> None:
-    staged = isinstance(source, TableSource) and stage_by_commit(source, output, pending, step)
-    for offset in range(0, len(pending), step):
-        batches = pending[offset : offset + step]
-        write_batches(staged(batches) if staged else source, output, batches)
-        output.record_completed(batches, run_id)
-        log.info("Completed batches %d to %d", batches[0], batches[-1])
-
-
-def _decode(
-    source: FileSource, output: IngestOutput, listed: DataFrame, if_readable: str
-) -> tuple[DataFrame, DataFrame]:
+    with staged_by_commit(source, output, pending, step) as source_for:
+        for offset in range(0, len(pending), step):
+            batches = pending[offset : offset + step]
+            write_batches(source_for(batches), output, batches)
+            output.record_completed(batches, run_id)
+            log.info("Completed batches %d to %d", batches[0], batches[-1])
+
+
+@contextmanager
+def _decoded(
+    source: FileSource, listed: DataFrame, if_readable: str
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Read the listed files once: what they gave, as staged, and a row of ``files`` for each."""
-    listed = listed.select(*_FILE_KEYS)
-    decoded = write_table(source.requests(listed), output.staging("decoded"))
+    spark, listed = listed.sparkSession, listed.select(*_FILE_KEYS)
     is_readable = F.max("reason").isNull()
-    outcomes = (
-        decoded.where(is_outcome())
-        .groupBy("list_position")
-        .agg(
-            *(F.max(name).alias(name) for name in ("upload_id", "n_bytes", "reason", "error")),
-            F.when(is_readable, F.sum("n_rows")).otherwise(0).alias("n_rows"),
-            F.when(is_readable, if_readable).otherwise("quarantined").alias("status"),
-        )
+    facts = (
+        *(F.max(name).alias(name) for name in ("upload_id", "n_bytes", "reason", "error")),
+        F.when(is_readable, F.sum("n_rows")).otherwise(0).alias("n_rows"),
+        F.when(is_readable, if_readable).otherwise("quarantined").alias("status"),
     )
-    return decoded, listed.join(outcomes, "list_position")
+    with storage.scratch(spark, storage.work_folder(spark, "decoded")) as folder:
+        decoded = write_table(source.requests(listed), folder)
+        outcomes = decoded.where(is_outcome()).groupBy("list_position").agg(*facts)
+        yield decoded, listed.join(outcomes, "list_position")
 
 
 def _whole_files(decoded: DataFrame, files: DataFrame) -> DataFrame:

@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from iowarden.operators.features import is_complete, training_rows, usable
+from iowarden.operators.features import (
+    derive_features,
+    has_all_features,
+    is_complete,
+    training_rows,
+    usable,
+)
 from iowarden.operators.metrics import valid_scores
 from iowarden.plans.features import build_training_table
 from iowarden.schema import NUMBER_COLUMNS
@@ -33,6 +39,12 @@ def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(training_rows(use_all_cores(read_table(spark, data_dir, "trace_v1"))))
 
 
+def scorable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``usable_rows``, but whatever their label."""
+    requests = use_all_cores(read_table(spark, data_dir, "trace_v1"))
+    return derive_features(requests).where(has_all_features())
+
+
 def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the score log that can be evaluated."""
     return valid_scores(read_table(spark, data_dir, "score_log"))

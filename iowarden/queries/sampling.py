@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from iowarden.operators import classes
 from iowarden.operators.features import has_binary_label
 from iowarden.operators.sampling import with_fold, with_side
-from iowarden.plans.features import downsample, write_balanced_sample
+from iowarden.plans.features import downsample, sample_balance, write_balanced_sample
 from iowarden.queries.inputs import complete_requests, feature_rows, written_table
 from iowarden.schema import SCORED_COLUMNS
 from iowarden.sources.storage import work_folder
 
 SAMPLE_FRACTION = 0.05
+SAMPLE_FILES = 4
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,14 @@ def downsample_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return downsample(spark, table, work_folder(spark, "sample"), SAMPLE_FRACTION)
 
 
+def sample_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class balance of the training table beside that of its 5% sample, written in 4 files."""
+    table = written_table(spark, data_dir, keep_recording_id=False)
+    sample = work_folder(spark, "sample")
+    downsample(spark, table, sample, SAMPLE_FRACTION, n_files=SAMPLE_FILES)
+    return sample_balance(spark, table, sample)
+
+
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates and counts of a written sample in which both classes are about equally common."""
     rows = feature_rows(spark, data_dir).drop("recording_id")

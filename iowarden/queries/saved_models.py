@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from iowarden.operators import inspection, scoring
+from iowarden.operators import alarms, inspection, scoring
 from iowarden.operators.features import usable
-from iowarden.queries.inputs import feature_rows, usable_rows
+from iowarden.plans.detection import detect
+from iowarden.queries.inputs import feature_rows, scorable_rows, usable_rows
 from iowarden.schema import SCORED_COLUMNS
 from iowarden.sources.models import LINEAR_KINDS, SavedModels
+from iowarden.sources.storage import work_folder
+from iowarden.sources.tables import table_path
 
 
 def inspect_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +49,22 @@ def gbt_round_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.boosting_curve(usable_rows(spark, data_dir), SavedModels.at(spark, data_dir))
 
 
+def raw_to_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recording, the alarms that the newest boosted model raises on its newest upload."""
+    uploads, output = table_path(data_dir, "recording_files"), work_folder(spark, "detection")
+    return detect(spark, uploads, data_dir, output).drop("reason", "error")
+
+
+def detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per saved model, how long each attack runs and how much it writes before the first alarm."""
+    return alarms.detection_delays(usable_rows(spark, data_dir), SavedModels.at(spark, data_dir))
+
+
+def explain_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recording with alarms, how far each feature pushed the newest boosted model to them."""
+    return alarms.explain(scorable_rows(spark, data_dir), SavedModels.at(spark, data_dir))
+
+
 def _scores(rows: DataFrame, saved: SavedModels) -> DataFrame:
     scored = scoring.score_with_models(rows, saved).withColumnRenamed("score", "margin")
     return scored.select("model_id", *SCORED_COLUMNS, "margin", "probability", "prediction")

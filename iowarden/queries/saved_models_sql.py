@@ -94,6 +94,44 @@ BOOSTING_CURVE_SQL = f"""
     GROUP BY model_id, tree_no
 """
 
+DETECTION_DELAYS_SQL = f"""
+    {MODEL_SCORES_SQL}
+    SELECT model_id, recording_id, min(ts) AS attack_ts, detected_ts,
+           TRY_CAST(detected_ts::HUGEINT - min(ts) AS BIGINT) AS delay_us,
+           count(*) FILTER (is_write AND is_early) AS writes_before,
+           TRY_CAST(sum(if(is_write AND is_early, size_bytes, 0)) AS BIGINT) AS bytes_before,
+           TRY_CAST(sum(if(is_write, size_bytes, 0)) AS BIGINT) AS attack_bytes
+    FROM (SELECT model_id, recording_id, ts, size_bytes,
+                 features[{FEATURES.index("is_write") + 1}] = 1 AS is_write,
+                 min(if(prediction = 1, ts, NULL)) OVER attack AS detected_ts,
+                 coalesce(ts < detected_ts, true) AS is_early
+          FROM scores WHERE label = 1 WINDOW attack AS (PARTITION BY model_id, recording_id))
+    GROUP BY model_id, recording_id, detected_ts
+"""
+
+ALARM_CONTRIBUTIONS_SQL = f"""
+    {MODEL_SCORES_SQL},
+    newest AS (
+        SELECT * FROM saved_models WHERE kind = 'gbt'
+        ORDER BY saved_at DESC, model_id DESC LIMIT 1),
+    own_nodes AS (SELECT * FROM nodes SEMI JOIN newest USING (model_id)),
+    alarms AS (
+        SELECT row_no, recording_id FROM scores SEMI JOIN newest USING (model_id) WHERE score > 0),
+    credits AS (
+        SELECT recording_id, {list(FEATURES)}[parent.feature_no] AS feature,
+               sum(parent.weight * (child.node_value - parent.node_value)) AS credit
+        FROM alarms JOIN visits USING (row_no) JOIN own_nodes child USING (tree_id, node_no)
+        JOIN (SELECT *, unnest([left_child, right_child]) AS child_no FROM own_nodes) parent
+            ON parent.tree_id = child.tree_id AND child_no = child.node_no
+        GROUP BY ALL)
+    SELECT recording_id, feature, n_alarms, coalesce(credit, 0) / n_alarms AS mean_contribution,
+           (SELECT sum(weight * node_value) FROM own_nodes WHERE node_no = 0) AS base_margin
+    FROM (SELECT recording_id, count(*) AS n_alarms,
+                 unnest((SELECT feature_names FROM newest)) AS feature
+          FROM alarms GROUP BY recording_id)
+    LEFT JOIN credits USING (recording_id, feature)
+"""
+
 FEATURE_IMPORTANCES_SQL = """
     WITH
     nodes AS (SELECT model_id, tree_id, unnest(nodes, recursive := true) FROM model_trees),

@@ -7,6 +7,7 @@ from iowarden.operators import inspection, learners
 from iowarden.operators.classes import class_counts, class_weight
 from iowarden.operators.metrics import CELLS, with_place
 from iowarden.plans import diagnostics
+from iowarden.plans.retraining import retrain
 from iowarden.plans.training import Experiment, read_test_scores, train
 from iowarden.plans.workflow import recordings_to_models
 from iowarden.queries.inputs import feature_rows, written_table
@@ -63,6 +64,12 @@ def raw_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(*sizes, "n_test", *CELLS, "auc_roc")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest requests, scored by the newest saved boosted model and by a freshly fitted one."""
+    table, output = written_table(spark, data_dir), work_folder(spark, "retrained")
+    return retrain(spark, table, data_dir, output)
+
+
 def logistic_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients, final loss and convergence of logistic regression on all usable requests."""
     return diagnostics.linear_convergence(feature_rows(spark, data_dir))

@@ -8,7 +8,7 @@
     requests/attempt=<a>/from_batch=<b>/batch_no=<n>/    the canonical requests
     files/attempt=<a>/from_batch=<b>/status=<status>/    the data files that were tried
     report/       decision and outcome of every recording, as of the last audit
-    staging/      work in flight; empty after a finished run
+    staging/      table rows sorted by commit; only an interrupted run leaves them behind
 
 Attempt 0 is the first reading, and each retry adds one. A commit writes only the folders named for
 its first batch. A restart begins at that same batch, and so replaces what was interrupted.
@@ -144,10 +144,9 @@ class IngestOutput:
             completed.write.mode("append").parquet(path)
 
     def start_over(self) -> None:
-        """Forget the progress, what is staged and the list, so that a new list can be saved."""
+        """Forget the progress and the list, so that a new list can be saved."""
         if storage.exists(self.spark, self._path("progress")):
             self.record_completed(range(0), run_id="")
-        self.clear_staging()
         if storage.exists(self.spark, self.manifest.path):
             self.manifest.revise(local_frame(self.spark, [], MANIFEST_SCHEMA))
 
@@ -180,15 +179,10 @@ class IngestOutput:
         names = storage.list_names(self.spark, self._commit_path(REQUESTS_FOLDER, attempt, 0))
         return any(name.startswith("batch_no=") for name in names)
 
-    def staging(self, part: str) -> str:
-        """Where a part of the work in flight is kept."""
-        return self._path("staging", f"part={part}")
-
-    def clear_staging(self) -> None:
-        """Replace whatever is staged by an empty table."""
-        if storage.matches(self.spark, self.staging("*")):
-            nothing = local_frame(self.spark, [], "id int, part string")
-            save_table(nothing, self._path("staging"), ["part"])
+    def staging(self) -> str:
+        """Where rows are staged for the saved list; any change to the list gives another place."""
+        saved_at = storage.modified_at(self.spark, self.manifest.path)
+        return self._path("staging", f"{saved_at:%Y%m%dT%H%M%S.%f}")
 
     def _write_commit(
         self,

@@ -28,16 +28,30 @@ def require_earlier_output(spark: SparkSession, path: str, prefixes: Sequence[st
         raise FileExistsError(f"{path} holds {foreign[0]!r}, so it is not an earlier output")
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` in place of an earlier version of the table."""
+def save_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    *,
+    n_files: int | None = None,
+    other_layouts: Sequence[str] = (),
+) -> None:
+    """Write ``rows`` in place of an earlier version of the table.
+
+    ``n_files`` deals the rows evenly to so many files, however large those become.
+    ``other_layouts`` holds the prefixes of entries that an earlier version may have had instead.
+    """
     prefix = f"{partition_by[0]}=" if partition_by else "part-"
-    require_earlier_output(rows.sparkSession, path, [prefix])
-    _overwrite(rows, path, partition_by, "static")
+    require_earlier_output(rows.sparkSession, path, [prefix, *other_layouts])
+    dealt = rows if n_files is None else rows.repartition(n_files)
+    _overwrite(dealt, path, partition_by, "static", limit_files=n_files is None)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options
+) -> DataFrame:
     """Do ``save_table`` and read the rows back."""
-    save_table(rows, path, partition_by)
+    save_table(rows, path, partition_by, **options)
     return scan(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
@@ -96,10 +110,12 @@ class RevisedTable:
         return scan(self.spark, path, self.schema)
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+def _overwrite(
+    rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, limit_files: bool = True
+) -> None:
     writer = (
         rows.write.option("partitionOverwriteMode", mode)
-        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE if limit_files else 0)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     )
     with session_settings(rows.sparkSession, _SPREAD_FOLDERS if partition_by else {}):

@@ -31,9 +31,10 @@ def read_training_table(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, TRAINING_COLUMNS, mergeSchema=True)
 
 
-def write_training_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write feature rows with one folder per label, in place of earlier output."""
-    return write_table(rows, path, ["label"])
+def write_training_table(rows: DataFrame, path: str, n_files: int | None = None) -> DataFrame:
+    """Write feature rows in place of earlier output: a folder per label, or just ``n_files``."""
+    partition_by = ["label"] if n_files is None else []
+    return write_table(rows, path, partition_by, n_files=n_files, other_layouts=["label=", "part-"])
 
 
 def _read(spark: SparkSession, path: str, columns: Sequence[str], **options: bool) -> DataFrame:

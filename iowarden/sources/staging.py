@@ -2,60 +2,72 @@
 
 Tables come in no order, so every commit would have to scan them whole. Instead they are scanned
 once, a group of files at a time, and each commit reads only its own folders. Groups that are
-finished are not read again after a crash::
-
-    part=plan/                                  the batches that are staged, and how they are cut
-    part=<table>/group=<g>/commit_no=<n>/       the rows
+finished are not read again after a crash.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from iowarden.functions.arithmetic import floor_div
 from iowarden.session import count_splits
 from iowarden.sources import storage
 from iowarden.sources.ingest_output import IngestOutput
-from iowarden.sources.recordings import TableSource, commits_for_tasks, join_listed
+from iowarden.sources.recordings import RecordingSource, TableSource, commits_for_tasks, join_listed
 from iowarden.sources.sinks import save_table
-from iowarden.sources.tables import file_id, local_frame, scan
+from iowarden.sources.tables import file_id, scan
+
+
+class _Plan(NamedTuple):
+    """The first batch of every commit, and into how many groups each table's files are cut."""
+
+    commits: range
+    n_groups: list[int]
 
-_PLAN_SCHEMA = "start bigint, stop bigint, step bigint, n_groups array<int>"
+    @classmethod
+    def named(cls, name: str) -> "_Plan":
+        start, stop, step, *n_groups = map(int, name.split("-"))
+        return cls(range(start, stop, step), n_groups)
 
+    @property
+    def name(self) -> str:
+        numbers = (self.commits.start, self.commits.stop, self.commits.step, *self.n_groups)
+        return "-".join(map(str, numbers))
 
-def stage_by_commit(
-    source: TableSource, output: IngestOutput, pending: range, step: int
-) -> Callable[[range], TableSource]:
+    def covers(self, batches: range) -> bool:
+        return self.commits.start <= batches.start and batches.stop <= self.commits.stop
+
+
+@contextmanager
+def staged_by_commit(
+    source: RecordingSource, output: IngestOutput, pending: range, step: int
+) -> Iterator[Callable[[range], RecordingSource]]:
     """A function that gives the source of a commit, which is ``step`` of the ``pending`` batches.
 
-    Tables that a single commit can take in one scan are left as they are.
+    Folder trees, and tables that a single commit can take in one scan, are left as they are.
     """
-    spark, plan = output.spark, _saved_plan(output, pending)
-    if plan is None:
-        n_groups = [_n_groups(table) for table in source.tables]
-        if len(pending) <= step and max(n_groups) == 1:
-            return lambda batches: source
-        output.clear_staging()
-        facts = {"start": pending.start, "stop": pending.stop, "step": step, "n_groups": n_groups}
-        save_table(local_frame(spark, [facts], _PLAN_SCHEMA), output.staging("plan"))
-        plan = Row(**facts)
-    staged = [_stage(table, number, plan, output) for number, table in enumerate(source.tables)]
-
-    def source_for(batches: range) -> TableSource:
-        first, last = ((batch - plan.start) // plan.step for batch in (batches[0], batches[-1]))
+    tables = source.tables if isinstance(source, TableSource) else []
+    earlier = map(_Plan.named, storage.list_names(output.spark, output.staging()))
+    fresh = _Plan(pending[::step], [_n_groups(table) for table in tables])
+    plan = next((each for each in earlier if each.covers(pending)), fresh)
+    if not tables or len(plan.commits) == max(plan.n_groups) == 1:
+        yield lambda batches: source
+        return
+
+    def source_for(batches: range) -> RecordingSource:
+        first, last = ((batches[end] - plan.commits.start) // plan.commits.step for end in (0, -1))
         is_wanted = F.col("commit_no").between(first, last)
         return source.with_tables([rows.where(is_wanted).drop("commit_no") for rows in staged])
 
-    return source_for
-
-
-def _saved_plan(output: IngestOutput, pending: range) -> Row | None:
-    """The plan of an interrupted run, if it covers the pending batches."""
-    if not storage.is_complete(output.spark, output.staging("plan")):
-        return None
-    plan = scan(output.spark, output.staging("plan"), _PLAN_SCHEMA).first()
-    return plan if plan.start <= pending.start and pending.stop <= plan.stop else None
+    with storage.scratch(output.spark, storage.join(output.staging(), plan.name)) as folder:
+        staged = [
+            _stage(table, n_groups, plan.commits, output, storage.join(folder, str(number)))
+            for number, (table, n_groups) in enumerate(zip(tables, plan.n_groups, strict=True))
+        ]
+        yield source_for
 
 
 def _n_groups(table: DataFrame) -> int:
@@ -64,10 +76,11 @@ def _n_groups(table: DataFrame) -> int:
     return commits_for_tasks(table.sparkSession, count_splits(table))
 
 
-def _stage(table: DataFrame, number: int, plan: Row, output: IngestOutput) -> DataFrame:
-    commit_no = floor_div(F.col("batch_no") - plan.start, plan.step).alias("commit_no")
-    listed = output.listed(range(plan.start, plan.stop)).select("recording_id", commit_no)
-    folder, n_groups = output.staging(str(number)), plan.n_groups[number]
+def _stage(
+    table: DataFrame, n_groups: int, commits: range, output: IngestOutput, folder: str
+) -> DataFrame:
+    commit_no = floor_div(F.col("batch_no") - commits.start, commits.step).alias("commit_no")
+    listed = output.listed(range(commits.start, commits.stop)).select("recording_id", commit_no)
     for group in range(n_groups):
         path = storage.join(folder, f"group={group}")
         if not storage.is_complete(output.spark, path):

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -40,11 +42,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, join(path, SUCCESS_MARKER))
 
 
-def require_apart(spark: SparkSession, source: str, output: str) -> None:
-    """Refuse an ``output`` that is or contains ``source``, which writing it would destroy."""
-    inner, outer = (f"{_resolve(spark, path)[1].toString()}/" for path in (source, output))
-    if inner.startswith(outer):
-        raise ValueError(f"writing to {output} would replace the input {source}")
+def require_apart(spark: SparkSession, inputs: str | Sequence[str], output: str) -> None:
+    """Refuse an ``output`` that is or contains one of the ``inputs``, which may be patterns."""
+    outer = f"{_resolve(spark, output)[1].toString().rstrip('/')}/"
+    for source in [inputs] if isinstance(inputs, str) else inputs:
+        filesystem, resolved = _resolve(spark, source)
+        matched = [entry.getPath() for entry in filesystem.globStatus(resolved) or []]
+        if any(f"{path.toString()}/".startswith(outer) for path in (resolved, *matched)):
+            raise ValueError(f"writing to {output} would replace the input {source}")
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -94,6 +99,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder for work in flight, removed after a block that succeeds and has made it itself."""
+    filesystem, resolved = _resolve(spark, path)
+    is_new = not filesystem.exists(resolved)
+    yield path
+    if is_new:
+        filesystem.delete(resolved, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and fully qualified path, for which PySpark has no API of its own."""
     given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -43,10 +43,11 @@ def file_id(table: DataFrame) -> Column | None:
     A filter on it is applied to the list of files, so the other files are never opened.
     """
     try:
-        table.metadataColumn("_metadata")
+        file = table.metadataColumn("_metadata")
+        table.select(file)
     except AnalysisException:
         return None
-    return F.xxhash64(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")))
+    return F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
 
 
 def read_arrivals(

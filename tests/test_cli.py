@@ -1,7 +1,10 @@
 """The jobs as a user runs them, each reading what the one before it wrote."""
 
+import re
+
 import pytest
 
+from iowarden import cli
 from iowarden.cli import main
 from iowarden.queries.catalog import QUERIES
 
@@ -20,7 +23,10 @@ def test_from_recordings_to_scores(spark, run, tiny_dir, tmp_path, caplog):
     run("ingest", tiny_dir, ingested, "--source", "tables")
     assert "null_value" in run("validate", ingested, tmp_path / "unusable")
     run("features", ingested, table)
+    assert "total_rows" in run("classes", table)
     run("sample", table, sample, 0.5)
+    assert "sample_pct" in run("sample", table, sample, 0.5, "--files", 3)
+    assert len(list(sample.glob("part-*"))) == 3
     assert "Label 1:" in caplog.text
     assert "n_sampled" in run("balance", table, tmp_path / "balanced")
 
@@ -28,7 +34,8 @@ def test_from_recordings_to_scores(spark, run, tiny_dir, tmp_path, caplog):
     assert "Logistic Regression" in run("train", sample, models, *options, "--scale")
     assert "size_bytes" in run("inspect", models / "GBT", "--trees", tmp_path / "trees")
     assert spark.read.parquet(str(tmp_path / "trees")).count() == 2
-    assert "Logistic_Regression" in run("evaluate", models, table)
+    assert "Logistic_Regression" in run("evaluate", models, table, "--output", tmp_path / "quality")
+    assert spark.read.parquet(str(tmp_path / "quality")).count() == 2
     run("score", models, table, tmp_path / "scores")
     assert spark.read.parquet(str(tmp_path / "scores")).select("model_id").distinct().count() == 2
 
@@ -49,6 +56,42 @@ def test_a_search_over_a_grid_of_ones_own(spark, run, tiny_dir, tmp_path):
 def test_unreadable_files_are_reported(run, odd_dir, tmp_path):
     assert "not_parquet" in run("ingest", odd_dir, tmp_path, "--source", "uploads")
     assert "not_parquet" in run("retry", odd_dir, tmp_path, "--source", "uploads")
+    assert "quarantined" in run("audit", odd_dir, tmp_path, "--source", "uploads")
+
+
+def test_reports_are_whole(spark, run, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "PREVIEW_ROWS", 5)
+    printed = run("inspect", tiny_dir, "--output", tmp_path).strip().splitlines()
+    assert len(printed) - 4 == spark.read.parquet(str(tmp_path)).count() > 50
+
+
+def test_alarms_from_the_command_line(run, odd_dir, tmp_path):
+    uploads, table = f"{odd_dir}/recording_files.parquet", tmp_path / "table"
+    assert "not_parquet" in run("detect", odd_dir, uploads, tmp_path / "detected")
+    run("features", f"{odd_dir}/trace_v1.parquet", table, "--keep-recording-id")
+    assert "delay_us" in run("delays", odd_dir, table, tmp_path / "delays")
+    assert "base_margin" in run("explain", odd_dir, table, tmp_path / "explained")
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "score models table table",
+        "score models table* table",
+        "evaluate models table --output table",
+        "inspect data --trees data/model_trees.parquet",
+        "query class_balance data --output data/trace_v1.parquet",
+        "ingest output/requests output",
+        "train models/search_sample models",
+        "stream features output/training_table output",
+        "retrain models table models",
+    ],
+)
+def test_no_command_writes_over_its_input(run, tmp_path, arguments):
+    (tmp_path / "table").mkdir()
+    is_path = re.compile("models|table|data|output").match
+    with pytest.raises(ValueError, match="would replace the input"):
+        run(*(tmp_path / word if is_path(word) else word for word in arguments.split()))
 
 
 def test_a_workflow_without_train_rows_fails(run, empty_dir, tmp_path):
@@ -58,7 +101,7 @@ def test_a_workflow_without_train_rows_fails(run, empty_dir, tmp_path):
 
 def test_an_unknown_parameter_is_rejected(run, tmp_path):
     with pytest.raises(SystemExit, match="numTrees"):
-        run("tune", tmp_path, tmp_path, "--param", "numTrees=3")
+        run("tune", tmp_path / "table", tmp_path / "models", "--param", "numTrees=3")
 
 
 def test_queries_run_by_name(run, odd_dir):

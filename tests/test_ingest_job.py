@@ -76,6 +76,7 @@ def test_restart_redoes_only_the_interrupted_batch(source, output):
     assert contents(output) == in_pairs(10, 20, 30, 40, 50, 60)
     assert completed.items() <= data_files(requests).items()
     assert interrupted and not interrupted & data_files(requests).keys()
+    assert not data_files(Path(output.root, "staging"))
 
     finished = data_files(Path(output.root))
     assert not ingest(source, output)
@@ -117,9 +118,9 @@ def test_large_tables_are_scanned_once_however_many_commits_and_crashes(
     spark, source, output, tmp_path, monkeypatch
 ):
     def crash_after(n_calls: int, owner: object, name: str) -> None:
-        real, calls = getattr(owner, name), iter(range(n_calls))
-        with monkeypatch.context() as patch, pytest.raises(StopIteration):
-            patch.setattr(owner, name, lambda *args: (next(calls), real(*args)))
+        remaining = [getattr(owner, name)] * n_calls
+        with monkeypatch.context() as patch, pytest.raises(IndexError):
+            patch.setattr(owner, name, lambda *args: remaining.pop()(*args))
             ingest(large, output, batch_size=1)
 
     trace, ids = tmp_path / "trace", range(10, 70, 10)
@@ -130,7 +131,7 @@ def test_large_tables_are_scanned_once_however_many_commits_and_crashes(
     for module in (recordings, staging):
         monkeypatch.setattr(module, "commits_for_tasks", lambda *_: 6)
 
-    crash_after(6, staging, "save_table")
+    crash_after(5, staging, "save_table")
     staged = data_files(Path(output.root, "staging"))
     crash_after(5, IngestOutput, "record_completed")
     assert staged.items() <= data_files(Path(output.root, "staging")).items()
@@ -140,7 +141,6 @@ def test_large_tables_are_scanned_once_however_many_commits_and_crashes(
         path.write_bytes(GARBAGE)
     assert ingest(large, output) == range(5, 6)
     assert contents(output) == {place: 6 for place in enumerate(ids)}
-    assert not data_files(Path(output.root, "staging"))
 
 
 def test_an_empty_list_is_rebuilt(source, output):

@@ -49,6 +49,8 @@ STATEMENTS = {
     saved_models.score_saved_linear: saved_models_sql.LINEAR_SCORES_SQL,
     saved_models.evaluate_saved_models: saved_models_sql.MODEL_QUALITY_SQL,
     saved_models.gbt_round_losses: saved_models_sql.BOOSTING_CURVE_SQL,
+    saved_models.detection_delay: saved_models_sql.DETECTION_DELAYS_SQL,
+    saved_models.explain_alarms: saved_models_sql.ALARM_CONTRIBUTIONS_SQL,
     streams.stream_ingest: streams_sql.APPROVED_REQUESTS_SQL,
     streams.stream_features: features_sql.TRAINING_TABLE_SQL,
     streams.stream_class_balance: streams_sql.HOURLY_CLASSES_SQL,

@@ -93,6 +93,18 @@ def test_downsampling_keeps_five_percent_of_every_part(spark, data_dir):
             assert_binomial(kept[part], n_rows, 0.05)
 
 
+def test_the_balance_report_counts_the_same_sample_in_four_files(spark, data_dir):
+    report = sampling.sample_balance_report(spark, data_dir)
+    balance = sampling.class_balance(spark, data_dir)
+    assert_same_rows(report.select(*balance.columns), rows_of(balance))
+    drawn = Counter(row.label for row in sampling.downsample_features(spark, data_dir).collect())
+    for row in report.collect():
+        assert (row.n_sampled, row.total_sampled) == (drawn[row.label], drawn.total())
+        share = pytest.approx(100 * row.n_sampled / drawn.total(), abs=0.005) if drawn else None
+        assert row.sample_pct == share
+        assert row.n_files == 4 or (row.n_files < 4 and drawn.total() < 100)
+
+
 def test_a_fraction_of_one_in_ten_million_works(spark):
     rows = spark.range(500_000_000).select(F.col("id").alias("ts"))
     assert_binomial(stratified_sample(rows, 0.0000001).count(), 500_000_000, 0.0000001)

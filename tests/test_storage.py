@@ -28,6 +28,14 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_scratch_folders_are_removed_only_by_the_block_that_made_them(spark, tmp_path):
+    (tmp_path / "earlier").mkdir()
+    for name in ("earlier", "new"):
+        with storage.scratch(spark, str(tmp_path / name)) as folder:
+            write_table(spark.range(1), folder)
+    assert [path.name for path in tmp_path.iterdir()] == ["earlier"]
+
+
 def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="thesis.txt"):
