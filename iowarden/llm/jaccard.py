@@ -19,13 +19,13 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from iowarden.llm.components import connected_components, unite
 from iowarden.llm.count_tree import N_GROUPS, is_similar, point_of, possible_pairs
 from iowarden.llm.joins import broadcast_if_small, document_key, filter_documents, look_up
-from iowarden.llm.shingles import Rarity, Shingles, measure_rarity
+from iowarden.llm.shingles import FIRST_FREQUENT_RANK, Rarity, Shingles, measure_rarity
 from iowarden.llm.tasks import small_batches
 from iowarden.llm.words import utf8
 from iowarden.session import shuffle_width, use_all_cores
@@ -115,15 +115,20 @@ def _merge_equal_sets(sets: DataFrame) -> DataFrame:
 
 
 def _form_cells(sets: DataFrame) -> DataFrame:
-    """The stored pairs of ``cell`` and ``node``."""
-    rare = sets.select("node", F.explode("prefix").alias("shingle"))
-    shared = materialize(
-        rare.groupBy("shingle")
-        .agg(F.min("node").alias("cell"), F.count("*").alias("n_sets"))
-        .where(F.col("n_sets") > 1),
-        "shared-shingles",
-    )
-    members = look_up(rare, shared, "shingle", count="n_sets").select("cell", "node")
+    """The stored pairs of ``cell`` and ``node``.
+
+    The sets of a rare shingle meet in a window. Those of a frequent one, which may be any share of
+    the corpus, are aggregated in parts and then look their cell up.
+    """
+    prefixes = sets.select("node", F.explode("prefix").alias("shingle"))
+    is_rare = F.col("shingle").between(0, FIRST_FREQUENT_RANK - 1)
+    facts = {"cell": F.min("node"), "n_sets": F.count("*")}
+    peers = Window.partitionBy("shingle")
+    rare = prefixes.where(is_rare).withColumns({name: f.over(peers) for name, f in facts.items()})
+    frequent = prefixes.where(~is_rare)
+    cells = frequent.groupBy("shingle").agg(*(f.alias(name) for name, f in facts.items()))
+    frequent = look_up(frequent, materialize(cells, "frequent-shingles"), "shingle", count="n_sets")
+    members = rare.unionByName(frequent).where(F.col("n_sets") > 1).select("cell", "node")
     return materialize(members.distinct(), "cells")
 
 

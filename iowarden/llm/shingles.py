@@ -14,6 +14,8 @@ from iowarden.llm.words import SPACED_WORD, split_words
 # Words and shingles are counted in so many hashed cells, whatever the size of the corpus.
 WORD_CELLS = 1 << 18
 SHINGLE_CELLS = 1 << 21
+# A shingle of a lower rank occurs hardly more often than all shingles of a usual cell together.
+FIRST_FREQUENT_RANK = 1 << 60
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,7 +57,8 @@ class Shingles:
         """
         words = sum(rarity.word_grades[_cells(column, WORD_CELLS)] for column in self._columns)
         grades = rarity.shingle_grades[_cells(self.hashes, SHINGLE_CELLS)].astype(np.uint64)
-        ranks = (grades << 8 | np.minimum(words, 255)) << 52 | self.hashes >> 12
+        by_words = np.minimum(words, 255).astype(np.uint64) << 52
+        ranks = grades * FIRST_FREQUENT_RANK | by_words | self.hashes >> 12
         return [distinct(ranks[of_text]) for of_text in self._ranges]
 
 
