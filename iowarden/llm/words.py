@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Whatever stands between ASCII white space, punctuation included.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # Digits, lower-case letters and all characters beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+PLAIN_WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 # Tables for ``bytes.translate`` that lower-case such words and blank what lies between them.
 FOLDINGS = {
