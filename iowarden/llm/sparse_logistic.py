@@ -1,14 +1,21 @@
-"""Logistic regression on sets of hashed features, for samples that fit in memory.
+"""Logistic regression on sets of hashed features.
 
-Only the features that tell the classes apart best are used, each scaled by its naive-Bayes log
-ratio (Wang and Manning, 2012). A few telling words then decide even in a long text.
+Spark finds the few features that tell the classes apart best; with only those, a sample fits in
+memory. Each is scaled by its naive-Bayes log ratio (Wang and Manning, 2012), so a few telling
+words decide even in a long text.
 """
 
 from typing import NamedTuple, Self
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from iowarden.sources.sinks import materialize
 
 MAX_FEATURES = 4_096
+# Common features cost memory and time, so an example has at most so many chosen ones on average.
+FEATURES_PER_EXAMPLE = 48
 # A feature must differ between the classes by this G-statistic, which chance gives 1 in 1,000.
 MIN_EVIDENCE = 10.8
 PENALTY = 1.0
@@ -41,6 +48,13 @@ class Examples(NamedTuple):
         return rows, np.searchsorted(features, self.features[places])
 
 
+class Chosen(NamedTuple):
+    """A model's features, ascending, and their log ratios between the classes."""
+
+    features: np.ndarray
+    scales: np.ndarray
+
+
 class Logistic(NamedTuple):
     """A fitted model: ascending ``features`` with their weights, and those of the other inputs."""
 
@@ -56,7 +70,41 @@ class Logistic(NamedTuple):
         return _sigmoid(evidence + examples.inputs @ self.input_weights + self.intercept)
 
 
-def fit_logistic(examples: Examples, targets: np.ndarray) -> Logistic:
+def choose_features(examples: DataFrame, n_models: int) -> list[Chosen]:
+    """The most telling of the ``features`` for each of several models, from one count.
+
+    The array ``targets`` holds an example's class for each model, or null where it takes no part.
+    """
+    models, classes = range(n_models), (0, 1)
+    per_class = (F.array(*(F.count_if(F.col("targets")[m] == c) for c in classes)) for m in models)
+    counts = F.array(*per_class).alias("counts")
+    totals = F.lit(examples.agg(counts).first()[0])[F.col("model")]
+    seen, n_seen = F.col("seen"), F.col("seen")[0] + F.col("seen")[1]
+    shares = [F.try_divide(totals[c], totals[0] + totals[1]) for c in classes]
+    surprises = (F.log(F.try_divide(seen[c], shares[c] * n_seen)) for c in classes)
+    evidence = 2 * sum(seen[c] * F.zeroifnull(surprise) for c, surprise in enumerate(surprises))
+    negative, positive = (F.try_divide(seen[c], shares[c]) + 1 for c in classes)
+    telling = materialize(
+        examples.select("targets", F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .agg(counts)
+        .select("feature", F.posexplode("counts").alias("model", "seen"))
+        .withColumns({"evidence": evidence, "scale": F.log(positive / negative)})
+        .withColumn("per_example", F.try_divide(n_seen, totals[0] + totals[1]))
+        .where(F.col("evidence") >= MIN_EVIDENCE),
+        "telling-features",
+    )
+
+    def best_for(model: int) -> Chosen:
+        ranked = telling.where(F.col("model") == model).orderBy(F.desc("evidence"), "feature")
+        best = ranked.limit(MAX_FEATURES).toArrow().to_pandas()
+        best = best[best.per_example.cumsum() <= FEATURES_PER_EXAMPLE].sort_values("feature")
+        return Chosen(best.feature.to_numpy(), best.scale.to_numpy())
+
+    return [best_for(model) for model in models]
+
+
+def fit_logistic(examples: Examples, targets: np.ndarray, chosen: Chosen) -> Logistic:
     """Fit the examples whose target is 0 or 1, with a squared penalty on the weights."""
     is_labelled = (targets == 0) | (targets == 1)
     examples, targets = examples.select(is_labelled), targets[is_labelled]
@@ -64,7 +112,7 @@ def fit_logistic(examples: Examples, targets: np.ndarray) -> Logistic:
     if not targets.any() or targets.all():
         intercept = -NEVER if targets.any() else NEVER
         return Logistic(np.zeros(0, np.int32), np.zeros(0), np.zeros(n_inputs), intercept)
-    features, scales = _select_features(examples, targets)
+    features, scales = chosen
     rows, columns = examples.find(features)
     means = examples.inputs.mean(axis=0)
     dense = np.column_stack([examples.inputs - means, np.ones(n_rows)])
@@ -90,22 +138,5 @@ def fit_logistic(examples: Examples, targets: np.ndarray) -> Logistic:
     return Logistic(features, scales * sparse, input_weights, offset - means @ input_weights)
 
 
-def _select_features(examples: Examples, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling features, ascending, and their log ratios between the classes."""
-    features, n_all = np.unique(examples.features, return_counts=True)
-    positive, counts = np.unique(examples.select(targets == 1).features, return_counts=True)
-    n_positive = np.zeros_like(n_all)
-    n_positive[np.searchsorted(features, positive)] = counts
-    is_repeated = n_all > 1
-    features, n_all, n_positive = (values[is_repeated] for values in (features, n_all, n_positive))
-    seen = np.stack([n_all - n_positive, n_positive])
-    shares = np.array([[1 - targets.mean()], [targets.mean()]])
-    evidence = 2 * (seen * np.log(np.maximum(seen, 1) / (shares * n_all))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
-    best = np.sort(best[evidence[best] >= MIN_EVIDENCE])
-    rates = (seen[:, best] + shares) / shares
-    return features[best], np.log(rates[1] / rates[0])
-
-
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)

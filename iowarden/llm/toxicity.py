@@ -6,7 +6,7 @@ come from models that did not see the text, so a link trusts them only as far as
 texts. The chain is fitted on a bounded sample of labelled documents and applied in one map.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from iowarden.functions.draws import SEED, uniform_draw
-from iowarden.llm.sparse_logistic import Examples, Logistic, fit_logistic
+from iowarden.llm.sparse_logistic import Examples, Logistic, choose_features, fit_logistic
 from iowarden.llm.tasks import distinct, small_batches
 from iowarden.llm.words import PLAIN_WORD, split_words, utf8
 from iowarden.session import use_all_cores
@@ -29,9 +29,12 @@ N_FOLDS = 3
 FEATURE_BITS = 22
 # A word is a feature as a whole and by its first bytes, which its inflections share.
 STEM_BYTES = (None, 4, 5, 6)
+# Brings the logarithm of a length to about the scale of the probabilities beside it.
+LOG_LENGTH_UNIT = 4
 THRESHOLD = 0.5
 
-_FEATURES_SCHEMA = "targets array<int>, text_hash bigint, length double, features array<int>"
+_FEATURES_SCHEMA = "targets array<int>, fold bigint, length double, features array<int>"
+_EXAMPLES_AT_ONCE = 512
 
 
 class Chain(NamedTuple):
@@ -62,9 +65,48 @@ def fit_chain(
     leaves a text out of that link only; of conflicting labels 1 counts. Rows without an id are not
     used. A category without a positive example, as with empty tables, is never predicted.
     """
-    targets = F.array(*(F.max(F.col(name).cast("int")) for name in categories)).alias("targets")
+    # The last category's probabilities feed no link, so it needs no models that leave a fold out.
+    models = [
+        (link, held)
+        for link in range(len(categories))
+        for held in (None, *range(N_FOLDS if link < len(categories) - 1 else 0))
+    ]
+    fold = F.col("fold")
+    targets = (F.when(~fold.eqNullSafe(held), F.col("labels")[link]) for link, held in models)
+    sample = draw_sample(documents, labels, categories, max_examples, max_bytes, seed)
+    sample = sample.select("text", fold, F.array(*targets).alias("targets"))
+    featurized = materialize(sample.mapInArrow(_featurize, _FEATURES_SCHEMA), "examples")
+    chosen = choose_features(featurized, len(models))
+    thin = partial(_thin, np.concatenate([each.features for each in chosen]))
+    table = featurized.mapInArrow(thin, _FEATURES_SCHEMA).toArrow()
+
+    columns = {name: table[name].combine_chunks() for name in table.column_names}
+    examples, folds = _from_columns(columns), columns["fold"].to_numpy()
+    flat_targets = columns["targets"].flatten().to_numpy(zero_copy_only=False)
+    links, out_of_fold = [], np.zeros(len(folds))
+    for number, (_, held) in enumerate(models):
+        model = fit_logistic(examples, flat_targets[number :: len(models)], chosen[number])
+        if held is None:
+            links.append(model)
+        else:
+            out_of_fold[folds == held] = model.predict(examples.select(folds == held))
+        if held == N_FOLDS - 1:
+            examples = examples.with_input(out_of_fold)
+    return Chain(tuple(categories), tuple(links))
+
+
+def draw_sample(
+    documents: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    max_examples: int = MAX_EXAMPLES,
+    max_bytes: int = MAX_EXAMPLE_BYTES,
+    seed: int = SEED,
+) -> DataFrame:
+    """The ``utf8`` texts that ``fit_chain`` learns from, with their ``labels`` and ``fold``."""
+    classes = F.array(*(F.max(F.col(name).cast("int")) for name in categories)).alias("labels")
     draw = uniform_draw(["doc_id"], "toxicity", seed)
-    drawn = labels.groupBy("doc_id").agg(targets).orderBy(draw).limit(max_examples)
+    drawn = labels.groupBy("doc_id").agg(classes).orderBy(draw).limit(max_examples)
     texts = materialize(
         documents.select("doc_id", utf8())
         .join(F.broadcast(drawn), "doc_id")
@@ -81,7 +123,7 @@ def fit_chain(
         .where(F.col("so_far") <= max_bytes)
     )
     sample = texts.join(F.broadcast(fitting), key, "semi").dropDuplicates(key)
-    return _fit_links(sample.mapInArrow(_featurize, _FEATURES_SCHEMA).toArrow(), categories)
+    return sample.select("text", "labels", F.pmod("text_hash", F.lit(N_FOLDS)).alias("fold"))
 
 
 def with_probabilities(documents: DataFrame, chain: Chain) -> DataFrame:
@@ -113,52 +155,39 @@ def examples_of(texts: pa.Array, wanted: np.ndarray | None = None) -> Examples:
         pairs.append(rows[keep] | features[words.codes[keep]])
     rows, features = np.divmod(distinct(np.concatenate(pairs)), 1 << FEATURE_BITS)
     counts = np.bincount(rows, minlength=len(texts))
-    return Examples(features.astype(np.int32), counts, _length_input(np.diff(words.offsets)))
-
-
-def out_of_fold(examples: Examples, targets: np.ndarray, folds: np.ndarray) -> np.ndarray:
-    """Each example's probability under a model that was fitted on the other folds."""
-    probabilities = np.zeros(len(targets))
-    for fold in np.unique(folds):
-        is_held = folds == fold
-        model = fit_logistic(examples, np.where(is_held, np.nan, targets))
-        probabilities[is_held] = model.predict(examples.select(is_held))
-    return probabilities
-
-
-def _length_input(n_words: np.ndarray) -> np.ndarray:
-    return np.log1p(n_words)[:, None] / 4
+    lengths = np.log1p(np.diff(words.offsets)) / LOG_LENGTH_UNIT
+    return Examples(features.astype(np.int32), counts, lengths[:, None])
 
 
 def _featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        examples = examples_of(batch["text"])
-        offsets = np.concatenate([[0], np.cumsum(examples.counts)]).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "targets": batch["targets"],
-                "text_hash": batch["text_hash"],
-                "length": examples.inputs[:, 0],
-                "features": pa.ListArray.from_arrays(offsets, examples.features),
-            }
-        )
-
-
-def _fit_links(sample: pa.Table, categories: Sequence[str]) -> Chain:
-    features = sample["features"].combine_chunks()
-    examples = Examples(
-        features.flatten().to_numpy(),
-        features.value_lengths().to_numpy(),
-        sample["length"].to_numpy()[:, None],
+        yield _to_columns(batch, examples_of(batch["text"]))
+
+
+def _thin(features: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same examples with only the given features."""
+    features = distinct(features)
+    for batch in batches:
+        for start in range(0, len(batch), _EXAMPLES_AT_ONCE):
+            some = batch.slice(start, _EXAMPLES_AT_ONCE)
+            examples = _from_columns(some)
+            rows, found = examples.find(features)
+            counts = np.bincount(rows, minlength=len(some))
+            yield _to_columns(some, Examples(features[found], counts, examples.inputs))
+
+
+def _to_columns(batch: pa.RecordBatch, examples: Examples) -> pa.RecordBatch:
+    offsets = np.concatenate([[0], np.cumsum(examples.counts)]).astype(np.int32)
+    return (
+        batch.select(["targets", "fold"])
+        .append_column("length", pa.array(examples.inputs[:, 0]))
+        .append_column("features", pa.ListArray.from_arrays(offsets, examples.features))
     )
-    labels = sample["targets"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    folds = sample["text_hash"].to_numpy() % N_FOLDS
-    links = []
-    for targets in labels.astype(np.float64).reshape(-1, len(categories)).T:
-        links.append(fit_logistic(examples, targets))
-        if len(links) < len(categories):
-            examples = examples.with_input(out_of_fold(examples, targets, folds))
-    return Chain(tuple(categories), tuple(links))
+
+
+def _from_columns(columns: pa.RecordBatch | Mapping[str, pa.Array]) -> Examples:
+    features, lengths = columns["features"], columns["length"].to_numpy()[:, None]
+    return Examples(features.flatten().to_numpy(), features.value_lengths().to_numpy(), lengths)
 
 
 def _score_rows(documents: DataFrame, chain: Chain) -> DataFrame:
@@ -167,8 +196,7 @@ def _score_rows(documents: DataFrame, chain: Chain) -> DataFrame:
     @F.arrow_udf("array<double>")
     def probabilities(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         wanted = np.zeros(1 << FEATURE_BITS, bool)
-        for link in chain.links:
-            wanted[link.features] = True
+        wanted[np.concatenate([link.features for link in chain.links])] = True
         for batch in small_batches(pa.record_batch({"text": texts}) for texts in columns):
             rows = chain.predict(examples_of(batch["text"], wanted))
             yield pa.array(rows.tolist(), pa.list_(pa.float64()))

@@ -7,7 +7,6 @@ import random
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from iowarden.llm import toxicity
@@ -47,13 +46,12 @@ def test_without_labels_nothing_is_toxic(spark, tmp_path):
     assert toxic_documents(spark, write_corpus(tmp_path / "b", labels=LABELS)).isEmpty()
 
 
-def test_the_sample_keeps_to_its_bounds(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(toxicity, "_fit_links", lambda sample, _: len(sample))
+def test_the_sample_keeps_to_its_bounds(spark, tmp_path):
     documents = stored(spark, tmp_path / "a", numbered(f"{n:010}" for n in range(300)) * 2)
     labels = stored(spark, tmp_path / "b", LABELS, "labels")
-    assert toxicity.fit_chain(documents, labels, ["toxic"]) == 300
-    assert toxicity.fit_chain(documents, labels, ["toxic"], max_examples=20) == 20
-    assert toxicity.fit_chain(documents, labels, ["toxic"], max_bytes=95) == 9
+    assert toxicity.draw_sample(documents, labels, ["toxic"]).count() == 300
+    assert toxicity.draw_sample(documents, labels, ["toxic"], max_examples=20).count() == 20
+    assert toxicity.draw_sample(documents, labels, ["toxic"], max_bytes=95).count() == 9
 
 
 def test_a_rarely_labelled_category_learns_from_an_earlier_one(spark, tmp_path):
@@ -72,10 +70,21 @@ def test_a_rarely_labelled_category_learns_from_an_earlier_one(spark, tmp_path):
     assert accuracy("toxic") < 0.7 and accuracy("rude", "toxic") > 0.98
 
 
-def test_out_of_fold_probabilities_do_not_know_their_own_labels():
-    examples = toxicity.examples_of(pa.array([text.encode() for text in TEXTS]))
-    targets, folds = np.array(IS_TOXIC, float), np.arange(300) % 3
-    flipped = np.where(folds == 0, 1 - targets, targets)
-    before, after = (toxicity.out_of_fold(examples, each, folds) for each in (targets, flipped))
-    assert (before == after)[folds == 0].all() and not (before == after)[folds > 0].any()
-    assert fit_logistic(examples, targets).predict(examples).mean() == pytest.approx(0.2, abs=0.01)
+def test_a_link_learns_from_probabilities_of_models_that_did_not_see_the_text(
+    spark, tmp_path, monkeypatch
+):
+    def fit_and_note(examples, targets, chosen):
+        fits.append((examples, targets, fit_logistic(examples, targets, chosen)))
+        return fits[-1][-1]
+
+    fits = []
+    monkeypatch.setattr(toxicity, "fit_logistic", fit_and_note)
+    documents = stored(spark, tmp_path / "a", numbered(TEXTS))
+    labels = stored(spark, tmp_path / "b", LABELS, "labels")
+    toxicity.fit_chain(documents, labels, ["toxic", "quality"])
+    (examples, _, whole), *folds, (later, _, _) = fits
+    assert whole.predict(examples).mean() == pytest.approx(0.2, abs=0.01)
+    assert (sum(np.isnan(targets) for _, targets, _ in folds) == 1).all()
+    for _, targets, model in folds:
+        is_held = np.isnan(targets)
+        assert later.inputs[is_held, -1] == pytest.approx(model.predict(examples)[is_held])
