@@ -86,7 +86,8 @@ def test_probabilities_add_up_to_one_after_every_history():
     weights, units = random_weights(n_units), np.arange(n_units)
     unigram = np.random.default_rng(2).dirichlet(np.ones(n_units))
     normalizers = log_bilinear.log_normalizers(weights, unigram)
-    histories = log_bilinear.histories_of(np.array([7, n_units - 1, 3, 9]), np.array([3, 1]), n_units)
+    texts, lengths = np.array([7, n_units - 1, 3, 9]), np.array([3, 1])
+    histories = log_bilinear.histories_of(texts, lengths, n_units)
     start, shared = log_bilinear.CONTEXT_UNITS, log_bilinear.CONTEXT_UNITS - 1
     assert histories.tolist() == [[start, 7, shared, start], [start, start, 7, start]]
     for history in histories.T:

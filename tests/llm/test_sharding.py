@@ -60,8 +60,11 @@ def test_supplied_odd_and_no_rows(spark, small_dir, tmp_path):
     odd, empty = write_corpus(tmp_path / "odd", documents=odd_rows), write_corpus(tmp_path / "none")
     for data_dir in (small_dir, odd, empty):
         sharded = balanced_shards(spark, data_dir)
-        texts = [(r["doc_id"], (r["text"] or "").encode()) for r in read_rows(data_dir, "documents")]
-        expected = [{"doc_id": i, "size": len(t) + 16, "text_crc32": zlib.crc32(t)} for i, t in texts]
+        expected = [
+            {"doc_id": row["doc_id"], "size": len(text) + 16, "text_crc32": zlib.crc32(text)}
+            for row in read_rows(data_dir, "documents")
+            for text in [(row["text"] or "").encode()]
+        ]
         assert_same_rows(sharded.select("doc_id", "size", "text_crc32"), expected)
         sizes = shard_sizes(rows_of(sharded))
         assert sorted(sizes) == list(range(40 if expected else 0))
