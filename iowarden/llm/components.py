@@ -18,13 +18,13 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` for each ``node`` that ``edges`` (a, b) link to another: one of its nodes.
+    """A ``component`` for each ``node`` that one of the ``edges`` links: one of its nodes.
 
     In every round each node takes the name of its first neighbour, until no edge is left. Rounds
     order nodes in turn by number, which collapses stars at once, and by a fresh hash, which
     shortens chains by a constant factor. No task needs all edges of a node.
     """
-    edges = _store(edges)
+    edges = _store(edges.toDF("a", "b"))
     labels = _both_ways(edges).select("node", F.col("node").alias("component")).distinct()
     round_no = 0
     while not edges.isEmpty():

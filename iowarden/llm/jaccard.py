@@ -6,12 +6,15 @@ have such a shingle join the cell of the first of them. Equal sets take part onl
 
 Within a cell, a ``count_tree`` of the members' points finds the pairs that may be similar. Only
 the documents in such pairs have their texts shuffled, to verify them. A large cell is cut into
-parts, and every two parts form a *tile* for one task. Tasks return a spanning forest and counts,
-never the pairs; a pair that meets in several cells is counted in the first.
+parts, and two parts form a *tile* for one task. Tasks return a spanning forest, never the pairs.
+
+The members of a large cell first meet only a few *anchors*, which connects a group of close copies
+of any size in linear time. After that, only members outside the cell's main component still have
+to meet all the others.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -22,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from iowarden.functions.draws import uniform_draw
 from iowarden.llm.components import connected_components, unite
 from iowarden.llm.count_tree import N_GROUPS, is_similar, point_of, possible_pairs
 from iowarden.llm.joins import broadcast_if_small, document_key, filter_documents, look_up
@@ -36,6 +40,9 @@ SIMILAR_PERCENT = 80
 # A part of a cell has about so many members at most and, if it comes with texts, shingles.
 PART_MEMBERS = 1_024
 PART_SHINGLES = 1 << 18
+# To occupy many tasks, a cell is cut up to FINER times finer while it has fewer than FINE_PARTS.
+FINER, FINE_PARTS = 8, 16
+N_ANCHORS = 64
 
 _SETS_SCHEMA = """
     document struct<doc_id bigint, text_hash bigint>,
@@ -46,13 +53,17 @@ _BITSET_WORDS_AT_ONCE = 1 << 20
 
 
 def link_documents(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = SIMILAR_PERCENT,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Per input row: ``document`` key, n_shingles, n_links, and the ``first`` of its component.
+    """Per input row: ``document`` key, n_shingles, and its component's ``first`` and ``n_rows``.
 
     Two rows link if the intersection of their shingle sets is at least ``percent`` of the union.
     Shingles are compared by 64-bit hashes. ``first`` is the key of the row with the smallest
-    doc_id that links lead to, null ids coming last.
+    doc_id that links lead to, null ids coming last. ``count_links`` adds each row's exact
+    ``n_links``, which takes time in the square of the distinct texts in a group of near copies.
 
     Null and empty texts have no shingles and no links. Other repeated rows link with each other.
     Texts of any length count whole, and an empty table gives no rows.
@@ -67,24 +78,24 @@ def link_documents(
     copies = rows.where(F.col("node") != F.col("original")).select("node")
     members = _form_cells(sets.join(broadcast_if_small(copies), "node", "anti"))
 
-    points = members.join(sets.select("node", "point"), "node")
-    tiles = _cut_into_tiles(points, members, F.lit(1 / PART_MEMBERS))
-    suspects = materialize(
-        tiles.mapInArrow(partial(_find_suspects, percent), "cell bigint, node bigint")
-        .groupBy("node")
-        .agg(F.collect_set("cell").alias("cells"))
-        .join(rows, "node"),
-        "suspects",
+    find_links = partial(_find_links, texts, sets, rows, shingle_words, percent)
+    if not count_links:
+        return _label_rows(rows, _connect(members, find_links)).drop("original", "n_copies")
+    links = find_links(members.withColumn("is_open", F.lit(True)))
+    counts = materialize(links.groupBy("node").sum("n_links").toDF("original", "n_links"), "counts")
+    labelled = _label_rows(rows, connected_components(links.select("node", "root")))
+    return (
+        look_up(labelled, counts, "original", "left")
+        .withColumn("n_links", F.zeroifnull("n_links") + F.col("n_copies") - 1)
+        .drop("original", "n_copies")
     )
-    links = materialize(_verify(suspects, texts, shingle_words, percent), "links")
-    return _label_rows(rows, links)
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT
 ) -> DataFrame:
     """One row, with all columns, of each component of ``link_documents``: the smallest doc_id."""
-    linked = link_documents(documents, shingle_words, percent).where(F.col("n_links") > 0)
+    linked = link_documents(documents, shingle_words, percent).where(F.col("n_rows") > 1)
     is_first = F.col("document") == F.col("first")
     verdicts = materialize(linked.groupBy("document", is_first.alias("stays")).count(), "verdicts")
     is_repeated = F.col("count") > 1
@@ -132,70 +143,117 @@ def _form_cells(sets: DataFrame) -> DataFrame:
     return materialize(members.distinct(), "cells")
 
 
-def _cut_into_tiles(rows: DataFrame, members: DataFrame, load: Column) -> DataFrame:
-    """Deal ``rows`` to tasks, tile by tile. Each of the ``members`` fills ``load`` of a part."""
-    parts = members.groupBy("cell").agg(F.ceil(F.sum(load)).alias("n_parts"))
-    large = materialize(parts.where(F.col("n_parts") > 1), "large-cells")
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    return (
-        look_up(rows, large, "cell", "left", count="n_parts")
-        .withColumn("part", F.pmod(F.xxhash64("node"), n_parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .withColumn("low_part", F.least("part", "other"))
-        .withColumn("high_part", F.greatest("part", "other"))
-        .drop("n_parts", "other")
-        .repartition(shuffle_width(rows.sparkSession), *_TILE)
-        .sortWithinPartitions(*_TILE, "node")
-    )
+def _connect(members: DataFrame, find_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The components of all linked nodes, without verifying links that could not change them."""
+    large = materialize(members.groupBy("cell").count().where(F.col("count") > N_ANCHORS), "large")
+    is_anchor = uniform_draw(["node"], "anchors") * F.zeroifnull("count") < N_ANCHORS
+    marked = look_up(members, large, "cell", "left", count="count").withColumn("is_open", is_anchor)
+    marked = materialize(marked.drop("count"), "anchors")
+    components = connected_components(find_links(marked).select("node", "root"))
 
+    others = materialize(
+        marked.where(~F.col("is_open"))
+        .join(components, "node", "left")
+        .select("cell", "node", F.coalesce("component", "node").alias("component")),
+        "others",
+    )
+    divided = materialize(
+        others.groupBy("cell", "component")
+        .count()
+        .groupBy("cell")
+        .agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n_components"))
+        .where(F.col("n_components") > 1),
+        "divided",
+    )
+    if divided.isEmpty():
+        return components
+    is_outside = (F.col("component") != F.col("main")).alias("is_open")
+    rest = materialize(look_up(others, divided, "cell").select("cell", "node", is_outside), "rest")
+    return connected_components(components.union(find_links(rest).select("node", "root")))
+
+
+def _find_links(
+    texts: DataFrame,
+    sets: DataFrame,
+    rows: DataFrame,
+    shingle_words: int,
+    percent: int,
+    members: DataFrame,
+) -> DataFrame:
+    """Join the ``members`` of each cell, in the pairs of which at least one ``is_open``.
 
-def _verify(suspects: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Per tile and linked ``node``: a ``root`` that it is connected to, and its ``n_links``."""
-    wanted = broadcast_if_small(suspects.select("document"))
-    with_text = texts.join(wanted, "document", "semi").dropDuplicates(["document"])
-    in_cells = F.explode("cells")
-    rows = (
-        suspects.join(with_text, "document")
-        .select("node", "n_copies", "text", "cells", in_cells.alias("cell"))
-        .withColumn("earlier_cells", F.filter("cells", lambda cell: cell < F.col("cell")))
+    Per tile and linked ``node``, this gives a ``root`` that it is connected to and its ``n_links``.
+    A pair that meets in several cells belongs to the first.
+    """
+    points = members.join(sets.select("node", "point"), "node")
+    suspects = materialize(
+        _cut_into_tiles(points, members, F.lit(1 / PART_MEMBERS))
+        .mapInArrow(partial(_find_suspects, percent), "cell bigint, node bigint, is_open boolean")
+        .groupBy("node")
+        .agg(F.collect_set(F.struct("cell", "is_open")).alias("cells"))
+        .join(rows, "node"),
+        "suspects",
+    )
+    wanted = texts.join(broadcast_if_small(suspects.select("document")), "document", "semi")
+    with_text = (
+        suspects.join(wanted.dropDuplicates(["document"]), "document")
+        .select("node", "n_copies", "text", "cells", F.inline("cells"))
+        .withColumn("earlier_cells", F.filter("cells.cell", lambda cell: cell < F.col("cell")))
         .drop("cells")
     )
     load = F.greatest(F.col("n_shingles") / PART_SHINGLES, F.lit(1 / PART_MEMBERS))
     # However long they are, a few texts share a part: more parts would only copy them more often.
     load = F.least(load, F.lit(0.25))
-    tiles = _cut_into_tiles(rows, suspects.withColumn("cell", in_cells), load)
+    tiles = _cut_into_tiles(with_text, suspects.select("n_shingles", F.inline("cells")), load)
     link = partial(_link, shingle_words, percent)
-    return tiles.mapInArrow(link, "node bigint, root bigint, n_links bigint")
+    return materialize(tiles.mapInArrow(link, "node bigint, root bigint, n_links bigint"), "links")
 
 
-def _label_rows(rows: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links.select("node", "root").toDF("a", "b"))
-    linked = materialize(
-        links.groupBy("node")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(components, "node")
-        .withColumnRenamed("node", "original"),
-        "linked-sets",
-    )
-    labelled = materialize(
-        look_up(rows, linked, "original", "left").select(
-            "document",
-            "n_shingles",
-            (F.zeroifnull("n_links") + F.col("n_copies") - 1).alias("n_links"),
-            F.coalesce("component", "original").alias("component"),
-        ),
-        "labelled",
+def _cut_into_tiles(rows: DataFrame, members: DataFrame, load: Column) -> DataFrame:
+    """Deal ``rows`` to tasks, tile by tile. Each of the ``members`` fills ``load`` of a part.
+
+    Open and other members have separate parts, and every tile has an open part.
+    """
+
+    def n_parts(condition: Column) -> Column:
+        by_count = F.ceil(FINER * F.count_if(condition) / PART_MEMBERS)
+        by_load = F.ceil(F.sum(F.when(condition, load)))
+        return F.greatest(by_load, F.least(by_count, F.lit(FINE_PARTS)))
+
+    is_open, n_open, n_other = F.col("is_open"), F.col("n_open"), F.col("n_other")
+    parts = members.groupBy("cell").agg(n_parts(is_open), n_parts(~is_open))
+    cut = parts.toDF("cell", "n_open", "n_other").where((n_open != 1) | (n_other > 0))
+    draw = F.xxhash64("node")
+    part = F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_other))
+    n_partners = n_open + F.when(is_open, n_other).otherwise(0)
+    return (
+        look_up(rows, materialize(cut, "cut-cells"), "cell", "left")
+        .fillna({"n_open": 1, "n_other": 0})
+        .where(n_open > 0)
+        .withColumn("part", part)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .withColumn("low_part", F.least("part", "partner"))
+        .withColumn("high_part", F.greatest("part", "partner"))
+        .drop("n_open", "n_other", "partner")
+        .repartition(shuffle_width(rows.sparkSession), *_TILE)
+        .sortWithinPartitions(*_TILE, "node")
     )
+
+
+def _label_rows(rows: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = look_up(rows, components.withColumnRenamed("node", "original"), "original", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "original"))
+    labelled = materialize(labelled.drop("node"), "labelled")
     nulls_last = F.struct(F.col("document.doc_id").isNull(), "document")
     firsts = materialize(
-        labelled.where(F.col("n_links") > 0)
-        .groupBy("component")
-        .agg(F.min(nulls_last)["document"].alias("first"), F.count("*").alias("n_rows")),
+        labelled.groupBy("component")
+        .agg(F.min(nulls_last)["document"].alias("first"), F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > 1),
         "firsts",
     )
-    return look_up(labelled, firsts, "component", "left", count="n_rows").select(
-        "document", "n_shingles", "n_links", F.coalesce("first", "document").alias("first")
-    )
+    alone = {"first": F.coalesce("first", "document"), "n_rows": F.coalesce("n_rows", F.lit(1))}
+    joined = look_up(labelled, firsts, "component", "left", count="n_rows")
+    return joined.withColumns(alone).drop("component")
 
 
 def _describe(
@@ -236,8 +294,9 @@ def _find_suspects(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         is_suspect = np.zeros(len(members), bool)
         for a, b in possible_pairs(points, left, right, percent):
             is_suspect[a] = is_suspect[b] = True
-        if nodes := [members[i]["node"] for i in np.flatnonzero(is_suspect)]:
-            yield pa.record_batch({"cell": [members[0]["cell"]] * len(nodes), "node": nodes})
+        if suspects := [members[i] for i in np.flatnonzero(is_suspect)]:
+            names = ("cell", "node", "is_open")
+            yield pa.record_batch({name: [row[name] for row in suspects] for name in names})
 
 
 def _link(

@@ -103,10 +103,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its links and component at a Jaccard similarity of 0.85 on 4-word shingles."""
+    """Per document, its group of near copies: 4-word shingles, Jaccard similarity 0.85."""
     linked = jaccard.link_documents(read_corpus_table(spark, data_dir), shingle_words=4, percent=85)
     component_id = F.col("first.doc_id").alias("component_id")
-    return linked.select("document.doc_id", "n_shingles", component_id, "n_links")
+    return linked.select("document.doc_id", "n_shingles", component_id)
 
 
 def labelled_chain(spark: SparkSession, data_dir: str) -> toxicity.Chain:

@@ -50,18 +50,48 @@ def plain_links(documents: list[dict], width: int, percent: int) -> list[dict]:
     ]
 
 
+def plain_components(documents: list[dict]) -> list[dict]:
+    links = plain_links(documents, 4, 85)
+    return [{name: value for name, value in row.items() if name != "n_links"} for row in links]
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    monkeypatch.setattr(jaccard, "PART_MEMBERS", 40)
+    monkeypatch.setattr(jaccard, "N_ANCHORS", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2_000)
+
+
 def test_supplied_odd_and_no_rows(spark, small_dir, tmp_path):
     odd, empty = write_corpus(tmp_path / "odd", documents=DOCUMENTS), write_corpus(tmp_path / "no")
     for data_dir in (small_dir, odd, empty):
-        expected = plain_links(read_rows(data_dir, "documents"), 4, 85)
+        expected = plain_components(read_rows(data_dir, "documents"))
         assert_same_rows(similar_documents(spark, data_dir), expected)
 
 
-def test_large_cells_and_tables_change_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(jaccard, "PART_MEMBERS", 8)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+def test_large_cells_and_tables_change_nothing(spark, tmp_path, as_if_large):
     linked = similar_documents(spark, write_corpus(tmp_path, documents=DOCUMENTS))
-    assert_same_rows(linked, plain_links(DOCUMENTS, 4, 85))
+    assert_same_rows(linked, plain_components(DOCUMENTS))
+
+
+def test_every_link_is_counted_once(spark, tmp_path, as_if_large):
+    linked = jaccard.link_documents(stored(spark, tmp_path, DOCUMENTS), 3, 70, count_links=True)
+    columns = ("document.doc_id", "n_shingles", "first.doc_id as component_id", "n_links")
+    assert_same_rows(linked.selectExpr(*columns), plain_links(DOCUMENTS, 3, 70))
+
+
+def test_a_mass_of_close_copies_is_not_compared_pair_by_pair(spark, tmp_path, monkeypatch):
+    def cut_and_count(*arguments):
+        tiles = cut(*arguments)
+        sizes.extend(n for *_, n in tiles.groupBy(*jaccard._TILE).count().collect())
+        return tiles
+
+    cut, sizes = jaccard._cut_into_tiles, []
+    monkeypatch.setattr(jaccard, "_cut_into_tiles", cut_and_count)
+    copies = stored(spark, tmp_path, numbered(f"{prose(1, 80)} visitor {n}" for n in range(10_000)))
+    linked = jaccard.link_documents(copies).groupBy("first.doc_id", "n_rows").count()
+    assert linked.collect() == [(0, 10_000, 10_000)]
+    assert sum(sizes) < 25_000 and max(sizes) < 1_000
 
 
 def test_one_row_of_each_group_stays_though_tasks_fail(spark, tmp_path):
