@@ -52,7 +52,8 @@ def write_table(
 ) -> DataFrame:
     """Do ``save_table`` and read the rows back."""
     save_table(rows, path, partition_by, **options)
-    return scan(rows.sparkSession, path, rows.schema).select(*rows.columns)
+    quoted = ("`{}`".format(name.replace("`", "``")) for name in rows.columns)
+    return scan(rows.sparkSession, path, rows.schema).select(*quoted)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable[int]) -> None:
