@@ -1,16 +1,18 @@
 """An R-tree over count vectors, which finds the pairs of sets that may be similar.
 
-A set's *point* counts its elements in each of a fixed number of hash groups. Two sets cannot share
-more elements than the sum of the smaller of their coordinates. The same holds for all sets in two
-boxes, with the boxes' upper corners in place of the points.
+A set's *point* counts its elements in each of some hash groups. Two sets cannot share more elements
+than the sum of the smaller of their coordinates. The same holds for all sets in two boxes,
+with the boxes' upper corners in place of the points.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-N_GROUPS = 256
+MIN_GROUPS = 256
+# With many more elements in a group, all sets of one size would have nearly the same point.
+ELEMENTS_PER_GROUP = 8
 FANOUT = 8
 # So many pairs of boxes are opened at a time, which bounds the memory of a search.
 BOXES_AT_ONCE = 256
@@ -26,10 +28,18 @@ class _Level(NamedTuple):
     largest: np.ndarray
 
 
-def point_of(hashes: np.ndarray) -> np.ndarray:
-    """The count vector of a set of 64-bit hashes, in the narrowest type that holds it."""
-    counts = np.bincount((hashes % N_GROUPS).astype(np.intp), minlength=N_GROUPS)
-    return counts.astype(np.min_scalar_type(counts.max()))
+def point_of(hashes: np.ndarray) -> bytes:
+    """The count vector of a set of 64-bit hashes: the bytes per count, then the counts."""
+    n_groups = max(MIN_GROUPS, 1 << (len(hashes) // ELEMENTS_PER_GROUP).bit_length())
+    counts = _narrow(np.bincount((hashes % n_groups).astype(np.intp), minlength=n_groups))
+    return bytes([counts.itemsize]) + counts.tobytes()
+
+
+def stack_points(points: Sequence[bytes]) -> np.ndarray:
+    """The points as rows of one length; groups are merged where a point has more than another."""
+    vectors = [np.frombuffer(point, f"u{point[0]}", offset=1) for point in points]
+    n_groups = min(map(len, vectors))
+    return _narrow(np.stack([vector.reshape(-1, n_groups).sum(axis=0) for vector in vectors]))
 
 
 def is_similar(overlap: np.ndarray, summed_sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -57,6 +67,10 @@ def possible_pairs(
         yield left[a], right[b]
 
 
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
 def _enclose(level: _Level) -> _Level:
     starts = np.arange(0, len(level.corners), FANOUT)
     return _Level(

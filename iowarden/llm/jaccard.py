@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from iowarden.functions.draws import uniform_draw
 from iowarden.llm.components import connected_components, unite
-from iowarden.llm.count_tree import N_GROUPS, is_similar, point_of, possible_pairs
+from iowarden.llm.count_tree import is_similar, point_of, possible_pairs, stack_points
 from iowarden.llm.joins import broadcast_if_small, document_key, filter_documents, look_up
 from iowarden.llm.shingles import FIRST_FREQUENT_RANK, Rarity, Shingles, measure_rarity
 from iowarden.llm.tasks import small_batches
@@ -272,7 +272,7 @@ def _describe(
                 "document": batch["document"],
                 "digest": [xxhash.xxh3_128_digest(hashes.tobytes()) for hashes in sets],
                 "n_shingles": [len(hashes) for hashes in sets],
-                "point": [point_of(hashes).tobytes() for hashes in sets],
+                "point": [point_of(hashes) for hashes in sets],
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             }
         )
@@ -289,8 +289,7 @@ def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray
 
 def _find_suspects(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for members, left, right in _tiles(small_batches(batches, "point")):
-        packed = (member["point"] for member in members)
-        points = np.stack([np.frombuffer(point, f"u{len(point) // N_GROUPS}") for point in packed])
+        points = stack_points([member["point"] for member in members])
         is_suspect = np.zeros(len(members), bool)
         for a, b in possible_pairs(points, left, right, percent):
             is_suspect[a] = is_suspect[b] = True
@@ -306,7 +305,7 @@ def _link(
         nodes, copies = (np.array([row[name] for row in members]) for name in ("node", "n_copies"))
         sets = Shingles(pa.array([member["text"] for member in members]), shingle_words).sets()
         sizes = np.array([len(hashes) for hashes in sets])
-        points = np.stack([point_of(hashes) for hashes in sets])
+        points = stack_points([point_of(hashes) for hashes in sets])
         shingles = _as_bits(sets)
         cells = _as_bits([np.array(member["earlier_cells"], np.int64) for member in members])
         roots, n_links = np.arange(len(members)), np.zeros(len(members), np.int64)

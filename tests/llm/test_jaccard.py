@@ -7,7 +7,7 @@ import pytest
 
 from iowarden.llm import jaccard, joins
 from iowarden.llm.components import connected_components
-from iowarden.llm.count_tree import point_of, possible_pairs
+from iowarden.llm.count_tree import point_of, possible_pairs, stack_points
 from iowarden.llm.queries import similar_documents
 from tests.llm.support import edited, numbered, odd_documents, prose, stored, words, write_corpus
 from tests.support import assert_same_rows, read_rows, rows_of
@@ -111,7 +111,7 @@ def test_the_tree_gives_exactly_the_pairs_that_the_bound_allows(split):
     random = np.random.default_rng(1)
     pools = random.integers(0, 2**63, (5, 400)).astype(np.uint64)
     sets = [pools[i % 5][random.random(400) < random.uniform(0.6, 1)] for i in range(200)]
-    points, rows = np.stack([point_of(hashes) for hashes in sets]), np.arange(200)
+    points, rows = stack_points([point_of(hashes) for hashes in sets]), np.arange(200)
     left, right = (rows, rows) if split is None else (rows[:split], rows[split:])
     expected = [
         (a, b)
@@ -122,6 +122,14 @@ def test_the_tree_gives_exactly_the_pairs_that_the_bound_allows(split):
     assert sorted(tuple(sorted(pair)) for pair in pairs) == expected != []
 
 
+def test_points_of_long_sets_tell_them_apart_and_merge_to_fit_short_ones():
+    hashes = np.random.default_rng(2).integers(0, 2**63, 200_000).astype(np.uint64)
+    first, second, part = map(point_of, (hashes[:100_000], hashes[100_000:], hashes[:300]))
+    assert stack_points([first, second]).min(axis=0).sum() < 80_000
+    assert stack_points([first, part]).sum(axis=1).tolist() == [100_000, 300]
+    assert stack_points([first, point_of(hashes[:60_000])]).min(axis=0).sum() == 60_000
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(n, n + 1) for n in range(60)] + [(999, n) for n in range(100, 300)] + [(70, 70)]
     labelled = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).toPandas()
