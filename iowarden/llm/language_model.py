@@ -12,6 +12,8 @@ changes to the weights are averaged in a few rounds; the result does not depend
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +27,7 @@ from iowarden.llm import log_bilinear
 from iowarden.llm.log_bilinear import Weights
 from iowarden.llm.tasks import SLICES_SCHEMA, add_slices, slices_of, small_batches
 from iowarden.llm.words import SPACED_WORD, split_words, utf8
-from iowarden.session import use_all_cores
+from iowarden.session import shuffle_width, use_all_cores
 from iowarden.sources.sinks import materialize
 
 SMOOTHING = 0.1
@@ -110,12 +112,14 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, seed: int = SEED) -> Model
     weights = Weights.initial(len(unigram), seed)
     per_round = max(1, math.ceil(vocabulary.n_tokens / TOKENS_PER_TRAINER / N_ROUNDS))
     dealt = encoded.select(F.xxhash64(F.lit(seed), "doc_id", "units").alias("draw"), "units")
-    trainer = F.pmod("draw", F.lit(per_round * N_ROUNDS))
+    turn = F.pmod("draw", F.lit(per_round * N_ROUNDS))
+    n_tasks = min(per_round, shuffle_width(encoded.sparkSession))
     for round_no in range(N_ROUNDS):
         changes = (
-            dealt.withColumn("trainer", trainer)
-            .where(F.col("trainer") % N_ROUNDS == round_no)
-            .repartitionById(per_round, (F.col("trainer") / N_ROUNDS).cast("int"))
+            dealt.where(turn % N_ROUNDS == round_no)
+            .withColumn("trainer", (turn / N_ROUNDS).cast("int"))
+            .repartitionById(n_tasks, "trainer")
+            .sortWithinPartitions("trainer", "draw")
             .mapInArrow(partial(_train, weights.flat, unigram), SLICES_SCHEMA)
         )
         moved = weights.flat + add_slices(changes, len(weights.flat)) / per_round
@@ -216,13 +220,16 @@ def _unpack(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _train(
     start: np.ndarray, unigram: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    texts = {row["draw"]: row["units"] for batch in batches for row in batch.to_pylist()}
-    if texts:
+    """The summed changes of a task's trainers, which all begin at ``start``."""
+    rows = (row for batch in small_batches(batches, "units") for row in batch.to_pylist())
+    changes = np.zeros(len(start))
+    for _, of_trainer in groupby(rows, itemgetter("trainer")):
+        texts = {row["draw"]: row["units"] for row in of_trainer}
         # An unpickled array has a type object of its own, with which ``np.add.at`` is far slower.
         weights = Weights.of(start.astype(np.float32), len(unigram))
-        units, lengths = _unpack([texts[draw] for draw in sorted(texts)])
-        log_bilinear.train(weights, unigram, units, lengths, seed=abs(min(texts)))
-        yield slices_of(weights.flat - start)
+        log_bilinear.train(weights, unigram, *_unpack(list(texts.values())), seed=abs(min(texts)))
+        changes += weights.flat - start
+    yield slices_of(changes)
 
 
 def _add_gain(

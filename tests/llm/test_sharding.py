@@ -94,7 +94,8 @@ def test_only_shards_that_lose_rows_are_rewritten(spark, tmp_path):
 @pytest.mark.parametrize("derive", [lambda d: d.where("doc_id % 3 > 0"), lambda d: d.distinct()])
 def test_rows_that_are_not_whole_files(spark, tmp_path, monkeypatch, derive):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    documents = derive(stored(spark, tmp_path, numbered(prose(n, n % 50) for n in range(900))))
+    documents = stored(spark, tmp_path, numbered(prose(n, n % 50) for n in range(900)))
+    documents = derive(documents.withColumnRenamed("key", "row.text"))
     sharded = reshard(documents, str(tmp_path / "new"), [3, 0, 1]).rows
     own = ("size", "shard", "slot")
     assert_same_rows(sharded.drop(*own), rows_of(documents.drop(*own)))
