@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from iowarden.llm.joins import document_key, filter_documents, look_up
 from iowarden.llm.words import PLAIN_WORD, lower_words
-from iowarden.session import use_all_cores
 from iowarden.sources.sinks import materialize
 
 WINDOW_WORDS = 13
@@ -59,7 +58,7 @@ def find_overlap(
         .withColumn("shingle", _shingle_at(F.col("offset"), shingle_words))
     )
     reach = max(window_words - shingle_words, 0)
-    places = _find_places(use_all_cores(documents.select("doc_id", "text")), shingles, reach)
+    places = _find_places(documents, shingles, reach)
     found = places.where(F.col("position") >= 0)
     prefixes = materialize(_rarest_shingles(shingles, found), "prefixes")
 

@@ -20,7 +20,7 @@ from iowarden.functions.draws import SEED, uniform_draw
 from iowarden.llm.joins import broadcast_if_small, document_key, look_up
 from iowarden.llm.words import SPACED_WORD, text_or_empty
 from iowarden.operators.ordering import with_running_sums
-from iowarden.session import shuffle_width, use_all_cores
+from iowarden.session import shuffle_width
 from iowarden.sources.sinks import materialize
 
 BLOCK_TOKENS = 1_024
@@ -42,7 +42,7 @@ class Mix(NamedTuple):
 
 def measure(documents: DataFrame) -> DataFrame:
     """The stored ``document``, ``source`` and ``size`` in tokens of every row; null has size 0."""
-    rows = use_all_cores(documents.select("doc_id", "text", F.col("source").cast("string")))
+    rows = documents.select("doc_id", "text", F.col("source").cast("string"))
     size = F.size(_tokens()).cast("bigint").alias("size")
     return materialize(rows.select(document_key(), "source", size), "sizes")
 
