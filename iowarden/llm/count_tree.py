@@ -1,12 +1,12 @@
 """An R-tree over count vectors, which finds the pairs of sets that may be similar.
 
 A set's *point* counts its elements in each of some hash groups. Two sets cannot share more elements
-than the sum of the smaller of their coordinates. The same holds for all sets in two boxes,
-with the boxes' upper corners in place of the points.
+than the sum of the smaller of their coordinates. The same holds for all sets in two boxes, with
+the boxes' upper corners in place of the points.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 
@@ -17,6 +17,8 @@ FANOUT = 8
 # So many pairs of boxes are opened at a time, which bounds the memory of a search.
 BOXES_AT_ONCE = 256
 
+# An array or a Spark column.
+Numbers = TypeVar("Numbers")
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
@@ -42,7 +44,7 @@ def stack_points(points: Sequence[bytes]) -> np.ndarray:
     return _narrow(np.stack([vector.reshape(-1, n_groups).sum(axis=0) for vector in vectors]))
 
 
-def is_similar(overlap: np.ndarray, summed_sizes: np.ndarray, percent: int) -> np.ndarray:
+def is_similar(overlap: Numbers, summed_sizes: Numbers, percent: int) -> Numbers:
     """Whether the overlap of two sets is at least ``percent`` of their union."""
     return 100 * overlap >= percent * (summed_sizes - overlap)
 

@@ -2,7 +2,7 @@
 
 One tree over all documents would be neither distributed nor selective, so the corpus is first cut
 into overlapping *cells*. Two similar sets must share one of their rarest shingles; all sets that
-have such a shingle join the cell of the first of them. Equal sets take part only once.
+have such a shingle join the cell of the smallest one. Equal sets take part only once.
 
 Within a cell, a ``count_tree`` of the members' points finds the pairs that may be similar. Only
 the documents in such pairs have their texts shuffled, to verify them. A large cell is cut into
@@ -40,8 +40,8 @@ SIMILAR_PERCENT = 80
 # A part of a cell has about so many members at most and, if it comes with texts, shingles.
 PART_MEMBERS = 1_024
 PART_SHINGLES = 1 << 18
-# To occupy many tasks, a cell is cut up to FINER times finer while it has fewer than FINE_PARTS.
-FINER, FINE_PARTS = 8, 16
+# To occupy many tasks, a cell is cut into up to so many parts even if they are that much smaller.
+FINE_PARTS = 16
 N_ANCHORS = 64
 
 _SETS_SCHEMA = """
@@ -76,7 +76,7 @@ def link_documents(
     sets = materialize(described.withColumn("node", F.monotonically_increasing_id()), "sets")
     rows = materialize(_merge_equal_sets(sets), "rows")
     copies = rows.where(F.col("node") != F.col("original")).select("node")
-    members = _form_cells(sets.join(broadcast_if_small(copies), "node", "anti"))
+    members = _form_cells(sets.join(broadcast_if_small(copies), "node", "anti"), percent)
 
     find_links = partial(_find_links, texts, sets, rows, shingle_words, percent)
     if not count_links:
@@ -125,28 +125,32 @@ def _merge_equal_sets(sets: DataFrame) -> DataFrame:
     )
 
 
-def _form_cells(sets: DataFrame) -> DataFrame:
+def _form_cells(sets: DataFrame, percent: int) -> DataFrame:
     """The stored pairs of ``cell`` and ``node``.
 
     The sets of a rare shingle meet in a window. Those of a frequent one, which may be any share of
-    the corpus, are aggregated in parts and then look their cell up.
+    the corpus, are aggregated in parts and then look their cell up. A set stays out if what follows
+    the shingle is too little even for the smallest partner, as in pages that only share a template.
     """
-    prefixes = sets.select("node", F.explode("prefix").alias("shingle"))
+    size = F.col("n_shingles")
+    prefixes = sets.select("node", size, F.posexplode("prefix").alias("position", "shingle"))
     is_rare = F.col("shingle").between(0, FIRST_FREQUENT_RANK - 1)
-    facts = {"cell": F.min("node"), "n_sets": F.count("*")}
+    facts = {"smallest": F.min(F.struct(size, "position", "node")), "n_sets": F.count("*")}
     peers = Window.partitionBy("shingle")
     rare = prefixes.where(is_rare).withColumns({name: f.over(peers) for name, f in facts.items()})
     frequent = prefixes.where(~is_rare)
     cells = frequent.groupBy("shingle").agg(*(f.alias(name) for name, f in facts.items()))
     frequent = look_up(frequent, materialize(cells, "frequent-shingles"), "shingle", count="n_sets")
-    members = rare.unionByName(frequent).where(F.col("n_sets") > 1).select("cell", "node")
-    return materialize(members.distinct(), "cells")
+    may_link = is_similar(size - F.col("position"), size + F.col("smallest.n_shingles"), percent)
+    members = rare.unionByName(frequent).where((F.col("n_sets") > 1) & may_link)
+    return materialize(members.selectExpr("smallest.node as cell", "node").distinct(), "cells")
 
 
 def _connect(members: DataFrame, find_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The components of all linked nodes, without verifying links that could not change them."""
     large = materialize(members.groupBy("cell").count().where(F.col("count") > N_ANCHORS), "large")
-    is_anchor = uniform_draw(["node"], "anchors") * F.zeroifnull("count") < N_ANCHORS
+    is_drawn = uniform_draw(["node"], "anchors") * F.zeroifnull("count") < N_ANCHORS
+    is_anchor = is_drawn | (F.col("node") == F.col("cell"))
     marked = look_up(members, large, "cell", "left", count="count").withColumn("is_open", is_anchor)
     marked = materialize(marked.drop("count"), "anchors")
     components = connected_components(find_links(marked).select("node", "root"))
@@ -216,7 +220,7 @@ def _cut_into_tiles(rows: DataFrame, members: DataFrame, load: Column) -> DataFr
     """
 
     def n_parts(condition: Column) -> Column:
-        by_count = F.ceil(FINER * F.count_if(condition) / PART_MEMBERS)
+        by_count = F.ceil(FINE_PARTS * F.count_if(condition) / PART_MEMBERS)
         by_load = F.ceil(F.sum(F.when(condition, load)))
         return F.greatest(by_load, F.least(by_count, F.lit(FINE_PARTS)))
 
@@ -226,6 +230,9 @@ def _cut_into_tiles(rows: DataFrame, members: DataFrame, load: Column) -> DataFr
     draw = F.xxhash64("node")
     part = F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_other))
     n_partners = n_open + F.when(is_open, n_other).otherwise(0)
+    # The tiles of a cell go to the tasks in turn.
+    n_tasks = shuffle_width(rows.sparkSession)
+    turn = F.hash("cell") + F.col("high_part") * n_open + F.col("low_part")
     return (
         look_up(rows, materialize(cut, "cut-cells"), "cell", "left")
         .fillna({"n_open": 1, "n_other": 0})
@@ -234,8 +241,9 @@ def _cut_into_tiles(rows: DataFrame, members: DataFrame, load: Column) -> DataFr
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumn("low_part", F.least("part", "partner"))
         .withColumn("high_part", F.greatest("part", "partner"))
+        .withColumn("task", F.pmod(turn, F.lit(n_tasks)).cast("int"))
         .drop("n_open", "n_other", "partner")
-        .repartition(shuffle_width(rows.sparkSession), *_TILE)
+        .repartitionById(n_tasks, "task")
         .sortWithinPartitions(*_TILE, "node")
     )
 

@@ -9,6 +9,7 @@ from iowarden.llm import jaccard, joins
 from iowarden.llm.components import connected_components
 from iowarden.llm.count_tree import point_of, possible_pairs, stack_points
 from iowarden.llm.queries import similar_documents
+from iowarden.session import session_settings
 from tests.llm.support import edited, numbered, odd_documents, prose, stored, words, write_corpus
 from tests.support import assert_same_rows, read_rows, rows_of
 from tests.test_lost_tasks import unreliable
@@ -80,18 +81,25 @@ def test_every_link_is_counted_once(spark, tmp_path, as_if_large):
     assert_same_rows(linked.selectExpr(*columns), plain_links(DOCUMENTS, 3, 70))
 
 
-def test_a_mass_of_close_copies_is_not_compared_pair_by_pair(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    "n_own_words, extra, n_components",
+    [(2, [], 1), (15, [], 10_000), (15, [prose(-1, 80)], 1)],
+    ids=["all similar", "none similar", "all similar to one"],
+)
+def test_a_mass_of_pages_from_one_template_is_not_compared_pair_by_pair(
+    spark, tmp_path, monkeypatch, n_own_words, extra, n_components
+):
     def cut_and_count(*arguments):
         tiles = cut(*arguments)
         sizes.extend(n for *_, n in tiles.groupBy(*jaccard._TILE).count().collect())
         return tiles
 
-    cut, sizes = jaccard._cut_into_tiles, []
+    cut, sizes = jaccard._cut_into_tiles, [0]
     monkeypatch.setattr(jaccard, "_cut_into_tiles", cut_and_count)
-    copies = stored(spark, tmp_path, numbered(f"{prose(1, 80)} visitor {n}" for n in range(10_000)))
-    linked = jaccard.link_documents(copies).groupBy("first.doc_id", "n_rows").count()
-    assert linked.collect() == [(0, 10_000, 10_000)]
-    assert sum(sizes) < 25_000 and max(sizes) < 1_000
+    pages = [f"{prose(-1, 80)} page{n} {prose(n, n_own_words)}" for n in range(2, 10_002)]
+    linked = jaccard.link_documents(stored(spark, tmp_path, numbered(pages + extra)))
+    assert linked.select("first").distinct().count() == n_components
+    assert sum(sizes) < 3 * len(pages) and max(sizes) < 1_000
 
 
 def test_one_row_of_each_group_stays_though_tasks_fail(spark, tmp_path):
@@ -132,6 +140,7 @@ def test_points_of_long_sets_tell_them_apart_and_merge_to_fit_short_ones():
 
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(n, n + 1) for n in range(60)] + [(999, n) for n in range(100, 300)] + [(70, 70)]
-    labelled = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).toPandas()
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        labelled = connected_components(spark.createDataFrame(edges, "a long, b long")).toPandas()
     groups = sorted(sorted(nodes) for _, nodes in labelled.groupby("component").node)
     assert groups == [list(range(61)), [*range(100, 300), 999]]
