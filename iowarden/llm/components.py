@@ -1,12 +1,20 @@
 """Connected components, within a task and across a table of edges."""
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched, count
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from iowarden.llm.joins import look_up
+from iowarden.llm.joins import fits_broadcast, look_up
 from iowarden.sources.sinks import materialize
 
+# A task joins the edges of so many Arrow batches at a time, a million by default.
+BATCHES_AT_ONCE = 100
+
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Add edges to a forest in which ``roots`` holds the smallest member of everyone's tree."""
@@ -20,39 +28,41 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for each ``node`` that one of the ``edges`` links: one of its nodes.
 
-    In every round each node takes the name of its first neighbour, until no edge is left. Rounds
-    order nodes in turn by number, which collapses stars at once, and by a fresh hash, which
-    shortens chains by a constant factor. No task needs all edges of a node.
+    In every round, tasks connect the edges that they happen to hold, and each node takes the name
+    of the first node that any task connects it to, until no edge is left. What comes first is drawn
+    anew each round, which shortens even chains by a constant factor. No task needs all edges of a
+    node.
     """
     edges = _store(edges.toDF("a", "b"))
-    labels = _both_ways(edges).select("node", F.col("node").alias("component")).distinct()
-    round_no = 0
-    while not edges.isEmpty():
-        renamed = materialize(
-            _both_ways(edges)
-            .groupBy("node")
-            .agg(F.min_by("neighbour", _rank("neighbour", round_no)).alias("new_name"))
-            .where(_rank("new_name", round_no) < _rank("node", round_no)),
-            "renamed",
-        )
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels = nodes.select(F.col("node").alias("member"), F.col("node").alias("component"))
+    for round_no in count():
+        if edges.isEmpty():
+            return materialize(labels.toDF("node", "component"), "components")
+        roots = edges.mapInArrow(partial(_local_roots, round_no), "node long, root long, rank long")
+        renamed = roots.groupBy("node").agg(F.min_by("root", "rank").alias("new_name"))
+        renamed = materialize(renamed, "renamed")
         edges = _store(_rename(_rename(edges, "a", renamed), "b", renamed))
-        labels = materialize(_rename(labels, "component", renamed), "components")
-        round_no += 1
-    return labels
-
-
-def _rank(column: str, round_no: int) -> Column:
-    return F.xxhash64(F.lit(round_no), column) if round_no % 2 else F.col(column)
+        labels = _rename(labels, "component", renamed)
+        if not fits_broadcast(renamed):
+            labels = materialize(labels, "components")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    ends = F.stack(F.lit(2), "a", "b", "b", "a")
-    return edges.select(ends.alias("node", "neighbour"))
+def _local_roots(round_no: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Multiplying by an odd number, with overflow, puts all 64-bit numbers in a new order.
+    multiplier = np.random.default_rng(round_no).integers(2**63) | 1
+    for some in batched(batches, BATCHES_AT_ONCE):
+        ends = np.concatenate([batch[side].to_numpy() for side in "ab" for batch in some])
+        ranks, first, numbers = np.unique(ends * multiplier, return_index=True, return_inverse=True)
+        nodes, roots = ends[first], np.arange(len(ranks))
+        unite(roots, *numbers.reshape(2, -1))
+        found = pa.record_batch({"node": nodes, "root": nodes[roots], "rank": ranks[roots]})
+        yield found.filter(nodes != nodes[roots])
 
 
 def _rename(rows: DataFrame, column: str, renamed: DataFrame) -> DataFrame:
-    joined = look_up(rows, renamed.withColumnRenamed("node", column), column, "left")
-    return joined.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
+    joined = look_up(rows.withColumnRenamed(column, "node"), renamed, "node", "left")
+    return joined.withColumn(column, F.coalesce("new_name", "node")).select(*rows.columns)
 
 
 def _store(edges: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ def measure_contamination(overlap: Overlap, percent: int = CONTAMINATED_PERCENT)
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows that ``measure_contamination`` does not call contaminated, with all columns."""
     report = measure_contamination(find_overlap(documents, benchmark))
-    return filter_documents(documents, report.where("contaminated"), "anti")
+    contaminated = materialize(report.where("contaminated").select("document"), "contaminated")
+    return filter_documents(documents, contaminated, "anti")
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:

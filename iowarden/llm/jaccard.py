@@ -74,9 +74,9 @@ def link_documents(
     describe = partial(_describe, shingle_words, percent, measure_rarity(texts, shingle_words))
     described = texts.mapInArrow(describe, _SETS_SCHEMA)
     sets = materialize(described.withColumn("node", F.monotonically_increasing_id()), "sets")
-    rows = materialize(_merge_equal_sets(sets), "rows")
-    copies = rows.where(F.col("node") != F.col("original")).select("node")
-    members = _form_cells(sets.join(broadcast_if_small(copies), "node", "anti"), percent)
+    merged = _merge_equal_sets(sets)
+    members = _form_cells(merged.where(F.col("node") == F.col("original")), percent)
+    rows = materialize(merged.drop("digest", "point", "prefix"), "rows")
 
     find_links = partial(_find_links, texts, sets, rows, shingle_words, percent)
     if not count_links:
@@ -108,7 +108,7 @@ def drop_near_duplicates(
 
 
 def _merge_equal_sets(sets: DataFrame) -> DataFrame:
-    """Per row: the ``original`` node that stands for its set, and that set's ``n_copies``."""
+    """Add the ``original`` node that stands for each row's set, and that set's ``n_copies``."""
     repeated = materialize(
         sets.where(F.col("n_shingles") > 0)
         .groupBy("digest")
@@ -116,13 +116,8 @@ def _merge_equal_sets(sets: DataFrame) -> DataFrame:
         .where(F.col("n_copies") > 1),
         "repeated-sets",
     )
-    return look_up(sets, repeated, "digest", "left", count="n_copies").select(
-        "node",
-        "document",
-        "n_shingles",
-        F.coalesce("original", "node").alias("original"),
-        F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
-    )
+    alone = {"original": F.coalesce("original", "node"), "n_copies": F.nvl("n_copies", F.lit(1))}
+    return look_up(sets, repeated, "digest", "left", count="n_copies").withColumns(alone)
 
 
 def _form_cells(sets: DataFrame, percent: int) -> DataFrame:

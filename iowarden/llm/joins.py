@@ -1,5 +1,7 @@
 """Joins that broadcast only what has been measured, and give no hot key to a single task."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,12 +13,20 @@ MAX_BROADCAST_BYTES = 48 << 20
 ROW_BYTES = 64
 HOT_KEYS_PER_TASK = 4
 
+_MEASURED: WeakKeyDictionary[DataFrame, int | None] = WeakKeyDictionary()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table of numbers, strings and bytes is small enough for every executor."""
-    varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    lengths = (F.zeroifnull(F.octet_length(name)).cast("bigint") for name in varying)
-    return (table.agg(F.sum(sum(lengths, F.lit(ROW_BYTES)))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    """Whether a stored table of numbers, strings and bytes is small enough for every executor.
+
+    One task measures it, once, and stops at the first row beyond the bound.
+    """
+    if table not in _MEASURED:
+        varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+        lengths = (F.zeroifnull(F.octet_length(name)).cast("bigint") for name in varying)
+        enough = table.coalesce(1).limit(MAX_BROADCAST_BYTES // ROW_BYTES + 1)
+        [(_MEASURED[table],)] = enough.agg(F.sum(sum(lengths, F.lit(ROW_BYTES)))).collect()
+    return (_MEASURED[table] or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -51,7 +61,7 @@ def document_key() -> Column:
 
 
 def filter_documents(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    """The documents whose ``document_key`` is (``semi``) or is not (``anti``) among ``listed``."""
-    keys = broadcast_if_small(materialize(listed.select("document").distinct(), "listed"))
+    """The documents whose key is (``semi``) or is not (``anti``) in the stored ``listed``."""
+    keys = broadcast_if_small(listed.select("document"))
     wrapped = documents.select(document_key(), F.struct("*").alias("row"))
     return wrapped.join(keys, "document", how).select("row.*")

@@ -5,6 +5,7 @@ memory. Each is scaled by its naive-Bayes log ratio (Wang and Manning, 2012), so
 words decide even in a long text.
 """
 
+from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -94,14 +95,12 @@ def choose_features(examples: DataFrame, n_models: int) -> list[Chosen]:
         .where(F.col("evidence") >= MIN_EVIDENCE),
         "telling-features",
     )
-
-    def best_for(model: int) -> Chosen:
-        ranked = telling.where(F.col("model") == model).orderBy(F.desc("evidence"), "feature")
-        best = ranked.limit(MAX_FEATURES).toArrow().to_pandas()
-        best = best[best.per_example.cumsum() <= FEATURES_PER_EXAMPLE].sort_values("feature")
-        return Chosen(best.feature.to_numpy(), best.scale.to_numpy())
-
-    return [best_for(model) for model in models]
+    ranked = (telling.where(f"model = {m}").orderBy(F.desc("evidence"), "feature") for m in models)
+    best = reduce(DataFrame.union, (each.limit(MAX_FEATURES) for each in ranked)).toArrow()
+    best = best.to_pandas().sort_values(["evidence", "feature"], ascending=[False, True])
+    best = best[best.groupby("model").per_example.cumsum() <= FEATURES_PER_EXAMPLE]
+    per_model = (best[best.model == m].sort_values("feature") for m in models)
+    return [Chosen(own.feature.to_numpy(), own.scale.to_numpy()) for own in per_model]
 
 
 def fit_logistic(examples: Examples, targets: np.ndarray, chosen: Chosen) -> Logistic:
