@@ -2,7 +2,7 @@
 
 One tree over all documents would be neither distributed nor selective, so the corpus is first cut
 into overlapping *cells*. Two similar sets must share one of their rarest shingles; all sets that
-have such a shingle join the cell of the smallest one. Equal sets take part only once.
+have such a shingle join the cell of one of them. Equal sets take part only once.
 
 Within a cell, a ``count_tree`` of the members' points finds the pairs that may be similar. Only
 the documents in such pairs have their texts shuffled, to verify them. A large cell is cut into
@@ -124,21 +124,28 @@ def _form_cells(sets: DataFrame, percent: int) -> DataFrame:
     """The stored pairs of ``cell`` and ``node``.
 
     The sets of a rare shingle meet in a window. Those of a frequent one, which may be any share of
-    the corpus, are aggregated in parts and then look their cell up. A set stays out if what follows
-    the shingle is too little even for the smallest partner, as in pages that only share a template.
+    the corpus, are aggregated in parts and then look up the smallest of them. They stay out of its
+    cell if what follows the shingle is too little even for that partner, as in pages that only
+    share a template.
     """
     size = F.col("n_shingles")
     prefixes = sets.select("node", size, F.posexplode("prefix").alias("position", "shingle"))
     is_rare = F.col("shingle").between(0, FIRST_FREQUENT_RANK - 1)
-    facts = {"smallest": F.min(F.struct(size, "position", "node")), "n_sets": F.count("*")}
     peers = Window.partitionBy("shingle")
-    rare = prefixes.where(is_rare).withColumns({name: f.over(peers) for name, f in facts.items()})
+    rare = prefixes.where(is_rare).select(
+        F.min("node").over(peers).alias("cell"), "node", F.count("*").over(peers).alias("n_sets")
+    )
     frequent = prefixes.where(~is_rare)
-    cells = frequent.groupBy("shingle").agg(*(f.alias(name) for name, f in facts.items()))
-    frequent = look_up(frequent, materialize(cells, "frequent-shingles"), "shingle", count="n_sets")
-    may_link = is_similar(size - F.col("position"), size + F.col("smallest.n_shingles"), percent)
-    members = rare.unionByName(frequent).where((F.col("n_sets") > 1) & may_link)
-    return materialize(members.selectExpr("smallest.node as cell", "node").distinct(), "cells")
+    smallest = frequent.groupBy("shingle").agg(
+        F.min(F.struct(size, "position", "node")).alias("smallest"), F.count("*").alias("n_sets")
+    )
+    frequent = (
+        look_up(frequent, materialize(smallest, "frequent-shingles"), "shingle", count="n_sets")
+        .where(is_similar(size - F.col("position"), size + F.col("smallest.n_shingles"), percent))
+        .select(F.col("smallest.node").alias("cell"), "node", "n_sets")
+    )
+    members = rare.unionByName(frequent).where(F.col("n_sets") > 1)
+    return materialize(members.select("cell", "node").distinct(), "cells")
 
 
 def _connect(members: DataFrame, find_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
