@@ -103,8 +103,8 @@ def drop_near_duplicates(
     repeated = verdicts.where(F.col("stays") & is_repeated)
     if repeated.isEmpty():
         return kept
-    once = filter_documents(documents, repeated, "semi").dropDuplicates(["doc_id", "text"])
-    return kept.unionByName(once)
+    copies = filter_documents(documents, materialize(repeated, "repeated"), "semi")
+    return kept.unionByName(copies.dropDuplicates(["doc_id", "text"]))
 
 
 def _merge_equal_sets(sets: DataFrame) -> DataFrame:
