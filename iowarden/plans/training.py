@@ -78,11 +78,13 @@ class Experiment:
 
 def train(spark: SparkSession, table_path: str, output: str, **options: Any) -> DataFrame:
     """Run ``train_models`` on a written training table."""
+    storage.require_apart(spark, table_path, output)
     return train_models(read_training_table(spark, table_path), output, **options)
 
 
 def tune(spark: SparkSession, table_path: str, output: str, **options: Any) -> DataFrame:
     """Run ``tune_models`` on a written training table."""
+    storage.require_apart(spark, table_path, output)
     return tune_models(read_training_table(spark, table_path), output, **options)
 
 

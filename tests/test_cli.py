@@ -7,6 +7,9 @@ import pytest
 from iowarden import cli
 from iowarden.cli import main
 from iowarden.queries.catalog import QUERIES
+from tests.odd_tables import CANONICAL_FILE
+from tests.support import parquet_bytes
+from tests.test_ingest_job import APPROVED, add_folder
 
 
 @pytest.fixture
@@ -59,6 +62,19 @@ def test_unreadable_files_are_reported(run, odd_dir, tmp_path):
     assert "quarantined" in run("audit", odd_dir, tmp_path, "--source", "uploads")
 
 
+def test_a_tree_with_an_inventory(run, tmp_path):
+    for folder in ("Benign/1", "Benign/2"):
+        add_folder(tmp_path / "tree", folder, APPROVED, CANONICAL_FILE)
+    (tmp_path / "paths").write_bytes(parquet_bytes({"path": ["Benign/2/recording_2.parquet"]}))
+    printed = run("audit", tmp_path / "tree", tmp_path / "out", "--inventory", tmp_path / "paths")
+    assert re.search(r"approved\|ingested\|1 +\|3", printed)
+
+
+def test_uploads_are_streamed_and_compacted(run, odd_dir, tmp_path):
+    run("stream", "uploads", f"{odd_dir}/recording_files.parquet", tmp_path)
+    assert [run("compact", tmp_path).split()[1] for _ in range(2)] == ["1", "0"]
+
+
 def test_reports_are_whole(spark, run, tiny_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "PREVIEW_ROWS", 5)
     printed = run("inspect", tiny_dir, "--output", tmp_path).strip().splitlines()

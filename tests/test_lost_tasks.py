@@ -17,11 +17,14 @@ from iowarden.queries.evaluation_sql import CURVE_AREAS_SQL
 from iowarden.queries.ingest_sql import INGESTED_REQUESTS_SQL
 from iowarden.queries.inputs import feature_rows, logged_scores
 from iowarden.queries.streams_sql import APPROVED_REQUESTS_SQL
+from iowarden.sources import recordings
 from iowarden.sources.ingest_output import IngestOutput
-from iowarden.sources.recordings import TraceTables, read_traces
+from iowarden.sources.parquet_files import decode_files
+from iowarden.sources.recordings import TraceTables, UploadedFiles, read_traces
 from iowarden.sources.tables import read_arrivals, table_path
 from iowarden.streaming.ingest import INGESTED_REQUESTS, ingest_arrivals
 from tests.support import assert_same_rows, rows_of, run_sql
+from tests.test_parquet_files import ingested_file_rows
 
 
 def unreliable(rows: DataFrame) -> DataFrame:
@@ -42,6 +45,13 @@ def test_ingest_neither_loses_nor_doubles_requests(spark, tiny_dir, tmp_path):
     assert_same_rows(output.requests(), run_sql(tiny_dir, INGESTED_REQUESTS_SQL))
 
 
+def test_decoded_files_are_neither_lost_nor_doubled(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(recordings, "decode_files", lambda files: unreliable(decode_files(files)))
+    output = IngestOutput(spark, str(tmp_path))
+    ingest(UploadedFiles.at(spark, odd_dir), output, batches_per_commit=1)
+    assert_same_rows(output.requests(), ingested_file_rows(odd_dir))
+
+
 def test_a_stream_keeps_nothing_of_a_failed_write(spark, tiny_dir, tmp_path):
     arrivals = read_arrivals(spark, table_path(tiny_dir, "recordings"), "recordings")
     traces = [unreliable(trace) for trace in read_traces(spark, tiny_dir)]
