@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from iowarden.functions.draws import SEED, uniform_draw
-from iowarden.llm.joins import broadcast_if_small, document_key, look_up
+from iowarden.llm.joins import document_key, look_up
 from iowarden.llm.words import SPACED_WORD, text_or_empty
 from iowarden.operators.ordering import with_running_sums
 from iowarden.session import shuffle_width
@@ -141,7 +141,7 @@ def whole_documents(mix: Mix, documents: DataFrame, seed: int = SEED) -> DataFra
     key = F.struct(document_key(), F.col("source").cast("string").alias("source"))
     return (
         documents.select(key.alias("key"), F.struct("*").alias("row"))
-        .join(broadcast_if_small(materialize(copies, "copies")), "key")
+        .join(copies, "key")
         .select(F.inline(F.array_repeat("row", "n_copies")))
     )
 
