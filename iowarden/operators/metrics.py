@@ -10,6 +10,7 @@ from iowarden.functions.metadata import victim_data
 from iowarden.operators.curves import areas_of_counts, pairwise_auc
 from iowarden.operators.features import has_binary_label
 from iowarden.operators.ordering import find_cuts
+from iowarden.operators.salting import join_salted
 
 # Confusion cell -> (label, prediction), with ransomware as the positive class.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -92,12 +93,12 @@ def quality_by_victim_set(
 ) -> DataFrame:
     """Confusion counts and ``auc_roc`` per group and victim data set; unknown sets are null.
 
-    Only the id and the set's name enter the join, whose skewed partitions adaptive execution
-    splits.
+    Only the id and the set's name enter the join, in which very large recordings are split.
     """
     sets = recordings.select("recording_id", victim_data(F.col("metadata")).alias("victim_data"))
     keys = [*groups, "victim_data"]
-    per_score = confusion_counts(scored.join(sets, "recording_id", "left"), [*keys, "score"])
+    with_sets = join_salted(scored, sets, ["recording_id"], "left")
+    per_score = confusion_counts(with_sets, [*keys, "score"])
     return counts_and_auc(per_score, keys, find_cuts(scored, "score"))
 
 

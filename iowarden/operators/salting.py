@@ -1,8 +1,8 @@
-"""Bringing the rows of a key together without giving a hot key to a single task."""
+"""Gathering and joining rows by a key without giving a hot key to a single task."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iowarden.session import shuffle_width
@@ -17,26 +17,57 @@ MIN_HOT_ROWS = 20_000
 def gather_by(rows: DataFrame, key: str, salt_from: str) -> DataFrame:
     """Shuffle ``rows`` by the bigint ``key``, splitting keys that exceed one task's share.
 
-    The keys are counted first, which reads only what ``key`` needs. No more keys than there are
-    tasks can exceed a task's share, which bounds what is collected and broadcast. The salt is a
-    hash of the column ``salt_from``, so a rerun of a lost task sends each row to the same place.
-    Adaptive execution splits what is still too large, such as a mass of identical rows.
+    The salt is a hash of the column ``salt_from``, so a rerun of a lost task sends each row to the
+    same place. Adaptive execution splits what is still too large, such as a mass of identical rows.
     """
-    spark = rows.sparkSession
-    n_tasks = shuffle_width(spark)
-    largest = rows.rollup(key).count().orderBy(F.desc("count")).take(n_tasks + 1)
-    share = max((n_rows for _, n_rows in largest), default=0) / n_tasks
-    hot = [
-        {key: value, "_n_parts": math.ceil(PARTS_PER_TASK * n_rows / share)}
-        for value, n_rows in largest
-        if value is not None and n_rows > max(share, MIN_HOT_ROWS)
-    ]
-    if not hot:
+    parts = _hot_keys(rows, key)
+    if parts is None:
         return rows.hint("rebalance", key)
-    parts = F.broadcast(local_frame(spark, hot, f"{key} bigint, _n_parts bigint"))
     return (
         rows.join(parts, key, "left")
         .withColumn("_salt", F.pmod(F.xxhash64(salt_from), F.col("_n_parts")))
         .hint("rebalance", key, "_salt")
         .select(*rows.columns)
     )
+
+
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of scanned ``rows`` to a ``table`` of any size with few rows per key.
+
+    Where the first of the ``keys``, a bigint, exceeds one task's share, the table's entries are
+    copied and the rows are dealt to the copies by the split that they were read from. That spreads
+    even identical rows, and alike when a lost task is rerun. Null keys are spread too.
+    """
+    key, split = keys[0], F.spark_partition_id()
+    parts = _hot_keys(rows, key)
+    if parts is None:
+        return rows.join(table, keys, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(parts, key, "left").select(*side.columns, salt.alias("_salt"))
+
+    n_parts = F.coalesce("_n_parts", F.lit(1))
+    dealt = salted(rows, F.when(F.isnull(key), split).otherwise(split % n_parts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The keys that exceed one task's share, if any, with the ``_n_parts`` to cut them into.
+
+    Counting reads only what ``key`` needs. No more keys than there are tasks can exceed a task's
+    share, which bounds what is collected and broadcast.
+    """
+    spark = rows.sparkSession
+    n_tasks = shuffle_width(spark)
+    counts = rows.rollup(key).agg(F.count("*").alias("n_rows"), F.grouping(key).alias("is_total"))
+    largest = counts.orderBy(F.desc("n_rows")).take(n_tasks + 1)
+    share = max((row.n_rows for row in largest), default=0) / n_tasks
+    hot = [
+        {key: value, "_n_parts": math.ceil(PARTS_PER_TASK * n_rows / share)}
+        for value, n_rows, is_total in largest
+        if not is_total and n_rows > max(share, MIN_HOT_ROWS)
+    ]
+    return F.broadcast(local_frame(spark, hot, f"{key} bigint, _n_parts bigint")) if hot else None

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iowarden.operators.normalize import union_layouts
-from iowarden.operators.salting import gather_by
+from iowarden.operators.salting import gather_by, join_salted
 from iowarden.session import count_splits, shuffle_width
 from iowarden.sources.parquet_files import decode_files
 from iowarden.sources.tables import read_table
@@ -147,10 +147,12 @@ def join_listed(table: DataFrame, listed: DataFrame, keys: list[str]) -> DataFra
     """Join a large table to a list of recordings, by broadcast if the list is short enough.
 
     The list's id range is pushed into the scan, which then skips most row groups of a table that
-    grew in recording order. A long list is joined by a shuffle, in which adaptive execution splits
-    the partition of a very large recording.
+    grew in recording order. A long list is joined by a shuffle, in which very large recordings are
+    split among many tasks.
     """
     extent = listed.agg(F.min("recording_id"), F.max("recording_id"), F.count("*"))
     lowest, highest, n_listed = extent.first()
-    in_range = F.col("recording_id").between(lowest, highest)
-    return table.where(in_range).join(as_join_side(listed, n_listed), keys)
+    in_range = table.where(F.col("recording_id").between(lowest, highest))
+    if n_listed > MAX_BROADCAST_RECORDINGS:
+        return join_salted(in_range, listed, keys)
+    return in_range.join(F.broadcast(listed), keys)
