@@ -8,10 +8,10 @@ member per record, and gives it its name only when it is whole.
 import gzip
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
-from functools import partial
-from itertools import batched, chain
+from functools import partial, reduce
+from itertools import chain
 from string import punctuation
 from typing import BinaryIO
 from urllib.parse import quote
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from iowarden.llm.joins import broadcast_if_small, look_up
-from iowarden.llm.tasks import small_batches
+from iowarden.llm.tasks import BATCH_BYTES, small_batches
 from iowarden.llm.words import utf8
 from iowarden.session import use_all_cores
 from iowarden.sources import storage
@@ -122,6 +122,20 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return records.where(is_response).unionByName(resolved, allowMissingColumns=True)
 
 
+def merge_archives(spark: SparkSession, folders: Sequence[str], output: str) -> DataFrame:
+    """Write the pages of several crawls' archives anew, storing once what any of them share.
+
+    A revisit may find its response in another of the ``folders``. All records get fresh headers
+    and refer only to records in ``output``; the result is that of ``write_archives``. A revisit
+    whose response is in none of them is an error, since it could only be written as an empty page.
+    """
+    records = reduce(DataFrame.union, (read_archives(spark, folder) for folder in folders))
+    pages = resolve_revisits(records)
+    if orphan := pages.where(F.isnull("payload_bytes")).select("record_id").first():
+        raise ValueError(f"no archive holds the response that {orphan.record_id} revisits")
+    return write_archives(pages.withColumnRenamed("payload", "html"), output)
+
+
 def _first_per_digest(headers: DataFrame, is_eligible: Column, *columns: str) -> DataFrame:
     """For each digest of several records, ``n_records`` and the eligible one with the least id."""
     first = F.min(F.when(is_eligible, F.struct(F.isnull("page_id"), "page_id", *columns)))
@@ -214,8 +228,21 @@ def _read_files(
                 for fields, block in _records(data, name)
                 if fields["warc-type"] in ("response", "revisit")
             )
-            for some in batched(pages, RECORDS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(some), schema)
+            for some in _in_batches(pages):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _in_batches(records: Iterable[dict]) -> Iterator[list[dict]]:
+    """Lists of records whose payloads exceed ``BATCH_BYTES`` by one at most."""
+    pending, n_bytes = [], 0
+    for record in records:
+        pending.append(record)
+        n_bytes += len(record.get("payload") or b"")
+        if len(pending) == RECORDS_PER_BATCH or n_bytes >= BATCH_BYTES:
+            yield pending
+            pending, n_bytes = [], 0
+    if pending:
+        yield pending
 
 
 def _records(data: BinaryIO, name: str) -> Iterator[tuple[dict[str, str], bytes]]:
