@@ -6,13 +6,17 @@ align with it. From these follow an unbiased estimate of its distance to a query
 error. Only vectors whose lower bound could put them among the nearest are measured exactly.
 
 A query first searches its own list. The distance reached there limits the search of all other
-lists, and rules out those that lie too far away. Tasks get a bounded block of queries and a
-bounded part of one list, so a list may hold any share of the vectors.
+lists, and rules out those that lie too far away.
+
+The lists are laid end to end and cut into *parts* of equal length, so a list may hold any share of
+the vectors, and a query is sent once to each part that it needs. A part and a bounded block of its
+queries form a *tile*. A task keeps the block in memory while the part's codes stream past it.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from iowarden.functions.arithmetic import floor_div
 from iowarden.functions.draws import SEED, uniform_draw
+from iowarden.llm.joins import look_up
+from iowarden.llm.tasks import distinct
 from iowarden.session import shuffle_width, use_all_cores
 from iowarden.sources.sinks import materialize
+from iowarden.sources.tables import local_frame
 
 # Centroids are fitted on at most so many numbers: 65,536 vectors of 64 components.
 SAMPLE_VALUES = 1 << 22
@@ -31,15 +39,17 @@ LLOYD_ROUNDS = 8
 MIN_BITS = 256
 # The bound on an estimate's error, in standard deviations.
 CONFIDENCE = 2.5
-PART_VECTORS = 8_192
-BLOCK_QUERIES = 8_192
-ROWS_AT_ONCE = 256
+# A part has so many vectors, or down to the minimum where that occupies more tasks.
+PART_VECTORS = 1 << 20
+MIN_PART_VECTORS = 4_096
+# A block has about so many numbers: 131,072 queries of 64 components.
+BLOCK_VALUES = 1 << 23
+ROWS_AT_ONCE = 512
 
-_CODES_SCHEMA = """
-    vec_id bigint, embedding array<double>,
-    list_no bigint, bits binary, radius double, alignment double
-"""
-_PROBES_SCHEMA = "vec_id bigint, embedding array<double>, reach double, lists array<bigint>"
+_CODE_COLUMNS = "list_no bigint, bits binary, radius double, alignment double"
+_ROUTE_COLUMNS = "home bigint, parts array<bigint>"
+# Queries get this list number, so that they come ahead of the codes in their tile.
+_AHEAD = -1
 
 
 class Quantizer(NamedTuple):
@@ -50,15 +60,18 @@ class Quantizer(NamedTuple):
 
 
 class Index(NamedTuple):
-    """The stored codes and vectors of all usable rows."""
+    """The stored codes and vectors of all usable rows, and how many each list holds."""
 
     quantizer: Quantizer
     codes: DataFrame
+    list_sizes: dict[int, int]
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """The ``vec_id`` and ``embedding`` of rows with an id and a finite vector that is not zero."""
-    vectors = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+    # Single precision is widened only inside the tasks, which halves what is stored and shuffled.
+    kind = "array<float>" if ("embedding", "array<float>") in rows.dtypes else "array<double>"
+    vectors = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(kind))
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     is_not_zero = F.exists("embedding", lambda x: x != 0)
     return vectors.where(F.col("vec_id").isNotNull() & is_finite & is_not_zero)
@@ -80,8 +93,9 @@ def build_index(rows: DataFrame, sample_values: int = SAMPLE_VALUES, seed: int =
     n_bits = max(MIN_BITS, 8 * math.ceil(n_dimensions / 8))
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(n_bits, n_dimensions)))
     quantizer = Quantizer(_fit_centroids(sample, n_lists), rotation.T)
-    codes = vectors.mapInArrow(partial(_encode, quantizer), _CODES_SCHEMA)
-    return Index(quantizer, materialize(codes, "codes"))
+    codes = vectors.mapInArrow(partial(_encode, quantizer), _schema_with(vectors, _CODE_COLUMNS))
+    codes = materialize(codes, "codes")
+    return Index(quantizer, codes, dict(codes.groupBy("list_no").count().collect()))
 
 
 def search(
@@ -104,21 +118,23 @@ def search(
 
 
 def estimate_distances(
-    quantizer: Quantizer, codes: pa.Table, queries: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per query, its estimated squared distances to the codes of one list and their deviations."""
+    quantizer: Quantizer, codes: pa.RecordBatch | pa.Table, queries: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated squared distances to the codes of one list, and their deviations; a row a query."""
     n_bits = quantizer.rotation.shape[1]
     packed = np.frombuffer(b"".join(codes["bits"].to_pylist()), np.uint8)
-    bits = np.unpackbits(packed).reshape(-1, n_bits).astype(np.float64)
+    signs = 2.0 * np.unpackbits(packed).reshape(-1, n_bits) - 1
     radius, alignment = codes["radius"].to_numpy(), codes["alignment"].to_numpy()
     scale = 2 * radius / alignment
     spread = scale * np.sqrt(np.maximum(1 - alignment**2, 0) / (n_bits - 1))
-    centroid = quantizer.centroids[codes["list_no"][0].as_py()]
-    for start in range(0, len(queries), ROWS_AT_ONCE):
-        offsets = (queries[start : start + ROWS_AT_ONCE] - centroid) @ quantizer.rotation
-        lengths = np.linalg.norm(offsets, axis=1, keepdims=True)
-        products = (2 * offsets @ bits.T - offsets.sum(axis=1, keepdims=True)) / math.sqrt(n_bits)
-        yield from zip(lengths**2 + radius**2 - scale * products, lengths * spread)
+    offsets = queries - quantizer.centroids[codes["list_no"][0].as_py()]
+    lengths = np.linalg.norm(offsets, axis=1, keepdims=True)
+    products = np.linalg.multi_dot([offsets, quantizer.rotation, signs.T]) / math.sqrt(n_bits)
+    return lengths**2 + radius**2 - scale * products, lengths * spread
+
+
+def _schema_with(rows: DataFrame, added: str) -> str:
+    return ", ".join([*map(" ".join, rows.dtypes), added])
 
 
 def _nearest(found: DataFrame, k: int) -> DataFrame:
@@ -130,68 +146,147 @@ def _scan_lists(
     index: Index, k: int, confidence: float, queries: DataFrame, own_list: bool
 ) -> DataFrame:
     """Up to ``k`` neighbours within ``reach`` from each part of a query's own or other lists."""
-    quantizer = index.quantizer
-    route = partial(_route, quantizer, own_list)
-    routed = materialize(queries.mapInArrow(route, _PROBES_SCHEMA), "probes")
-    probes = routed.withColumn("list_no", F.explode("lists")).drop("lists")
-
-    def pieces(rows: DataFrame, size: int, name: str) -> DataFrame:
-        return rows.groupBy("list_no").agg(F.ceil(F.count("*") / size).alias(f"n_{name}s"))
-
-    parts = pieces(index.codes, PART_VECTORS, "part")
-    blocks = pieces(probes, BLOCK_QUERIES, "block")
+    codes, pieces = _cut_into_parts(index)
+    route = partial(_route, index.quantizer, own_list, pieces)
+    routed = materialize(queries.mapInArrow(route, _schema_with(queries, _ROUTE_COLUMNS)), "probes")
+    probes = routed.withColumn("part", F.explode("parts")).drop("parts")
+    tiles = _deal_tiles(codes, probes, BLOCK_VALUES / len(index.quantizer.rotation))
+    scan = partial(_search_tiles, index.quantizer, k, confidence, own_list)
+    return tiles.mapInArrow(scan, "query_id bigint, vec_id bigint, score double")
+
+
+def _cut_into_parts(index: Index) -> tuple[DataFrame, np.ndarray]:
+    """The codes with their ``part``, and the pairs of a list and a part that holds some of it."""
+    spark = index.codes.sparkSession
+    per_task = math.ceil(sum(index.list_sizes.values()) / shuffle_width(spark))
+    length = min(PART_VECTORS, max(MIN_PART_VECTORS, per_task))
+    lists, pieces, start = [], [], 0
+    for list_no, size in sorted(index.list_sizes.items()):
+        lists.append({"list_no": list_no, "start": start, "size": size})
+        parts = range(start // length, (start + size - 1) // length + 1)
+        pieces += [(list_no, part) for part in parts]
+        start += size
     # At most MAX_LISTS rows.
-    grid = F.broadcast(materialize(parts.join(blocks, "list_no"), "grid"))
-    tile = ("list_no", "part", "block")
-
-    def deal(rows: DataFrame, own: str, every: str) -> DataFrame:
-        # The place in the stored table spreads even equal rows, and alike when a task is rerun.
-        place = F.xxhash64("vec_id", "_metadata.row_index")
-        return (
-            rows.withColumn("place", place)
-            .join(grid, "list_no")
-            .withColumn(own, F.pmod("place", f"n_{own}s"))
-            .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
-            .select(*rows.columns, "part", "block")
-            .repartition(shuffle_width(rows.sparkSession), *tile)
-        )
-
-    def search_tile(codes: pa.Table, asked: pa.Table) -> pa.Table:
-        return _search_tile(quantizer, k, confidence, codes, asked)
-
+    extents = F.broadcast(local_frame(spark, lists, "list_no bigint, start bigint, size bigint"))
+    # The place in the stored table spreads even equal rows, and alike when a task is rerun.
+    codes = index.codes.withColumn("draw", F.xxhash64("vec_id", "_metadata.row_index"))
+    part = floor_div(F.col("start") + F.pmod("draw", "size"), length).alias("part")
+    parted = codes.join(extents, "list_no").select(*index.codes.columns, part)
+    return parted, np.array(pieces, np.int64).reshape(-1, 2)
+
+
+def _deal_tiles(codes: DataFrame, probes: DataFrame, block_queries: float) -> DataFrame:
+    """Give tasks whole tiles, each with its queries first and then its codes list by list."""
+    blocks = probes.groupBy("part").agg(F.ceil(F.count("*") / block_queries).alias("n_blocks"))
+    blocks = materialize(blocks, "blocks")
+    own_block = {"block": F.pmod(F.xxhash64("vec_id"), "n_blocks"), "list_no": F.lit(_AHEAD)}
+    asked = look_up(probes, blocks, "part").withColumns(own_block)
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    n_tasks = shuffle_width(codes.sparkSession)
     return (
-        deal(index.codes, "part", "block")
-        .groupBy(*tile)
-        .cogroup(deal(probes, "block", "part").groupBy(*tile))
-        .applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
+        look_up(codes, blocks, "part")
+        .withColumn("block", every_block)
+        .unionByName(asked, allowMissingColumns=True)
+        .withColumn("task", ((F.col("part") + F.col("block")) % n_tasks).cast("int"))
+        .drop("n_blocks")
+        .repartitionById(n_tasks, "task")
+        .sortWithinPartitions("part", "block", "list_no", "vec_id")
     )
 
 
-def _search_tile(
-    quantizer: Quantizer, k: int, confidence: float, codes: pa.Table, asked: pa.Table
-) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if codes.num_rows and asked.num_rows:
-        vectors, queries = (
-            _matrix(rows["embedding"].combine_chunks(), len(quantizer.rotation))
-            for rows in (codes, asked)
-        )
+class _Block:
+    """Some queries, and the ``k`` nearest vectors that each has met so far."""
+
+    def __init__(self, quantizer: Quantizer, k: int, asked: pa.Table):
+        self._quantizer, self._k = quantizer, k
+        self._ids, self._homes = asked["vec_id"].to_numpy(), asked["home"].to_numpy()
+        self._queries = _matrix(asked["embedding"].combine_chunks(), len(quantizer.rotation))
+        self._reach = asked["reach"].to_numpy().copy()
+        # An empty place has the score NaN, which sorts last.
+        self._scores = np.full((len(asked), k), np.nan)
+        self._nearest = np.zeros((len(asked), k), np.int64)
+
+    def visitors(self, list_no: int, own_list: bool) -> np.ndarray:
+        """The queries whose own list this is, or else the others that can reach it."""
+        if own_list:
+            return np.flatnonzero(self._homes == list_no)
+        centroids = self._quantizer.centroids
+        may_reach = _may_reach(self._queries, self._reach, centroids, self._homes, [list_no])
+        return np.flatnonzero(may_reach[:, 0] & (self._homes != list_no))
+
+    def meet(self, rows: np.ndarray, codes: pa.RecordBatch, confidence: float) -> None:
+        """Measure those of one list's ``codes`` that the bounds leave to the queries ``rows``."""
         ids = codes["vec_id"].to_numpy()
-        estimates = estimate_distances(quantizer, codes, queries)
-        each = zip(asked["vec_id"].to_numpy(), asked["reach"].to_numpy(), queries, estimates)
-        for query_id, reach, query, (estimate, deviation) in each:
-            # The last term allows for rounding where the estimate is otherwise exact.
-            error = confidence * deviation + 1e-9 * np.abs(estimate)
-            is_other = ids != query_id
-            upper = (estimate + error)[is_other]
-            kth_upper = np.partition(upper, k - 1)[k - 1] if len(upper) >= k else math.inf
-            chosen = np.flatnonzero(is_other & (estimate - error <= min(kth_upper, reach**2)))
-            exact = np.sqrt(np.square(vectors[chosen] - query).sum(axis=1))
-            best = np.lexsort((ids[chosen], exact))[:k]
-            best = best[exact[best] <= reach]
-            found.append((np.full(len(best), query_id), ids[chosen[best]], exact[best]))
-    columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.table(columns, ["query_id", "vec_id", "score"])
+        estimate, deviation = estimate_distances(self._quantizer, codes, self._queries[rows])
+        # The last term allows for rounding where the estimate is otherwise exact.
+        error = confidence * deviation + 1e-9 * np.abs(estimate)
+        is_other = ids != self._ids[rows, None]
+        limit = self._reach[rows] ** 2
+        if len(ids) >= self._k and np.isinf(limit).any():
+            upper = np.where(is_other, estimate + error, math.inf)
+            limit = np.minimum(limit, np.partition(upper, self._k - 1)[:, self._k - 1])
+        asking, chosen = np.nonzero(is_other & (estimate - error <= limit[:, None]))
+        vectors = _matrix(codes["embedding"], self._queries.shape[1])
+        asking, exact = rows[asking], np.zeros(len(chosen))
+        for some in _chunks(len(chosen)):
+            differences = vectors[chosen[some]] - self._queries[asking[some]]
+            exact[some] = np.sqrt(np.square(differences).sum(axis=1))
+        is_near = exact <= self._reach[asking]
+        self._keep_nearest(asking[is_near], ids[chosen[is_near]], exact[is_near])
+
+    def found(self) -> pa.RecordBatch:
+        """A row for each query and vector that it has kept."""
+        columns = {
+            "query_id": self._ids.repeat(self._k),
+            "vec_id": self._nearest.ravel(),
+            "score": self._scores.ravel(),
+        }
+        return pa.record_batch(columns).filter(~np.isnan(columns["score"]))
+
+    def _keep_nearest(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        touched = distinct(rows)
+        rows = np.append(rows, touched.repeat(self._k))
+        ids = np.append(ids, self._nearest[touched])
+        scores = np.append(scores, self._scores[touched])
+        order = np.lexsort((ids, scores, rows))
+        best = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(self._k)]
+        self._nearest[touched], self._scores[touched] = ids[best], scores[best]
+        self._reach[touched] = np.fmin(self._reach[touched], self._scores[touched, -1])
+
+
+def _search_tiles(
+    quantizer: Quantizer,
+    k: int,
+    confidence: float,
+    own_list: bool,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    for _, of_tile in groupby(_runs(batches), lambda run: (run["part"][0], run["block"][0])):
+        lists = groupby(of_tile, lambda run: run["list_no"][0].as_py())
+        first, asked = next(lists)
+        if first != _AHEAD:
+            continue
+        block = _Block(quantizer, k, pa.Table.from_batches(asked))
+        for list_no, runs in lists:
+            rows = block.visitors(list_no, own_list)
+            for codes in runs:
+                for some in _chunks(len(rows)):
+                    block.meet(rows[some], codes, confidence)
+        yield block.found()
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``ROWS_AT_ONCE`` at a time and all of one tile and list."""
+    for batch in batches:
+        keys = np.stack([batch[name].to_numpy() for name in ("part", "block", "list_no")])
+        is_first = np.diff(keys, prepend=0).any(axis=0)
+        is_first[::ROWS_AT_ONCE] = True
+        for start, end in pairwise([*np.flatnonzero(is_first), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
+def _chunks(n_rows: int) -> Iterator[slice]:
+    return (slice(start, start + ROWS_AT_ONCE) for start in range(0, n_rows, ROWS_AT_ONCE))
 
 
 def _matrix(embeddings: pa.Array, n_dimensions: int) -> np.ndarray:
@@ -253,19 +348,37 @@ def _encode(quantizer: Quantizer, batches: Iterable[pa.RecordBatch]) -> Iterator
         )
 
 
+def _may_reach(
+    queries: np.ndarray,
+    reach: np.ndarray,
+    centroids: np.ndarray,
+    homes: np.ndarray,
+    lists: list[int] | slice = slice(None),
+) -> np.ndarray:
+    """Per query and list, whether the list can hold a vector within the query's ``reach``.
+
+    Another list lies beyond the plane halfway between its centroid and that of the query's home.
+    """
+    others = centroids[lists]
+    to_plane = np.zeros((len(queries), len(others)))
+    for some in _chunks(len(queries)):
+        own = centroids[homes[some]]
+        apart = np.sqrt(_squared_distances(own, others))
+        to_home = np.square(queries[some] - own).sum(axis=1, keepdims=True)
+        farther = _squared_distances(queries[some], others) - to_home
+        np.divide(farther, 2 * apart, to_plane[some], where=apart > 0)
+    return to_plane <= reach[:, None] * (1 + 1e-9)
+
+
 def _route(
-    quantizer: Quantizer, own_list: bool, batches: Iterable[pa.RecordBatch]
+    quantizer: Quantizer, own_list: bool, pieces: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    centroids = quantizer.centroids
+    """Add each query's ``home`` list, and the ``parts`` of that or of the others in its reach."""
+    centroids, (lists, parts) = quantizer.centroids, pieces.T
     for batch, queries in _vector_batches(quantizer, batches):
-        distances = _squared_distances(queries, centroids)
-        home = distances.argmin(axis=1)
-        wanted = home[:, None] == np.arange(len(centroids))
+        homes = _nearest_centroids(queries, centroids)
+        wanted = homes[:, None] == np.arange(len(centroids))
         if not own_list:
-            # Another list lies beyond the plane halfway between its centroid and the query's.
-            apart = np.sqrt(_squared_distances(centroids[home], centroids))
-            farther = distances - distances.min(axis=1, keepdims=True)
-            to_plane = np.divide(farther, 2 * apart, np.zeros_like(apart), where=apart > 0)
-            wanted = ~wanted & (to_plane <= batch["reach"].to_numpy()[:, None] * (1 + 1e-9))
-        lists = pa.array([np.flatnonzero(row) for row in wanted], pa.list_(pa.int64()))
-        yield batch.append_column("lists", lists)
+            wanted = ~wanted & _may_reach(queries, batch["reach"].to_numpy(), centroids, homes)
+        needed = pa.array([distinct(parts[row[lists]]) for row in wanted], pa.list_(pa.int64()))
+        yield batch.append_column("home", pa.array(homes)).append_column("parts", needed)

@@ -59,12 +59,36 @@ def test_recall_and_exact_scores(spark, small_dir, tmp_path, spread):
 
 def test_ties_in_a_list_that_is_cut_into_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(neighbours, "PART_VECTORS", 50)
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 2)
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 4)
     rows = embedded([1.0, 2.0] if i % 3 else [float(i), 0.5] for i in range(600))
     found = nearest_neighbours(spark, write_corpus(tmp_path, embeddings=rows))
     assert_same_rows(found, plain_neighbours(rows))
 
 
+def test_a_query_is_sent_once_to_each_part_rather_than_to_each_list(spark, tmp_path, monkeypatch):
+    def deal_and_note(*arguments):
+        dealt.append(deal(*arguments))
+        return dealt[-1]
+
+    deal, dealt = neighbours._deal_tiles, []
+    monkeypatch.setattr(neighbours, "_deal_tiles", deal_and_note)
+    monkeypatch.setattr(neighbours, "PART_VECTORS", 1_000)
+    vectors = np.random.default_rng(3).normal(size=(6_000, 32))
+    vectors[1::3] = vectors[1]
+    nearest_neighbours(spark, write_corpus(tmp_path, embeddings=embedded(vectors)))
+    rows = dealt[-1].select("part", "list_no", "vec_id").toPandas()
+    queries, codes = rows[rows.list_no < 0], rows[rows.list_no >= 0]
+    assert codes.list_no.nunique() > 20 and queries.groupby("vec_id").size().max() <= 6
+    assert codes.vec_id.is_unique and codes.groupby("part").size().max() < 1_100
+    assert ("embedding", "array<float>") in dealt[-1].dtypes
+
+
+def test_queries_in_double_precision_keep_it(spark, tmp_path):
+    index = neighbours.build_index(stored(spark, tmp_path, embedded([[1.0], [2.0]]), "embeddings"))
+    queries = spark.createDataFrame([(7, [1 + 2**-40])], "vec_id bigint, embedding array<double>")
+    assert neighbours.search(index, queries, k=1).collect() == [(7, 1, 0, 2**-40)]
+
+
 def test_odd_vectors_few_candidates_and_no_rows(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     pairs = [(0, [1.0, 1.0]), (0, [1.0, 1.0]), (1, [3.0]), (1, [3.0]), (2, [2.0**120, 0.0, 1.0])]
@@ -83,7 +107,7 @@ def test_estimates_are_unbiased_and_as_uncertain_as_stated(spark, tmp_path):
     largest = index.codes.groupBy("list_no").count().orderBy("count").tail(1)[0].list_no
     codes = index.codes.where(f"list_no = {largest}").toArrow()
     vectors, queries = np.array(codes["embedding"].to_pylist()), random.normal(size=(300, 200))
-    estimates = neighbours.estimate_distances(index.quantizer, codes, queries)
+    estimates = zip(*neighbours.estimate_distances(index.quantizer, codes, queries))
     errors = [
         (estimate - np.square(vectors - query).sum(axis=1)) / deviation
         for query, (estimate, deviation) in zip(queries, estimates, strict=True)
