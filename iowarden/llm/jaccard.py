@@ -30,7 +30,7 @@ from iowarden.llm.components import connected_components, unite
 from iowarden.llm.count_tree import is_similar, point_of, possible_pairs, stack_points
 from iowarden.llm.joins import broadcast_if_small, document_key, filter_documents, look_up
 from iowarden.llm.shingles import FIRST_FREQUENT_RANK, Rarity, Shingles, measure_rarity
-from iowarden.llm.tasks import small_batches
+from iowarden.llm.tasks import limit_transfers, small_batches
 from iowarden.llm.words import utf8
 from iowarden.session import shuffle_width, use_all_cores
 from iowarden.sources.sinks import materialize
@@ -70,6 +70,7 @@ def link_documents(
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
+    limit_transfers(documents.sparkSession)
     texts = use_all_cores(documents.select(document_key(), utf8()))
     describe = partial(_describe, shingle_words, percent, measure_rarity(texts, shingle_words))
     described = texts.mapInArrow(describe, _SETS_SCHEMA)

@@ -6,15 +6,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from iowarden.session import shuffle_width
 
 BATCH_BYTES = 2 << 20
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_LENGTH = 1_024
 SLICES_SCHEMA = "start bigint, numbers binary"
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark send Python about ``BATCH_BYTES`` at a time, unless the session names a size.
+
+    Left alone, it buffers up to 10,000 texts on both sides, outside the executor's heap. Results
+    are computed lazily, so the setting stays with the session; it changes none of them.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, str(BATCH_BYTES))
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text"
 ) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from iowarden.functions.draws import SEED, uniform_draw
 from iowarden.llm.sparse_logistic import Examples, Logistic, choose_features, fit_logistic
-from iowarden.llm.tasks import distinct, small_batches
+from iowarden.llm.tasks import distinct, limit_transfers, small_batches
 from iowarden.llm.words import PLAIN_WORD, split_words, utf8
 from iowarden.session import use_all_cores
 from iowarden.sources.sinks import materialize
@@ -65,6 +65,7 @@ def fit_chain(
     leaves a text out of that link only; of conflicting labels 1 counts. Rows without an id are not
     used. A category without a positive example, as with empty tables, is never predicted.
     """
+    limit_transfers(documents.sparkSession)
     # The last category's probabilities feed no link, so it needs no models that leave a fold out.
     models = [
         (link, held)
@@ -201,5 +202,6 @@ def _score_rows(documents: DataFrame, chain: Chain) -> DataFrame:
             rows = chain.predict(examples_of(batch["text"], wanted))
             yield pa.array(rows.tolist(), pa.list_(pa.float64()))
 
+    limit_transfers(documents.sparkSession)
     rows = use_all_cores(documents)
     return rows.select(F.struct("*").alias("row"), probabilities(utf8()).alias("p"))
