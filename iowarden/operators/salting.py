@@ -13,6 +13,8 @@ PARTS_PER_TASK = 4
 # A key with fewer rows is not worth the further files.
 MIN_HOT_ROWS = 20_000
 
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def gather_by(rows: DataFrame, key: str, salt_from: str) -> DataFrame:
     """Shuffle ``rows`` by the bigint ``key``, splitting keys that exceed one task's share.
@@ -39,9 +41,12 @@ def join_salted(
     Where the first of the ``keys``, a bigint, exceeds one task's share, the table's entries are
     copied and the rows are dealt to the copies by the split that they were read from. That spreads
     even identical rows, and alike when a lost task is rerun. Null keys are spread too.
+
+    A session whose adaptive execution splits skewed joins needs neither the count nor the salt.
     """
     key, split = keys[0], F.spark_partition_id()
-    parts = _hot_keys(rows, key)
+    is_adaptive = all(rows.sparkSession.conf.get(name).lower() == "true" for name in _SKEW_SETTINGS)
+    parts = None if is_adaptive else _hot_keys(rows, key)
     if parts is None:
         return rows.join(table, keys, how)
 
