@@ -1,11 +1,13 @@
 """Logistic regression on sets of hashed features.
 
-Spark finds the few features that tell the classes apart best; with only those, a sample fits in
-memory. Each is scaled by its naive-Bayes log ratio (Wang and Manning, 2012), so a few telling
-words decide even in a long text.
+Spark finds the features that tell the classes apart, and a model uses all of them; the size of the
+sample alone bounds the memory of a fit. Each feature is scaled by its naive-Bayes log ratio (Wang
+and Manning, 2012), so a few telling words decide even in a long text.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -14,16 +16,16 @@ from pyspark.sql import functions as F
 
 from iowarden.sources.sinks import materialize
 
-MAX_FEATURES = 4_096
-# Common features cost memory and time, so an example has at most so many chosen ones on average.
-FEATURES_PER_EXAMPLE = 48
 # A feature must differ between the classes by this G-statistic, which chance gives 1 in 1,000.
 MIN_EVIDENCE = 10.8
 PENALTY = 1.0
 N_STEPS = 200
+N_THREADS = 6
 # The log odds of a class of which there is no example.
 NEVER = -30.0
 
+_EXAMPLES_AT_ONCE = 512
+
 
 class Examples(NamedTuple):
     """Texts as sets of features: example i owns the next ``counts[i]`` of ``features``."""
@@ -38,6 +40,14 @@ class Examples(NamedTuple):
         features = self.features[np.repeat(mask, self.counts)]
         return self._make((features, self.counts[mask], self.inputs[mask]))
 
+    def blocks(self) -> Iterator[tuple[slice, Self]]:
+        """The examples a few at a time, as views, each with its place among all."""
+        offsets = np.append(0, np.cumsum(self.counts))
+        for start in range(0, len(self.counts), _EXAMPLES_AT_ONCE):
+            some = slice(start, min(start + _EXAMPLES_AT_ONCE, len(self.counts)))
+            features = self.features[offsets[some.start] : offsets[some.stop]]
+            yield some, self._make((features, self.counts[some], self.inputs[some]))
+
     def with_input(self, values: np.ndarray) -> Self:
         """The examples with one more numeric input."""
         return self._replace(inputs=np.column_stack([self.inputs, values]))
@@ -66,13 +76,15 @@ class Logistic(NamedTuple):
 
     def predict(self, examples: Examples) -> np.ndarray:
         """Each example's probability of class 1."""
-        rows, columns = examples.find(self.features)
-        evidence = np.bincount(rows, self.weights[columns], len(examples.counts))
+        evidence = np.zeros(len(examples.counts))
+        for some, block in examples.blocks():
+            rows, columns = block.find(self.features)
+            evidence[some] = np.bincount(rows, self.weights[columns], len(block.counts))
         return _sigmoid(evidence + examples.inputs @ self.input_weights + self.intercept)
 
 
 def choose_features(examples: DataFrame, n_models: int) -> list[Chosen]:
-    """The most telling of the ``features`` for each of several models, from one count.
+    """All ``features`` with enough evidence, for each of several models, from one count.
 
     The array ``targets`` holds an example's class for each model, or null where it takes no part.
     """
@@ -91,15 +103,12 @@ def choose_features(examples: DataFrame, n_models: int) -> list[Chosen]:
         .agg(counts)
         .select("feature", F.posexplode("counts").alias("model", "seen"))
         .withColumns({"evidence": evidence, "scale": F.log(positive / negative)})
-        .withColumn("per_example", F.try_divide(n_seen, totals[0] + totals[1]))
-        .where(F.col("evidence") >= MIN_EVIDENCE),
+        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .select("model", "feature", "scale"),
         "telling-features",
     )
-    ranked = (telling.where(f"model = {m}").orderBy(F.desc("evidence"), "feature") for m in models)
-    best = reduce(DataFrame.union, (each.limit(MAX_FEATURES) for each in ranked)).toArrow()
-    best = best.to_pandas().sort_values(["evidence", "feature"], ascending=[False, True])
-    best = best[best.groupby("model").per_example.cumsum() <= FEATURES_PER_EXAMPLE]
-    per_model = (best[best.model == m].sort_values("feature") for m in models)
+    chosen = telling.toArrow().to_pandas()
+    per_model = (chosen[chosen.model == m].sort_values("feature") for m in models)
     return [Chosen(own.feature.to_numpy(), own.scale.to_numpy()) for own in per_model]
 
 
@@ -112,27 +121,36 @@ def fit_logistic(examples: Examples, targets: np.ndarray, chosen: Chosen) -> Log
         intercept = -NEVER if targets.any() else NEVER
         return Logistic(np.zeros(0, np.int32), np.zeros(0), np.zeros(n_inputs), intercept)
     features, scales = chosen
-    rows, columns = examples.find(features)
+    # Only the narrow columns are kept for every occurrence; wider arrays last for one block.
+    blocks = []
+    for some, block in examples.blocks():
+        rows, columns = block.find(features)
+        counts = np.bincount(rows, minlength=len(block.counts))
+        blocks.append((some, counts, columns.astype(np.min_scalar_type(len(features)))))
     means = examples.inputs.mean(axis=0)
     dense = np.column_stack([examples.inputs - means, np.ones(n_rows)])
     penalties = np.append(np.full(len(features) + n_inputs, PENALTY), 0)
 
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        sparse, rest = np.split(parameters, [len(features)])
-        margins = np.bincount(rows, (scales * sparse)[columns], n_rows) + dense @ rest
-        errors = _sigmoid(margins) - targets
-        by_feature = scales * np.bincount(columns, errors[rows], len(features))
-        return np.concatenate([by_feature, errors @ dense]) + penalties * parameters
+    def slope_of(weights: np.ndarray, block: tuple[slice, np.ndarray, np.ndarray]) -> np.ndarray:
+        some, counts, columns = block
+        columns, starts = columns.astype(np.intp), np.cumsum(counts) - counts
+        margins = dense[some] @ weights[len(features) :]
+        margins[counts > 0] += np.add.reduceat(weights.take(columns), starts[counts > 0])
+        errors = _sigmoid(margins) - targets[some]
+        by_feature = np.bincount(columns, np.repeat(errors, counts), len(features))
+        return np.concatenate([by_feature, errors @ dense[some]])
 
     # Resilient propagation: a weight's step grows while its gradient keeps its sign.
     parameters, last_signs = np.zeros(len(penalties)), np.zeros(len(penalties))
-    steps = np.full(len(penalties), 0.001)
-    for _ in range(N_STEPS):
-        signs = np.sign(gradient(parameters))
-        turned = signs * last_signs < 0
-        steps = np.minimum(steps * np.where(turned, 0.5, 1 + 0.2 * signs * last_signs), 1)
-        last_signs = np.where(turned, 0, signs)
-        parameters -= steps * last_signs
+    steps, factors = np.full(len(penalties), 0.001), np.append(scales, np.ones(n_inputs + 1))
+    with ThreadPoolExecutor(N_THREADS) as pool:
+        for _ in range(N_STEPS):
+            slope = factors * sum(pool.map(partial(slope_of, factors * parameters), blocks))
+            signs = np.sign(slope + penalties * parameters)
+            turned = signs * last_signs < 0
+            steps = np.minimum(steps * np.where(turned, 0.5, 1 + 0.2 * signs * last_signs), 1)
+            last_signs = np.where(turned, 0, signs)
+            parameters -= steps * last_signs
     sparse, input_weights, (offset,) = np.split(parameters, [len(features), -1])
     return Logistic(features, scales * sparse, input_weights, offset - means @ input_weights)
 

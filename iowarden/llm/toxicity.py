@@ -61,9 +61,9 @@ def fit_chain(
     """Fit a link for each of the 0/1 columns ``categories`` of ``labels``, joined by doc_id.
 
     The sample is drawn by a hash of the id and holds at most ``max_examples`` whole texts of
-    ``max_bytes`` in all. Repeated rows count once, and equal texts share a fold. A null label
-    leaves a text out of that link only; of conflicting labels 1 counts. Rows without an id are not
-    used. A category without a positive example, as with empty tables, is never predicted.
+    ``max_bytes`` in all. Equal texts count once, under the smallest of their labelled ids. A null
+    label leaves a text out of that link only; of conflicting labels 1 counts. Rows without an id
+    are not used. A category without a positive example, as with empty tables, is never predicted.
     """
     limit_transfers(documents.sparkSession)
     # The last category's probabilities feed no link, so it needs no models that leave a fold out.
@@ -105,25 +105,24 @@ def draw_sample(
     seed: int = SEED,
 ) -> DataFrame:
     """The ``utf8`` texts that ``fit_chain`` learns from, with their ``labels`` and ``fold``."""
-    classes = F.array(*(F.max(F.col(name).cast("int")) for name in categories)).alias("labels")
-    draw = uniform_draw(["doc_id"], "toxicity", seed)
-    drawn = labels.groupBy("doc_id").agg(classes).orderBy(draw).limit(max_examples)
-    texts = materialize(
-        documents.select("doc_id", utf8())
-        .join(F.broadcast(drawn), "doc_id")
-        .withColumn("text_hash", F.xxhash64("text")),
-        "labelled",
-    )
-    key = ["doc_id", "text_hash"]
-    lengths = texts.select(*key, F.length("text").alias("n_bytes")).distinct()
-    fitting = (
-        lengths.where(F.col("n_bytes") <= max_bytes)
+    given = F.array(*(F.col(name).cast("int") for name in categories)).alias("labels")
+    classes = F.array(*(F.max(F.col("labels")[i]) for i in range(len(categories)))).alias("labels")
+    draw, key = uniform_draw(["doc_id"], "toxicity", seed), ["doc_id", "text_hash"]
+    texts = documents.select("doc_id", utf8()).withColumn("text_hash", F.xxhash64("text"))
+    # Copies are merged ahead of the draw, so that they take no other text's place in the sample.
+    drawn = materialize(
+        texts.select(*key, F.length("text").alias("n_bytes"))
+        .join(labels.select("doc_id", given).groupBy("doc_id").agg(classes), "doc_id")
+        .groupBy("text_hash")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), classes)
+        .where(F.col("n_bytes") <= max_bytes)
         .orderBy(draw, *key)
         .limit(max_examples)
         .withColumn("so_far", F.sum("n_bytes").over(Window.orderBy(draw, *key)))
-        .where(F.col("so_far") <= max_bytes)
+        .where(F.col("so_far") <= max_bytes),
+        "drawn",
     )
-    sample = texts.join(F.broadcast(fitting), key, "semi").dropDuplicates(key)
+    sample = materialize(texts.join(F.broadcast(drawn), key), "labelled").dropDuplicates(key)
     return sample.select("text", "labels", F.pmod("text_hash", F.lit(N_FOLDS)).alias("fold"))
 
 

@@ -8,10 +8,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from iowarden.llm import toxicity
 from iowarden.llm.queries import LABELLED_CATEGORIES, read_corpus_table, toxic_documents
-from iowarden.llm.sparse_logistic import fit_logistic
+from iowarden.llm.sparse_logistic import choose_features, fit_logistic
 from tests.llm.support import numbered, odd_documents, prose, stored, write_corpus
 
 IS_TOXIC = [n % 5 == 0 for n in range(300)]
@@ -30,6 +31,36 @@ def test_accuracy_on_held_out_labels(spark, small_dir):
     assert ((scored.p_quality > 0.5) == scored.quality).mean() > scored.quality.mean()
 
 
+def test_recall_holds_when_a_third_of_the_labelled_rows_are_copies(spark, small_dir):
+    data_dir = str(Path(small_dir).with_name("sf0.1"))
+    documents, labels = (read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
+    labelled = documents.join(labels, "doc_id").select("doc_id", "text", *LABELLED_CATEGORIES)
+    known, held_out = labelled.where("doc_id % 5 > 0"), labelled.where("doc_id % 5 = 0")
+    copied = known.where("toxic = 0 AND length(text) > 2000").orderBy("doc_id").limit(1)
+    ids = spark.range(known.count() // 2).select((-1 - F.col("id")).alias("doc_id"))
+    rows = known.unionByName(ids.crossJoin(copied.drop("doc_id")))
+    chain = toxicity.fit_chain(rows, rows, LABELLED_CATEGORIES)
+    scored = toxicity.with_probabilities(held_out, chain).toPandas()
+    assert (scored.p_toxic[scored.toxic == 1] > 0.5).mean() > 0.85
+    assert (scored.p_toxic[scored.toxic == 0] > 0.5).mean() < 0.01
+
+
+def test_a_rare_telling_feature_is_kept_beside_many_common_ones(spark):
+    common, rare = list(range(5_000)), 9_999
+    rows = [([0], common)] * 40 + [([1], [rare])] * 10 + [([1], [])] * 10
+    examples = spark.createDataFrame(rows, "targets array<int>, features array<int>")
+    (chosen,) = choose_features(examples, 1)
+    assert np.array_equal(chosen.features, [*common, rare])
+
+
+def test_equal_texts_take_one_place_in_the_sample(spark, tmp_path):
+    documents = stored(spark, tmp_path / "a", numbered(["copy"] * 281 + TEXTS[281:]))
+    labels = stored(spark, tmp_path / "b", LABELS, "labels")
+    sample = toxicity.draw_sample(documents, labels, LABELLED_CATEGORIES, max_examples=20).collect()
+    assert sorted(row.text.decode() for row in sample) == sorted(["copy", *TEXTS[281:]])
+    assert [row.labels for row in sample if row.text == b"copy"] == [[1, 1]]
+
+
 def test_odd_rows_and_labels(spark, tmp_path):
     odd_labels = [*LABELS, LABELS[1], {"doc_id": None, "toxic": 1}, {"doc_id": -1}, {"doc_id": 999}]
     long_texts = numbered([prose(1, 200_000), f"{prose(1, 200_000)} INSULT, threat!"], 300)
