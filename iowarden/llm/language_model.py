@@ -11,7 +11,7 @@ changes to the weights are averaged in a few rounds; the result does not depend
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from iowarden.functions.draws import SEED
 from iowarden.llm import log_bilinear
-from iowarden.llm.log_bilinear import Weights
+from iowarden.llm.log_bilinear import CONTEXTS_AT_ONCE, Normalizers, Weights
 from iowarden.llm.tasks import SLICES_SCHEMA, add_slices, slices_of, small_batches
 from iowarden.llm.words import SPACED_WORD, split_words, utf8
 from iowarden.session import shuffle_width, use_all_cores
@@ -38,12 +38,15 @@ TOKENS_PER_TRAINER = 2_000_000
 N_ROUNDS = 4
 # A task passes its counts on when it has gathered so many.
 MAX_PENDING_COUNTS = 2_000_000
+# A band of frequent contexts is normalised in several lanes of about so many tokens.
+TOKENS_PER_LANE = 16_000_000
 
 _END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 _ENCODED_SCHEMA = """
     doc_id bigint, n_tokens bigint, units binary,
     frequent_logs double, other_tokens array<bigint>
 """
+_BANDS_SCHEMA = "band bigint, lane bigint, rows binary, counts binary, histories binary"
 
 
 class Frequent(NamedTuple):
@@ -68,11 +71,10 @@ class Vocabulary(NamedTuple):
 
 
 class Model(NamedTuple):
-    """A trained model, with the normaliser of every history."""
+    """A trained model."""
 
     vocabulary: Vocabulary
     weights: Weights
-    normalizers: np.ndarray
 
 
 def count_tokens(documents: DataFrame, n_units: int = N_UNITS) -> Vocabulary:
@@ -124,7 +126,7 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, seed: int = SEED) -> Model
         )
         moved = weights.flat + add_slices(changes, len(weights.flat)) / per_round
         weights = Weights.of(moved, len(unigram))
-    return Model(vocabulary, weights, log_bilinear.log_normalizers(weights, unigram))
+    return Model(vocabulary, weights)
 
 
 def score(encoded: DataFrame, model: Model) -> DataFrame:
@@ -147,7 +149,7 @@ def score(encoded: DataFrame, model: Model) -> DataFrame:
     texts = encoded.select(
         "row", "doc_id", "n_tokens", "frequent_logs", n_frequent.alias("n_frequent"), "units"
     )
-    add_gain = partial(_add_gain, model.weights, model.normalizers)
+    add_gain = partial(_add_gain, model.weights)
     n_known = F.col("n_frequent") + F.zeroifnull("n_found")
     unknown_logs = (F.col("n_tokens") - n_known) * math.log10(SMOOTHING)
     logs = F.col("frequent_logs") + F.zeroifnull("logs") + unknown_logs
@@ -155,16 +157,37 @@ def score(encoded: DataFrame, model: Model) -> DataFrame:
     return (
         texts.mapInArrow(add_gain, texts.drop("units").withColumn("gain", F.lit(0.0)).schema)
         .join(looked_up, "row", "left")
+        .join(_log_normalizers(encoded, model), "row")
         .select(
             "doc_id",
             "n_tokens",
             n_known.alias("n_known"),
             base_score.alias("base_score"),
-            F.least(base_score + F.col("gain"), F.lit(0.0)).alias("score"),
+            F.least(base_score + F.col("gain") - F.col("normalizer"), F.lit(0.0)).alias("score"),
         )
     )
 
 
+def _log_normalizers(encoded: DataFrame, model: Model) -> DataFrame:
+    """Per row, the summed log10 ``normalizer`` of its histories.
+
+    A table for all pairs of contexts would not fit a task, so histories meet in bands of their
+    last context, and a task holds one band's part of the table at a time.
+    """
+    unigram = model.vocabulary.unigram
+    shares = np.bincount(np.arange(len(unigram) + 1) // CONTEXTS_AT_ONCE, np.append(unigram, 0))
+    n_lanes = 1 + (shares * model.vocabulary.n_tokens // TOKENS_PER_LANE).astype(int)
+    return (
+        encoded.select("row", "units")
+        .mapInArrow(partial(_to_bands, len(unigram), n_lanes.tolist()), _BANDS_SCHEMA)
+        .repartition(shuffle_width(encoded.sparkSession), "band", "lane")
+        .sortWithinPartitions("band")
+        .mapInArrow(partial(_normalize, model.weights, unigram), "row bigint, logs double")
+        .groupBy("row")
+        .agg((F.sum("logs") / math.log(10)).alias("normalizer"))
+    )
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct tokens of some texts, each token as an index into those, and text offsets."""
     words = split_words(texts, SPACED_WORD)
@@ -232,18 +255,53 @@ def _train(
     yield slices_of(changes)
 
 
-def _add_gain(
-    weights: Weights, normalizers: np.ndarray, batches: Iterable[pa.RecordBatch]
+def _to_bands(
+    n_units: int, n_lanes: list[int], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace ``units`` by how much likelier, in log10, the neural model finds them."""
+    """The ``histories`` of each batch by band; each of ``rows`` owns the next ``counts``."""
+    for batch in small_batches(batches, "units"):
+        units, lengths = _unpack(batch["units"].to_pylist())
+        histories = log_bilinear.histories_of(units, lengths, n_units)
+        bands, owners = histories[0] // CONTEXTS_AT_ONCE, batch["row"].to_numpy().repeat(lengths)
+        by_band = np.split(np.argsort(bands, kind="stable"), np.cumsum(np.bincount(bands)))
+        packed = []
+        for places in filter(len, by_band):
+            band = int(bands[places[0]])
+            rows, counts = np.unique(owners[places], return_counts=True)
+            packed.append(
+                {
+                    "band": band,
+                    "lane": xxhash.xxh3_64_intdigest(rows[0].tobytes()) % n_lanes[band],
+                    "rows": rows.tobytes(),
+                    "counts": counts.astype(np.int32).tobytes(),
+                    "histories": histories[:, places].T.tobytes(),
+                }
+            )
+        yield pa.RecordBatch.from_pylist(packed)
+
+
+def _normalize(
+    weights: Weights, unigram: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    normalizers_of = lru_cache(1)(partial(Normalizers, weights, unigram))
+    for batch in small_batches(batches, "histories"):
+        for band, parts in groupby(batch.to_pylist(), itemgetter("band")):
+            columns = zip(*map(itemgetter("rows", "counts", "histories"), parts))
+            rows, counts, histories = map(b"".join, columns)
+            logs = normalizers_of(band).logs(np.frombuffer(histories, np.uint16).reshape(-1, 2).T)
+            counts = np.frombuffer(counts, np.int32)
+            sums = np.add.reduceat(logs, np.cumsum(counts) - counts, dtype=np.float64)
+            yield pa.record_batch({"row": np.frombuffer(rows, np.int64), "logs": sums})
+
+
+def _add_gain(weights: Weights, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``units`` by how much likelier, in log10, the unnormalised model finds them."""
     for batch in small_batches(batches, "units"):
         units, lengths = _unpack(batch["units"].to_pylist())
         histories = log_bilinear.histories_of(units, lengths, len(weights.targets))
         ratios = np.zeros(len(units))
         for start in range(0, len(units), log_bilinear.BATCH_TOKENS):
             some = slice(start, start + log_bilinear.BATCH_TOKENS)
-            ratios[some] = log_bilinear.log_ratios(
-                weights, normalizers, histories[:, some], units[some]
-            )
+            ratios[some] = log_bilinear.raw_scores(weights, histories[:, some], units[some])
         gains = np.add.reduceat(ratios, np.cumsum(lengths) - lengths) / math.log(10)
         yield batch.drop_columns("units").append_column("gain", pa.array(gains))

@@ -10,14 +10,12 @@ from typing import NamedTuple, Self
 import numpy as np
 
 N_DIMENSIONS = 16
-# As context, less frequent units share a vector, and one more stands for the start of a text.
-CONTEXT_UNITS = 2_047
 BATCH_TOKENS = 4_096
 # Tokens share their noise in small groups, which turns its scores into matrix products.
 GROUP_TOKENS = 32
 NOISE_UNITS = 8
 LEARNING_RATE = 0.1
-UNITS_AT_ONCE = 1_024
+CONTEXTS_AT_ONCE = 128
 
 
 class Weights(NamedTuple):
@@ -55,11 +53,38 @@ class Weights(NamedTuple):
         return predictions
 
 
+class Normalizers:
+    """The sums that make probabilities add up to 1, for one band of last contexts.
+
+    A score is a sum of one term per context, so the table of sums is a product of two matrices.
+    Its row for a second last context is computed when that context first occurs.
+    """
+
+    def __init__(self, weights: Weights, unigram: np.ndarray, band: int) -> None:
+        last, self._before = weights.contexts @ weights.positions
+        last = last[band * CONTEXTS_AT_ONCE :][:CONTEXTS_AT_ONCE]
+        self._vectors, biases = weights.targets[:, :-1].T.copy(), weights.targets[:, -1]
+        self._factors = unigram.astype(np.float32) * np.exp(last @ self._vectors + biases)
+        self._logs = np.zeros((len(self._before), len(last)), np.float32)
+        self._is_known = np.zeros(len(self._before), bool)
+
+    def logs(self, histories: np.ndarray) -> np.ndarray:
+        """The log of the sum for each of some histories of this band."""
+        last, before = histories
+        new = np.unique(before[~self._is_known[before]])
+        for start in range(0, len(new), CONTEXTS_AT_ONCE):
+            some = new[start : start + CONTEXTS_AT_ONCE]
+            terms = self._before[some] @ self._vectors
+            self._logs[some] = np.log(np.exp(terms, out=terms) @ self._factors.T)
+        self._is_known[new] = True
+        return self._logs[before, last % CONTEXTS_AT_ONCE]
+
+
 def histories_of(units: np.ndarray, lengths: np.ndarray, n_units: int) -> np.ndarray:
     """Two rows with the last and the second last context of each unit in texts of ``lengths``."""
     start_context = _n_contexts(n_units) - 1
     starts = np.cumsum(lengths) - lengths
-    contexts, rows = np.minimum(units, start_context - 1), []
+    contexts, rows = units, []
     for _ in range(2):
         contexts = np.roll(contexts, 1)
         contexts[starts] = start_context
@@ -106,31 +131,14 @@ def gradient(
     return slope.flat
 
 
-def log_normalizers(weights: Weights, unigram: np.ndarray) -> np.ndarray:
-    """For every pair of contexts, the log of the sum that makes probabilities add up to 1.
-
-    A score is a sum of one term per context, so the table of sums is a product of two matrices.
-    """
-    last, before = weights.contexts @ weights.positions
-    sums = np.zeros((len(last), len(before)), np.float32)
-    for start in range(0, len(unigram), UNITS_AT_ONCE):
-        some = slice(start, start + UNITS_AT_ONCE)
-        vectors, biases = weights.targets[some, :-1].T, weights.targets[some, -1]
-        priors = unigram[some].astype(np.float32)
-        sums += (priors * np.exp(last @ vectors + biases)) @ np.exp(before @ vectors).T
-    return np.log(sums)
-
-
-def log_ratios(
-    weights: Weights, normalizers: np.ndarray, histories: np.ndarray, units: np.ndarray
-) -> np.ndarray:
-    """The log of each unit's normalised probability over its unigram probability."""
-    scores = np.einsum("ij,ij->i", weights.predict(histories), weights.targets.take(units, axis=0))
-    return scores - normalizers[histories[0], histories[1]]
+def raw_scores(weights: Weights, histories: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """The log of each unit's probability over its unigram probability, before normalising."""
+    return np.einsum("ij,ij->i", weights.predict(histories), weights.targets.take(units, axis=0))
 
 
 def _n_contexts(n_units: int) -> int:
-    return min(n_units, CONTEXT_UNITS) + 1
+    """Every unit is a context, and one more stands for the start of a text."""
+    return n_units + 1
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -82,20 +82,43 @@ def test_order_is_learned_alike_from_any_layout_though_tasks_fail(spark, tmp_pat
 
 
 def test_probabilities_add_up_to_one_after_every_history():
-    n_units = 2 * log_bilinear.CONTEXT_UNITS
+    n_units = 4_094
     weights, units = random_weights(n_units), np.arange(n_units)
     unigram = np.random.default_rng(2).dirichlet(np.ones(n_units))
-    normalizers = log_bilinear.log_normalizers(weights, unigram)
     texts, lengths = np.array([7, n_units - 1, 3, 9]), np.array([3, 1])
     histories = log_bilinear.histories_of(texts, lengths, n_units)
-    start, shared = log_bilinear.CONTEXT_UNITS, log_bilinear.CONTEXT_UNITS - 1
-    assert histories.tolist() == [[start, 7, shared, start], [start, start, 7, start]]
+    start, rarest = n_units, n_units - 1
+    assert histories.tolist() == [[start, 7, rarest, start], [start, start, 7, start]]
     for history in histories.T:
         repeated = np.repeat(history[:, None], n_units, axis=1)
-        ratios = log_bilinear.log_ratios(weights, normalizers, repeated, units)
+        band = history[0] // log_bilinear.CONTEXTS_AT_ONCE
+        normalizers = log_bilinear.Normalizers(weights, unigram, band)
+        ratios = log_bilinear.raw_scores(weights, repeated, units) - normalizers.logs(repeated)
         assert unigram @ np.exp(ratios) == pytest.approx(1, abs=1e-4)
 
 
+def test_every_unit_is_a_context_of_its_own():
+    n_units = language_model.N_UNITS
+    units = np.append(np.arange(n_units), 0).astype(np.uint16)
+    last, _ = log_bilinear.histories_of(units, np.array([len(units)]), n_units)
+    assert len(np.unique(Weights.initial(n_units, 0).contexts[last], axis=0)) == n_units + 1
+
+
+def test_scores_are_those_of_a_softmax_over_all_units(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_PER_LANE", 100)
+    documents = stored(spark, tmp_path, numbered(prose(n, 10 * n) for n in range(32)))
+    vocabulary = language_model.count_tokens(documents, 2_560)
+    encoded, weights = language_model.encode(documents, vocabulary), random_weights(2_560)
+    scored = language_model.score(encoded, language_model.Model(vocabulary, weights))
+    gains = {row.doc_id: row.score - row.base_score for row in scored.collect()}
+    for row in encoded.collect():
+        units = np.frombuffer(row.units, np.uint16)
+        padded = np.append([2_560] * 2, units)
+        ratios = np.exp(weights.predict(np.stack([padded[1:-1], padded[:-2]])) @ weights.targets.T)
+        own = ratios[np.arange(len(units)), units] / (ratios @ vocabulary.unigram)
+        assert gains[row.doc_id] == pytest.approx(np.log10(own).sum(), abs=1e-3)
+
+
 def test_the_gradient_is_that_of_the_contrastive_loss():
     random, weights = np.random.default_rng(3), random_weights(6)
     histories, units, noise = (random.integers(6, size=shape) for shape in ((2, 8), 8, (2, 3)))
