@@ -2,12 +2,16 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 from typing import Any
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import (
+    Classifier,
     DecisionTreeClassificationModel,
+    GBTClassifier,
     LinearSVCModel,
     LogisticRegression,
     LogisticRegressionModel,
@@ -17,8 +21,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from iowarden.operators.binning import BinnedRows, bin_rows
 from iowarden.operators.classes import class_counts, class_weight
 from iowarden.operators.learners import Learner
+from iowarden.operators.tree_models import can_fit_binned, fit_binned
 from iowarden.schema import FEATURES
 from iowarden.sources import storage
 
@@ -28,6 +34,8 @@ MAX_ROWS_PER_PARTITION = 1_000_000
 # Copies of a row are dealt to partitions in bundles, so that no number of them fills one.
 COPIES_PER_BUNDLE = 256
 MAX_CONCURRENT_FITS = 12
+# Fewer rows fit any cache, and MLlib's own fit then saves the start of many Python tasks.
+MIN_BLOCKED_ROWS = 250_000
 
 # Declaring both classes saves MLlib a pass to count them, and lets it fit where one is absent.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -42,11 +50,17 @@ class TrainingSet:
     assembler: VectorAssembler
     vectors: DataFrame
     counts: Mapping[int, int]
+    _binned: dict[tuple, BinnedRows] = field(default_factory=dict, init=False, compare=False)
+    _lock: Lock = field(default_factory=Lock, init=False, compare=False)
 
     @property
     def n_rows(self) -> int:
         return sum(self.counts.values())
 
+    @property
+    def is_large(self) -> bool:
+        return self.n_rows >= MIN_BLOCKED_ROWS
+
     def where(self, condition: Column) -> "TrainingSet":
         subset = self.vectors.where(condition)
         return TrainingSet(self.assembler, subset, class_counts(subset))
@@ -69,6 +83,9 @@ class TrainingSet:
         if not self.n_rows:
             return None
         rows, classifier = self.vectors, learner.estimator(**learner.params)
+        is_weighted_boosting = learner.balanced and isinstance(classifier, GBTClassifier)
+        if self.is_large and can_fit_binned(classifier) and not is_weighted_boosting:
+            return PipelineModel([self.assembler, self._fit_binned(classifier, learner.balanced)])
         stages = [classifier]
         if isinstance(classifier, LogisticRegression) and 1 not in self.counts:
             # Told of two classes and shown one, MLlib's logistic regression takes it for class 1.
@@ -81,6 +98,19 @@ class TrainingSet:
             classifier.setFeaturesCol("scaled")
         return PipelineModel([self.assembler, *Pipeline(stages=stages).fit(rows).stages])
 
+    def _fit_binned(self, classifier: Classifier, balanced: bool) -> Model:
+        """Fit trees to the rows as bytes, binned once for all fits that can share them."""
+        weights = np.ones(2)
+        if balanced:
+            classifier.setWeightCol("class_weight")
+            for label, count in self.counts.items():
+                weights[label] = self.n_rows / (len(self.counts) * count)
+        key = max_bins, seed, _ = classifier.getMaxBins(), classifier.getSeed(), balanced
+        with self._lock:
+            if key not in self._binned:
+                self._binned[key] = bin_rows(self.vectors, self.n_rows, max_bins, seed, weights)
+        return fit_binned(self.vectors.sparkSession, classifier, self._binned[key], weights)
+
 
 def assembler_of(features: Sequence[str]) -> VectorAssembler:
     """The pipeline stage that turns feature columns into a classifier's input."""
