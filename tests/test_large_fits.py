@@ -7,9 +7,12 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from iowarden.operators import binning, training
-from iowarden.operators.learners import GBT, TREE
+from iowarden.functions.histograms import bootstrap
+from iowarden.operators import binning, training, tree_models
+from iowarden.operators.learners import FOREST, GBT, TREE, WEIGHTED_FOREST
 from iowarden.operators.training import fitted_params, training_set, with_scores
+from iowarden.operators.tuning import cross_validate
+from tests.support import plain_auc
 
 NAMES = ("wide", "skewed", "few", "sparse", "constant", "noise")
 SMALL_GBT = GBT.with_params(maxIter=4, maxDepth=3)
@@ -66,3 +69,52 @@ def test_a_tree_on_blocks_is_that_of_mllib(rows, data, monkeypatch, depth, balan
     model = data.fit(learner)
     assert_same_model(rows, model, expected)
     assert model.stages[-1].numNodes == expected.stages[-1].numNodes
+
+
+def test_a_forest_cut_from_a_larger_one_equals_its_own_fit_in_any_layout(rows, data, monkeypatch):
+    count_as_large(monkeypatch, FOREST)
+    small, large = (FOREST.with_params(numTrees=n, maxDepth=n) for n in (2, 3))
+    cut = next(data.fit_together([small, large]))
+    monkeypatch.setattr(binning, "MIN_ROWS_PER_TASK", 12_000)
+    monkeypatch.setattr(binning, "ROWS_PER_BLOCK", 1_000)
+    monkeypatch.setattr("iowarden.operators.trees.CELLS_PER_PASS", 1)
+    assert_same_model(rows, cut, replace(data).fit(small))
+    assert not data.can_fit_together([small.with_params(numTrees=1), large])
+    assert not data.can_fit_together([small.with_params(impurity="entropy"), large])
+
+
+def test_a_search_over_depths_grows_one_tree_per_fold(rows, monkeypatch):
+    learner = replace(TREE, grid={"maxDepth": (2, 3)})
+    folded = training_set(rows.selectExpr("*", "int(2 * noise) as fold"), NAMES[:4], ["fold"])
+    expected = cross_validate(folded, [learner], 2)
+    count_as_large(monkeypatch, TREE)
+    grow = Mock(side_effect=tree_models.grow_tree)
+    monkeypatch.setattr(tree_models, "grow_tree", grow)
+    assert cross_validate(folded, [learner], 2) == expected
+    assert grow.call_count == 2
+
+
+def test_bootstrap_counts_are_poisson_and_independent_between_trees():
+    keys = np.random.default_rng(1).integers(2**32, size=200_000, dtype=np.uint32)
+    counts = np.zeros((2, len(keys)))
+    for tree, salt in zip(counts, keys | 1):
+        drawn, copies = bootstrap(keys, salt)
+        tree[drawn] = copies
+    assert (counts.mean(), (counts == 0).mean()) == pytest.approx((1, np.exp(-1)), abs=0.01)
+    np.testing.assert_allclose(np.cov(counts), np.eye(2), atol=0.02)
+
+
+def test_a_weighted_forest_on_blocks_is_as_good_as_that_of_mllib(rows, data, monkeypatch):
+    learner = WEIGHTED_FOREST.with_params(numTrees=20, maxDepth=7)
+    labels, expected = rows.toArrow()["label"].to_numpy(), scores_of(rows, data.fit(learner))
+    count_as_large(monkeypatch, FOREST)
+    scores = scores_of(rows, data.fit(learner))
+    assert plain_auc(labels, scores) == pytest.approx(plain_auc(labels, expected), abs=0.005)
+    assert scores.mean() == pytest.approx(expected.mean(), abs=0.01)
+    assert np.abs(scores - expected).mean() < 0.04
+
+
+@pytest.mark.parametrize("learner", [SMALL_GBT, WEIGHTED_FOREST], ids=lambda each: each.name)
+def test_blocks_cope_with_a_single_class(rows, data, monkeypatch, learner):
+    count_as_large(monkeypatch, learner)
+    assert (scores_of(rows, data.where(data.vectors.label == 1).fit(learner)) > 0.5).all()
