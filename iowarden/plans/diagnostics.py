@@ -12,7 +12,7 @@ from iowarden.operators.features import usable
 from iowarden.operators.learners import GBT, LOGISTIC, Learner
 from iowarden.operators.ordering import find_cuts
 from iowarden.operators.sampling import SPLIT_UNITS, with_side
-from iowarden.operators.training import describe_fit, training_set, with_scores
+from iowarden.operators.training import describe_fit, similar_together, training_set, with_scores
 from iowarden.plans.training import Experiment
 from iowarden.schema import FEATURE_SETS, FEATURES
 from iowarden.session import map_concurrently
@@ -37,7 +37,8 @@ def compare_with_reloaded(table: DataFrame, path: str, learner: Learner = GBT) -
     The copy gets the columns in reverse order, which shows that it finds its features by name.
     """
     fitted = fit_on_all_rows(table, path, learner)
-    before = with_scores(usable(table), fitted).withColumnRenamed("score", "score_before")
+    rows = similar_together(usable(table)) if learner.is_ensemble else usable(table)
+    before = with_scores(rows, fitted).withColumnRenamed("score", "score_before")
     reordered = before.select(*reversed(before.drop("prediction").columns))
     loaded = PipelineModel.load(path) if fitted else None
     return with_scores(reordered, loaded).withColumnRenamed("score", "score_after")
