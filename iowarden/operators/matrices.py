@@ -5,8 +5,12 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ROWS_PER_MATRIX = 250_000
+# So many rows repay the calls that walk a tree, and their arrays still stay in the CPU's cache.
+ROWS_PER_SCORING = 30_000
 
 Part = TypeVar("Part")
 # From values, feature by row, to scores, model by row.
@@ -32,6 +36,18 @@ def matrices(
         yield by_feature(table, features), table["label"].to_numpy().astype(np.uint8)
 
 
+def score_column(scorer: Scorer, features: Sequence[str]) -> Column:
+    """Each row's score from the one model that ``scorer`` stands for."""
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for some in gathered(map(pa.RecordBatch.from_struct_array, batches), ROWS_PER_SCORING):
+            [scores] = scorer(by_feature(pa.Table.from_batches(some), features))
+            yield pa.array(scores)
+
+    return score(F.struct(*features))
+
+
 def gathered(parts: Iterable[Part], length: int) -> Iterator[list[Part]]:
     """The parts that are not empty, in runs that end once their lengths add up to ``length``."""
     pending, total = [], 0

@@ -32,7 +32,7 @@ from iowarden.operators.linear_models import (
     linear_model,
     linear_scorer,
 )
-from iowarden.operators.matrices import Scorer
+from iowarden.operators.matrices import Scorer, score_column
 from iowarden.operators.tree_models import (
     binned_scorer,
     can_fit_binned,
@@ -228,13 +228,23 @@ def similar_together(rows: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     return rows.sortWithinPartitions(F.hash(*traits))
 
 
-def with_scores(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
+def batch_scorer(model: PipelineModel | None) -> Scorer | None:
+    """What scores many rows at a time, if ``model`` is trees freshly grown on a large table."""
+    return getattr(model.stages[-1], "batch_scorer", None) if model else None
+
+
+def with_scores(
+    rows: DataFrame, model: PipelineModel | None, *, in_batches: bool = False
+) -> DataFrame:
     """Add ``score`` and ``prediction``; both are null without a model.
 
-    The score is the probability of ransomware, or the margin for a support vector machine.
+    The score is the probability of ransomware, or the margin for a support vector machine. MLlib
+    walks trees row by row; ``in_batches`` uses the model's ``batch_scorer`` instead, if it has one.
     """
     scored, score, threshold = rows, F.lit(None).cast("double"), 0.0
-    if model is not None:
+    if in_batches and (scorer := batch_scorer(model)):
+        score, threshold = score_column(scorer, model.stages[0].getInputCols()), 0.5
+    elif model is not None:
         has_probability = not isinstance(model.stages[-1], LinearSVCModel)
         source, threshold = ("probability", 0.5) if has_probability else ("rawPrediction", 0.0)
         scored, score = model.transform(rows), vector_to_array(F.col(source))[1]

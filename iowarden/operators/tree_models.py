@@ -61,20 +61,35 @@ def fit_binned(
     data: BinnedRows,
     class_weights: np.ndarray,
 ) -> Iterator[Model]:
-    """The model of one classifier, or of several that ``can_grow_together``."""
+    """The model of one classifier, or of several that ``can_grow_together``.
+
+    Each has a ``batch_scorer``, which gives its probabilities for many rows at a time.
+    """
     for classifier, trees in zip(classifiers, _trees_of(classifiers, data, class_weights)):
-        yield _as_model(spark, classifier, trees, data, class_weights)
+        model = _as_model(spark, classifier, trees, data, class_weights)
+        model.batch_scorer = _scorer([classifier], [trees], data.thresholds, class_weights)
+        yield model
 
 
 def binned_scorer(
     classifiers: Sequence[ml.Classifier], data: BinnedRows, class_weights: np.ndarray
 ) -> Scorer:
     """The probabilities that the models of ``fit_binned`` give, without building those."""
-    thresholds, is_boosted = data.thresholds, isinstance(classifiers[0], ml.GBTClassifier)
+    models = _trees_of(classifiers, data, class_weights)
+    return _scorer(classifiers, models, data.thresholds, class_weights)
+
+
+def _scorer(
+    classifiers: Sequence[ml.Classifier],
+    models: Sequence[Sequence[Tree]],
+    thresholds: Sequence[np.ndarray],
+    class_weights: np.ndarray,
+) -> Scorer:
+    is_boosted = isinstance(classifiers[0], ml.GBTClassifier)
     depths = [each.getMaxDepth() for each in classifiers]
     walks = [
         [(tree.above(depth), _votes(tree, class_weights)) for tree in trees]
-        for depth, trees in zip(depths, _trees_of(classifiers, data, class_weights))
+        for depth, trees in zip(depths, models)
     ]
 
     def score(values: np.ndarray) -> np.ndarray:

@@ -108,7 +108,8 @@ def _split_facts(rows: DataFrame) -> dict[str, dict[str, int]]:
 def _aucs(rows: DataFrame, models: Mapping[str, PipelineModel | None]) -> dict[str, float | None]:
     """The area of each model that exists, from one scan."""
     for name, model in models.items():
-        rows = with_scores(rows, model).withColumnRenamed("score", name).drop("prediction")
+        scored = with_scores(rows, model, in_batches=True)
+        rows = scored.withColumnRenamed("score", name).drop("prediction")
     scores = rows.unpivot("label", list(models), "model", "score").where(F.isnotnull("score"))
     counts = materialize(score_counts(scores, ["model"]), "test-scores")
     areas = pairwise_auc(counts, ["model"], find_cuts(counts, "score"))

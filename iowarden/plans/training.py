@@ -175,7 +175,8 @@ def _fit_one(
         test_rows = similar_together(test_rows, data.features)
     kept = [name for name in SCORED_COLUMNS if name in test_rows.columns]
     run_name = F.lit(learner.name).alias("run_name")
-    scores = with_scores(test_rows, model).select(run_name, *kept, "score", "prediction")
+    scored = with_scores(test_rows, model, in_batches=True)
+    scores = scored.select(run_name, *kept, "score", "prediction")
     scores = write_table(scores, storage.join(output, "test_scores", learner.folder_name))
     metrics = evaluate(valid_scores(scores), ["run_name"]).first()
     report |= metrics.asDict() if metrics else dict.fromkeys(CELLS, 0)
