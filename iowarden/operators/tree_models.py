@@ -3,6 +3,7 @@
 import json
 import time
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,15 @@ from iowarden.functions.blocks import block_of
 from iowarden.functions.histograms import NO_CUT, nodes_at
 from iowarden.operators.binning import BinnedRows, bins_of
 from iowarden.operators.matrices import Scorer
-from iowarden.operators.trees import Tree, boost, class_masses, gini, grow_forest, grow_tree
+from iowarden.operators.trees import (
+    Tree,
+    boost,
+    class_masses,
+    gini,
+    grow_forest,
+    grow_tree,
+    sum_squares,
+)
 from iowarden.sources import storage
 from iowarden.sources.tables import local_frame
 
@@ -66,6 +75,8 @@ def fit_binned(
     Each has a ``batch_scorer``, which gives its probabilities for many rows at a time.
     """
     for classifier, trees in zip(classifiers, _trees_of(classifiers, data, class_weights)):
+        if isinstance(classifier, ml.GBTClassifier):
+            sum_squares(data, trees, classifier.getMaxDepth())
         model = _as_model(spark, classifier, trees, data, class_weights)
         model.batch_scorer = _scorer([classifier], [trees], data.thresholds, class_weights)
         yield model
@@ -87,8 +98,9 @@ def _scorer(
 ) -> Scorer:
     is_boosted = isinstance(classifiers[0], ml.GBTClassifier)
     depths = [each.getMaxDepth() for each in classifiers]
+    votes_of = Tree.steps if is_boosted else partial(_votes, class_weights=class_weights)
     walks = [
-        [(tree.above(depth), _votes(tree, class_weights)) for tree in trees]
+        [(tree.above(depth), votes_of(tree)) for tree in trees]
         for depth, trees in zip(depths, models)
     ]
 
@@ -150,8 +162,6 @@ def _trees_of(
 
 def _votes(tree: Tree, class_weights: np.ndarray) -> np.ndarray:
     """What each node adds to a score; the nodes below a leaf of the pruned tree repeat it."""
-    if tree.squares is not None:
-        return tree.steps()
     benign, ransomware = class_masses(tree.sums, class_weights)
     is_inner = _pruned(tree.splits.cut != NO_CUT, ransomware > benign)
     with np.errstate(invalid="ignore"):

@@ -44,7 +44,7 @@ ROUNDS_PER_LINEAGE = 10
 class Tree:
     """A tree in the numbering of ``functions.histograms``, with the sums of each node's rows.
 
-    ``squares``, the sums of squared targets, is set for boosted trees only.
+    ``squares``, the sums of squared targets, is set by ``sum_squares``, for boosted trees only.
     """
 
     splits: Splits
@@ -142,11 +142,9 @@ def boost(
 
     There is a model for each step size, and all are grown in the same passes over the rows.
     """
-    # Multiples of this add up without rounding, in whatever order.
-    grain = 2.0 ** ((4 * data.n_rows).bit_length() - 53)
     [first] = _grow(data, data.blocks, max_depth, [_signs], _variance_gain)
     models, blocks, cached = [[first] for _ in step_sizes], data.blocks, []
-    targets = [partial(_gradients, grain, model) for model in range(len(models))]
+    targets = [partial(_gradients, _grain(data), model) for model in range(len(models))]
     try:
         for number in range(1, n_rounds):
             is_fresh = number % ROUNDS_PER_LINEAGE == 1
@@ -162,11 +160,14 @@ def boost(
     finally:
         for each in cached:
             each.unpersist()
-    for trees in models:
-        _sum_squares(data.blocks, trees, max_depth, grain)
     return models
 
 
+def _grain(data: BinnedRows) -> float:
+    """Multiples of this add up without rounding, in whatever order."""
+    return 2.0 ** ((4 * data.n_rows).bit_length() - 53)
+
+
 def _grow(
     data: BinnedRows, blocks: RDD, max_depth: int, targets: Sequence[Callable], gain: Callable
 ) -> list[Tree]:
@@ -305,9 +306,9 @@ def _add_to_margins(walks: list[list[tuple]], depth: int, is_fresh: bool, fields
     return tuple(block._replace(extra=margins))
 
 
-def _sum_squares(blocks: RDD, trees: list[Tree], depth: int, grain: float) -> None:
-    """No split depends on the squares, so one pass finds them for all trees."""
-    walks = _walks(trees, depth)
+def sum_squares(data: BinnedRows, trees: list[Tree], depth: int) -> None:
+    """Set the ``squares`` of a boosted model, which neither its splits nor its scores need."""
+    blocks, walks, grain = data.blocks, _walks(trees, depth), _grain(data)
 
     def add_up(partition: Iterator[tuple]) -> Iterator[np.ndarray]:
         squares = np.zeros((len(walks), 2 << depth))

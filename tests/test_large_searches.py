@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from iowarden.operators import held_out, training, trees, tuning
+from iowarden.operators import held_out, training, tree_models, trees, tuning
 from iowarden.operators.learners import FOREST, GBT, LOGISTIC, SVM
 from iowarden.operators.matrices import by_feature
 from iowarden.operators.training import training_set
@@ -74,6 +74,19 @@ def test_all_step_sizes_are_boosted_in_the_same_passes(data, monkeypatch):
     assert passes.call_count == 2 * 3 * 2
 
 
+def test_a_search_makes_no_pass_for_the_impurities_of_boosted_trees(data, monkeypatch):
+    grown = []
+
+    def boost(*arguments):
+        grown.extend(trees.boost(*arguments))
+        return grown
+
+    count_as_large(monkeypatch, GBT)
+    monkeypatch.setattr(tree_models, "boost", boost)
+    data.fit_scorer([GBT.with_params(maxIter=2, maxDepth=2)])
+    assert [tree.squares is None for tree in grown[0]] == [True, True]
+
+
 def test_all_logistic_settings_share_one_fit_per_fold(data, monkeypatch):
     learner = replace(LOGISTIC, grid={"regParam": (0.05, 5), "elasticNetParam": (0.25, 0.75)})
     expected, fits = fold_aucs(data, learner), Mock(side_effect=training.fit_linear)
