@@ -22,13 +22,13 @@ from iowarden.functions.histograms import (
     add_packed,
     add_rows,
     amounts_of,
+    as_cells,
     bootstrap,
     count_rows,
     nodes_at,
     pack_counts,
     rows_in,
     slots_of,
-    with_constants,
 )
 from iowarden.operators.binning import BinnedRows
 
@@ -227,11 +227,11 @@ def _forest_splits(
             for number, (*_, nodes, tried) in requests.items()
         }
         for block in map(Block._make, partition):
-            whole = with_constants(block)
+            cells = as_cells(block, n_bins)
             for number, (salt, splits, nodes, tried) in requests.items():
                 rows, copies = bootstrap(block.extra, salt)
                 slots = slots_of(nodes_at(block, splits, level, rows), nodes, level)
-                count_rows(counts[number], whole, rows, slots, copies, tried)
+                count_rows(counts[number], cells, rows, slots, copies, tried)
         for number in requests:
             yield number, pack_counts(counts.pop(number)[:, :-1])
 

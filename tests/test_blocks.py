@@ -56,3 +56,17 @@ def test_a_block_of_equal_rows_is_summed():
     block, sums = block_of(np.array([[1] * 5, [0] * 5], np.uint8)), np.zeros((2, 1, 2), complex)
     histograms.add_rows(sums, block, np.arange(5), np.zeros(5, int), np.ones(5, complex))
     assert sums.tolist() == [[[0, 5]], [[5, 0]]]
+
+
+@pytest.mark.parametrize("n_bins", [N_BINS, 250])
+def test_a_forest_counts_every_copy_under_its_own_label_and_bin(bins, blocks, n_bins):
+    draw, labels = np.random.default_rng(4), bins[-1] % 2
+    tried = draw.integers(len(bins), size=(3, 5))
+    slots, copies = draw.integers(6, size=(2, N_ROWS))
+    expected, counts = np.zeros((2, 3, 6, 2, n_bins), np.int32)
+    for row in np.flatnonzero(slots < 5):
+        expected[range(3), slots[row], labels[row], bins[tried[:, slots[row]], row]] += copies[row]
+    for block in blocks:
+        cells, rows = histograms.as_cells(block, n_bins), np.arange(len(block.extra))
+        histograms.count_rows(counts, cells, rows, slots[block.extra], copies[block.extra], tried)
+    np.testing.assert_array_equal(counts[:, :-1], expected[:, :-1])
