@@ -40,6 +40,7 @@ from iowarden.operators.tree_models import (
     fit_binned,
 )
 from iowarden.schema import FEATURES
+from iowarden.session import use_all_cores
 from iowarden.sources import storage
 
 # A fit runs hundreds of short stages. Its partitions must be worth a task and still fit a cache.
@@ -188,7 +189,11 @@ def assembler_of(features: Sequence[str]) -> VectorAssembler:
 
 
 def training_set(
-    rows: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
+    rows: DataFrame,
+    features: Sequence[str] = FEATURES,
+    keep: Sequence[str] = (),
+    *,
+    for_trees: bool = True,
 ) -> TrainingSet:
     """Checkpoint usable ``rows`` in the shared folder, with the ``keep`` columns.
 
@@ -197,10 +202,11 @@ def training_set(
     cluster. The checkpoint pins that order, which matters when an executor is lost, because
     boosting pairs rows with residuals by position. It also keeps the query plan out of the
     thousands of tasks of a fit. Large tables are fitted from their columns, so their vectors are
-    not stored.
+    not stored. Linear models draw nothing, so a large table is only ordered ``for_trees``.
     """
     storage.shared_folder(rows.sparkSession)
     counts, assembler = class_counts(rows), assembler_of(features)
+    is_large = sum(counts.values()) >= MIN_BLOCKED_ROWS
     columns = [*features, "label", *keep]
     copies_left, bundle = F.col("copies_left"), F.lit(COPIES_PER_BUNDLE)
     ordered = (
@@ -212,10 +218,11 @@ def training_set(
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies_left, bundle))))
     )
     label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-    ordered = ordered.select(*features, label, *(name for name in keep if name not in features))
-    if sum(counts.values()) >= MIN_BLOCKED_ROWS:
-        return TrainingSet(assembler, assembler.transform(ordered.checkpoint()), counts)
-    return TrainingSet(assembler, assembler.transform(ordered).checkpoint(), counts)
+    stored = use_all_cores(rows) if is_large and not for_trees else ordered
+    stored = stored.select(*features, label, *(name for name in keep if name not in features))
+    if is_large:
+        return TrainingSet(assembler, assembler.transform(stored.checkpoint()), counts)
+    return TrainingSet(assembler, assembler.transform(stored).checkpoint(), counts)
 
 
 def similar_together(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -46,7 +46,7 @@ def compare_with_reloaded(table: DataFrame, path: str, learner: Learner = GBT) -
 
 def linear_convergence(table: DataFrame, learner: Learner = LOGISTIC) -> DataFrame:
     """One row: the coefficients and loss that a linear learner reaches on all usable rows."""
-    data = training_set(usable(table))
+    data = training_set(usable(table), for_trees=False)
     report = {"n_rows": data.n_rows}
     if len(data.counts) == 2:
         model = data.fit(learner)

@@ -97,7 +97,7 @@ def train_models(
 ) -> DataFrame:
     """Fit, evaluate and save each learner on one split of ``table``; return their reports."""
     train_rows, test_rows = experiment.split(table)
-    data = training_set(train_rows, experiment.features)
+    data = training_set(train_rows, experiment.features, for_trees=_has_trees(learners))
     return _fit_all(data, test_rows, output, [(learner, {}) for learner in learners])
 
 
@@ -120,13 +120,13 @@ def tune_models(
         searched = write_sample(train_rows, sample_path, sample_fraction, experiment.seed)
     folded = with_fold(searched, experiment.split_by, experiment.n_folds, experiment.seed)
 
-    data = training_set(folded, experiment.features, keep=["fold"])
+    data = training_set(folded, experiment.features, keep=["fold"], for_trees=_has_trees(learners))
     winners = [
         (learner.with_params(**best_trial(trials).setting), _search_facts(trials, data.n_rows))
         for learner, trials in zip(learners, cross_validate(data, learners, experiment.n_folds))
     ]
     if sample_fraction is not None:
-        data = training_set(train_rows, experiment.features)
+        data = training_set(train_rows, experiment.features, for_trees=_has_trees(learners))
     return _fit_all(data, test_rows, output, winners)
 
 
@@ -136,6 +136,10 @@ def read_test_scores(spark: SparkSession, output: str) -> DataFrame:
     return reader.parquet(storage.join(output, "test_scores"))
 
 
+def _has_trees(learners: Sequence[Learner]) -> bool:
+    return not all(learner.is_linear for learner in learners)
+
+
 def _fit_all(
     data: TrainingSet,
     test_rows: DataFrame,

@@ -79,3 +79,13 @@ def test_mllib_can_fit_a_table_that_was_stored_as_large(rows, data, monkeypatch)
     expected = scores_of(rows, data.fit(learner))
     monkeypatch.setattr(training, "MIN_BLOCKED_ROWS", 1)
     np.testing.assert_allclose(scores_of(rows, training_set(rows, NAMES).fit(learner)), expected)
+
+
+@pytest.mark.parametrize("learner", [LOGISTIC, SVM], ids=lambda each: each.name)
+def test_unshuffled_rows_give_the_same_linear_model(spark, rows, data, monkeypatch, learner):
+    count_as_large(monkeypatch, learner)
+    spread = rows.repartition(spark.sparkContext.defaultParallelism).checkpoint()
+    unshuffled = training_set(spread, NAMES, for_trees=False)
+    assert unshuffled.vectors.select(*spread.columns).collect() == spread.collect()
+    found, expected = (scores_of(rows, each.fit(learner)) for each in (unshuffled, data))
+    np.testing.assert_allclose(found, expected, atol=1e-5)
