@@ -12,11 +12,18 @@ from iowarden.operators.features import usable
 from iowarden.operators.learners import GBT, LOGISTIC, Learner
 from iowarden.operators.ordering import find_cuts
 from iowarden.operators.sampling import SPLIT_UNITS, with_side
-from iowarden.operators.training import describe_fit, similar_together, training_set, with_scores
+from iowarden.operators.scoring import score_with_models
+from iowarden.operators.training import (
+    batch_scorer,
+    describe_fit,
+    similar_together,
+    training_set,
+    with_scores,
+)
 from iowarden.plans.training import Experiment
 from iowarden.schema import FEATURE_SETS, FEATURES
 from iowarden.session import map_concurrently
-from iowarden.sources.models import save_pipeline, unscaled_coefficients
+from iowarden.sources.models import SavedModels, save_pipeline, unscaled_coefficients
 from iowarden.sources.sinks import materialize
 from iowarden.sources.tables import local_frame
 
@@ -35,11 +42,17 @@ def compare_with_reloaded(table: DataFrame, path: str, learner: Learner = GBT) -
     """Score the usable rows with a fitted model and with its copy loaded from ``path``.
 
     The copy gets the columns in reverse order, which shows that it finds its features by name.
+    On a large table both walk their trees in batches: the copy those that it reads from ``path``.
     """
     fitted = fit_on_all_rows(table, path, learner)
     rows = similar_together(usable(table)) if learner.is_ensemble else usable(table)
-    before = with_scores(rows, fitted).withColumnRenamed("score", "score_before")
+    before = with_scores(rows, fitted, in_batches=True).withColumnRenamed("score", "score_before")
     reordered = before.select(*reversed(before.drop("prediction").columns))
+    if batch_scorer(fitted):
+        stored = SavedModels.at(table.sparkSession, path).as_tables()
+        score = F.col("probability")
+        results = score.alias("score_after"), (score > 0.5).cast("int").alias("prediction")
+        return score_with_models(reordered, stored).select(*reordered.columns, *results)
     loaded = PipelineModel.load(path) if fitted else None
     return with_scores(reordered, loaded).withColumnRenamed("score", "score_after")
 

@@ -83,6 +83,10 @@ class SavedModels:
     def empty(cls, spark: SparkSession) -> "SavedModels":
         return cls(local_frame(spark, [], TABLES["saved_models"]), _no_trees(spark))
 
+    def as_tables(self) -> "SavedModels":
+        """The same models, to be scored from their tables and not row by row by MLlib."""
+        return replace(self, pipelines={})
+
     def of_kind(self, *kinds: str) -> "SavedModels":
         return replace(self, models=self.models.where(F.col("kind").isin(*kinds)))
 

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 
 from iowarden.operators.learners import TREE, WEIGHTED_FOREST
 from iowarden.operators.training import with_scores
+from iowarden.plans.diagnostics import compare_with_reloaded
 from iowarden.plans.training import Experiment, read_test_scores, train_models
 from iowarden.schema import FEATURES
 from tests.test_large_fits import SMALL_GBT, count_as_large
@@ -42,3 +43,13 @@ def test_test_rows_get_the_scores_of_the_saved_model(spark, table, monkeypatch,
         report = train_models(table, str(tmp_path), [learner]).first()
     found = read_test_scores(spark, str(tmp_path)).select("ts", "score", "prediction")
     assert_scored_like_mllib(found, Experiment().split(table)[1], report.model_path)
+
+
+@pytest.mark.parametrize("learner", [SMALL_GBT, SMALL_FOREST], ids=lambda each: each.name)
+def test_a_model_and_its_reloaded_copy_score_like_mllib(table, monkeypatch, tmp_path, learner):
+    with monkeypatch.context() as patch:
+        forbid_row_by_row(patch, learner)
+        scored = compare_with_reloaded(table, str(tmp_path), learner).checkpoint()
+    for name in ("score_before", "score_after"):
+        found = scored.select("ts", scored[name].alias("score"), "prediction")
+        assert_scored_like_mllib(found, table, str(tmp_path))
