@@ -55,7 +55,7 @@ def retrain(
     old = {"probability": "old_score", "prediction": "old_prediction"}
     new = {"score": "new_score", "prediction": "new_prediction"}
     scored = score_with_models(test_rows, rivals).drop("score").withColumnsRenamed(old)
-    scored = with_scores(scored, model).withColumnsRenamed(new)
+    scored = with_scores(scored, model, in_batches=True).withColumnsRenamed(new)
     kept = [name for name in SCORED_COLUMNS if name in rows.columns]
     scored = scored.select(*kept, *old.values(), *new.values())
     scored = write_table(scored, storage.join(output, "test_scores"))

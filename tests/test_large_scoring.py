@@ -8,9 +8,12 @@ from pyspark.ml import PipelineModel
 
 from iowarden.operators.learners import TREE, WEIGHTED_FOREST
 from iowarden.operators.training import with_scores
-from iowarden.plans.diagnostics import compare_with_reloaded
+from iowarden.plans.diagnostics import compare_with_reloaded, fit_on_all_rows
+from iowarden.plans.retraining import retrain
 from iowarden.plans.training import Experiment, read_test_scores, train_models
 from iowarden.schema import FEATURES
+from iowarden.sources.models import SavedModels
+from iowarden.sources.tables import table_path
 from tests.test_large_fits import SMALL_GBT, count_as_large
 
 SMALL_FOREST = WEIGHTED_FOREST.with_params(numTrees=3, maxDepth=4)
@@ -53,3 +56,16 @@ def test_a_model_and_its_reloaded_copy_score_like_mllib(table, monkeypatch, tmp_
     for name in ("score_before", "score_after"):
         found = scored.select("ts", scored[name].alias("score"), "prediction")
         assert_scored_like_mllib(found, table, str(tmp_path))
+
+
+def test_a_retrained_model_scores_the_latest_rows_like_mllib(spark, table, monkeypatch, tmp_path):
+    rows, old, models, output = (str(tmp_path / name) for name in ("rows", "old", "models", "new"))
+    table.write.parquet(rows)
+    with monkeypatch.context() as patch:
+        forbid_row_by_row(patch, SMALL_GBT)
+        fit_on_all_rows(table, old, SMALL_GBT.with_params(maxIter=1))
+        saved = SavedModels.at(spark, old)
+        saved.models.write.parquet(table_path(models, "saved_models"))
+        saved.trees.write.parquet(table_path(models, "model_trees"))
+        found = retrain(spark, rows, models, output, SMALL_GBT).selectExpr("ts", "new_score score")
+    assert_scored_like_mllib(found, table.where("ts >= 1600"), f"{output}/GBT")
