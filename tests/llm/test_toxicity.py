@@ -4,15 +4,16 @@ The abusive words of the made-up texts are placeholders.
 """
 
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from iowarden.llm import toxicity
+from iowarden.llm import sparse_logistic, toxicity
 from iowarden.llm.queries import LABELLED_CATEGORIES, read_corpus_table, toxic_documents
-from iowarden.llm.sparse_logistic import choose_features, fit_logistic
+from iowarden.llm.sparse_logistic import Chosen, Examples, choose_features, fit_logistic
 from tests.llm.support import numbered, odd_documents, prose, stored, write_corpus
 
 IS_TOXIC = [n % 5 == 0 for n in range(300)]
@@ -119,3 +120,33 @@ def test_a_link_learns_from_probabilities_of_models_that_did_not_see_the_text(
     for _, targets, model in folds:
         is_held = np.isnan(targets)
         assert later.inputs[is_held, -1] == pytest.approx(model.predict(examples)[is_held])
+
+
+def test_the_sample_is_held_packed_and_gives_the_model_of_its_texts(spark, tmp_path, monkeypatch):
+    def fit_and_note(examples, targets, chosen):
+        fits.append((examples, fit_logistic(examples, targets, chosen)))
+        return fits[-1][-1]
+
+    fits = []
+    monkeypatch.setattr(toxicity, "fit_logistic", fit_and_note)
+    documents = stored(spark, tmp_path / "a", numbered(TEXTS))
+    labels = stored(spark, tmp_path / "b", LABELS, "labels")
+    chain = toxicity.fit_chain(documents, labels, ["toxic"])
+    [(examples, model)] = fits
+    assert examples.features.itemsize == 1
+    scored = toxicity.with_probabilities(documents, chain).toPandas()
+    assert sorted(scored.p_toxic) == pytest.approx(sorted(model.predict(examples)))
+
+
+def test_a_fit_does_not_copy_the_sample_to_leave_examples_out(monkeypatch):
+    monkeypatch.setattr(sparse_logistic, "N_STEPS", 1)
+    n, features = 60_000, np.arange(100, dtype=np.int32)
+    examples = Examples(np.tile(features, n), np.full(n, len(features)), np.ones((n, 1)))
+    targets = np.where(np.arange(n) % 10 == 0, np.nan, np.arange(n) % 2)
+    tracemalloc.start()
+    try:
+        fit_logistic(examples, targets, Chosen(features, np.ones(len(features))))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 0.75 * examples.features.nbytes
