@@ -32,7 +32,8 @@ def fit_on_all_rows(
     table: DataFrame, path: str, learner: Learner = GBT, features: Sequence[str] = FEATURES
 ) -> PipelineModel | None:
     """Fit on every usable row, holding none out, and save the model; None if there are no rows."""
-    model = training_set(usable(table), features).fit(learner)
+    with training_set(usable(table), features) as data:
+        model = data.fit(learner)
     if model is not None:
         save_pipeline(table.sparkSession, model, path)
     return model
@@ -86,7 +87,11 @@ def leakage_comparison(table: DataFrame, learner: Learner = GBT) -> DataFrame:
         return data[unit].with_features(FEATURE_SETS[feature_set]).fit(learner)
 
     concurrency = min(each.concurrency(len(variants)) for each in data.values())
-    models = dict(zip(variants, map_concurrently(spark, fit, variants, concurrency)))
+    try:
+        models = dict(zip(variants, map_concurrently(spark, fit, variants, concurrency)))
+    finally:
+        for each in data.values():
+            each.release()
     reports = []
     for unit, facts in _split_facts(rows).items():
         aucs = _aucs(splits[unit][1], {name: models.get((unit, name)) for name in FEATURE_SETS})

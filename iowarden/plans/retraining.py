@@ -46,7 +46,8 @@ def retrain(
     rival = rivals.models.first()
     rows = usable(read_training_table(spark, table_path)).where(F.lit(rival is not None))
     cutoff = exact_percentile(rows, "ts", TRAIN_PERCENT)
-    model = training_set(rows.where(F.col("ts") <= cutoff), REDUCED_FEATURES).fit(learner)
+    with training_set(rows.where(F.col("ts") <= cutoff), REDUCED_FEATURES) as data:
+        model = data.fit(learner)
     model_path = storage.join(output, learner.folder_name)
     if model is not None:
         save_pipeline(spark, model, model_path)

@@ -118,3 +118,14 @@ def test_a_weighted_forest_on_blocks_is_as_good_as_that_of_mllib(rows, data, mon
 def test_blocks_cope_with_a_single_class(rows, data, monkeypatch, learner):
     count_as_large(monkeypatch, learner)
     assert (scores_of(rows, data.where(data.vectors.label == 1).fit(learner)) > 0.5).all()
+
+
+def test_a_large_table_is_cached_by_column_in_the_order_of_a_small_one(rows, data, monkeypatch):
+    count_as_large(monkeypatch, TREE)
+    placed = [*NAMES, "label", "monotonically_increasing_id()"]
+    expected = data.vectors.selectExpr(*placed).collect()
+    with training_set(rows.repartition(3), NAMES) as large:
+        assert large.cached.storageLevel.useMemory
+        assert large.vectors.selectExpr(*placed).collect() == expected
+    assert not large.cached.storageLevel.useMemory
+    assert large.vectors.selectExpr(*placed).collect() == expected
