@@ -103,11 +103,13 @@ def _scorer(
         [(tree.above(depth), votes_of(tree)) for tree in trees]
         for depth, trees in zip(depths, models)
     ]
+    beginnings = [_beginning(walks, number) for number in range(len(walks))]
 
     def score(values: np.ndarray) -> np.ndarray:
         block, sums = block_of(bins_of(values, thresholds)), np.zeros((len(walks), values.shape[1]))
-        for own, depth, trees in zip(sums, depths, walks):
-            for splits, votes in trees:
+        for own, depth, trees, (earlier, n_known) in zip(sums, depths, walks, beginnings):
+            own[:] = sums[earlier]
+            for splits, votes in trees[n_known:]:
                 own += votes.take(nodes_at(block, splits, depth))
         if not is_boosted:
             return sums / [[len(trees)] for trees in walks]
@@ -117,6 +119,17 @@ def _scorer(
     return score
 
 
+def _beginning(walks: Sequence[Sequence[tuple]], number: int) -> tuple[int, int]:
+    """The longest earlier model with whose trees this one begins, and its size; else itself, 0."""
+    found = number, 0
+    for earlier, trees in enumerate(walks[:number]):
+        if found[1] < len(trees) <= len(walks[number]) and all(
+            all(map(np.array_equal, one, other)) for one, other in zip(trees, walks[number])
+        ):
+            found = earlier, len(trees)
+    return found
+
+
 def load_model(
     spark: SparkSession,
     model: type[Model],

@@ -101,3 +101,13 @@ def test_all_svm_penalties_share_one_fit_per_fold(data, monkeypatch):
     monkeypatch.setattr(training, "fit_linear", fits)
     np.testing.assert_allclose(search_as_large(monkeypatch, data, learner), expected, atol=2e-4)
     assert fits.call_count == 2
+
+
+def test_a_longer_model_continues_from_the_scores_of_a_shorter_one(rows, data, monkeypatch):
+    count_as_large(monkeypatch, GBT)
+    family = [GBT.with_params(maxDepth=1, maxIter=n, stepSize=s) for n in (2, 3) for s in (0.1, 1)]
+    values, walk = by_feature(rows.toArrow(), NAMES), Mock(side_effect=tree_models.nodes_at)
+    expected, score = data.fit_scorer(family[::-1])(values)[::-1], data.fit_scorer(family)
+    monkeypatch.setattr(tree_models, "nodes_at", walk)
+    np.testing.assert_array_equal(score(values), expected)
+    assert walk.call_count == 2 * 3
