@@ -8,7 +8,7 @@ rows serves all settings of a search.
 
 import math
 import pickle
-from collections.abc import Generator, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,11 +29,17 @@ MAX_FEATURES = 64
 ROWS_PER_BLOCK = 40_000
 # The sums of more tasks than this are merged on the executors first.
 MAX_COLLECTED_TASKS = 500
+# A support vector machine starts from its optimum on so many rows, if the table has several times
+# as many. That saves passes; the descent still ends at the optimum of all rows.
+PILOT_ROWS = 100_000
+MIN_PILOT_STRIDE = 4
+MIN_PILOT_ROWS_PER_CLASS = 100
 
 _KNOWN_PARAMS = {"regParam", "elasticNetParam", "maxIter", "family"}
 _STEP_SIZES = 3.0 ** -np.arange(20)
 _SUFFICIENT_DECREASE = 1e-4
 _NARROWING = 4
+_WIDTH_AFTER_PILOT = _NARROWING**-4.0
 _MAX_SWEEPS = 1_000
 
 
@@ -66,28 +72,24 @@ def fit_linear(
     """Fit classifiers of one type to ``rows``, among which label 1 has the given ``odds``."""
     is_svm = isinstance(classifiers[0], ml.LinearSVC)
     start = np.append(np.zeros(len(features)), 0 if is_svm else math.log(odds))
-    descents = [_descend(classifier, start) for classifier in classifiers]
-    asked, fits = dict(enumerate(map(next, descents))), {}
+    starts = [(start, 1.0)] * len(classifiers)
     cached = _blocks(rows, features).persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         blocks = cached.map(lambda fields: Block(*fields))
         n_rows, means, squares = blocks.map(moments).reduce(merge_moments)
         scales = np.sqrt((n_rows - 1) / np.where(squares > 0, squares, np.inf))
         sums_at = partial(loss_sums, means=means, scales=scales, loss=hinge if is_svm else logistic)
-        while asked:
-            points, widths = map(np.array, zip(*asked.values()))
-            sums = _total(blocks.map(partial(sums_at, points=points, widths=widths)))
-            for number, found in zip(list(asked), sums / n_rows):
-                try:
-                    asked[number] = descents[number].send(found)
-                except StopIteration as end:
-                    del asked[number]
-                    point, losses = end.value
-                    weights = point[:-1] * scales
-                    fits[number] = LinearFit(weights, float(point[-1] - weights @ means), losses)
+        if is_svm and n_rows >= MIN_PILOT_STRIDE * PILOT_ROWS:
+            starts = _pilot_starts(classifiers, starts, blocks, n_rows // PILOT_ROWS, sums_at)
+        ends = _minimise(
+            classifiers, starts, lambda **at: _total(blocks.map(partial(sums_at, **at))) / n_rows
+        )
     finally:
         cached.unpersist()
-    return [fits[number] for number in range(len(classifiers))]
+    return [
+        LinearFit(weights := point[:-1] * scales, float(point[-1] - weights @ means), losses)
+        for point, losses in ends
+    ]
 
 
 def linear_scorer(fits: Sequence[LinearFit]) -> Scorer:
@@ -146,7 +148,54 @@ def _l1_share(classifier: ml.Classifier) -> float:
     return 0.0 if isinstance(classifier, ml.LinearSVC) else classifier.getElasticNetParam()
 
 
-def _descend(classifier: ml.Classifier, point: np.ndarray) -> Generator[tuple, np.ndarray, tuple]:
+def _minimise(
+    classifiers: Sequence[ml.Classifier], starts: Sequence[tuple], means_at: Callable
+) -> list[tuple]:
+    """Each classifier's last point and its losses; a call of ``means_at`` serves all descents."""
+    descents = [_descend(classifier, *start) for classifier, start in zip(classifiers, starts)]
+    asked, ends = dict(enumerate(map(next, descents))), {}
+    while asked:
+        points, widths = map(np.array, zip(*asked.values()))
+        for number, found in zip(list(asked), means_at(points=points, widths=widths)):
+            try:
+                asked[number] = descents[number].send(found)
+            except StopIteration as end:
+                del asked[number]
+                ends[number] = end.value
+    return [ends[number] for number in range(len(classifiers))]
+
+
+def _pilot_starts(
+    classifiers: Sequence[ml.Classifier],
+    starts: Sequence[tuple],
+    blocks: RDD,
+    stride: int,
+    sums_at: Callable,
+) -> Sequence[tuple]:
+    """In place of each start, the optimum on every ``stride``-th row, if that is reached."""
+
+    def thin(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        rows = slice(stride // 2, None, stride)
+        varying = block.columns[:, rows][block.source]
+        values = np.where(block.source[:, None] >= 0, varying, block.first[:, None])
+        return values, block.labels[rows]
+
+    values, labels = map(np.hstack, zip(*blocks.map(thin).collect()))
+    if np.bincount(labels, minlength=2).min() < MIN_PILOT_ROWS_PER_CLASS:
+        return starts
+    pilot = [Block(*fields) for fields in as_blocks(ROWS_PER_BLOCK, values, labels)]
+    ends = _minimise(
+        classifiers, starts, lambda **at: sum(sums_at(each, **at) for each in pilot) / len(labels)
+    )
+    return [
+        (point, _WIDTH_AFTER_PILOT) if len(losses) <= classifier.getMaxIter() / 2 else start
+        for classifier, start, (point, losses) in zip(classifiers, starts, ends)
+    ]
+
+
+def _descend(
+    classifier: ml.Classifier, point: np.ndarray, width: float
+) -> Generator[tuple, np.ndarray, tuple]:
     """Yield a point and a width, and take their mean ``loss_sums``, until the optimum is reached.
 
     The hinge's corner is rounded less and less, until that costs no more than the tolerance.
@@ -157,7 +206,6 @@ def _descend(classifier: ml.Classifier, point: np.ndarray) -> Generator[tuple, n
     def penalty(at: np.ndarray) -> float:
         return l1 @ np.abs(at) + l2 @ at**2 / 2
 
-    width = 1.0
     found = yield point, width
     losses = [float(found[0] + penalty(point))]
     while len(losses) <= classifier.getMaxIter():

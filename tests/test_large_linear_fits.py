@@ -89,3 +89,17 @@ def test_unshuffled_rows_give_the_same_linear_model(spark, rows, data, monkeypat
     assert unshuffled.vectors.select(*spread.columns).collect() == spread.collect()
     found, expected = (scores_of(rows, each.fit(learner)) for each in (unshuffled, data))
     np.testing.assert_allclose(found, expected, atol=1e-5)
+
+
+def test_a_pilot_saves_passes_and_leads_to_the_optimum_of_all_rows(rows, data, monkeypatch):
+    count_as_large(monkeypatch, SVM)
+    passes = Mock(side_effect=linear_models._total)
+    monkeypatch.setattr(linear_models, "_total", passes)
+    expected, n_passes = data.fit(SVM), passes.call_count
+    passes.reset_mock()
+    monkeypatch.setattr(linear_models, "PILOT_ROWS", 750)
+    model = data.fit(SVM)
+    report = describe_fit(model)
+    assert report["converged"] and passes.call_count < n_passes
+    assert report["final_loss"] == pytest.approx(describe_fit(expected)["final_loss"], rel=1e-6)
+    np.testing.assert_allclose(scores_of(rows, model), scores_of(rows, expected), atol=1e-3)
