@@ -80,8 +80,11 @@ def bin_rows(
 
 
 def bins_of(values: np.ndarray, thresholds: Sequence[np.ndarray]) -> np.ndarray:
-    """The bins of ``values``, feature by row."""
-    return np.array([np.searchsorted(*each) for each in zip(thresholds, values)], np.uint8)
+    """The bins of ``values``, feature by row. Counting so few thresholds beats searching them."""
+    bins = np.empty(values.shape, np.uint8)
+    for own, column, borders in zip(bins, values, thresholds):
+        (column > borders[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8, out=own)
+    return bins
 
 
 def _n_tasks(n_rows: int, cores: int) -> int:

@@ -6,6 +6,7 @@ import pytest
 from iowarden.functions import blocks as compact
 from iowarden.functions import histograms
 from iowarden.functions.blocks import Block, as_blocks, block_of
+from iowarden.operators.binning import bins_of
 
 N_ROWS, N_BINS = 6_000, 8
 
@@ -70,3 +71,11 @@ def test_a_forest_counts_every_copy_under_its_own_label_and_bin(bins, blocks, n_
         cells, rows = histograms.as_cells(block, n_bins), np.arange(len(block.extra))
         histograms.count_rows(counts, cells, rows, slots[block.extra], copies[block.extra], tried)
     np.testing.assert_array_equal(counts[:, :-1], expected[:, :-1])
+
+
+def test_bins_are_found_without_a_search_and_include_their_upper_border(monkeypatch):
+    thresholds = [np.array([]), np.array([0.0]), np.arange(127.0)]
+    values = np.tile([-np.inf, -1, -0.0, 0.5, 1, 126, 126.5, np.inf], (3, 1))
+    expected = [np.searchsorted(*each).tolist() for each in zip(thresholds, values)]
+    monkeypatch.setattr(np, "searchsorted", None)
+    assert bins_of(values, thresholds).tolist() == expected
