@@ -28,13 +28,15 @@ class Block(NamedTuple):
         source: for each feature, its place in ``columns``, or -1 if it is constant.
         first: the features of the first row, and thereby the constants.
         extra: what else a fit keeps for each row.
+        counts: how many rows of the table each row stands for, where equal ones are merged.
     """
 
     columns: np.ndarray
     source: np.ndarray
     first: np.ndarray
     labels: np.ndarray | None = None
-    extra: np.ndarray | None = None
+    extra: np.ndarray | tuple | None = None
+    counts: np.ndarray | None = None
 
 
 def block_of(values: np.ndarray, *per_row: np.ndarray) -> Block:

@@ -7,12 +7,14 @@ a leaf it keeps going left. Sums are complex, which lets one pass add up both th
 """
 
 import math
+from collections.abc import Sequence
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 
 from iowarden.functions.blocks import Block
+from iowarden.functions.merging import sums_of_runs
 
 NO_CUT = 255
 # Near the root, comparing whole columns for every node is faster than a lookup for every row.
@@ -133,20 +135,46 @@ def with_constants(block: Block) -> Block:
     return block._replace(columns=np.vstack([block.columns, filled]), source=source)
 
 
-def amounts_of(targets: np.ndarray) -> np.ndarray:
-    """What rows add to a histogram."""
+def amounts_of(targets: np.ndarray, counts: np.ndarray | int = 1) -> np.ndarray:
+    """What rows add to a histogram, if each stands for ``counts`` rows."""
     amounts = np.empty(len(targets), complex)
-    amounts.real, amounts.imag = 1, targets
+    amounts.real, amounts.imag = counts, counts * targets
     return amounts
 
 
 def bootstrap(keys: np.ndarray, salt: np.uint32) -> tuple[np.ndarray, np.ndarray]:
     """The rows that the tree with this odd ``salt`` draws, and how often: Poisson with mean 1."""
-    draws = (keys * salt) >> (32 - _DRAW_BITS)
+    draws = _draws(keys, salt)
     rows = np.flatnonzero(draws >= int(_POISSON_STEPS[0]))
     return rows, _COPIES.take(draws.take(rows))
 
 
+def with_samples(block: Block, salts: Sequence[np.uint32]) -> Block:
+    """A block of merged rows, ready for ``sample_of``.
+
+    Rows that stand for themselves come first and keep their keys. For the others, each tree's draws
+    of the rows that they stand for are added up here, once for all levels.
+    """
+    is_merged = block.counts > 1
+    order, of_merged = is_merged.argsort(kind="stable"), is_merged.repeat(block.counts)
+    keys = block.extra[of_merged]
+    copies = (_COPIES.take(_draws(keys, salt)) for salt in salts)
+    return block._replace(
+        columns=block.columns.take(order, axis=1),
+        labels=block.labels.take(order),
+        extra=(block.extra[~of_merged], sums_of_runs(copies, block.counts[is_merged])),
+        counts=block.counts.take(order),
+    )
+
+
+def sample_of(block: Block, tree: int, salt: np.uint32) -> tuple[np.ndarray, np.ndarray]:
+    """The ``bootstrap`` of the tree with this number, from a block ``with_samples``."""
+    keys, merged_copies = block.extra
+    rows, copies = bootstrap(keys, salt)
+    merged = np.arange(len(keys), len(block.labels))
+    return np.concatenate([rows, merged]), np.concatenate([copies, merged_copies[tree]])
+
+
 def pack_counts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Counts in a form that is small when most of them are 0."""
     parts = counts.reshape(-1)
@@ -161,6 +189,10 @@ def add_packed(counts: np.ndarray, packed: tuple[np.ndarray, np.ndarray]) -> Non
     counts.reshape(-1)[np.flatnonzero(np.unpackbits(filled).view(bool))] += values
 
 
+def _draws(keys: np.ndarray, salt: np.uint32) -> np.ndarray:
+    return (keys * salt) >> (32 - _DRAW_BITS)
+
+
 def _tests_in(block: Block, splits: Splits) -> tuple[np.ndarray, np.ndarray]:
     """For each node, a column and the first bin that goes right. A constant decides for all."""
     column, limit = block.source.take(splits.feature), np.minimum(splits.cut, NO_CUT - 1) + 1

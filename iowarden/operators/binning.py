@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +11,14 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from iowarden.functions.blocks import as_blocks
-from iowarden.operators.matrices import by_feature, gathered
+from iowarden.functions.merging import as_records, deal, merged_blocks, record_words
+from iowarden.operators.matrices import ROWS_PER_MATRIX, by_feature, gathered
 
 MIN_DRAWN_ROWS = 10_000
 # The arrays that are computed for a block should stay in the CPU's cache.
 ROWS_PER_BLOCK = 80_000
-# A task looks for similar rows among so many at a time.
-ROWS_PER_GROUPING = 2_000_000
+# A task looks for equal and similar rows among about so many at a time.
+ROWS_PER_GROUP = 1_500_000
 MIN_ROWS_PER_TASK = 250_000
 MAX_ROWS_PER_TASK = 4_000_000
 
@@ -27,7 +28,7 @@ class BinnedRows:
     """Every row of a training set.
 
     Attributes:
-        blocks: the fields of ``functions.blocks.Block``, with a random key as each row's extra.
+        blocks: as ``functions.merging.merged_blocks`` makes them, with a random key for each row.
         thresholds: for each feature, the largest value of each bin but the last.
     """
 
@@ -57,25 +58,30 @@ def bin_rows(
         _thresholds(values, weights, share * n_rows, min(max_bins, n_rows))
         for values in by_feature(drawn, features)
     ]
-    record = np.dtype([("bins", "u1", (len(thresholds),)), ("label", "u1"), ("key", "u4")])
+    n_tasks = _n_tasks(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
+    n_groups = n_tasks * math.ceil(n_rows / (n_tasks * ROWS_PER_GROUP))
+    n_words = record_words(len(features))
+
+    def encode(batch: pa.RecordBatch) -> np.ndarray:
+        bins = bins_of(by_feature(batch, features), thresholds)
+        return as_records(bins, batch["label"].to_numpy(), batch["_key"].to_numpy())
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            records = np.empty(len(batch), record)
-            records["bins"] = bins_of(by_feature(batch, features), thresholds).T
-            records["label"], records["key"] = batch["label"].to_numpy(), batch["_key"].to_numpy()
-            yield pa.RecordBatch.from_pydict({"records": [records.tobytes()]})
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in gathered(map(encode, filter(len, batches)), ROWS_PER_MATRIX):
+            for group, records in deal(np.concatenate(some), n_groups):
+                columns = {"group": pa.array([group], pa.int32()), "records": [records.tobytes()]}
+                yield pa.RecordBatch.from_pydict(columns)
 
     def gather(partition: Iterator[Row]) -> Iterator[tuple]:
-        parts = (row.records for row in partition)
-        for some in gathered(parts, ROWS_PER_GROUPING * record.itemsize):
-            records = np.frombuffer(b"".join(some), record)
-            yield from as_blocks(ROWS_PER_BLOCK, *(records[name].T.copy() for name in record.names))
+        for _, group in groupby(partition, lambda row: row.group):
+            parts = (np.frombuffer(row.records, np.uint32).reshape(-1, n_words) for row in group)
+            for some in gathered(parts, 2 * ROWS_PER_GROUP):
+                yield from merged_blocks(ROWS_PER_BLOCK, np.concatenate(some), len(features))
 
     key = F.xxhash64(F.monotonically_increasing_id(), F.lit(seed))
-    encoded = rows.withColumn("_key", key).mapInArrow(encode, "records binary")
-    n_tasks = _n_tasks(n_rows, rows.sparkSession.sparkContext.defaultParallelism)
-    blocks = encoded.repartition(n_tasks).rdd.mapPartitions(gather)
+    dealt = rows.withColumn("_key", key).mapInArrow(scatter, "group int, records binary")
+    grouped = dealt.repartitionById(n_tasks, F.col("group") % n_tasks).sortWithinPartitions("group")
+    blocks = grouped.rdd.mapPartitions(gather)
     return BinnedRows(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER), thresholds, n_rows)
 
 

@@ -2,8 +2,9 @@
 
 The method is MLlib's. But MLlib caches several objects per row, and for a forest some more bytes
 per row and tree, so a large table spills and is deserialised again for every level. Here a row
-takes at most a byte per feature, and a tree's bootstrap sample is redrawn instead of stored. All
-sums are exact, so the trees do not depend on how the rows are partitioned.
+takes at most a byte per feature, and rows with the same bins and label are merged. A tree's
+bootstrap sample is stored only for merged rows, and redrawn for the others. All sums are exact, so
+the trees do not depend on how the rows are partitioned or merged.
 """
 
 import math
@@ -23,12 +24,13 @@ from iowarden.functions.histograms import (
     add_rows,
     amounts_of,
     as_cells,
-    bootstrap,
     count_rows,
     nodes_at,
     pack_counts,
     rows_in,
+    sample_of,
     slots_of,
+    with_samples,
 )
 from iowarden.operators.binning import BinnedRows
 
@@ -108,10 +110,25 @@ def grow_forest(
     data: BinnedRows, n_trees: int, max_depth: int, seed: int, class_weights: np.ndarray
 ) -> list[Tree]:
     """Trees on bootstrap samples, whose nodes each try the square root of the features."""
-    n_features, gain = len(data.thresholds), partial(_gini_gain, class_weights)
-    n_tried = math.ceil(math.sqrt(n_features)) if n_trees > 1 else n_features
     draws = [np.random.default_rng([seed % 2**64, number]) for number in range(n_trees)]
     salts = [np.uint32(draw.integers(2**32) | 1) for draw in draws]
+    blocks = data.blocks.map(lambda fields: tuple(with_samples(Block(*fields), salts)))
+    sampled = replace(data, blocks=blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+    try:
+        return _grow_sampled(sampled, draws, salts, max_depth, partial(_gini_gain, class_weights))
+    finally:
+        blocks.unpersist()
+
+
+def _grow_sampled(
+    data: BinnedRows,
+    draws: Sequence[np.random.Generator],
+    salts: Sequence[np.uint32],
+    max_depth: int,
+    gain: Callable,
+) -> list[Tree]:
+    n_features, n_trees = len(data.thresholds), len(draws)
+    n_tried = math.ceil(math.sqrt(n_features)) if n_trees > 1 else n_features
     trees = [Tree.sapling(max_depth) for _ in draws]
     growing = {number: np.array([1]) for number in range(n_trees)}
     for level in range(max_depth):
@@ -207,7 +224,8 @@ def _histograms(
         for block in map(Block._make, partition):
             for share, (target, splits, nodes) in zip(shares, requests.values()):
                 rows, slots = rows_in(nodes_at(block, splits, level), nodes, level)
-                add_rows(share, block, rows, slots, amounts_of(target(block, rows)))
+                amounts = amounts_of(target(block, rows), block.counts.take(rows))
+                add_rows(share, block, rows, slots, amounts)
         yield sums
 
     parts = blocks.mapPartitions(add_up)
@@ -229,7 +247,7 @@ def _forest_splits(
         for block in map(Block._make, partition):
             cells = as_cells(block, n_bins)
             for number, (salt, splits, nodes, tried) in requests.items():
-                rows, copies = bootstrap(block.extra, salt)
+                rows, copies = sample_of(block, number, salt)
                 slots = slots_of(nodes_at(block, splits, level, rows), nodes, level)
                 count_rows(counts[number], cells, rows, slots, copies, tried)
         for number in requests:
@@ -317,7 +335,7 @@ def sum_squares(data: BinnedRows, trees: list[Tree], depth: int) -> None:
             for number, (splits, steps) in enumerate(walks):
                 nodes = nodes_at(block, splits, depth)
                 targets = _gradients_at(grain, signs, margins) if number else signs
-                np.add.at(squares[number], nodes, targets**2)
+                np.add.at(squares[number], nodes, block.counts * targets**2)
                 margins += steps.take(nodes)
         yield squares
 
