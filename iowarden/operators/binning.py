@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from iowarden.functions.blocks import Block
 from iowarden.functions.merging import as_records, deal, merged_blocks, record_words
 from iowarden.operators.matrices import ROWS_PER_MATRIX, by_feature, gathered
 
@@ -40,6 +41,14 @@ class BinnedRows:
     def n_bins(self) -> int:
         return max(1, *map(len, self.thresholds)) + 1
 
+    def in_fewest_waves(self) -> "BinnedRows":
+        """The same blocks in as many waves of tasks as the rows left after merging need."""
+        cores = self.blocks.context.defaultParallelism
+        if self.blocks.getNumPartitions() <= cores:
+            return self
+        n_merged = self.blocks.map(lambda fields: len(Block(*fields).labels)).sum()
+        return replace(self, blocks=self.blocks.coalesce(_n_waves(n_merged, cores) * cores))
+
 
 def bin_rows(
     rows: DataFrame,
@@ -95,8 +104,11 @@ def bins_of(values: np.ndarray, thresholds: Sequence[np.ndarray]) -> np.ndarray:
 
 def _n_tasks(n_rows: int, cores: int) -> int:
     """Whole waves of tasks, since every level of a tree waits for its slowest task."""
-    waves = math.ceil(n_rows / (cores * MAX_ROWS_PER_TASK))
-    return min(waves * cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    return min(_n_waves(n_rows, cores) * cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+
+
+def _n_waves(n_rows: int, cores: int) -> int:
+    return math.ceil(n_rows / (cores * MAX_ROWS_PER_TASK))
 
 
 def _draw_like_mllib(rows: DataFrame, share: float, seed: int) -> DataFrame:

@@ -159,6 +159,7 @@ def boost(
 
     There is a model for each step size, and all are grown in the same passes over the rows.
     """
+    data = data.in_fewest_waves()
     [first] = _grow(data, data.blocks, max_depth, [_signs], _variance_gain)
     models, blocks, cached = [[first] for _ in step_sizes], data.blocks, []
     targets = [partial(_gradients, _grain(data), model) for model in range(len(models))]

@@ -1,9 +1,11 @@
 """Rows with the same bins and label are summed as one, and the models stay the same."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from iowarden.functions import merging
 from iowarden.functions.blocks import Block
@@ -73,3 +75,16 @@ def test_merging_keeps_the_bins_label_and_key_of_every_row(monkeypatch, hashes_c
 def test_a_mass_of_equal_rows_is_dealt_to_all_groups():
     records = merging.as_records(np.ones((3, N_ROWS)), np.ones(N_ROWS), np.arange(N_ROWS))
     assert [len(own) for _, own in merging.deal(records, 4)] == [N_ROWS // 4] * 4
+
+
+def test_boosting_takes_one_wave_of_tasks_if_the_merged_rows_fit_it(rows, binned, monkeypatch):
+    [expected] = trees.boost(one_by_one(binned), 3, 2, [0.5])
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    monkeypatch.setattr(binning, "MIN_ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr(binning, "MAX_ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr(binning, "ROWS_PER_GROUP", 400)
+    monkeypatch.setattr(trees, "_histograms", passes := Mock(side_effect=trees._histograms))
+    in_three_waves = binning.bin_rows(rows, NAMES, N_ROWS, N_BINS, 1, np.ones(2))
+    assert in_three_waves.blocks.getNumPartitions() == 6
+    assert_same_trees(trees.boost(in_three_waves, 3, 2, [0.5])[0], expected)
+    assert {call.args[1].getNumPartitions() for call in passes.call_args_list} == {2}
